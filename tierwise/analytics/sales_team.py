@@ -142,7 +142,7 @@ def _portfolio_sales(
         orders.groupBy("customer_id", split).agg(
             F.count("*").alias("n_orders"),
             money_sum("amount", "copies").alias("volume"),
-            *metrics.latest_order(),
+            *metrics.latest_order(metrics.order_sequence()),
         )
     )
     latest = cells.groupBy("customer_id").agg(*metrics.latest_of_latest())

@@ -64,8 +64,10 @@ def parse_utc(text: Column) -> Column:
     Any other spelling, and a date that does not exist, gives null.
     """
     wall_time = text.substr(1, 19).try_cast("timestamp_ntz")
-    offset = text.substr(20, 6).try_cast("interval hour to minute")
-    return F.when(text.rlike(_TIMESTAMP_TEXT), F.coalesce(wall_time - offset, wall_time))
+    zone = text.substr(20, 6)
+    offset = zone.try_cast("interval hour to minute")
+    utc = F.when(zone.isin("", "Z"), wall_time).otherwise(wall_time - offset)
+    return F.when(text.rlike(_TIMESTAMP_TEXT), utc)
 
 
 def instant_to_utc(instant: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import days_before
 from tierwise.functions.money import money_sum
 from tierwise.operators import metrics
-from tierwise.operators.dated import for_each_date
 from tierwise.operators.joins import Summary
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.rules import DEFAULT_RULES, Rules
@@ -37,12 +36,13 @@ def behaviour(extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES) ->
     """
     dates = [as_of - timedelta(HORIZON_DAYS * back) for back in range(TRAINING_PERIODS + 1)]
     plan = ScoringPlan(extracts, dates, rules)
-    age = metrics.order_age()
+    plan.prepare("busy_contacts", "rates")
+    age = F.col("age")
     past_age = F.when(age >= 0, age)
     history = plan.qualifying(since=days_before(plan.dates[0], plan.lookback_days))
-    orders = for_each_date(plan.distinct_orders(history), plan.dates)
+    orders = plan.distinct_orders(history)
     totals = (
-        plan.rates.convert(orders.where(age.between(-HORIZON_DAYS, plan.lookback_days)))
+        plan.rates.convert(metrics.look_back(orders, plan.dates, plan.lookback_days, HORIZON_DAYS))
         .groupBy(*metrics.CUSTOMER_AT_DATE)
         .agg(
             *metrics.window_totals(plan.windows),
@@ -77,10 +77,12 @@ class Forecast(ABC):
 
     def train(self, customers: DataFrame) -> None:
         """Learn from the ``behaviour`` rows whose outcome is known, and store the model."""
-        known = customers.where("outcome_known")
-        examples = known.select(self._vector().alias("features"), self._label().alias("label"))
-        enough = (F.count("*") >= MIN_EXAMPLES) & (F.min("label") < F.max("label"))
-        summary = examples.agg(F.count("*"), F.zeroifnull(F.avg("label")), enough)
+        outcome, scale = self._outcome(), self._scale()
+        examples = customers.where("outcome_known").withColumns(
+            {"features": self._vector(), "label": outcome / scale, "scale": scale}
+        )
+        enough = (F.count("*") >= MIN_EXAMPLES) & (F.min(outcome) < F.max(outcome))
+        summary = examples.agg(F.count("*"), F.zeroifnull(F.avg(outcome)), enough)
         summary = Summary.of(summary.toDF(*self._summary.schema.names)).rows
         if summary.first().is_fitted:
             self._estimator().fit(examples).write().overwrite().save(self._model_path)
@@ -108,12 +110,16 @@ class Forecast(ABC):
         ]
         return array_to_vector(F.array(*rhythm, *self._features()))
 
+    def _scale(self) -> Column:
+        """The unit in which each customer's outcome is learned."""
+        return F.lit(1.0)
+
     @abstractmethod
     def _features(self) -> list[Column]:
         """Features besides the buying rhythm, which all forecasts use."""
 
     @abstractmethod
-    def _label(self) -> Column:
+    def _outcome(self) -> Column:
         """The outcome to learn."""
 
     @abstractmethod
@@ -134,7 +140,7 @@ class RepurchaseForecast(Forecast):
     def _features(self) -> list[Column]:
         return [F.log1p(name) for name in ("idle_days", "recent_pace", "steady_pace")]
 
-    def _label(self) -> Column:
+    def _outcome(self) -> Column:
         return F.col("bought_next").cast("double")
 
     def _estimator(self) -> Estimator:
@@ -148,7 +154,9 @@ class RepurchaseForecast(Forecast):
 class SpendForecast(Forecast):
     """The expected volume within the horizon, by Poisson regression.
 
-    Its log link multiplies pace by order size, and it keeps totals right despite a heavy tail.
+    The model learns a factor on a rough guess, pace times usual order size, and weighs examples
+    by that guess. This keeps totals right despite the heavy tail, and the fit stable in any
+    currency.
     """
 
     name = "spend"
@@ -156,14 +164,20 @@ class SpendForecast(Forecast):
 
     def _features(self) -> list[Column]:
         size, doubt = F.col("log_order_size"), 1 / F.col("n_orders")
-        return [F.log(F.col("steady_pace") + 1e-6), size, doubt, size * doubt]
+        return [F.log(self._scale()), size, doubt, size * doubt]
 
-    def _label(self) -> Column:
+    def _outcome(self) -> Column:
         return F.greatest("volume_next", F.lit(0.0))
 
+    def _scale(self) -> Column:
+        return (F.col("steady_pace") + 0.05) * F.exp("log_order_size")
+
     def _estimator(self) -> Estimator:
-        return GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
+        return GeneralizedLinearRegression(
+            family="poisson", weightCol="scale", regParam=1e-3, tol=1e-3
+        )
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         scored = GeneralizedLinearRegressionModel.load(self._model_path).transform(rows)
-        return scored.withColumn(self.output, F.least("prediction", F.lit(sys.float_info.max)))
+        volume = F.least(F.col("prediction") * self._scale(), F.lit(sys.float_info.max))
+        return scored.withColumn(self.output, volume)

@@ -32,8 +32,9 @@ def decode_messages(feed: DataFrame) -> DataFrame:
     """
     record = F.col("record")
     amount = record["amount_untaxed"]
-    parsed = feed.withColumn("record", records.parse_record(F.col("payload"), RECORD_FIELDS))
-    typed = parsed.withColumns(
+    # Exploding a list of one keeps later filters from being pushed down and parsing again.
+    parsed = F.explode(F.array(records.parse_record(F.col("payload"), RECORD_FIELDS)))
+    typed = feed.withColumn("record", parsed).withColumns(
         {
             "order_id": records.integer_of(record["id"]),
             "ordered_at": parse_utc(records.string_of(record["date_order"])),

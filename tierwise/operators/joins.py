@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.sources.folders import input_bytes
+from tierwise.sources.folders import has_small_files
 from tierwise.sources.scratch import materialize
 
 HOT_KEY_ROWS = 20_000
@@ -93,8 +93,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str)
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Broadcast a dimension whose files are small; leave any other to the planner."""
-    size = input_bytes(dimension, stop_at=MAX_BROADCAST_FILE_BYTES)
-    return F.broadcast(dimension) if 0 < size < MAX_BROADCAST_FILE_BYTES else dimension
+    is_small = has_small_files(dimension, MAX_BROADCAST_FILE_BYTES)
+    return F.broadcast(dimension) if is_small else dimension
 
 
 @dataclass(frozen=True)
@@ -125,10 +125,14 @@ class Summary:
         """Apply a step that adds no rows. A small summary is reshaped without a shuffle."""
         return Summary(step(self.rows.coalesce(1) if self.is_small else self.rows), self.is_small)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows for use in an ordinary join, marked for broadcast if they are few."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the summary to ``rows``. Null is a key like any other, as in ``groupBy``."""
         renamed = {key: f"summary_{key}" for key in keys}
-        side = self.rows.withColumnsRenamed(renamed)
-        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        joined = rows.join(F.broadcast(side) if self.is_small else side, same_key, how)
+        same_key = " and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+        joined = rows.join(self.join_side.withColumnsRenamed(renamed), F.expr(same_key), how)
         return joined.drop(*renamed.values())

@@ -9,39 +9,52 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import day_of, elapsed_days, midnight
 from tierwise.functions.money import money_sum
+from tierwise.operators.dated import for_each_date
 
 CUSTOMER_AT_DATE = ("customer_id", "snapshot_date")
 
 
-def order_age() -> Column:
-    """Calendar days from the order to ``snapshot_date``; a window of w days holds ages 0 to w."""
-    return F.datediff("snapshot_date", day_of("ordered_at"))
+def look_back(orders: DataFrame, dates: Sequence[date], days: int, ahead: int = 0) -> DataFrame:
+    """Each order once per ``snapshot_date`` that looks back on it, with its ``age`` in days.
 
+    A window of w days holds the ages from 0 to w.
+
+    Args:
+        ahead: Also keep the orders of this many days after each date, with negative ages.
+    """
+    dated = for_each_date(orders.withColumn("order_day", day_of("ordered_at")), dates)
+    aged = dated.withColumn("age", F.datediff("snapshot_date", "order_day"))
+    return aged.where(F.col("age").between(-ahead, days))
 
-def latest_order(
-    ordered_at: str = "ordered_at", order_id: str = "order_id", rep_id: str = "rep_id"
-) -> list[Column]:
-    """Aggregates: time, id and rep of the latest order; the lowest id wins a tie.
 
-    Time and id are packed into one number. A struct would order the same way, but would force
-    Spark to sort all orders instead of hashing them.
+def order_sequence(ordered_at: str = "ordered_at", order_id: str = "order_id") -> Column:
+    """A number that is highest for the latest order and, among ties, for the lowest id.
+
+    A struct would order the same way, but would force Spark to sort all orders instead of
+    hashing them.
     """
     micros = F.timestamp_diff("MICROSECOND", midnight(date(1970, 1, 1)), F.col(ordered_at))
-    lateness = micros.cast("decimal(18,0)") * F.lit(Decimal(2**64)) - F.col(order_id)
+    return micros.cast("decimal(18,0)") * F.lit(Decimal(2**64)) - F.col(order_id)
+
+
+def latest_order(sequence: Column | str) -> list[Column]:
+    """Aggregates: time, id and rep of the order with the highest ``order_sequence``."""
     return [
-        F.max(ordered_at).alias("last_order_at"),
-        F.max_by(order_id, lateness).alias("last_order_id"),
-        F.max_by(rep_id, lateness).alias("last_rep_id"),
+        F.max("ordered_at").alias("last_order_at"),
+        F.max_by("order_id", sequence).alias("last_order_id"),
+        F.max_by("rep_id", sequence).alias("last_rep_id"),
     ]
 
 
 def latest_of_latest() -> list[Column]:
     """Aggregates: ``latest_order`` over rows that each hold such a result already."""
-    return latest_order("last_order_at", "last_order_id", "last_rep_id")
+    sequence = order_sequence("last_order_at", "last_order_id")
+    names = ("last_order_at", "last_order_id", "last_rep_id")
+    return [F.max_by(name, sequence).alias(name) for name in names]
 
 
 def window_totals(windows: Sequence[int], counts_as: Column | int = 1) -> list[Column]:
-    """Aggregates over converted orders with ``copies``: orders and spend in each window.
+    """Aggregates over converted orders with ``age`` and ``copies``: orders and spend in each window.
 
     Orders are totalled for all of the policy's few windows before they meet the customers, so
     that the join sees one row per customer and no customer can skew it.
@@ -51,7 +64,7 @@ def window_totals(windows: Sequence[int], counts_as: Column | int = 1) -> list[C
     """
 
     def total(days: int) -> Column:
-        inside = order_age().between(0, days).cast("long")
+        inside = F.expr(f"bigint(age between 0 and {days})")
         return F.struct(
             F.sum(inside * counts_as).alias("frequency"),
             money_sum("amount", inside * F.col("copies")).alias("monetary"),
@@ -82,9 +95,9 @@ def with_metrics(
 
     Args:
         customers: One row per key, with ``window_days``.
-        orders: One row per order and date, converted, with ``copies``.
+        orders: One row per order and date, converted, with ``age``, ``copies`` and ``sequence``.
     """
-    totals = orders.groupBy(*keys).agg(*latest_order(), *window_totals(windows))
+    totals = orders.groupBy(*keys).agg(*latest_order("sequence"), *window_totals(windows))
     return with_recency(in_own_window(customers.join(totals, list(keys), "left"), windows))
 
 

@@ -6,7 +6,8 @@ holds each wanted rank. Further passes look only inside those cells until each h
 single value. Only counts are shuffled, and two or three passes are enough in practice.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.tiers import SCORE_EDGES
 from tierwise.operators.joins import Summary
+from tierwise.sources.folders import has_small_files
 
 CELLS_PER_E_FOLD = 16
 CELLS_PER_SPLIT = 4096
-MAX_ROWS_BY_VALUE = 50_000  # A cell with more rows is split again before its values are counted.
+# A cell with this few rows, or a table with this few bytes, is counted value by value at once.
+MAX_ROWS_BY_VALUE = 50_000
+MAX_BYTES_BY_VALUE = 2 << 20
+
+_OVER_HALF_ULP = math.nextafter(2**-53, 1)
 
 
 def values_at_ranks(rows: DataFrame, group: Sequence[str], value: str, ranks: Column) -> Summary:
@@ -39,7 +45,7 @@ def values_at_ranks(rows: DataFrame, group: Sequence[str], value: str, ranks: Co
 
     magnitude = F.floor(F.signum(x) * F.log1p(F.abs(x)) * CELLS_PER_E_FOLD)
     cells = Summary.of(
-        _histogram(values, group, magnitude)
+        _histogram(values, group, x if has_small_files(rows, MAX_BYTES_BY_VALUE) else magnitude)
         .withColumn("n", F.sum("ties").over(Window.partitionBy(*group)))
         .select("*", F.posexplode(ranks).alias("slot", "rank"))
         .where(holds_rank)
@@ -109,25 +115,39 @@ def pivot_ranks(cuts: Sequence[float | Column]) -> Column:
     over the cut. So the pivot alone tells on which side of the cut any row falls.
     """
     n = F.col("n")
-    return F.array(*[F.greatest(F.lit(1), F.least(n, F.floor(n * cut + 0.5))) for cut in cuts])
+    return F.transform(
+        F.array(*map(F.lit, cuts)),
+        lambda cut: F.greatest(F.lit(1), F.least(n, F.floor(n * cut + 0.5))),
+    )
 
 
-def percentile_near(value: Column, pivot: Column, n: Column) -> Column:
-    """A number that compares with the pivot's cut just as the value's exact percentile does."""
-    at_pivot = mean_rank_percentile(pivot["below"], pivot["ties"], n)
-    return F.when(value < pivot["value"], 0.0).when(value > pivot["value"], 1.0).otherwise(at_pivot)
+def lowest_passing(pivot: Column, test: Callable[[Column], Column]) -> Column:
+    """The lowest number whose percentile passes a test against the pivot's cut.
+
+    That is the pivot's value if its own percentile passes, and else the next double after it.
+    """
+    value = pivot["value"]
+    passes = test(mean_rank_percentile(pivot["below"], pivot["ties"], F.col("n")))
+    return F.when(passes, value).otherwise(value + (F.abs(value) * _OVER_HALF_ULP + math.ulp(0)))
 
 
-def quintile(value: Column, pivots: Column, n: Column, ascending: bool = True) -> Column:
-    """The value's score from 1 to 5, from the picks at ``pivot_ranks(SCORE_EDGES)``.
+def quintile_bounds(ascending: bool | Column = True) -> Column:
+    """The lowest numbers of the second to fifth quintile, from ``picks`` at the score edges.
 
-    A descending score is that of one minus the ascending percentile.
+    A percentile exactly on an edge takes the lower score. That puts it in the lower quintile
+    when scores rise with the value, and in the upper one when they fall.
     """
-    score = F.lit(1)
-    for index, edge in enumerate(SCORE_EDGES if ascending else reversed(SCORE_EDGES)):
-        percentile = percentile_near(value, pivots[index], n)
-        score += ((percentile if ascending else 1 - percentile) > edge).cast("long")
-    return score
+
+    def bound(pivot: Column, edge: Column) -> Column:
+        return lowest_passing(pivot, lambda p: F.when(F.lit(ascending), p > edge).otherwise(p >= edge))
+
+    return F.zip_with(F.slice("picks", 1, len(SCORE_EDGES)), F.lit(list(SCORE_EDGES)), bound)
+
+
+def quintile_score(value: str, bounds: str, ascending: bool = True) -> Column:
+    """The score from 1 to 5 of the column ``value``, by a column of ``quintile_bounds``."""
+    reached = " + ".join(f"bigint(`{value}` >= {bounds}[{i}])" for i in range(len(SCORE_EDGES)))
+    return F.expr(f"1 + {reached}" if ascending else f"5 - ({reached})")
 
 
 def _position(fraction: float) -> Column:

@@ -14,7 +14,8 @@ from tierwise.operators.joins import Summary, lookup
 from tierwise.operators.order_statistics import (
     mean_rank_percentile,
     pivot_ranks,
-    quintile,
+    quintile_bounds,
+    quintile_score,
     values_at_ranks,
 )
 from tierwise.sources.scratch import materialize
@@ -91,23 +92,17 @@ def with_quintiles(rows: DataFrame, value: str, group: Sequence[str]) -> DataFra
         {name: F.when(~F.col("overall"), F.col(name)) for name in group}
     )
     pivots = values_at_ranks(scoped, ["overall", *group], value, pivot_ranks(SCORE_EDGES))
-    overall = pivots.rows.where("overall").first()
-    overall_picks = F.array(
-        *[
-            F.struct(*[F.lit(pick[field]).alias(field) for field in ("value", "below", "ties")])
-            for pick in (overall.picks if overall else [])
-        ]
-    )
-
-    x, picks, n = F.col(value), F.col("picks"), F.col("n")
+    bounds = quintile_bounds().alias("rising"), quintile_bounds(ascending=False).alias("falling")
+    per_group = pivots.reshape(lambda found: found.where("not overall").select(*group, *bounds))
+    overall = pivots.rows.where("overall").select(*bounds).first()
     scores = {
-        "score_ascending": quintile(x, picks, n),
-        "score_descending": quintile(x, picks, n, ascending=False),
-        "score_overall": quintile(x, overall_picks, F.lit(overall.n)) if overall else F.lit(None),
+        "score_ascending": quintile_score(value, "rising"),
+        "score_descending": quintile_score(value, "falling", ascending=False),
+        "score_overall": quintile_score(value, "rising_overall"),
     }
     return (
-        pivots.reshape(lambda found: found.where("not overall").drop("overall"))
-        .attach_to(rows, group, "left")
-        .withColumns({name: F.when(x.isNotNull(), s).cast("long") for name, s in scores.items()})
-        .drop("n", "picks")
+        per_group.attach_to(rows, group, "left")
+        .withColumn("rising_overall", F.lit(overall and overall.rising).cast("array<double>"))
+        .withColumns(scores)
+        .select(*rows.columns, *scores)
     )

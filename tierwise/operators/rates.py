@@ -56,18 +56,21 @@ class RunRates:
     def __init__(
         self, fx_rates: DataFrame, currencies: DataFrame, dates: Sequence[date], rules: Rules
     ):
-        rates = latest_rates(fx_rates, dates, rules).drop("rate_id", "rate_date")
-        self._rates = Summary.of(rates)
+        per_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "rate")))
+        quotes = Summary.of(latest_rates(fx_rates, dates, rules))
+        self._by_currency = quotes.reshape(
+            lambda rows: rows.groupBy("currency_id").agg(per_date.alias("rates"))
+        )
         is_target = F.col("currency_id") == F.lit(currency_id_of(currencies, rules.currency))
-        one_per_date = self._rates.rows.where(is_target).select("snapshot_date", "rate")
-        quoted = dict(one_per_date.collect())
+        quoted = dict(quotes.rows.where(is_target).select("snapshot_date", "rate").collect())
         self._target_rate = by_date({day: F.lit(quoted.get(day, 1.0)) for day in dates})
 
     def convert(self, orders: DataFrame) -> DataFrame:
         """Restate ``amount`` in the reporting currency, at the rates of ``snapshot_date``."""
-        amount = convert_money(F.col("amount"), _or_one("rate"), self._target_rate)
-        rated = self._rates.attach_to(orders, ["snapshot_date", "currency_id"], "left")
-        return rated.withColumn("amount", amount).drop("rate")
+        source_rate = F.coalesce(F.try_element_at("rates", "snapshot_date"), F.lit(1.0))
+        amount = convert_money(F.col("amount"), source_rate, self._target_rate)
+        rated = orders.join(self._by_currency.join_side, "currency_id", "left")
+        return rated.withColumn("amount", amount).drop("rates")
 
 
 def convert_at_order_date(orders: DataFrame, rates: DataFrame, target_id: int | None) -> DataFrame:
@@ -82,8 +85,11 @@ def convert_at_order_date(orders: DataFrame, rates: DataFrame, target_id: int |
             "day", F.col("source_rate").alias("target_rate")
         )
     )
-    dated = orders.withColumn("day", day_of("ordered_at"))
-    rated = target.attach_to(source.attach_to(dated, ["currency_id", "day"], "left"), ["day"], "left")
+    rated = (
+        orders.withColumn("day", day_of("ordered_at"))
+        .join(source.join_side, ["currency_id", "day"], "left")
+        .join(target.join_side, "day", "left")
+    )
     used = {name: _or_one(name) for name in ("source_rate", "target_rate")}
     amount = convert_money(F.col("amount"), **used)
     return rated.withColumns({**used, "amount_dated": amount}).drop("day")

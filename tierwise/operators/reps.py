@@ -6,7 +6,7 @@ A rep is identified by the exact display name, so namesakes merge.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.joins import broadcast_if_small
+from tierwise.operators.joins import Summary, broadcast_if_small
 from tierwise.rules import Rules
 
 UNASSIGNED = "unassigned"
@@ -52,8 +52,7 @@ def assign_reps(customers: DataFrame, reps: DataFrame) -> DataFrame:
     return assigned.drop("own_rep_id", "own_rep", "last_order_id", "last_rep_id", "last_rep")
 
 
-def flag_active_rep(customers: DataFrame, active: DataFrame) -> DataFrame:
+def flag_active_rep(customers: DataFrame, active: Summary) -> DataFrame:
     """Add ``is_active_rep``: whether the customer's ``rep_name`` is one of ``active_reps``."""
-    marked = broadcast_if_small(active.withColumn("is_active_rep", F.lit(True)))
-    joined = customers.join(marked, "rep_name", "left")
-    return joined.withColumn("is_active_rep", F.col("is_active_rep").isNotNull())
+    marked = active.reshape(lambda names: names.withColumn("is_active_rep", F.lit(True)))
+    return marked.attach_to(customers, ["rep_name"], "left").fillna({"is_active_rep": False})

@@ -24,7 +24,7 @@ _PORTFOLIO_SPEND = "portfolio_spend"
 
 
 class CutPoints:
-    """The few values that decide every customer's scores and tier.
+    """The few numbers that decide every customer's scores and tier.
 
     They are found in one shared search and broadcast back, so customers are never sorted or
     shuffled by segment.
@@ -49,40 +49,16 @@ class CutPoints:
         self._spend_quantiles = list(spend_quantiles)
         self._other_frequency_cuts = list(other_frequency_cuts)
         self._cohort = list(cohort)
-        self._portfolio = portfolio
+        self._portfolio = [*cohort, portfolio]
 
-        is_spend = F.col("measure") == _PORTFOLIO_SPEND
-        measures = [F.col(name).cast("double") for name in METRICS]
-        measures.append(F.col("monetary").alias(_PORTFOLIO_SPEND))
-        group = [*cohort, "frequency_cut", portfolio]
-        values = (
-            customers.where("active")
-            .unpivot(group, measures, "measure", "value")
-            .withColumn(portfolio, F.when(is_spend, F.col(portfolio)))
-        )
-        ranks = F.when(is_spend, stats.quantile_ranks(spend_quantiles)).otherwise(
-            stats.pivot_ranks([*SCORE_EDGES, F.col("frequency_cut"), *other_frequency_cuts])
-        )
-        found = stats.values_at_ranks(values, [*group, "measure"], "value", ranks)
-
-        pivots = [
-            F.max(F.when(F.col("measure") == name, F.col("picks"))).alias(f"{name}_pivots")
-            for name in METRICS
-        ]
-        self._per_cohort = found.reshape(
-            lambda rows: rows.where(~is_spend)
-            .groupBy(*cohort, F.col("n").alias("cohort_size"))
-            .agg(*pivots)
-        )
-        self._per_portfolio = found.reshape(
-            lambda rows: rows.where(is_spend).select(*cohort, portfolio, "n", "picks")
-        )
+        found = self._search()
+        self._per_cohort = found.reshape(self._cohort_bounds)
+        self._per_portfolio = found.reshape(lambda rows: rows.where(_is_portfolio_spend()))
 
     def thresholds(self) -> DataFrame:
         """Each portfolio's spend threshold, its active customers and how many reach it."""
         return self._per_portfolio.rows.select(
-            *self._cohort,
-            self._portfolio,
+            *self._portfolio,
             stats.interpolated_quantile(0, self._spend_quantiles[0]).alias("threshold"),
             F.col("n").alias("n_active"),
             (F.col("n") - stats.upper_neighbour(0)["below"]).alias("n_at_or_above"),
@@ -94,38 +70,78 @@ class CutPoints:
         Args:
             trials: Further columns, built from ``is_frequent`` and ``is_high_spend``.
         """
+        lowest = [stats.upper_neighbour(i)["value"] for i in range(len(self._spend_quantiles))]
+        spend_bounds = self._per_portfolio.reshape(
+            lambda rows: rows.select(*self._portfolio, F.array(*lowest).alias("high_spend_from"))
+        )
         rows = self._per_cohort.attach_to(self._customers, self._cohort, "left")
-        rows = self._per_portfolio.attach_to(rows, [*self._cohort, self._portfolio], "left")
+        rows = spend_bounds.attach_to(rows, self._portfolio, "left")
+
+        def score(metric: str) -> Column:
+            quintile = stats.quintile_score(metric, f"{metric}_bounds", metric != "recency_days")
+            return F.when(is_ranked(), quintile).otherwise(1)
+
         added = {
-            "r_score": self._quintile("recency_days", ascending=False),
-            "f_score": self._quintile("frequency"),
-            "m_score": self._quintile("monetary"),
+            **dict(zip(("r_score", "f_score", "m_score"), map(score, METRICS))),
             "is_recent": is_recent("recency_limit"),
             "is_frequent": self.is_frequent(),
             "is_high_spend": self.is_high_spend(self._spend_quantiles[0]),
             **trials,
         }
         tier = tier_of(*map(F.col, ("active", "is_recent", "is_frequent", "is_high_spend")))
-        scored = rows.withColumns(added).select(*self._customers.columns, *added)
-        return scored.withColumn("tier", tier)
+        return rows.withColumns(added).select(*self._customers.columns, *added, tier.alias("tier"))
 
     def is_frequent(self, cut: float | None = None) -> Column:
         """The F test, by the segment's own cut or one of ``other_frequency_cuts``."""
-        slot = len(SCORE_EDGES) + [None, *self._other_frequency_cuts].index(cut)
-        pivot = F.col("frequency_pivots")[slot]
-        percentile = stats.percentile_near(F.col("frequency"), pivot, F.col("cohort_size"))
-        percentile = F.when(is_ranked(), percentile).otherwise(0.0)
-        return F.col("active") & (percentile >= (F.col("frequency_cut") if cut is None else cut))
+        index = [None, *self._other_frequency_cuts].index(cut)
+        return F.expr(f"active and frequency >= frequent_from[{index}]")
 
     def is_high_spend(self, quantile: float) -> Column:
         """The M test, by one of ``spend_quantiles``."""
-        lowest = stats.upper_neighbour(self._spend_quantiles.index(quantile))["value"]
-        return F.col("active") & (F.col("monetary") >= lowest)
+        index = self._spend_quantiles.index(quantile)
+        return F.expr(f"active and monetary >= high_spend_from[{index}]")
 
-    def _quintile(self, metric: str, ascending: bool = True) -> Column:
-        pivots, n = F.col(f"{metric}_pivots"), F.col("cohort_size")
-        score = stats.quintile(F.col(metric), pivots, n, ascending)
-        return F.when(is_ranked(), score).otherwise(1)
+    def _frequency_cuts(self) -> list[Column]:
+        return [F.col("frequency_cut"), *map(F.lit, self._other_frequency_cuts)]
+
+    def _search(self) -> Summary:
+        """Pivots of each metric per cohort, and the neighbours of spend quantiles per portfolio."""
+        is_spend, owner = _is_portfolio_spend(), self._portfolio[-1]
+        measures = [F.col(name).cast("double") for name in METRICS]
+        group = [*self._portfolio, "frequency_cut"]
+        values = (
+            self._customers.where("active")
+            .unpivot(group, [*measures, F.col("monetary").alias(_PORTFOLIO_SPEND)], "measure", "value")
+            .withColumn(owner, F.when(is_spend, F.col(owner)))
+        )
+        ranks = F.when(is_spend, stats.quantile_ranks(self._spend_quantiles)).otherwise(
+            stats.pivot_ranks([*SCORE_EDGES, *self._frequency_cuts()])
+        )
+        return stats.values_at_ranks(values, [*group, "measure"], "value", ranks)
+
+    def _cohort_bounds(self, found: DataFrame) -> DataFrame:
+        def frequent_from(pivot: Column, cut: Column) -> Column:
+            ranked = F.col("n") > 1
+            return stats.lowest_passing(pivot, lambda p: F.when(ranked, p).otherwise(0) >= cut)
+
+        def of(metric: str, column: str) -> Column:
+            return F.expr(f"max({column}) filter (where measure = '{metric}')")
+
+        cuts = self._frequency_cuts()
+        cut_pivots = F.slice("picks", len(SCORE_EDGES) + 1, len(cuts))
+        bounds = {
+            "bounds": stats.quintile_bounds(F.col("measure") != "recency_days"),
+            "passing": F.zip_with(cut_pivots, F.array(*cuts), frequent_from),
+        }
+        return (
+            found.where(~_is_portfolio_spend())
+            .withColumns(bounds)
+            .groupBy(*self._cohort, F.col("n").alias("cohort_size"))
+            .agg(
+                *[of(metric, "bounds").alias(f"{metric}_bounds") for metric in METRICS],
+                of("frequency", "passing").alias("frequent_from"),
+            )
+        )
 
 
 def is_ranked() -> Column:
@@ -157,3 +173,7 @@ def with_metric_percentiles(customers: DataFrame, cohort: Sequence[str] = COHORT
     return everyone.withColumns(
         {name: F.when(is_ranked(), value).otherwise(0.0) for name, value in values.items()}
     ).drop("cohort_size")
+
+
+def _is_portfolio_spend() -> Column:
+    return F.col("measure") == _PORTFOLIO_SPEND

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,26 @@ def current_entries(entries: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     The list is shuffled once, however many dates there are.
     """
-    entry = F.struct("customer_name", "segment")
-
-    def known_on(day: date):
-        entry_id = F.when(F.col("loaded_on") <= day, F.col("entry_id"))
-        return F.max_by(entry, entry_id).withField("n_entries", F.count(entry_id))
-
-    customers = (
-        entries.where(F.col("customer_id").isNotNull() & (F.col("loaded_on") <= max(dates)))
-        .groupBy("customer_id")
-        .agg(*[known_on(day).alias(str(day)) for day in dates])
-    )
+    fields = {
+        "customer_name": partial(F.max_by, "customer_name"),
+        "segment": partial(F.max_by, "segment"),
+        "n_entries": F.count,
+    }
+    known_by = {day: F.when(F.col("loaded_on") <= day, F.col("entry_id")) for day in dates}
+    per_date = [
+        aggregate(entry_id).alias(f"{name} {day}")
+        for name, aggregate in fields.items()
+        for day, entry_id in known_by.items()
+    ]
+    listed = entries.where(F.col("customer_id").isNotNull() & (F.col("loaded_on") <= max(dates)))
     return (
-        for_each_date(customers, dates)
-        .withColumn("entry", by_date({day: F.col(str(day)) for day in dates}))
-        .where(F.col("entry").isNotNull())
-        .select("snapshot_date", "customer_id", "entry.*")
+        for_each_date(listed.groupBy("customer_id").agg(*per_date), dates)
+        .select(
+            "snapshot_date",
+            "customer_id",
+            *[by_date({d: F.col(f"{name} {d}") for d in dates}).alias(name) for name in fields],
+        )
+        .where("n_entries > 0")
     )
 
 

@@ -12,6 +12,7 @@ from tierwise.plans.scoring import ScoringPlan
 from tierwise.plans.scoring_run import publish_scores
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.extracts import Extracts
+from tierwise.sources.folders import Folder
 from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ CURRENT_ORDERS = """
     order_id bigint, ordered_at timestamp_ntz, contact_id bigint, currency_id bigint,
     amount double, rep_id bigint, state string, company_id bigint, origin string,
     changed_at timestamp_ntz, feed_id bigint"""
+_STARTED_FILE = "_started"
 
 
 def ingest_feed(raw_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -47,21 +49,43 @@ class CurrentOrders:
     ):
         path = warehouse.path(name)
         self.table = KeyedTable(warehouse.spark, path, CURRENT_ORDERS, ["order_id"], buckets)
+        self._folder = Folder(warehouse.spark, path)
 
     def start_from(self, sales_orders: DataFrame) -> None:
         """Replace the table with one row per order of the extract."""
         orders = sales_orders.select("order_id", *feed.ORDER_FIELDS).distinct()
         unversioned = dict.fromkeys(feed.VERSION, F.lit(None))
         self.table.replace(orders.withColumns({"origin": F.lit("kept"), **unversioned}))
+        self._folder.write(_STARTED_FILE)
+
+    def has_started(self) -> bool:
+        """Whether ``start_from`` has finished once."""
+        return self._folder.has(_STARTED_FILE)
 
     def merge_feed(self, raw_feed: DataFrame) -> None:
-        """Apply the usable ones of a batch of raw messages."""
+        """Apply the usable ones of a batch of raw messages. A replayed batch writes nothing."""
         with scratch_scope():
-            self.merge_edits(stored_edits(raw_feed))
+            self.apply(self.news_in(stored_edits(raw_feed)))
+
+    def news_in(self, edits: DataFrame) -> DataFrame:
+        """The edits that beat what is stored: the ``new`` version, and the ``old`` one if any.
+
+        Args:
+            edits: Stored, decoded versions, at most one per order.
+        """
+        version = [*feed.VERSION, *feed.ORDER_FIELDS]
+        old = self.table.rows_of(edits).select("order_id", F.struct(*version).alias("old"), "origin")
+        in_extract = F.col("origin").isin("kept", "updated")
+        return materialize(
+            edits.select("order_id", F.struct(*version).alias("new"))
+            .join(old, "order_id", "left")
+            .where("struct(new.changed_at, new.feed_id) > struct(old.changed_at, old.feed_id)")
+            .withColumn("origin", F.when(in_extract, "updated").otherwise("inserted"))
+        )
 
-    def merge_edits(self, edits: DataFrame) -> None:
-        """Apply stored, decoded versions, at most one per order, where they are the newest."""
-        self.table.merge(edits, _keep_newest)
+    def apply(self, news: DataFrame) -> None:
+        """Store the result of ``news_in``."""
+        self.table.merge(news, lambda _old, news: news.select("order_id", "new.*", "origin"))
 
     def read(self) -> DataFrame:
         """The orders, with ``origin``: 'kept' from the extract, 'updated' or 'inserted'."""
@@ -80,6 +104,7 @@ def rescore_after_feed(
 
     Everyone is rescored, since one edit can shift the percentiles and thresholds of others.
     An edit replaces a whole order, so each order counts once, however often the extract has it.
+    Stored order facts belong to the newest date, and are replaced when that is the one rescored.
     """
     with scratch_scope():
         orders = feed.with_edits(extracts["sales_orders"], stored_edits(extracts["order_feed"]))
@@ -91,12 +116,7 @@ def rescore_after_feed(
         changes = changed_customers({"before": before, "after": plan.scored}, compared)
         # The list is stored first, because publishing replaces the snapshot that it reads.
         stored = warehouse.store("rescore_changes", changes.drop("segment"))
+        if warehouse.snapshots.dates()[-1:] == [as_of] and warehouse.order_facts.partitions():
+            warehouse.order_facts.replace(plan.order_facts)
         publish_scores(plan, warehouse)
         return stored
-
-
-def _keep_newest(stored: DataFrame, edits: DataFrame) -> DataFrame:
-    versions = stored.unionByName(edits.withColumn("origin", F.lit("inserted")))
-    in_extract = F.bool_or(F.col("origin") != "inserted")
-    origin = F.when(in_extract, "updated").otherwise("inserted")
-    return feed.newest_versions(versions, origin.alias("origin"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import days_before, within_days
 from tierwise.functions.money import amount_or_zero, round_money
 from tierwise.operators.dated import for_each_date
-from tierwise.operators.metrics import in_own_window, window_totals, with_recency
+from tierwise.operators.metrics import in_own_window, look_back, window_totals, with_recency
 from tierwise.operators.scores import CutPoints
 from tierwise.rules import DEFAULT_RULES
 from tierwise.sources.scratch import materialize
@@ -52,7 +52,7 @@ def score_plain_orders(
     windows = sorted({policy.window_days for policy in policies.values()})
     sales = orders.where(within_days("ordered_at", days_before(as_of, windows[-1]), as_of))
     totals = (
-        for_each_date(sales, [as_of])
+        look_back(sales, [as_of], windows[-1])
         .withColumns({"amount": round_money(amount_or_zero(F.col("amount"))), "copies": F.lit(1)})
         .groupBy("customer_id")
         .agg(F.max("ordered_at").alias("last_order_at"), *window_totals(windows))

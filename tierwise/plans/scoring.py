@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import day_of, days_before, through_day, within_days
 from tierwise.operators import metrics, orders, reps, segments
 from tierwise.operators.dated import for_each_date
-from tierwise.operators.joins import HotKeys
+from tierwise.operators.joins import HotKeys, Summary
 from tierwise.operators.rates import RunRates
 from tierwise.operators.scores import COHORT, METRICS, CutPoints
 from tierwise.rules import DEFAULT_RULES, Rules
+from tierwise.session import run_together
 from tierwise.sources.extracts import Extracts
 from tierwise.sources.scratch import materialize
 
@@ -35,6 +36,10 @@ class ScoringPlan:
         self.as_of = self.dates[-1]
         self.rules = rules
 
+    def prepare(self, *stages: str) -> None:
+        """Build independent stages side by side, where each has to run jobs of its own."""
+        run_together(self.extracts.spark, *[partial(getattr, self, stage) for stage in stages])
+
     # Settings taken from the small tables
 
     @cached_property
@@ -59,10 +64,10 @@ class ScoringPlan:
         return RunRates(tables["fx_rates"], tables["currencies"], self.dates, self.rules)
 
     @cached_property
-    def active_reps(self) -> DataFrame:
+    def active_reps(self) -> Summary:
         """The names of the reps who are employed."""
         staff = [self.extracts[name] for name in ("staff_contracts", "employees", "reps")]
-        return reps.active_reps(*staff, self.rules)
+        return Summary.of(reps.active_reps(*staff, self.rules))
 
     # The customer list
 
@@ -138,6 +143,7 @@ class ScoringPlan:
     @cached_property
     def segmented_orders(self) -> DataFrame:
         """One row per order of a segmented customer, unconverted, with customer and segment."""
+        self.prepare("busy_contacts", "directory")
         rows = self.qualifying()
         return self.busy_contacts.join_distinct(rows, "order_id", self.directory, "inner")
 
@@ -148,11 +154,13 @@ class ScoringPlan:
     @cached_property
     def distinct_facts(self) -> DataFrame:
         """``segmented_orders`` in the reporting currency."""
+        self.prepare("segmented_orders", "rates")
         return self.convert(self.segmented_orders)
 
     @cached_property
     def order_facts(self) -> DataFrame:
         """The converted orders of segmented customers, each as often as its amount counts."""
+        self.prepare("busy_contacts", "directory", "rates")
         if self.rules.repeats_add_money:
             rows = self.busy_contacts.join(self.qualifying(), self.directory, "inner")
         else:
@@ -163,8 +171,10 @@ class ScoringPlan:
     @cached_property
     def dated_orders(self) -> DataFrame:
         """Each distinct order once per ``snapshot_date`` that looks back on it, converted."""
-        rows = for_each_date(self.distinct_orders(self._orders_of_all_dates), self.dates)
-        return self.rates.convert(rows.where(metrics.order_age().between(0, self.lookback_days)))
+        self.prepare("busy_contacts", "rates")
+        rows = self.distinct_orders(self._orders_of_all_dates)
+        rows = rows.withColumn("sequence", metrics.order_sequence())
+        return self.rates.convert(metrics.look_back(rows, self.dates, self.lookback_days))
 
     @cached_property
     def purchase_days(self) -> DataFrame:
@@ -178,7 +188,8 @@ class ScoringPlan:
     @cached_property
     def customer_reps(self) -> DataFrame:
         """Every listed customer with its ``rep_name`` and ``rep_source``."""
-        latest = self.confirmed_orders.groupBy("customer_id").agg(*metrics.latest_order())
+        by_customer = self.confirmed_orders.groupBy("customer_id")
+        latest = by_customer.agg(*metrics.latest_order(metrics.order_sequence()))
         return self.with_reps(self.listed, latest)
 
     def with_reps(self, customers: DataFrame, latest: DataFrame) -> DataFrame:
@@ -220,6 +231,7 @@ class ScoringPlan:
     @cached_property
     def snapshot(self) -> DataFrame:
         """``scored`` with ``is_active_rep``, which completes the columns of the snapshot table."""
+        self.prepare("scored", "active_reps")
         return reps.flag_active_rep(self.scored, self.active_reps)
 
     @cached_property

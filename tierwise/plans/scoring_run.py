@@ -106,7 +106,7 @@ class ScoringRun:
         plan, warehouse = self.plan, self.warehouse
         counters = {
             "segments": warehouse.segments.read().count,
-            "active_reps": plan.active_reps.count,
+            "active_reps": plan.active_reps.rows.count,
             "raw_orders": plan.sales(since=plan.lookback_start).count,
             "segmented_orders": lambda: self._facts_computed,
             "rfm_snapshots": warehouse.snapshots.read_partitions(plan.dates).count,

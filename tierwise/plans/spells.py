@@ -15,6 +15,18 @@ SPELLS = """
 _OPEN = "open"
 
 
+def update_spells(warehouse: Warehouse) -> DataFrame:
+    """Add the warehouse's snapshots that the spell table lacks, or build it the first time."""
+    spells, dates = SpellHistory(warehouse), warehouse.snapshots.dates()
+    if (newest := spells.newest_date()) is not None:
+        for day in dates:
+            if day >= newest:
+                spells.add(warehouse.snapshots.read(), day)
+    elif dates:
+        spells.rebuild(warehouse.snapshots.read(), dates)
+    return spells.read()
+
+
 class SpellHistory:
     """The ``tier_spells`` table.
 
@@ -41,15 +53,20 @@ class SpellHistory:
         The newest date can be added again: it is taken out first, so the same snapshot changes
         nothing and a corrected one replaces it. An older date needs a ``rebuild``.
         """
-        newest = self.table.recover()
-        if newest is not None and day.toordinal() < newest:
-            raise ValueError(f"spells already reach {date.fromordinal(newest)}, past {day}")
+        newest = self.newest_date()
+        if newest is not None and day < newest:
+            raise ValueError(f"spells already reach {newest}, past {day}")
         spells = self.table.read_partitions([_OPEN, day])
-        if newest == day.toordinal():
+        if newest == day:
             spells = _without(spells, day)
         tiers = snapshots.where(F.col("snapshot_date") == day)
         self.table.rewrite(_advance(spells, tiers, day), [_OPEN, day], day.toordinal())
 
+    def newest_date(self) -> date | None:
+        """The last snapshot date in the table."""
+        ordinal = self.table.recover()
+        return None if ordinal is None else date.fromordinal(ordinal)
+
     def read(self) -> DataFrame:
         """All spells. ``valid_to`` is the first snapshot date after a spell, or null."""
         return self.table.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.operators import hierarchy, rates
+from tierwise.operators import hierarchy, rates, reps
 from tierwise.plans.scoring_run import publish_segments
 from tierwise.queries.common import AS_OF, plan_for
 from tierwise.rules import DEFAULT_RULES
@@ -62,7 +62,9 @@ def order_date_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def active_reps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The names of the reps who are employed."""
-    return plan_for(spark, sf_dir).active_reps
+    tables = Extracts(spark, sf_dir)
+    staff = tables["staff_contracts"], tables["employees"], tables["reps"]
+    return reps.active_reps(*staff, DEFAULT_RULES)
 
 
 def customer_reps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Business rules that hold for all segments. Rules per segment are data, in ``segment_policy``."""
 
+from __future__ import annotations
+
+import tomllib
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -26,5 +30,15 @@ class Rules:
     spend_quantile: float = 0.6
     repeats_add_money: bool = True
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.spend_quantile <= 1:
+            raise ValueError(f"spend_quantile must be from 0 to 1, not {self.spend_quantile}")
+
+    @classmethod
+    def from_toml(cls, path: str) -> Rules:
+        """The default rules, overridden by the keys of a local TOML file."""
+        given = tomllib.loads(Path(path).read_text("utf-8"))
+        return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in given.items()})
+
 
 DEFAULT_RULES = Rules()

@@ -8,10 +8,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Jobs here build many small plans: keep their compiled code, and skip per-expression call sites.
+_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle sizes come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -20,6 +20,7 @@ _READ_OPTIONS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        "nullValue": "\0",  # Only a bare empty field is null; a quoted one is empty text.
     },
 }
 FILE_FORMATS = tuple(_READ_OPTIONS)

@@ -50,12 +50,12 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
-def input_bytes(rows: DataFrame, stop_at: int) -> int:
-    """The size of the files behind ``rows``, counted only until it reaches ``stop_at``."""
-    total = 0
-    for uri in rows.inputFiles():
+def has_small_files(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether ``rows`` come from files, and those hold at most ``max_bytes`` in all."""
+    files, total = rows.inputFiles(), 0
+    for uri in files:
         folder, _, name = unquote(uri).rpartition("/")
         total += Folder(rows.sparkSession, folder).size(name)
-        if total >= stop_at:
-            break
-    return total
+        if total > max_bytes:
+            return False
+    return bool(files)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import elapsed_days
 from tierwise.functions.money import money_sum
 from tierwise.operators import feed
-from tierwise.operators.dated import for_each_date
 from tierwise.operators.joins import lookup
-from tierwise.operators.metrics import order_age
+from tierwise.operators.metrics import look_back
 from tierwise.operators.orders import contact_directory
 from tierwise.plans.feed import CurrentOrders
 from tierwise.plans.scoring import ScoringPlan
@@ -82,12 +81,13 @@ class AmendedMetricsStream(StreamJob):
         return messages.select("order_id", *feed.VERSION, *feed.ORDER_FIELDS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # Customers come first: their changes need the versions that the order merge replaces.
-        edits = materialize(feed.newest_versions(batch))
-        if not self.customers.has_merged(batch_id):
-            changes = materialize(self._daily_totals(materialize(self._swaps(edits))))
-            self.customers.merge(changes, _apply_changes, batch_id)
-        self.orders.merge_edits(edits)
+        # Customers come first: once the orders are merged, a repeat of the batch holds no news.
+        news = self.orders.news_in(materialize(feed.newest_versions(batch)))
+        signed = news.unpivot([], ["old", "new"], "role", "version").selectExpr(
+            "version.*", "if(role = 'new', 1, -1) as sign"
+        )
+        self.customers.merge(materialize(self._daily_totals(signed)), _apply_changes, batch_id)
+        self.orders.apply(news)
 
     def read(self) -> DataFrame:
         return self.customers.read().drop("window_days", "days")
@@ -98,26 +98,11 @@ class AmendedMetricsStream(StreamJob):
         everyone = _metrics(totals.unionByName(self._roster, allowMissingColumns=True))
         self.customers.rewrite(everyone, self.customers.partitions(), _BEFORE_FIRST_BATCH)
 
-    def _swaps(self, edits: DataFrame) -> DataFrame:
-        """Each edit that is news, with ``sign`` 1, and the version it replaces, with -1."""
-
-        def as_version(rows: DataFrame, name: str, sign: int) -> DataFrame:
-            fields = F.struct(*feed.VERSION, *feed.ORDER_FIELDS, F.lit(sign).alias("sign"))
-            return rows.select("order_id", fields.alias(name))
-
-        stored = as_version(self.orders.table.rows_of(edits), "old", -1)
-        return (
-            as_version(edits, "new", 1)
-            .join(stored, "order_id", "left")
-            .where("struct(new.changed_at, new.feed_id) > struct(old.changed_at, old.feed_id)")
-            .select(F.inline(F.array_compact(F.array("old", "new"))))
-        )
-
     def _daily_totals(self, signed: DataFrame) -> DataFrame:
         """What signed order versions add to each customer, per day of that customer's window."""
         plan = self.plan
         owned = lookup(plan.qualifying(signed), self._directory, ["contact_id"], "inner")
-        inside = for_each_date(owned, [plan.as_of]).where(order_age() <= F.col("window_days"))
+        inside = look_back(owned, [plan.as_of], plan.lookback_days).where("age <= window_days")
         return (
             plan.rates.convert(inside)
             .groupBy(*self._roster.columns, elapsed_days("ordered_at", plan.as_of).alias("days_ago"))

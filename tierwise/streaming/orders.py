@@ -12,7 +12,6 @@ from tierwise.analytics.history import lapses
 from tierwise.functions.dates import day_of, elapsed_days
 from tierwise.functions.money import money_sum
 from tierwise.operators import metrics, orders, reps
-from tierwise.operators.dated import for_each_date
 from tierwise.operators.joins import HotKeys, lookup
 from tierwise.operators.scores import CutPoints
 from tierwise.plans.scoring import ScoringPlan
@@ -105,9 +104,10 @@ class CustomerMetricsStream(OrderStream):
         plan = self.plan
         busy = HotKeys(batch, "contact_id")
         credited = orders.credit_to_customers(batch, plan.extracts["contacts"], busy)
-        converted = plan.rates.convert(for_each_date(credited, [plan.as_of]))
+        converted = plan.rates.convert(metrics.look_back(credited, [plan.as_of], plan.lookback_days))
         totals = converted.groupBy("customer_id").agg(
-            *metrics.latest_order(), *metrics.window_totals(plan.windows, F.col("new_orders"))
+            *metrics.latest_order(metrics.order_sequence()),
+            *metrics.window_totals(plan.windows, F.col("new_orders")),
         )
         gains = metrics.in_own_window(plan.roster.join(totals, "customer_id"), plan.windows)
         self.totals.merge(materialize(gains.drop("customer_name")), self._add_up, batch_id)
