@@ -19,6 +19,8 @@ PEOPLE = range(100, 160)
 CHAIN = range(200, 240)
 BUSY_CONTACT, BUSY_PARENT = 1, 2
 REP_NAMES = ["Ana", "Ana", "ana", "Ana ", "Zoë", "Zoë", "a/b=%41#'", "", None, "unassigned"]
+MARKETS = ["AUTOMOBILE", "BUILDING", "building", None]
+EDGES = [-1, 0, 1, 15, 30, 31, 32, 90, 91, 167, 168, 180, 181, 182, 365, 366, 548, 549, 720, 721]
 CUSTOMER_NAMES = ["Acme", "", None, ' "quoted",\ttabbed\nand broken ', "鋼鉄 🛠"]
 
 
@@ -32,7 +34,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "customer_segments": _entries(dice),
         "segment_policy": POLICY,
         "reps": list(enumerate([*REP_NAMES, "￮ last in UTF-16", "🙂 last by code point"])),
-        "employees": [(number, dice.choice([number % 13, number % 13, None])) for number in range(26)],
+        "employees": [(key, dice.choice([key % 13, key % 13, None])) for key in range(26)],
         "staff_contracts": [
             (
                 dice.choice([*range(28), None]),
@@ -53,16 +55,12 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             for rate_id in dice.sample(range(200), 60)
         ],
         "orders": _plain_orders(dice),
-        "customer": [
-            (key, dice.choice([1, 2, None]), dice.choice(["AUTOMOBILE", "BUILDING", "building", None]))
-            for key in range(60)
-        ],
+        "customer": [(key, dice.choice([1, 2, None]), dice.choice(MARKETS)) for key in range(60)],
     }
 
 
 def _moment(dice: random.Random, end: datetime = END) -> datetime:
-    edges = [-1, 0, 1, 15, 30, 31, 32, 90, 91, 167, 168, 180, 181, 182, 365, 366, 548, 549, 720, 721]
-    days = dice.choice([dice.choice(edges), dice.randrange(200), dice.randrange(1000)])
+    days = dice.choice([dice.choice(EDGES), dice.randrange(200), dice.randrange(1000)])
     micros = dice.choice([0, 0, 1, 10 * 3600 * 10**6, 86400 * 10**6 - 1])
     return end - timedelta(days) + timedelta(microseconds=micros)
 

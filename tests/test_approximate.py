@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql_rows, sql_table, table_of

@@ -59,7 +59,7 @@ def test_each_record_gets_the_first_check_it_fails(spark):
         "bad_id": [
             "{}",
             GOOD.replace('"id"', '"ID"'),
-            *[GOOD.replace("1,", f"{bad},", 1) for bad in ('"1"', "1.0", "1e0", "true", "[1]", 2**63)],
+            *[GOOD.replace("1,", f"{bad},") for bad in ('"1"', "1.0", "1e0", "true", "[1]", 2**63)],
         ],
         "bad_date": [
             '{"id": 1}',
@@ -75,6 +75,26 @@ def test_each_record_gets_the_first_check_it_fails(spark):
     assert decoded(spark, list(expected), "reason") == expected
 
 
+def test_damaged_records_are_rejected_exactly_when_they_are_not_json(spark):
+    def is_json_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # A made-up record, damaged on purpose at every position.
+    intact = with_fields('"user_id": [7, "A\\u00f1a"], "note": ["x"], "state": "sale", "a": false')
+    damage = ["", *'"\\,:[]{}\n0x', ",]", '\n,"', '\\,"']
+    texts = {
+        intact[:at] + junk + intact[at + dropped :]
+        for at in range(len(intact) + 1)
+        for junk in damage
+        for dropped in (0, 1, 2)
+    }
+    found = decoded(spark, list(texts), "reason")
+    assert [text for text in texts if (found[text] != ("not_json",)) != is_json_object(text)] == []
+
+
 def test_links_give_an_id_and_perhaps_a_name(spark):
     cases = [
         ([7, ' Zoë "Z"\n'], (7, ' Zoë "Z"\n')),
@@ -82,7 +102,8 @@ def test_links_give_an_id_and_perhaps_a_name(spark):
         ([7, False], (7, None)),
         ([7], (7, None)),
         (0, (0, None)),
-        *[(bad, (None, None)) for bad in (False, True, None, "7", 7.0, [], ["7", "x"], [[7]], 2**63)],
+        *[(bad, (None, None)) for bad in (False, True, None, "7", 7.0, 2**63)],
+        *[(bad, (None, None)) for bad in ([], ["7", "x"], [[7]])],
     ]
     expected = {with_fields(f'"user_id": {json.dumps(link)}'): found for link, found in cases}
     assert decoded(spark, list(expected), "rep_id", "rep_name") == expected
@@ -118,6 +139,21 @@ def test_batches_merge_in_any_order_and_a_replay_writes_nothing(spark, awkward_d
     assert_same_rows(orders.read(), sql_rows(awkward_dir, "FROM $order_upsert"))
 
 
+def test_a_small_batch_leaves_the_main_table_until_it_is_compacted(spark, data_dir, warehouse):
+    def main_table():
+        return spark.read.parquet(warehouse.path("current_orders")).select(*orders.read().columns)
+
+    extracts, orders = Extracts(spark, data_dir / "sf0.01"), CurrentOrders(warehouse)
+    expected = sql_rows(extracts.folder, "FROM $order_upsert")
+    orders.start_from(extracts["sales_orders"])
+    files = set(main_table().inputFiles())
+    orders.merge_feed(extracts["order_feed"])
+    assert set(main_table().inputFiles()) == files
+    assert_same_rows(orders.read(), expected)
+    orders.compact()
+    assert_same_rows(main_table(), expected)
+
+
 def test_rescoring_leaves_the_tables_of_a_full_rerun(spark, awkward_dir, warehouse):
     extracts = Extracts(spark, awkward_dir)
     ScoringRun(ScoringPlan(extracts, AS_OF, Rules(repeats_add_money=False)), warehouse).publish()

@@ -25,7 +25,8 @@ def test_copies_collapse_under_hot_and_ordinary_keys(spark, large_scale):
     rows = frame(spark, "key bigint, n bigint", SKEWED + SKEWED[::7] + [(2, 500)] * 50)
     dimension = frame(spark, "key bigint, name string", DIMENSION)
     joined = HotKeys(rows, "key").join_distinct(rows, "n", dimension, "left")
-    assert_same_rows(joined, rows_of(rows.groupBy("key", "n").count().join(dimension, "key", "left")))
+    expected = rows.groupBy("key", "n").count().join(dimension, "key", "left")
+    assert_same_rows(joined, rows_of(expected))
 
 
 def test_a_key_with_a_third_of_the_rows_overloads_no_task(spark):
@@ -35,7 +36,10 @@ def test_a_key_with_a_third_of_the_rows_overloads_no_task(spark):
     planner = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, planner):
         hot = HotKeys(rows, "key")
-        for joined in hot.join(rows, dimension, "left"), hot.join_distinct(rows, "id", dimension, "left"):
+        for joined in (
+            hot.join(rows, dimension, "left"),
+            hot.join_distinct(rows, "id", dimension, "left"),
+        ):
             loads = [n for _, n in joined.groupBy(F.spark_partition_id()).sum("found").collect()]
             assert sum(loads) == 300_000
             assert max(loads) < 45_000

@@ -104,7 +104,10 @@ def test_stored_clusters_assign_later_customers(spark, warehouse):
 
 @pytest.mark.parametrize(
     "query, forecast, limit",
-    [(models.repurchase_model, "probability", 1), (models.spend_forecast, "predicted_volume", 1e12)],
+    [
+        (models.repurchase_model, "probability", 1),
+        (models.spend_forecast, "predicted_volume", 1e12),
+    ],
 )
 def test_forecasts_stand_beside_the_true_outcomes(spark, any_dir, query, forecast, limit):
     found = table_of(query(spark, any_dir))
@@ -235,6 +238,7 @@ def test_known_parameters_are_recovered_and_daily_buyers_do_not_overflow(spark):
     marks = [simulated() for _ in range(6000)] + [history(range(350)), history(range(701))]
     segments = ["simulated"] * 6000 + ["daily"] * 2
     buyers = pa.table({"customer_id": range(6002), "segment": segments, "marks": marks})
-    found = table_of(alive_probabilities(spark.createDataFrame(buyers), AS_OF).orderBy("customer_id"))
+    fitted = alive_probabilities(spark.createDataFrame(buyers), AS_OF)
+    found = table_of(fitted.orderBy("customer_id"))
     assert list(found.loc[0, list(PARAMETERS)]) == pytest.approx([1.5, 90, 1.2, 9], rel=0.25)
     assert list(found["p_alive"][-2:]) == pytest.approx([0, 1], abs=0.01)

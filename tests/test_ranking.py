@@ -101,7 +101,7 @@ def test_positions_and_totals_carry_across_slices(spark, large_scale, group):
     table = pd.DataFrame(shapes(), columns=["id", "team", "x"]).assign(everyone=1)
     ordered = table.sort_values(["x", "id"], ascending=[False, True])
     ids = ordered.groupby(group or "everyone", dropna=False)["id"]
-    expected = zip(ordered["id"], ids.cumcount() + 1, ids.cumsum(), ids.transform("sum"))
+    expected = list(zip(ordered["id"], ids.cumcount() + 1, ids.cumsum(), ids.transform("sum")))
 
     found = number_rows(stored(spark, SCHEMA, shapes()), group, [F.desc("x"), F.asc("id")], "id")
-    assert_same_rows(found.select("id", "list_position", "running_total", "group_total"), [*expected])
+    assert_same_rows(found.select("id", "list_position", "running_total", "group_total"), expected)

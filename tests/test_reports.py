@@ -27,7 +27,8 @@ def report_table(warehouse, name) -> list[dict]:
 
 def store_tiers(warehouse, rows):
     """Store snapshots given as (date, customer, tier, rep)."""
-    full = [(d, key, "", rep, True, "A", 9, True, 0, 1, 1, 1, 1, 1, tier) for d, key, tier, rep in rows]
+    unread = ("A", 9, True, 0, 1, 1, 1, 1, 1)
+    full = [(day, key, "", rep, True, *unread, tier) for day, key, tier, rep in rows]
     warehouse.create()
     warehouse.snapshots.replace(frame(warehouse.spark, schemas.SNAPSHOTS, full))
 
@@ -78,8 +79,10 @@ def test_a_period_reads_only_its_quarters(published):
 
 def test_the_previous_snapshot_is_that_of_the_whole_history(warehouse):
     may = date(2024, 5, 31)
-    history = [(may, 1, "R"), (AS_OF, 1, "R"), (PREVIOUS, 2, "RF"), (AS_OF, 2, "FM"), (PREVIOUS, 3, "R")]
-    store_tiers(warehouse, [(*row, "Ana") for row in history])
+    skipped = [(may, 1, "R"), (AS_OF, 1, "R")]
+    sideways = [(PREVIOUS, 2, "RF"), (AS_OF, 2, "FM")]
+    gone = [(PREVIOUS, 3, "R")]
+    store_tiers(warehouse, [(*row, "Ana") for row in skipped + sideways + gone])
     moved = ReportPlan(warehouse, Selection(AS_OF)).movement
     assert_same_rows(moved.select("customer_id", "movement"), [(1, "new"), (2, "stable")])
     assert portfolio.movement_counts(moved.where("customer_id = 1")).isEmpty()

@@ -46,7 +46,12 @@ def test_a_run_publishes_the_worked_example(spark, example, warehouse):
         return spark.read.parquet(warehouse.path(f"run_summaries/{name}"))
 
     assert rows_of(summary("rep_coverage")) == [(2, 10, 1, 12, AS_OF)]
-    sizes = {"segment_profile": 8, "segment_summary": 3, "segment_tier_shares": 11, "global_summary": 9}
+    sizes = {
+        "segment_profile": 8,
+        "segment_summary": 3,
+        "segment_tier_shares": 11,
+        "global_summary": 9,
+    }
     assert {name: summary(name).count() for name in sizes} == sizes
 
 
@@ -95,8 +100,8 @@ def test_scores_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_di
 
 def test_filters_and_columns_reach_the_order_scan(example, capsys):
     plan = plan_of(ScoringPlan(example, AS_OF).metrics, capsys)
-    for pushed in ("In(state", "In(company_id", "GreaterThanOrEqual(ordered_at", "LessThan(ordered_at"):
-        assert pushed in plan
+    assert "In(state" in plan and "In(company_id" in plan
+    assert "GreaterThanOrEqual(ordered_at" in plan and "LessThan(ordered_at" in plan
     assert "recorded_at" not in plan and "customer_name" not in plan
     assert not any(slow in plan for slow in ("Python", "NestedLoop", "Cartesian", "Window"))
 

@@ -1,7 +1,9 @@
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock, patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Crash, assert_same_rows, frame, rows_of, stored
 from tierwise import Extracts
+from tierwise.sources import schemas
 from tierwise.sources.extracts import SchemaMismatch
 from tierwise.sources.folders import Folder
 from tierwise.sources.keyed import KeyedTable
@@ -44,9 +47,28 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Extracts(spark, tmp_path).check("reps")
 
 
+def test_zoned_timestamps_are_read_as_utc(spark, tmp_path):
+    moment = datetime(2024, 4, 7, 3, 30)
+    zoned = pa.table({"feed_id": [1], "changed_at": [moment.replace(tzinfo=UTC)], "payload": [""]})
+    pq.write_table(zoned, tmp_path / "order_feed.parquet")
+    from_file = Extracts(spark, tmp_path)
+    for extracts in from_file, from_file.replacing(order_feed=spark.createDataFrame(zoned)):
+        extracts.check("order_feed")
+        assert rows_of(extracts["order_feed"]) == [(1, moment, "")]
+
+
+def test_registered_views_follow_later_writes(spark, warehouse):
+    assert warehouse.register("sales").count() == 4
+    for published, day in enumerate((MAY, JUNE)):
+        assert spark.table("sales.rep_thresholds").count() == published
+        row = (day, "Ana", "A", 1.0, 1, 1)
+        warehouse.thresholds.replace_dates(frame(spark, schemas.THRESHOLDS, [row]), [day])
+    assert row in rows_of(spark.table("sales.rep_thresholds"))
+
+
 def test_new_tables_show_their_columns_to_any_reader(spark, warehouse):
     warehouse.create()
-    for table in warehouse.snapshots, warehouse.thresholds, warehouse.order_facts, warehouse.segments:
+    for table in warehouse.core_tables():
         assert spark.read.parquet(table.path).schema == table.schema
         assert table.read().isEmpty()
 
@@ -97,15 +119,17 @@ def test_a_merge_can_empty_a_bucket(spark, warehouse):
     assert rows_of(table.read()) == []
 
 
-@pytest.mark.parametrize("owner, step", [(Table, "replace"), (PartitionedTable, "replace_partitions")])
-@pytest.mark.parametrize("step_is_done", [False, True])
-def test_a_batch_counts_once_wherever_its_merge_crashed(spark, warehouse, owner, step, step_is_done):
+@pytest.mark.parametrize(
+    "owner, step", [(Table, "replace"), (PartitionedTable, "replace_partitions")]
+)
+@pytest.mark.parametrize("is_done", [False, True])
+def test_a_batch_counts_once_wherever_its_merge_crashed(spark, warehouse, owner, step, is_done):
     changes = stored(spark, COUNTS, [(1, 1), (2, 1)])
     keyed(warehouse).merge(changes, add_up, batch_id=0)
     original = getattr(owner, step)
 
     def crash(*arguments):
-        if step_is_done:
+        if is_done:
             original(*arguments)
         raise Crash
 

@@ -44,7 +44,10 @@ def test_each_batch_counts_once_despite_crashes(spark, awkward_dir, warehouse, t
             original(*arguments)
             raise Crash
 
-        with patch.object(owner, step, crash), pytest.raises(StreamingQueryException, match="Crash"):
+        with (
+            patch.object(owner, step, crash),
+            pytest.raises(StreamingQueryException, match="Crash"),
+        ):
             run(job)
 
     def deliver(name, rows):

@@ -11,7 +11,7 @@ from tierwise.functions.display import percent
 from tierwise.functions.money import money_sum
 from tierwise.operators import metrics, reps
 from tierwise.operators.orders import calendar_marks, with_next_mark
-from tierwise.operators.scores import COHORT, CutPoints
+from tierwise.operators.scores import COHORT, METRICS, CutPoints
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.sources.scratch import materialize
 
@@ -90,6 +90,45 @@ def changed_customers(versions: Mapping[str, DataFrame], compared: Sequence[str]
     )
 
 
+def letter_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per tier letter that a customer gained or lost between two snapshots, and why.
+
+    ``cause`` is the first that applies: 'segment_changed'; 'rep_changed', which matters for M
+    only; 'own_metric' when the customer's own figure moved that way; or else 'bar_moved', when
+    the other customers shifted the percentile or the threshold.
+    """
+    state = F.struct("segment", "rep_name", "active", "tier", *METRICS)
+    was, now = F.col("was"), F.col("now")
+
+    def differs(field: str) -> Column:
+        return was[field] != now[field]
+
+    def change_of(letter: str, metric: str) -> Column:
+        step = now["tier"].contains(letter).cast("int") - was["tier"].contains(letter).cast("int")
+        progress = (now[metric] - was[metric]) * (-1 if metric == "recency_days" else 1)
+        cause = (
+            F.when(differs("segment"), "segment_changed")
+            .when(differs("rep_name") & (letter == "M"), "rep_changed")
+            .when(differs("active") | (progress * step > 0), "own_metric")
+            .otherwise("bar_moved")
+        )
+        change = F.when(step > 0, "gained").when(step < 0, "lost")
+        return F.struct(F.lit(letter).alias("letter"), change.alias("change"), cause.alias("cause"))
+
+    return (
+        before.select("customer_id", state.alias("was"))
+        .join(after.select("customer_id", state.alias("now")), "customer_id")
+        .select(
+            "customer_id",
+            "now.segment",
+            was["tier"].alias("tier_prev"),
+            "now.tier",
+            F.inline(F.array(*map(change_of, "RFM", METRICS))),
+        )
+        .where("change is not null")
+    )
+
+
 def restate_late_orders(plan: ScoringPlan) -> DataFrame:
     """How the orders entered after the plan's date change that date's snapshot.
 
@@ -105,7 +144,7 @@ def restate_late_orders(plan: ScoringPlan) -> DataFrame:
         keys=[*metrics.CUSTOMER_AT_DATE, "version"],
     )
     customers = reps.assign_reps(measured, plan.extracts["reps"])
-    stored = materialize(customers.drop("customer_name", "last_order_at"))
+    stored = materialize(customers.drop("last_order_at"))
     scored = CutPoints(stored, [plan.rules.spend_quantile], cohort=[*COHORT, "version"]).score()
     versions = {name: scored.where(F.col("version") == name) for name in ("then", "now")}
     return changed_customers(versions, ["recency_days", "frequency", "monetary", "tier"])

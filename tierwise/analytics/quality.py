@@ -1,15 +1,18 @@
 """Checks on the extracts: what is broken in them, and what that does to the scores."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import day_of
+from tierwise.functions.display import percent
 from tierwise.functions.money import UNITS, money_sum, money_units
 from tierwise.operators import orders
 from tierwise.operators.joins import HotKeys
 from tierwise.operators.order_statistics import quantiles
+from tierwise.operators.rates import latest_rates
 from tierwise.operators.segments import with_policy
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.sources.extracts import Extracts
@@ -165,6 +168,62 @@ def amount_outliers(distinct_facts: DataFrame, factor: int = 20, min_orders: int
     )
 
 
+def rate_exposure(plan: ScoringPlan) -> DataFrame:
+    """Per order currency: the lookback's volume, and how trustworthy the rate behind it is.
+
+    Scoring counts an unusable rate as 1 without complaint. ``rate_status`` tells where it does:
+    'no_currency' on the order, 'no_quote' (right only for the base currency) or 'blank_quote'
+    (the newest is null or zero). Otherwise it is 'quoted', and ``rate_age_days`` shows stale rates.
+    """
+    tables = plan.extracts
+    volumes = (
+        plan.convert(plan.qualifying())
+        .groupBy("currency_id")
+        .agg(F.count("*").alias("n_rows"), money_sum("amount").alias("volume"))
+    )
+    as_entered = tables["fx_rates"].select("rate_id", F.col("rate").alias("entered"))
+    quotes = latest_rates(tables["fx_rates"], [plan.as_of], plan.rules).join(as_entered, "rate_id")
+    status = (
+        F.when(F.col("currency_id").isNull(), "no_currency")
+        .when(F.col("rate_id").isNull(), "no_quote")
+        .when(F.col("entered") != 0, "quoted")
+        .otherwise("blank_quote")
+    )
+    return (
+        volumes.join(quotes, "currency_id", "left")
+        .join(tables["currencies"], "currency_id", "left")
+        .select(
+            "currency_id",
+            "code",
+            status.alias("rate_status"),
+            F.datediff(F.lit(plan.as_of), "rate_date").cast("long").alias("rate_age_days"),
+            "n_rows",
+            "volume",
+        )
+    )
+
+
+def entry_lag(sales: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """Per company: the share of orders entered within each of ``waits`` days after their date.
+
+    It tells how long after a date to score it, or to rerun it, for the snapshot to be complete.
+    """
+    lag = F.datediff(day_of("recorded_at"), day_of("ordered_at")).alias("lag")
+    n_orders = F.sum("n")
+    n_entered = F.sum((F.col("lag") <= F.col("days_waited")).cast("long") * F.col("n"))
+    return (
+        sales.groupBy("company_id", lag)
+        .agg(F.count_distinct("order_id").alias("n"))
+        .withColumn("days_waited", F.explode(F.lit(list(waits)).cast("array<long>")))
+        .groupBy("company_id", "days_waited")
+        .agg(
+            n_orders.alias("n_orders"),
+            n_entered.alias("n_entered"),
+            percent(n_entered, n_orders).alias("entered_percent"),
+        )
+    )
+
+
 def _follow(rows: DataFrame, link: str, dimension: DataFrame, key: str) -> DataFrame:
     """Each distinct ``link`` with its row ``count``, beside the ``target`` row that it names."""
     links = rows.groupBy(F.col(link).alias("link")).count()

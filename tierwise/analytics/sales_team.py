@@ -41,6 +41,23 @@ def overdue_call_list(snapshot: DataFrame, calls_per_rep: int) -> DataFrame:
     )
 
 
+def expiring_recency(scored: DataFrame, days_ahead: int) -> DataFrame:
+    """Recent customers that stop being recent within ``days_ahead`` days unless they order.
+
+    ``recent_until`` is the last as-of date at which they are still within their segment's limit.
+    """
+    days_left = F.col("recency_limit") - F.col("recency_days")
+    return scored.where(F.col("is_recent") & (days_left < days_ahead)).select(
+        "customer_id",
+        "customer_name",
+        "rep_name",
+        "segment",
+        "tier",
+        "monetary",
+        F.date_add("snapshot_date", days_left.cast("int")).alias("recent_until"),
+    )
+
+
 def reassign_orphans(customers: DataFrame) -> DataFrame:
     """Hand customers without an employed rep to those of their segment, levelling the loads.
 
@@ -51,10 +68,8 @@ def reassign_orphans(customers: DataFrame) -> DataFrame:
     orphans = customers.where("not is_active_rep").withColumnRenamed("rep_name", "old_rep")
     numbered = number_rows(orphans, ["segment"], [F.col("customer_id")])
 
-    intake = F.struct("last_position", "new_rep", "new_load")
-    intakes = Summary.of(
-        _intakes(customers).groupBy("segment").agg(F.sort_array(F.collect_list(intake)).alias("runs"))
-    )
+    runs = F.sort_array(F.collect_list(F.struct("last_position", "new_rep", "new_load")))
+    intakes = Summary.of(_intakes(customers).groupBy("segment").agg(runs.alias("runs")))
     pending = F.filter("runs", lambda run: run["last_position"] >= F.col("list_position"))
     return (
         intakes.attach_to(numbered, ["segment"], "left")
@@ -71,6 +86,7 @@ def _intakes(customers: DataFrame) -> DataFrame:
     load, place, pool = F.col("load"), F.col("place"), F.col("pool")
     # A rep is under water if the orphans suffice to lift all lighter portfolios to its own load.
     water = F.max(F.when(place * load <= pool, F.struct(place, pool))).over(segment)
+    final_load = F.expr("water.pool div water.place + int(place <= water.pool % water.place)")
     return (
         customers.groupBy("segment", candidate)
         .agg(F.count("*").alias("load"))
@@ -80,9 +96,7 @@ def _intakes(customers: DataFrame) -> DataFrame:
         .withColumn("pool", F.col("orphans") + F.sum(load).over(lightest_first))
         .withColumn("water", water)
         .where("place <= water.place")
-        .withColumn(
-            "new_load", F.expr("water.pool div water.place + int(place <= water.pool % water.place)")
-        )
+        .withColumn("new_load", final_load)
         .where("new_load > load")
         .withColumn("last_position", F.sum(F.col("new_load") - load).over(lightest_first))
     )

@@ -72,6 +72,10 @@ class Commands:
         """Bring the compact tier history up to date with the stored snapshots."""
         return update_spells(self.warehouse)
 
+    def register(self) -> DataFrame:
+        """Make the core tables available to SQL, as views in a catalog database."""
+        return self.warehouse.register(self.options.database)
+
     def report(self) -> DataFrame:
         """Write the report tables for one selection of period, rep, segments and tiers."""
         return write_report(self.warehouse, self.selection, self.options.rules)
@@ -90,6 +94,8 @@ class Commands:
         if not orders.has_started():
             orders.start_from(self.extracts["sales_orders"])
         orders.merge_feed(self.extracts["order_feed"])
+        if self.options.compact:
+            orders.compact()
         return orders.read().groupBy("origin").count()
 
     def rescore(self) -> DataFrame:
@@ -139,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     extracts = shared(("--format", {"choices": FILE_FORMATS, "default": "parquet"}))
     warehouse = shared(("--warehouse", {"required": True, "help": "folder of the stored tables"}))
     as_of = shared(("--as-of", {**day, "default": datetime.now(UTC).date(), "help": "or today"}))
-    rules = shared(("--rules", {"type": Rules.from_toml, "default": DEFAULT_RULES, "metavar": "TOML"}))
+    rules = shared(("--rules", {"type": Rules.from_toml, "default": DEFAULT_RULES, "help": "TOML"}))
     selection = shared(
         ("--period-from", day),
         ("--period-to", day),
@@ -164,10 +170,12 @@ def build_parser() -> argparse.ArgumentParser:
     history.add_argument("dates", nargs="+", **day)
     history.add_argument("--dates-per-pass", type=int, default=DATES_PER_PASS)
     add(Commands.spells, warehouse)
+    add(Commands.register, warehouse).add_argument("database")
     add(Commands.report, warehouse, as_of, selection, rules)
     add(Commands.export, warehouse, as_of, selection)
     add(Commands.ingest_feed, *tables)
-    add(Commands.merge_feed, *tables)
+    merge = add(Commands.merge_feed, *tables)
+    merge.add_argument("--compact", action="store_true", help="fold recent edits in right away")
     add(Commands.rescore, *tables, as_of, rules)
     forecast = add(Commands.forecast, *tables, as_of, rules)
     forecast.add_argument("--keep-models", action="store_true", help="use the stored models")

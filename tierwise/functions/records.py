@@ -8,7 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def parse_record(text: Column, fields: Sequence[str]) -> Column:
@@ -19,14 +23,19 @@ def parse_record(text: Column, fields: Sequence[str]) -> Column:
     reaches that seal only when the text ends where its object ends.
     """
     seal = F.xxhash64(text)
-    schema = ", ".join([*(f"`{field}` variant" for field in fields), "_seal variant"])
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(sealed, f"array<struct<{schema}>>", _STRICT_JSON)
-    # transform() binds the parsed list to a name, so the text is parsed once.
-    return F.transform(
-        F.array(items),
-        lambda parsed: F.when(integer_of(F.get(parsed, 1)["_seal"]) == seal, F.get(parsed, 0)),
-    )[0]
+    sealed = F.concat(
+        F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
+    item = ", ".join(f"`{field}` variant" for field in [*fields, "_seal"])
+    parsed = F.from_json(sealed, f"items array<struct<{item}>>, damage string", _STRICT_JSON)
+
+    def if_intact(document: Column) -> Column:
+        items = document["items"]
+        intact = document["damage"].isNull() & (integer_of(F.get(items, 1)["_seal"]) == seal)
+        return F.when(intact, F.get(items, 0))
+
+    # transform() binds the parsed document to a name, so the text is parsed once.
+    return F.transform(F.array(parsed), if_intact)[0]
 
 
 def integer_of(field: Column) -> Column:

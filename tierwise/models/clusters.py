@@ -36,8 +36,9 @@ class ClusterModel:
 
         centres = [[0.0] * len(AXES)]
         if not customers.isEmpty():
-            points = self._standardise(customers).select(array_to_vector(F.array(*AXES)).alias("at"))
-            search = KMeans(featuresCol="at", k=clusters, seed=1, maxIter=60, tol=0.01)
+            point = array_to_vector(F.array(*AXES)).alias("features")
+            points = self._standardise(customers).select(point)
+            search = KMeans(k=clusters, seed=1, maxIter=60, tol=0.01)
             centres = [centre.tolist() for centre in search.fit(points).clusterCenters()]
         numbered = pa.table({"cluster_id": range(len(centres)), "centre": sorted(centres)})
         self.centres.replace(self._spark.createDataFrame(numbered).coalesce(1))
@@ -50,8 +51,8 @@ class ClusterModel:
 
         centres = sorted(self.centres.read().collect())
         distances = F.array(*[distance_to(row.centre) for row in centres])
-        nearest = F.array_position(distances, F.array_min(distances)) - 1
-        return self._standardise(customers).select("customer_id", *AXES, nearest.alias("cluster_id"))
+        nearest = (F.array_position(distances, F.array_min(distances)) - 1).alias("cluster_id")
+        return self._standardise(customers).select("customer_id", *AXES, nearest)
 
     def _standardise(self, customers: DataFrame) -> DataFrame:
         """An axis that did not vary in training is 0 for everyone."""

@@ -4,7 +4,8 @@ import sys
 from abc import ABC, abstractmethod
 from datetime import date, timedelta
 
-from pyspark.ml import Estimator
+import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import days_before
 from tierwise.functions.money import money_sum
 from tierwise.operators import metrics
-from tierwise.operators.joins import Summary
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.extracts import Extracts
@@ -56,7 +56,7 @@ def behaviour(extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES) ->
             money_sum(F.when(age < 0, F.col("amount"))).alias("volume_next"),
         )
     )
-    customers = plan.roster.drop("customer_name").join(totals, list(metrics.CUSTOMER_AT_DATE))
+    customers = plan.roster.join(totals, list(metrics.CUSTOMER_AT_DATE))
     active = metrics.in_own_window(customers, plan.windows).where("frequency > 0")
     return materialize(active.withColumn("outcome_known", F.col("snapshot_date") < as_of))
 
@@ -64,7 +64,8 @@ def behaviour(extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES) ->
 class Forecast(ABC):
     """A model that is trained into a warehouse and predicts from what is stored there.
 
-    With too few examples, or only one outcome among them, it predicts their mean for everyone.
+    With too few examples, only one outcome among them or a fit that does not converge, it predicts
+    their mean for everyone. Its stored summary says which it does.
     """
 
     name: str
@@ -82,11 +83,13 @@ class Forecast(ABC):
             {"features": self._vector(), "label": outcome / scale, "scale": scale}
         )
         enough = (F.count("*") >= MIN_EXAMPLES) & (F.min(outcome) < F.max(outcome))
-        summary = examples.agg(F.count("*"), F.zeroifnull(F.avg(outcome)), enough)
-        summary = Summary.of(summary.toDF(*self._summary.schema.names)).rows
-        if summary.first().is_fitted:
-            self._estimator().fit(examples).write().overwrite().save(self._model_path)
-        self._summary.replace(summary)
+        n_examples, mean, learnable = examples.agg(F.count("*"), F.avg(outcome), enough).first()
+        model = self._fit(examples) if learnable else None
+        if model is not None:
+            model.write().overwrite().save(self._model_path)
+        columns = [[n_examples], [mean or 0.0], [model is not None]]
+        summary = pa.table(columns, names=self._summary.schema.names)
+        self._summary.replace(customers.sparkSession.createDataFrame(summary))
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add the stored model's forecast to the ``behaviour`` rows whose outcome is still open."""
@@ -123,8 +126,8 @@ class Forecast(ABC):
         """The outcome to learn."""
 
     @abstractmethod
-    def _estimator(self) -> Estimator:
-        """The untrained model."""
+    def _fit(self, examples: DataFrame) -> Model | None:
+        """The model of ``label`` given ``features``, or nothing if it does not converge."""
 
     @abstractmethod
     def _apply(self, rows: DataFrame) -> DataFrame:
@@ -143,8 +146,8 @@ class RepurchaseForecast(Forecast):
     def _outcome(self) -> Column:
         return F.col("bought_next").cast("double")
 
-    def _estimator(self) -> Estimator:
-        return LogisticRegression(regParam=1e-3, tol=1e-4)
+    def _fit(self, examples: DataFrame) -> Model:
+        return LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         scored = LogisticRegressionModel.load(self._model_path).transform(rows)
@@ -172,10 +175,11 @@ class SpendForecast(Forecast):
     def _scale(self) -> Column:
         return (F.col("steady_pace") + 0.05) * F.exp("log_order_size")
 
-    def _estimator(self) -> Estimator:
-        return GeneralizedLinearRegression(
-            family="poisson", weightCol="scale", regParam=1e-3, tol=1e-3
-        )
+    def _fit(self, examples: DataFrame) -> Model | None:
+        model = GeneralizedLinearRegression(
+            family="poisson", weightCol="scale", regParam=1e-3, tol=1e-3, maxIter=50
+        ).fit(examples)
+        return model if model.summary.numIterations < model.getMaxIter() else None
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         scored = GeneralizedLinearRegressionModel.load(self._model_path).transform(rows)

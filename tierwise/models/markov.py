@@ -80,8 +80,8 @@ def lifetime_values(scored: DataFrame, transitions: DataFrame, discount: float)
 
     def mean_earning(tier: str) -> Column:
         starts_here = (F.col("tier_from") == tier).cast("long")
-        earned, steps = money_sum("earned", starts_here), F.sum(starts_here * F.col("n_transitions"))
-        return F.zeroifnull(F.try_divide(earned, steps))
+        steps = F.sum(starts_here * F.col("n_transitions"))
+        return F.zeroifnull(F.try_divide(money_sum("earned", starts_here), steps))
 
     def improve(values: Column, _: Column) -> Column:
         future = _times("outflows", values)

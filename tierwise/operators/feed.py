@@ -20,7 +20,15 @@ RECORD_FIELDS = (
     "state",
     "company_id",
 )
-ORDER_FIELDS = ("ordered_at", "contact_id", "currency_id", "amount", "rep_id", "state", "company_id")
+ORDER_FIELDS = (
+    "ordered_at",
+    "contact_id",
+    "currency_id",
+    "amount",
+    "rep_id",
+    "state",
+    "company_id",
+)
 VERSION = ("changed_at", "feed_id")
 
 
@@ -42,7 +50,7 @@ def decode_messages(feed: DataFrame) -> DataFrame:
             "contact_name": records.linked_name(record["partner_id"]),
             "currency_id": records.linked_id(record["currency_id"]),
             "currency_name": records.linked_name(record["currency_id"]),
-            "amount": F.coalesce(records.number_of(amount), F.when(records.is_missing(amount), 0.0)),
+            "amount": F.coalesce(records.number_of(amount), F.when(records.is_missing(amount), 0)),
             "rep_id": records.linked_id(record["user_id"]),
             "rep_name": records.linked_name(record["user_id"]),
             "state": records.string_of(record["state"]),

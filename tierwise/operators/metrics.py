@@ -54,7 +54,7 @@ def latest_of_latest() -> list[Column]:
 
 
 def window_totals(windows: Sequence[int], counts_as: Column | int = 1) -> list[Column]:
-    """Aggregates over converted orders with ``age`` and ``copies``: orders and spend in each window.
+    """Aggregates over converted orders with ``age`` and ``copies``: count and spend per window.
 
     Orders are totalled for all of the policy's few windows before they meet the customers, so
     that the join sees one row per customer and no customer can skew it.
@@ -74,7 +74,7 @@ def window_totals(windows: Sequence[int], counts_as: Column | int = 1) -> list[C
 
 
 def in_own_window(customers: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Reduce ``window_totals`` to the ``frequency`` and ``monetary`` of each row's ``window_days``."""
+    """Reduce ``window_totals`` to ``frequency`` and ``monetary`` in each row's ``window_days``."""
 
     def choose(measure: str, kind: str) -> Column:
         own = F.col("window_days")

@@ -139,7 +139,7 @@ def quintile_bounds(ascending: bool | Column = True) -> Column:
     """
 
     def bound(pivot: Column, edge: Column) -> Column:
-        return lowest_passing(pivot, lambda p: F.when(F.lit(ascending), p > edge).otherwise(p >= edge))
+        return lowest_passing(pivot, lambda p: (p > edge) | ((p == edge) & ~F.lit(ascending)))
 
     return F.zip_with(F.slice("picks", 1, len(SCORE_EDGES)), F.lit(list(SCORE_EDGES)), bound)
 

@@ -40,7 +40,7 @@ def credit_distinct_orders(
 
 
 def contact_directory(contacts: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per ``contact_id`` that orders for one of ``customers``, with that customer's columns.
+    """Each ``contact_id`` that orders for one of ``customers``, with that customer's columns.
 
     Joining the two dimensions first lets orders reach their customer's segment in one shuffle.
     """

@@ -12,7 +12,6 @@ from tierwise.plans.scoring import ScoringPlan
 from tierwise.plans.scoring_run import publish_scores
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.extracts import Extracts
-from tierwise.sources.folders import Folder
 from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.warehouse import Warehouse
@@ -21,6 +20,7 @@ CURRENT_ORDERS = """
     order_id bigint, ordered_at timestamp_ntz, contact_id bigint, currency_id bigint,
     amount double, rep_id bigint, state string, company_id bigint, origin string,
     changed_at timestamp_ntz, feed_id bigint"""
+COMPACT_AT_SHARE = 0.25
 _STARTED_FILE = "_started"
 
 
@@ -42,25 +42,30 @@ class CurrentOrders:
 
     Each row remembers the message it came from, so batches of messages can be split, reordered
     or replayed without changing the outcome.
+
+    Edits fall all over the history, so even a small batch would touch every bucket of the table.
+    They are therefore merged into a small companion table that reads take into account, and are
+    folded into the main table only once there are enough of them to be worth a rewrite.
     """
 
     def __init__(
         self, warehouse: Warehouse, name: str = "current_orders", buckets: int | None = None
     ):
-        path = warehouse.path(name)
-        self.table = KeyedTable(warehouse.spark, path, CURRENT_ORDERS, ["order_id"], buckets)
-        self._folder = Folder(warehouse.spark, path)
+        spark, path, key = warehouse.spark, warehouse.path(name), ["order_id"]
+        self._main = KeyedTable(spark, path, CURRENT_ORDERS, key, buckets)
+        self._recent = KeyedTable(spark, f"{path}_recent", CURRENT_ORDERS, key, self._main.buckets)
 
     def start_from(self, sales_orders: DataFrame) -> None:
         """Replace the table with one row per order of the extract."""
         orders = sales_orders.select("order_id", *feed.ORDER_FIELDS).distinct()
         unversioned = dict.fromkeys(feed.VERSION, F.lit(None))
-        self.table.replace(orders.withColumns({"origin": F.lit("kept"), **unversioned}))
-        self._folder.write(_STARTED_FILE)
+        self._main.replace(orders.withColumns({"origin": F.lit("kept"), **unversioned}))
+        self._recent.truncate()
+        self._main.folder.write(_STARTED_FILE)
 
     def has_started(self) -> bool:
         """Whether ``start_from`` has finished once."""
-        return self._folder.has(_STARTED_FILE)
+        return self._main.folder.has(_STARTED_FILE)
 
     def merge_feed(self, raw_feed: DataFrame) -> None:
         """Apply the usable ones of a batch of raw messages. A replayed batch writes nothing."""
@@ -73,23 +78,31 @@ class CurrentOrders:
         Args:
             edits: Stored, decoded versions, at most one per order.
         """
-        version = [*feed.VERSION, *feed.ORDER_FIELDS]
-        old = self.table.rows_of(edits).select("order_id", F.struct(*version).alias("old"), "origin")
+        version = F.struct(*feed.VERSION, *feed.ORDER_FIELDS)
+        stored = _overlaid(self._main.rows_of(edits), self._recent.rows_of(edits))
         in_extract = F.col("origin").isin("kept", "updated")
         return materialize(
-            edits.select("order_id", F.struct(*version).alias("new"))
-            .join(old, "order_id", "left")
+            edits.select("order_id", version.alias("new"))
+            .join(stored.select("order_id", version.alias("old"), "origin"), "order_id", "left")
             .where("struct(new.changed_at, new.feed_id) > struct(old.changed_at, old.feed_id)")
             .withColumn("origin", F.when(in_extract, "updated").otherwise("inserted"))
         )
 
     def apply(self, news: DataFrame) -> None:
         """Store the result of ``news_in``."""
-        self.table.merge(news, lambda _old, news: news.select("order_id", "new.*", "origin"))
+        self._recent.upsert(news.select("order_id", "new.*", "origin"))
+        if self._recent.folder.size() > COMPACT_AT_SHARE * self._main.folder.size():
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the recent edits into the main table, which any Parquet reader can then use."""
+        self._recent.recover()
+        self._main.upsert(self._recent.read())
+        self._recent.truncate()
 
     def read(self) -> DataFrame:
         """The orders, with ``origin``: 'kept' from the extract, 'updated' or 'inserted'."""
-        return self.table.read().drop(*feed.VERSION)
+        return _overlaid(self._main.read(), self._recent.read()).drop(*feed.VERSION)
 
 
 def stored_edits(raw_feed: DataFrame) -> DataFrame:
@@ -120,3 +133,7 @@ def rescore_after_feed(
             warehouse.order_facts.replace(plan.order_facts)
         publish_scores(plan, warehouse)
         return stored
+
+
+def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return older.join(newer, "order_id", "left_anti").unionByName(newer)

@@ -18,16 +18,25 @@ from tierwise.session import run_together
 from tierwise.sources.extracts import Extracts
 from tierwise.sources.scratch import materialize
 
+Dates = date | Iterable[date]
+
 
 class ScoringPlan:
     """Every stage of scoring at one or more as-of dates, each built once and on demand.
 
     Several dates share one scan and one shuffle of the orders. Stages that have a
     ``snapshot_date`` cover all dates; the others describe ``as_of``, the latest.
+
+    Args:
+        with_names: Whether scored customers carry ``customer_name``, their widest column.
     """
 
     def __init__(
-        self, extracts: Extracts, dates: date | Iterable[date], rules: Rules = DEFAULT_RULES
+        self,
+        extracts: Extracts,
+        dates: Dates,
+        rules: Rules = DEFAULT_RULES,
+        with_names: bool = True,
     ):
         self.extracts = extracts
         self.dates = [dates] if isinstance(dates, date) else sorted(set(dates))
@@ -35,6 +44,7 @@ class ScoringPlan:
             raise ValueError("a scoring plan needs at least one as-of date")
         self.as_of = self.dates[-1]
         self.rules = rules
+        self._with_names = with_names
 
     def prepare(self, *stages: str) -> None:
         """Build independent stages side by side, where each has to run jobs of its own."""
@@ -85,7 +95,8 @@ class ScoringPlan:
     @cached_property
     def roster(self) -> DataFrame:
         """The customers to score, per ``snapshot_date``: those whose segment has a policy."""
-        return self._listed_at(self.dates).where("has_policy").drop("has_policy", "n_entries")
+        scored = self._listed_at(self.dates).where("has_policy")
+        return scored.drop("customer_name", "n_entries", "has_policy")
 
     @cached_property
     def directory(self) -> DataFrame:
@@ -208,15 +219,17 @@ class ScoringPlan:
         return materialize(self.metrics.select("customer_id", *COHORT, "active", *METRICS))
 
     @cached_property
-    def customers(self) -> DataFrame:
-        """The roster with metrics and reps: all that scoring needs to know of a customer."""
-        owned = reps.with_own_rep(self.roster, self.extracts["contacts"])
-        return reps.assign_reps(self._with_metrics(owned), self.extracts["reps"])
+    def stored_listing(self) -> DataFrame:
+        """Every listed customer with metrics and rep, computed once for the passes of scoring."""
+        owned = reps.with_own_rep(self._listed_at(self.dates), self.extracts["contacts"])
+        everyone = reps.assign_reps(self._with_metrics(owned), self.extracts["reps"])
+        unused = ["n_entries", "last_order_at"] + ([] if self._with_names else ["customer_name"])
+        return materialize(everyone.drop(*unused))
 
     @cached_property
     def stored_customers(self) -> DataFrame:
-        """``customers``, computed once for the several passes that scoring makes over them."""
-        return materialize(self.customers.drop("last_order_at"))
+        """The roster's part of ``stored_listing``: all that scoring needs to know."""
+        return self.stored_listing.where("has_policy").drop("has_policy")
 
     @cached_property
     def cut_points(self) -> CutPoints:
@@ -225,7 +238,7 @@ class ScoringPlan:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """``customers`` with scores, the three tests and the tier."""
+        """``stored_customers`` with scores, the three tests and the tier."""
         return self.cut_points.score()
 
     @cached_property

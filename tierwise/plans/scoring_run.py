@@ -44,7 +44,7 @@ def run_scoring(
         run = ScoringRun(ScoringPlan(extracts, as_of, rules), warehouse)
         run.publish()
         run.write_summaries()
-        return run.row_counts()
+        return run.write_row_counts()
 
 
 class ScoringRun:
@@ -69,7 +69,7 @@ class ScoringRun:
         """
         plan, warehouse = self.plan, self.warehouse
         plan.extracts.check(*SOURCES)
-        snapshot = plan.snapshot
+        plan.prepare("snapshot", "directory")
         warehouse.create()
 
         computed = Observation()
@@ -80,7 +80,7 @@ class ScoringRun:
         yield "segments"
         warehouse.thresholds.replace_dates(plan.cut_points.thresholds(), plan.dates)
         yield "rep_thresholds"
-        warehouse.snapshots.replace_dates(snapshot, plan.dates)
+        warehouse.snapshots.replace_dates(plan.snapshot, plan.dates)
         yield "rfm_snapshots"
 
     def write_summaries(self) -> None:
@@ -91,18 +91,16 @@ class ScoringRun:
             "segment_summary": partial(summaries.segment_summary, plan.scored),
             "segment_tier_shares": partial(summaries.segment_tier_shares, plan.scored),
             "global_summary": partial(summaries.global_summary, plan.scored),
-            "rep_coverage": partial(summaries.rep_coverage, plan.customer_reps),
+            "rep_coverage": partial(summaries.rep_coverage, plan.stored_listing),
         }
 
         def store(name: str) -> None:
-            rows = for_each_date(reports[name](), [plan.as_of])
-            table = DatedTable(spark, self.warehouse.path(f"run_summaries/{name}"), rows.schema)
-            table.replace_dates(rows, [plan.as_of])
+            self._store_summary(name, reports[name]())
 
         run_together(spark, *[partial(store, name) for name in reports])
 
-    def row_counts(self) -> DataFrame:
-        """The rows at each stage of a published run; those of tables are read back."""
+    def write_row_counts(self) -> DataFrame:
+        """Store and return the rows at each stage of the run; those of tables are read back."""
         plan, warehouse = self.plan, self.warehouse
         counters = {
             "segments": warehouse.segments.read().count,
@@ -114,7 +112,15 @@ class ScoringRun:
             "rep_thresholds": warehouse.thresholds.read_partitions(plan.dates).count,
         }
         counts = run_together(warehouse.spark, *counters.values())
-        return warehouse.spark.createDataFrame(pa.table({"stage": [*counters], "n_rows": counts}))
+        stages = warehouse.spark.createDataFrame(pa.table({"stage": [*counters], "n_rows": counts}))
+        return self._store_summary("row_counts", stages.coalesce(1))
+
+    def _store_summary(self, name: str, rows: DataFrame) -> DataFrame:
+        dates, path = [self.plan.as_of], self.warehouse.path(f"run_summaries/{name}")
+        dated = for_each_date(rows, dates)
+        table = DatedTable(self.warehouse.spark, path, dated.schema)
+        table.replace_dates(dated, dates)
+        return table.read_partitions(dates).drop("snapshot_date")
 
 
 def publish_segments(plan: ScoringPlan, warehouse: Warehouse) -> None:

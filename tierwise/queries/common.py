@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tierwise.plans.backfill import twice_monthly
-from tierwise.plans.scoring import ScoringPlan
+from tierwise.plans.scoring import Dates, ScoringPlan
 from tierwise.sources.extracts import Extracts
 
 AS_OF = date(2024, 6, 30)
@@ -18,6 +18,11 @@ TRIAL_DATE = date(2024, 3, 31)
 TRIAL_PERIOD = (date(2024, 4, 1), date(2024, 6, 29))
 
 
-def plan_for(spark: SparkSession, folder: str, dates: date | list[date] = AS_OF) -> ScoringPlan:
+def plan_for(spark: SparkSession, folder: str, dates: Dates = AS_OF) -> ScoringPlan:
     """The scoring plan over a folder of extracts."""
     return ScoringPlan(Extracts(spark, folder), dates)
+
+
+def nameless_plan(spark: SparkSession, folder: str, dates: Dates = AS_OF) -> ScoringPlan:
+    """The same, for queries that score customers but show none of their names."""
+    return ScoringPlan(Extracts(spark, folder), dates, with_names=False)

@@ -38,6 +38,7 @@ def order_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     first_week = through_day("changed_at", FIRST_FEED_WEEK_ENDS)
     for batch in (~first_week, first_week, first_week):
         orders.merge_feed(extracts["order_feed"].where(batch))
+    orders.compact()
     return orders.read()
 
 

@@ -11,7 +11,14 @@ from tierwise.models.forecasts import Forecast, RepurchaseForecast, SpendForecas
 from tierwise.models.lifetimes import alive_probabilities
 from tierwise.models.segment_suggestion import suggest_segments
 from tierwise.operators.portfolio import period_metrics
-from tierwise.queries.common import AS_OF, HALF_YEAR, TRIAL_DATE, TRIAL_PERIOD, plan_for
+from tierwise.queries.common import (
+    AS_OF,
+    HALF_YEAR,
+    TRIAL_DATE,
+    TRIAL_PERIOD,
+    nameless_plan,
+    plan_for,
+)
 from tierwise.sources.warehouse import Warehouse
 
 STEPS_PER_YEAR = 24
@@ -20,7 +27,7 @@ DISCOUNT_PER_STEP = 0.98
 
 def tier_mix_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each segment's tier mix over the next year, if customers keep moving as they have."""
-    scored = plan_for(spark, sf_dir, HALF_YEAR).scored
+    scored = nameless_plan(spark, sf_dir, HALF_YEAR).scored
     transitions = transition_matrix(tier_steps(scored, HALF_YEAR))
     current = scored.where(F.col("snapshot_date") == AS_OF)
     return markov.forecast_tier_mix(current, transitions, STEPS_PER_YEAR)
@@ -28,7 +35,7 @@ def tier_mix_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tier_lifetime_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's discounted future volume, by how its tier has moved and bought."""
-    plan = plan_for(spark, sf_dir, HALF_YEAR)
+    plan = nameless_plan(spark, sf_dir, HALF_YEAR)
     steps = markov.with_earnings(tier_steps(plan.scored, HALF_YEAR), plan.order_facts, HALF_YEAR)
     transitions = transition_matrix(steps, money_sum("earned").alias("earned"))
     current = plan.scored.where(F.col("snapshot_date") == AS_OF)

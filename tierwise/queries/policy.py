@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import calibration
-from tierwise.queries.common import plan_for
+from tierwise.queries.common import nameless_plan, plan_for
 
 SWEPT_PERCENTS = (50, 60, 75, 80)
 
@@ -20,12 +20,12 @@ def window_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recalibrated_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whose tier would change under the recency limits that the data suggests."""
-    plan = plan_for(spark, sf_dir)
+    plan = nameless_plan(spark, sf_dir)
     cycles = calibration.purchase_cycles(plan.purchase_days)
     return calibration.recalibrated_tiers(plan.scored, cycles)
 
 
 def policy_cut_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tier sizes under sixteen combinations of stricter and looser frequency and spend cuts."""
-    plan = plan_for(spark, sf_dir)
+    plan = nameless_plan(spark, sf_dir)
     return calibration.sweep_cuts(plan.stored_customers, plan.rules.spend_quantile, SWEPT_PERCENTS)

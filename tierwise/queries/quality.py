@@ -6,6 +6,8 @@ from tierwise.analytics import quality
 from tierwise.queries.common import plan_for
 from tierwise.sources.extracts import Extracts
 
+DAYS_WAITED = (0, 1, 3, 7, 15, 30, 60, 90)
+
 
 def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repeats, missing values and broken links that would silently bend the scores."""
@@ -25,3 +27,13 @@ def unsegmented_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders so far above their customer's usual size that the amount may be mistyped."""
     return quality.amount_outliers(plan_for(spark, sf_dir).distinct_facts)
+
+
+def rate_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The volume in each currency, and whether its rate is quoted, stale or a stand-in of 1."""
+    return quality.rate_exposure(plan_for(spark, sf_dir))
+
+
+def order_entry_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How complete each company's orders are some days after their date."""
+    return quality.entry_lag(plan_for(spark, sf_dir).sales(), DAYS_WAITED)

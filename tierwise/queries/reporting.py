@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.operators import portfolio
 from tierwise.operators.summaries import tier_counts
 from tierwise.plans.report import ReportPlan, Selection, export_rep_lists, write_report
-from tierwise.queries.common import AS_OF, LAST_THREE_RUNS, TRIAL_DATE, YEAR_START, plan_for
+from tierwise.queries.common import (
+    AS_OF,
+    LAST_THREE_RUNS,
+    TRIAL_DATE,
+    YEAR_START,
+    nameless_plan,
+    plan_for,
+)
 from tierwise.rules import DEFAULT_RULES
 from tierwise.session import run_together
 from tierwise.sources.warehouse import Warehouse
@@ -72,7 +79,7 @@ def rep_portfolio_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reps, segments and tiers that a report can be filtered by, in display order."""
-    return portfolio.filter_options(plan_for(spark, sf_dir).snapshot)
+    return portfolio.filter_options(nameless_plan(spark, sf_dir).snapshot)
 
 
 def portfolio_tier_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,7 +96,7 @@ def movement_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rep_segment_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employed rep's customers by segment and tier."""
-    employed = plan_for(spark, sf_dir).snapshot.where("is_active_rep")
+    employed = nameless_plan(spark, sf_dir).snapshot.where("is_active_rep")
     return tier_counts(employed, "rep_name", "segment")
 
 

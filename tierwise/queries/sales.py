@@ -9,6 +9,7 @@ from tierwise.operators.reps import flag_active_rep
 from tierwise.queries.common import AS_OF, YEAR_START, plan_for
 
 CALLS_PER_REP = 20
+DAYS_TO_NEXT_SNAPSHOT = 15
 FIRST_FULL_MONTH = date(2022, 8, 1)
 SAME_HALF_LAST_YEAR = (date(2023, 1, 1), date(2023, 6, 30))
 
@@ -18,6 +19,11 @@ def overdue_call_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales_team.overdue_call_list(plan_for(spark, sf_dir).snapshot, CALLS_PER_REP)
 
 
+def recency_watch_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers that will no longer be recent at the next snapshot, while a call can still help."""
+    return sales_team.expiring_recency(plan_for(spark, sf_dir).scored, DAYS_TO_NEXT_SNAPSHOT)
+
+
 def orphan_reassignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new rep for each customer without an employed one, keeping portfolio sizes even."""
     plan = plan_for(spark, sf_dir)

@@ -10,7 +10,8 @@ SELECT segment, as_of, count(d.customer_id) AS n_customers,
        count(*) FILTER (as_of - order_day <= window_days) AS n_active,
        count(*) FILTER (
            as_of - order_day <= window_days
-           AND floor(date_diff('microsecond', ordered_at, as_of::TIMESTAMP) / 864e8) <= recency_limit
+           AND floor(date_diff('microsecond', ordered_at, as_of::TIMESTAMP) / 864e8)
+               <= recency_limit
        ) AS n_recent
 FROM member_days d
 ASOF LEFT JOIN $credited_sales o ON o.customer_id = d.customer_id AND day_end > ordered_at

@@ -10,7 +10,8 @@ SELECT segment,
             WHEN later > earlier THEN 'grew' WHEN later < earlier THEN 'shrank'
             ELSE 'flat' END AS change_kind,
        count(*) AS n_customers,
-       coalesce(sum(earlier), 0) / 1e4 AS volume_before, coalesce(sum(later), 0) / 1e4 AS volume_after,
+       coalesce(sum(earlier), 0) / 1e4 AS volume_before,
+       coalesce(sum(later), 0) / 1e4 AS volume_after,
        (coalesce(sum(later), 0) - coalesce(sum(earlier), 0)) / 1e4 AS volume_change
 FROM customers
 WHERE coalesce(earlier, later) IS NOT NULL

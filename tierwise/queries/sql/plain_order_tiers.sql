@@ -6,8 +6,9 @@ measured AS (
     SELECT DATE '2001-08-01' AS snapshot_date, c_custkey AS customer_id, segment,
            c_nationkey AS rep_name, recency_limit, 0.6::DOUBLE AS frequency_cut,
            count(o_orderkey) > 0 AS active,
-           coalesce(floor(date_diff('microsecond', max(o_orderdate), TIMESTAMP '2001-08-01') / 864e8),
-                    window_days)::BIGINT AS recency_days,
+           coalesce(
+               floor(date_diff('microsecond', max(o_orderdate), TIMESTAMP '2001-08-01') / 864e8),
+               window_days)::BIGINT AS recency_days,
            count(o_orderkey) AS frequency,
            sum(floor(if(isfinite(o_totalprice), o_totalprice, 0) * 10000 + 0.5)::HUGEINT) / 1e4
                AS monetary

@@ -1,6 +1,7 @@
 WITH retiered AS (
     SELECT customer_id, segment, coalesce(suggested_limit, s.recency_limit) AS new_limit, tier,
-           if(active, coalesce(nullif(if(recency_days <= new_limit, 'R', '') || f || m, ''), 'other'),
+           if(active,
+              coalesce(nullif(if(recency_days <= new_limit, 'R', '') || f || m, ''), 'other'),
               'inactive') AS new_tier
     FROM $scored_customers s LEFT JOIN $purchase_cycles USING (segment)
 )

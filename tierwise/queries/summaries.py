@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import approximate
 from tierwise.operators import summaries
-from tierwise.queries.common import plan_for
+from tierwise.queries.common import nameless_plan, plan_for
 from tierwise.sources.warehouse import Warehouse
 
 DOMINANT_SHARE = 0.002
@@ -22,17 +22,17 @@ def segment_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per segment, how many customers are active, inactive, recent and high in spend."""
-    return summaries.segment_summary(plan_for(spark, sf_dir).scored)
+    return summaries.segment_summary(nameless_plan(spark, sf_dir).scored)
 
 
 def segment_tier_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and share of each tier within each segment."""
-    return summaries.segment_tier_shares(plan_for(spark, sf_dir).scored)
+    return summaries.segment_tier_shares(nameless_plan(spark, sf_dir).scored)
 
 
 def global_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A run's tiers from largest to smallest, with its total, active and inactive customers."""
-    return summaries.global_summary(plan_for(spark, sf_dir).scored)
+    return summaries.global_summary(nameless_plan(spark, sf_dir).scored)
 
 
 def rep_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def rep_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Active customers and spend in each cell of the five-by-five-by-five grid of scores."""
-    return summaries.score_grid(plan_for(spark, sf_dir).scored)
+    return summaries.score_grid(nameless_plan(spark, sf_dir).scored)
 
 
 def approx_rfm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def approx_rfm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_rep_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spend thresholds per rep and segment from quantile sketches."""
-    plan = plan_for(spark, sf_dir)
+    plan = nameless_plan(spark, sf_dir)
     return approximate.sketched_thresholds(plan.stored_customers, plan.rules.spend_quantile)
 
 

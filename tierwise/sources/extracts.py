@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierwise.functions.dates import instant_to_utc
+from tierwise.session import run_together
 from tierwise.sources import schemas
 
 _SELF_DESCRIBING = ("parquet", "orc")
+# Stored types that the Parquet reader turns into a declared one without loss.
+_PARQUET_READS_AS = {"int": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
 _READ_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -35,7 +41,7 @@ class Extracts:
 
     Args:
         frames: Tables to use in place of those in the folder, for instance from a catalog or
-            a JDBC source.
+            a JDBC source. Their zoned timestamps are taken as UTC wall time.
     """
 
     def __init__(
@@ -50,7 +56,7 @@ class Extracts:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.file_format = file_format
-        self._frames = dict(frames or {})
+        self._frames = {name: _in_utc(rows) for name, rows in (frames or {}).items()}
         self._given = frozenset(self._frames)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -69,18 +75,27 @@ class Extracts:
         Reading with a declared schema turns a missing column into nulls without complaint, so
         jobs that publish call this first. Text formats store no types; they fail while read.
         """
+        found = run_together(self.spark, *[partial(self._problems, name) for name in names])
+        if any(found):
+            raise SchemaMismatch("; ".join(chain(*found)))
+
+    def _problems(self, name: str) -> list[str]:
+        inspect_files = name not in self._given and self.file_format in _SELF_DESCRIBING
+        types = dict((self._load(name, None) if inspect_files else self[name]).dtypes)
         problems = []
-        for name in names:
-            inspect_files = name not in self._given and self.file_format in _SELF_DESCRIBING
-            found = dict((self._load(name, None) if inspect_files else self[name]).dtypes)
-            for field in StructType.fromDDL(schemas.EXTRACTS[name]):
-                declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-                if actual != declared:
-                    problems.append(f"{name}.{field.name} should be {declared} but is {actual}")
-        if problems:
-            raise SchemaMismatch("; ".join(problems))
+        for field in StructType.fromDDL(schemas.EXTRACTS[name]):
+            declared, actual = field.dataType.simpleString(), types.get(field.name, "missing")
+            widened = self.file_format == "parquet" and _PARQUET_READS_AS.get(actual) == declared
+            if actual != declared and not widened:
+                problems.append(f"{name}.{field.name} should be {declared} but is {actual}")
+        return problems
 
     def _load(self, name: str, schema: str | None) -> DataFrame:
         path = f"{self.folder}/{name}.{self.file_format}"
         options = _READ_OPTIONS[self.file_format]
         return self.spark.read.load(path, self.file_format, schema, **options)
+
+
+def _in_utc(rows: DataFrame) -> DataFrame:
+    zoned = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns({name: instant_to_utc(rows[name]) for name in zoned})

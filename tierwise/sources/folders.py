@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,14 @@ class Folder:
         """Whether the folder holds this file or subfolder."""
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+    def names(self, subfolder: str = ".") -> Iterator[str]:
+        """The names directly inside the folder or one of its subfolders, if that exists."""
+        if self.has(subfolder):
+            for status in self._files.listStatus(self._child(subfolder)):
+                yield status.getPath().getName()
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or subfolder."""
+    def size(self, name: str = ".") -> int:
+        """The bytes in the folder, or in one of its files or subfolders."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def read(self, name: str) -> bytes:

@@ -31,7 +31,7 @@ class MergedTable(PartitionedTable):
         """
         self._staging().replace(rows)
         note = {"id": uuid.uuid4().hex, "sequence": sequence, "partitions": [*map(str, partitions)]}
-        self._folder.write(_STAGED_FILE, json.dumps(note).encode())
+        self.folder.write(_STAGED_FILE, json.dumps(note).encode())
         self.recover()
 
     def recover(self) -> int | None:
@@ -39,7 +39,7 @@ class MergedTable(PartitionedTable):
         staged, published = self._note(_STAGED_FILE), self._note(_PUBLISHED_FILE)
         if staged and staged != published:
             self.replace_partitions(self._gathered(self._staging().read()), staged["partitions"])
-            self._folder.write(_PUBLISHED_FILE, json.dumps(staged).encode())
+            self.folder.write(_PUBLISHED_FILE, json.dumps(staged).encode())
         return (staged or published).get("sequence")
 
     def replace(self, rows: DataFrame) -> None:
@@ -56,7 +56,7 @@ class MergedTable(PartitionedTable):
     def _note(self, name: str) -> dict:
         """A note that is missing, or was cut short by a crash, counts as never written."""
         try:
-            return json.loads(self._folder.read(name))
+            return json.loads(self.folder.read(name))
         except ValueError:
             return {}
 
@@ -80,8 +80,16 @@ class KeyedTable(MergedTable):
         self.buckets = int(stored or buckets or spark.sparkContext.defaultParallelism)
         self.key = list(key)
         super().__init__(spark, path, schema, "bucket", F.pmod(F.xxhash64(*key), self.buckets))
-        if not stored:
-            self._folder.write(_BUCKETS_FILE, str(self.buckets).encode())
+        self.create()
+
+    def create(self) -> None:
+        if not self.folder.read(_BUCKETS_FILE):
+            self.folder.write(_BUCKETS_FILE, str(self.buckets).encode())
+        super().create()
+
+    def truncate(self) -> None:
+        """Replace all buckets with nothing, in one write."""
+        self._write_nothing(self.path)
         self.create()
 
     def merge(
@@ -103,6 +111,10 @@ class KeyedTable(MergedTable):
         kept = stored.join(keys, self.key, "left_anti")
         self.rewrite(kept.unionByName(combined), touched, batch_id)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace or add stored ``rows`` by their key."""
+        self.merge(rows, lambda _replaced, new: new)
+
     def has_merged(self, batch_id: int | None) -> bool:
         """Whether this batch of a stream is in the table already."""
         last = self.recover()

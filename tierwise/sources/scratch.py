@@ -44,7 +44,7 @@ class ScratchFolder(Folder):
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so long-running jobs do not pile them up."""
+    """Remove the scratch folders made inside the block, so that long jobs do not pile them up."""
     made: list[ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:

@@ -23,14 +23,14 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
 
     def create(self) -> None:
         """Create the table if it is missing: no rows, but Parquet's side file with the schema."""
-        if not (self._folder.has(_SCHEMA_FILE) or self._folder.has(_COMPLETE_FILE)):
+        if not (self.folder.has(_SCHEMA_FILE) or self.folder.has(_COMPLETE_FILE)):
             content = pa.BufferOutputStream()
             pq.write_metadata(to_arrow_schema(self.schema), content)
-            self._folder.write(_SCHEMA_FILE, content.getvalue().to_pybytes())
+            self.folder.write(_SCHEMA_FILE, content.getvalue().to_pybytes())
 
     def read(self) -> DataFrame:
         """The rows that are stored now."""
@@ -70,8 +70,12 @@ class PartitionedTable(Table):
     def partitions(self) -> list[str]:
         """The partition values that have rows, found from the listing without any scan."""
         prefix = f"{self.partition}="
-        names = [name for name in self._folder.names() if name.startswith(prefix)]
-        return sorted(name.removeprefix(prefix) for name in names if self._folder.size(name))
+        return sorted(
+            name.removeprefix(prefix)
+            for name in self.folder.names()
+            if name.startswith(prefix)
+            and any(file.endswith(".parquet") for file in self.folder.names(name))
+        )
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of these partitions; no file of another partition is opened."""
@@ -96,14 +100,13 @@ class PartitionedTable(Table):
             .parquet(self.path, mode="overwrite", partitionBy=self.partition)
         )
         for value in set(map(str, values)) - set(map(str, written.get["values"])):
-            self._write_nothing(value)
+            self._write_nothing(f"{self.path}/{self.partition}={value}")
 
-    def _write_nothing(self, value: str) -> None:
-        """Overwrite one partition with no rows. A partitioned write of nothing leaves no file."""
-        nothing = self.spark.range(0).withColumn(self.partition, F.lit(value))
-        nothing.write.option("partitionOverwriteMode", "static").parquet(
-            f"{self.path}/{self.partition}={value}", mode="overwrite", partitionBy=self.partition
-        )
+    def _write_nothing(self, path: str) -> None:
+        """Overwrite a part of the table with no rows, which leaves no data file in it."""
+        nothing = self.spark.range(0).withColumn(self.partition, F.lit(0))
+        writer = nothing.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=self.partition)
 
 
 class DatedTable(PartitionedTable):
@@ -118,11 +121,11 @@ class DatedTable(PartitionedTable):
 
     def is_complete(self, day: date) -> bool:
         """Whether a write of this date has finished, be it with no rows."""
-        return self._folder.has(f"{self.partition}={day}/{_COMPLETE_FILE}")
+        return self.folder.has(f"{self.partition}={day}/{_COMPLETE_FILE}")
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Replace these dates, even with nothing, and leave all others untouched."""
         dates = list(dates)
         self.replace_partitions(rows, dates)
         for day in dates:
-            self._folder.write(f"{self.partition}={day}/{_COMPLETE_FILE}")
+            self.folder.write(f"{self.partition}={day}/{_COMPLETE_FILE}")

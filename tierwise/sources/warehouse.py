@@ -61,11 +61,32 @@ class Warehouse:
 
     def create(self) -> None:
         """Create those of the four core tables that are missing."""
-        for table in (self.snapshots, self.thresholds, self.order_facts, self.segments):
+        for table in self.core_tables():
             table.create()
 
+    def register(self, database: str) -> DataFrame:
+        """Show the core tables in a catalog database, created if missing, and list its views.
+
+        They are views of the folders, so new dates appear without any repair of partitions.
+        """
+        self.create()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for table in self.core_tables():
+            view = f"{_quoted(database)}.{table.path.rpartition('/')[2]}"
+            rows = f"SELECT {', '.join(table.schema.names)} FROM parquet.{_quoted(table.path)}"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {rows}")
+        return self.spark.sql(f"SHOW VIEWS IN {_quoted(database)}")
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table with ``rows`` and return it read back."""
         table = Table(self.spark, self.path(name), rows.schema)
         table.replace(rows)
         return table.read()
+
+    def core_tables(self) -> tuple[Table, ...]:
+        """The tables that a scoring run publishes."""
+        return self.snapshots, self.thresholds, self.order_facts, self.segments
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

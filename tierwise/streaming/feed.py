@@ -1,4 +1,4 @@
-"""Streaming jobs on the raw feed, in which any message may replace an earlier version of an order."""
+"""Streaming jobs on the raw feed, where a message may replace an earlier version of an order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ class AmendedMetricsStream(StreamJob):
     source = "order_feed"
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
-        """Open the job's tables and, the first time, fill them from the ``sales_orders`` extract."""
+        """Open the job's tables and, the first time, fill them from the order extract."""
         super().__init__(warehouse)
         self.plan = plan
         self.orders = CurrentOrders(warehouse, "live_amended_orders")
@@ -105,7 +105,8 @@ class AmendedMetricsStream(StreamJob):
         inside = look_back(owned, [plan.as_of], plan.lookback_days).where("age <= window_days")
         return (
             plan.rates.convert(inside)
-            .groupBy(*self._roster.columns, elapsed_days("ordered_at", plan.as_of).alias("days_ago"))
+            .withColumn("days_ago", elapsed_days("ordered_at", plan.as_of))
+            .groupBy(*self._roster.columns, "days_ago")
             .agg(F.sum("sign").alias("n_orders"), money_sum("amount", "sign").alias("volume"))
         )
 
@@ -129,10 +130,11 @@ def _metrics(daily_totals: DataFrame) -> DataFrame:
     has_orders = F.col("n_orders") > 0
     frequency = F.zeroifnull(F.sum("n_orders"))
     recency = F.min(F.when(has_orders, F.col("days_ago")))
+    day = F.when(has_orders, F.struct("days_ago", "n_orders", "volume"))
     return daily_totals.groupBy("customer_id", "segment", "window_days").agg(
         (frequency > 0).alias("active"),
         F.coalesce(recency, "window_days").alias("recency_days"),
         frequency.alias("frequency"),
         money_sum("volume").alias("monetary"),
-        F.collect_list(F.when(has_orders, F.struct("days_ago", "n_orders", "volume"))).alias("days"),
+        F.collect_list(day).alias("days"),
     )

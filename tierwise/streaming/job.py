@@ -38,7 +38,8 @@ class StreamJob(ABC):
 
     def read_source(self, folder: str, **options) -> DataFrame:
         """Watch a folder for Parquet files of the job's source table, with its declared schema."""
-        return self.spark.readStream.load(folder, "parquet", schemas.EXTRACTS[self.source], **options)
+        schema = schemas.EXTRACTS[self.source]
+        return self.spark.readStream.load(folder, "parquet", schema, **options)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job.

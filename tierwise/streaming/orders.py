@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierwise.analytics.history import lapses
 from tierwise.functions.dates import day_of, elapsed_days
 from tierwise.functions.money import money_sum
-from tierwise.operators import metrics, orders, reps
+from tierwise.operators import metrics, orders
 from tierwise.operators.joins import HotKeys, lookup
 from tierwise.operators.scores import CutPoints
 from tierwise.plans.scoring import ScoringPlan
@@ -61,7 +61,11 @@ class OrderStream(StreamJob):
 
     @cached_property
     def _directory(self) -> DataFrame:
-        return self.warehouse.store(f"{self.name}_directory", self.plan.directory)
+        return self.warehouse.store(f"lookups/{self.name}/directory", self.plan.directory)
+
+    @cached_property
+    def _roster(self) -> DataFrame:
+        return self.warehouse.store(f"lookups/{self.name}/roster", self.plan.roster)
 
     def _keyed(self, name: str, schema: str, *key: str, buckets: int | None = None) -> KeyedTable:
         return KeyedTable(self.spark, self.warehouse.path(name), schema, key, buckets)
@@ -104,13 +108,14 @@ class CustomerMetricsStream(OrderStream):
         plan = self.plan
         busy = HotKeys(batch, "contact_id")
         credited = orders.credit_to_customers(batch, plan.extracts["contacts"], busy)
-        converted = plan.rates.convert(metrics.look_back(credited, [plan.as_of], plan.lookback_days))
+        aged = metrics.look_back(credited, [plan.as_of], plan.lookback_days)
+        converted = plan.rates.convert(aged)
         totals = converted.groupBy("customer_id").agg(
             *metrics.latest_order(metrics.order_sequence()),
             *metrics.window_totals(plan.windows, F.col("new_orders")),
         )
-        gains = metrics.in_own_window(plan.roster.join(totals, "customer_id"), plan.windows)
-        self.totals.merge(materialize(gains.drop("customer_name")), self._add_up, batch_id)
+        gains = metrics.in_own_window(self._roster.join(totals, "customer_id"), plan.windows)
+        self.totals.merge(materialize(gains), self._add_up, batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().where("frequency > 0").drop("last_order_id", "last_rep_id")
@@ -142,7 +147,7 @@ class TierRefreshStream(CustomerMetricsStream):
         super().update(batch, batch_id)
         plan = self.plan
         totals = self.totals.read().drop("segment", "recency_days")
-        everyone = plan.with_reps(plan.roster.drop("customer_name"), totals)
+        everyone = plan.with_reps(self._roster, totals)
         customers = materialize(metrics.with_recency(everyone.fillna(0, ["frequency", "monetary"])))
         scored = CutPoints(customers, [plan.rules.spend_quantile]).score()
         self.tiers.replace_dates(scored, [plan.as_of])
@@ -204,7 +209,7 @@ class LapseAlertStream(OrderStream):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         plan = self.plan
         new_days = orders.calendar_marks(batch, plan.extracts["contacts"], day_of("ordered_at"))
-        buyers = materialize(new_days.join(plan.roster, "customer_id").to(self.days.schema))
+        buyers = materialize(new_days.join(self._roster, "customer_id").to(self.days.schema))
         self.days.merge(buyers, _unite_days, batch_id)
         current = lapses(self.days.rows_of(buyers), plan.as_of)
         self.alerts.merge(buyers, lambda _withdrawn, _buyers: current, batch_id)

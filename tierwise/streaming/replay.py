@@ -1,4 +1,4 @@
-"""Playing a stored extract through a streaming job, to try the job and its restarts on real data."""
+"""Playing a stored extract through a streaming job, to try it and its restarts on real data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
