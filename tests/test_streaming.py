@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.support import Crash, arrow_table, assert_same_rows, sql_rows, write_extracts
-from tests.worked_example import AS_OF
+from tests.worked_example import AS_OF, PREVIOUS
 from tierwise import Extracts, ScoringPlan
 from tierwise.cli import STREAMS
 from tierwise.sources.schemas import EXTRACTS
@@ -79,3 +79,9 @@ def test_rejected_messages_are_quarantined_once(spark, awkward_dir, warehouse):
     assert job.quarantine.partitions() == ["0", "1", "2"]
     quarantined = job.quarantine.read().drop("batch_id")
     assert_same_rows(quarantined, sql_rows(awkward_dir, "FROM $order_feed_rejects"))
+
+
+def test_a_job_refuses_to_resume_for_another_date(example, warehouse):
+    STREAMS["customer-metrics"](ScoringPlan(example, AS_OF), warehouse)
+    with pytest.raises(ValueError, match="holds totals for 2024-06-30"):
+        STREAMS["customer-metrics"](ScoringPlan(example, PREVIOUS), warehouse)

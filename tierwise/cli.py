@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -70,7 +71,7 @@ class Commands:
 
     def spells(self) -> DataFrame:
         """Bring the compact tier history up to date with the stored snapshots."""
-        return update_spells(self.warehouse)
+        return update_spells(self.warehouse, self.options.rebuild)
 
     def register(self) -> DataFrame:
         """Make the core tables available to SQL, as views in a catalog database."""
@@ -169,7 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
     history = add(Commands.backfill, *tables, rules)
     history.add_argument("dates", nargs="+", **day)
     history.add_argument("--dates-per-pass", type=int, default=DATES_PER_PASS)
-    add(Commands.spells, warehouse)
+    spells = add(Commands.spells, warehouse)
+    spells.add_argument("--rebuild", action="store_true", help="after older dates have changed")
     add(Commands.register, warehouse).add_argument("database")
     add(Commands.report, warehouse, as_of, selection, rules)
     add(Commands.export, warehouse, as_of, selection)
@@ -193,5 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the start of its result."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tierwise").setLevel(logging.INFO)
     spark = build_session(f"tierwise {options.command.__name__}")
     options.command(Commands(spark, options)).show(truncate=40)

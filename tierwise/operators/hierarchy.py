@@ -1,6 +1,6 @@
 """Following parent links to the top account, at any depth."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.joins import lookup
@@ -43,15 +43,13 @@ def _walk_to_roots(links: DataFrame) -> DataFrame:
     As long as any open walk leads to a root, the shortest of them arrives in the next pass. So
     once a pass finishes none, those left are in loops.
     """
-    walks, finished = materialize(links), 0
-    while True:
-        progress = Observation()
-        longer = _jump(walks.where("not at_root"), walks).unionByName(walks.where("at_root"))
-        counts = [F.count_if("at_root").alias("finished"), F.count("*").alias("walks")]
-        walks = materialize(longer.observe(progress, *counts))
-        if progress.get["finished"] in (finished, progress.get["walks"]):
-            return walks
-        finished = progress.get["finished"]
+    walks = materialize(links)
+    still_open, open_before = walks.count(), None
+    while still_open not in (0, open_before):
+        longer = _jump(walks.where("not at_root"), walks)
+        walks = materialize(longer.unionByName(walks.where("at_root")))
+        still_open, open_before = walks.where("not at_root").count(), still_open
+    return walks
 
 
 def _jump(walks: DataFrame, onward: DataFrame) -> DataFrame:

@@ -91,13 +91,15 @@ def with_metrics(
     windows: Sequence[int],
     keys: Sequence[str] = CUSTOMER_AT_DATE,
 ) -> DataFrame:
-    """Add the three metrics, ``active`` and the latest order to every customer.
+    """Add the three metrics and ``active``, and the lookback's latest order and ``order_rows``.
 
     Args:
         customers: One row per key, with ``window_days``.
         orders: One row per order and date, converted, with ``age``, ``copies`` and ``sequence``.
     """
-    totals = orders.groupBy(*keys).agg(*latest_order("sequence"), *window_totals(windows))
+    totals = orders.groupBy(*keys).agg(
+        *latest_order("sequence"), *window_totals(windows), F.sum("copies").alias("order_rows")
+    )
     return with_recency(in_own_window(customers.join(totals, list(keys), "left"), windows))
 
 

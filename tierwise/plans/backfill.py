@@ -1,5 +1,6 @@
 """Building snapshot history for many dates in one job that can resume."""
 
+import logging
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 
@@ -12,6 +13,8 @@ from tierwise.sources.extracts import Extracts
 from tierwise.sources.scratch import scratch_scope
 from tierwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 DATES_PER_PASS = 12
 
 
@@ -30,8 +33,8 @@ def backfill(
 ) -> DataFrame:
     """Store the snapshots and thresholds that are missing for these dates, and read all back."""
     dates = list(dates)
-    for _ in backfill_passes(extracts, warehouse, dates, rules, dates_per_pass):
-        pass
+    for stored in backfill_passes(extracts, warehouse, dates, rules, dates_per_pass):
+        log.info("stored %d snapshots from %s to %s", len(stored), stored[0], stored[-1])
     return warehouse.snapshots.read_partitions(dates)
 
 

@@ -1,11 +1,12 @@
 """The scoring job: from the extracts to published facts, thresholds and a dated snapshot."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators import summaries
@@ -19,6 +20,8 @@ from tierwise.sources.scratch import scratch_scope
 from tierwise.sources.tables import DatedTable
 from tierwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SOURCES = (
     "sales_orders",
     "contacts",
@@ -53,12 +56,11 @@ class ScoringRun:
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         self.plan = plan
         self.warehouse = warehouse
-        self._facts_computed = 0
 
     def publish(self) -> None:
         """Write all four core tables."""
-        for _ in self.table_writes():
-            pass
+        for table in self.table_writes():
+            log.info("published %s for %s", table, self.plan.as_of)
 
     def table_writes(self) -> Iterator[str]:
         """Write the tables one by one, yielding each name once it is published.
@@ -72,9 +74,7 @@ class ScoringRun:
         plan.prepare("snapshot", "directory")
         warehouse.create()
 
-        computed = Observation()
-        warehouse.order_facts.replace(plan.order_facts.observe(computed, F.count("*").alias("n")))
-        self._facts_computed = computed.get["n"]
+        warehouse.order_facts.replace(plan.order_facts)
         yield "order_facts"
         publish_segments(plan, warehouse)
         yield "segments"
@@ -85,28 +85,29 @@ class ScoringRun:
 
     def write_summaries(self) -> None:
         """Store the run's segment profiles, tier summaries and rep coverage under its date."""
-        plan, spark = self.plan, self.warehouse.spark
-        reports = {
-            "segment_profile": partial(summaries.segment_profile, plan.stored_customers),
-            "segment_summary": partial(summaries.segment_summary, plan.scored),
-            "segment_tier_shares": partial(summaries.segment_tier_shares, plan.scored),
-            "global_summary": partial(summaries.global_summary, plan.scored),
-            "rep_coverage": partial(summaries.rep_coverage, plan.stored_listing),
-        }
+        plan = self.plan
 
-        def store(name: str) -> None:
-            self._store_summary(name, reports[name]())
+        def store(summary: Callable[[DataFrame], DataFrame], customers: DataFrame) -> None:
+            self._store_summary(summary.__name__, summary(customers))
 
-        run_together(spark, *[partial(store, name) for name in reports])
+        run_together(
+            self.warehouse.spark,
+            partial(store, summaries.segment_profile, plan.stored_customers),
+            partial(store, summaries.segment_summary, plan.scored),
+            partial(store, summaries.segment_tier_shares, plan.scored),
+            partial(store, summaries.global_summary, plan.scored),
+            partial(store, summaries.rep_coverage, plan.stored_listing),
+        )
 
     def write_row_counts(self) -> DataFrame:
         """Store and return the rows at each stage of the run; those of tables are read back."""
         plan, warehouse = self.plan, self.warehouse
+        segmented = plan.stored_listing.where("segment is not null")
         counters = {
             "segments": warehouse.segments.read().count,
             "active_reps": plan.active_reps.rows.count,
             "raw_orders": plan.sales(since=plan.lookback_start).count,
-            "segmented_orders": lambda: self._facts_computed,
+            "segmented_orders": lambda: segmented.agg(F.sum("order_rows")).first()[0] or 0,
             "rfm_snapshots": warehouse.snapshots.read_partitions(plan.dates).count,
             "order_facts": warehouse.order_facts.read().count,
             "rep_thresholds": warehouse.thresholds.read_partitions(plan.dates).count,

@@ -15,10 +15,14 @@ SPELLS = """
 _OPEN = "open"
 
 
-def update_spells(warehouse: Warehouse) -> DataFrame:
-    """Add the warehouse's snapshots that the spell table lacks, or build it the first time."""
+def update_spells(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
+    """Add the warehouse's newer snapshots to the spell table, or build it the first time.
+
+    Args:
+        rebuild: Start over, as is needed after an older date was rerun or backfilled.
+    """
     spells, dates = SpellHistory(warehouse), warehouse.snapshots.dates()
-    if (newest := spells.newest_date()) is not None:
+    if not rebuild and (newest := spells.newest_date()) is not None:
         for day in dates:
             if day >= newest:
                 spells.add(warehouse.snapshots.read(), day)

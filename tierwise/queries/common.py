@@ -18,11 +18,8 @@ TRIAL_DATE = date(2024, 3, 31)
 TRIAL_PERIOD = (date(2024, 4, 1), date(2024, 6, 29))
 
 
-def plan_for(spark: SparkSession, folder: str, dates: Dates = AS_OF) -> ScoringPlan:
-    """The scoring plan over a folder of extracts."""
-    return ScoringPlan(Extracts(spark, folder), dates)
-
-
-def nameless_plan(spark: SparkSession, folder: str, dates: Dates = AS_OF) -> ScoringPlan:
-    """The same, for queries that score customers but show none of their names."""
-    return ScoringPlan(Extracts(spark, folder), dates, with_names=False)
+def plan_for(
+    spark: SparkSession, folder: str, dates: Dates = AS_OF, with_names: bool = False
+) -> ScoringPlan:
+    """The scoring plan over a folder of extracts. Most queries show no customer names."""
+    return ScoringPlan(Extracts(spark, folder), dates, with_names=with_names)

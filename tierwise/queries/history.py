@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.analytics import history
 from tierwise.operators.portfolio import period_metrics
 from tierwise.plans.spells import SpellHistory
-from tierwise.queries.common import (
-    HALF_YEAR,
-    TRIAL_DATE,
-    TRIAL_PERIOD,
-    YEAR_START,
-    nameless_plan,
-    plan_for,
-)
+from tierwise.queries.common import HALF_YEAR, TRIAL_DATE, TRIAL_PERIOD, YEAR_START, plan_for
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Warehouse
 
@@ -23,13 +16,13 @@ RESTATED_DATE = date(2024, 5, 31)
 
 def tier_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often customers went from each tier to each tier between snapshots, per segment."""
-    scored = nameless_plan(spark, sf_dir, HALF_YEAR).scored
+    scored = plan_for(spark, sf_dir, HALF_YEAR).scored
     return history.transition_matrix(history.tier_steps(scored, HALF_YEAR))
 
 
 def tier_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored stretches that customers spent in a tier, with the last date merged in twice."""
-    scored = nameless_plan(spark, sf_dir, HALF_YEAR).scored
+    scored = plan_for(spark, sf_dir, HALF_YEAR).scored
     tiers = materialize(scored.select("snapshot_date", "customer_id", "segment", "tier"))
     spells = SpellHistory(Warehouse.temporary(spark))
     spells.rebuild(tiers, HALF_YEAR[:-1])
@@ -40,7 +33,7 @@ def tier_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tier_change_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each letter gained or lost since the snapshot before, and whether the customer caused it."""
-    scored = nameless_plan(spark, sf_dir, HALF_YEAR[-2:]).scored
+    scored = plan_for(spark, sf_dir, HALF_YEAR[-2:]).scored
     before, after = (scored.where(scored.snapshot_date == day) for day in HALF_YEAR[-2:])
     return history.letter_changes(before, after)
 
@@ -48,7 +41,7 @@ def tier_change_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tier_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the customers of each tier bought in the 90 days after they were scored."""
     later = period_metrics(plan_for(spark, sf_dir).order_facts, *TRIAL_PERIOD)
-    return history.backtest_tiers(nameless_plan(spark, sf_dir, TRIAL_DATE).scored, later)
+    return history.backtest_tiers(plan_for(spark, sf_dir, TRIAL_DATE).scored, later)
 
 
 def late_order_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.operators import portfolio
 from tierwise.operators.summaries import tier_counts
 from tierwise.plans.report import ReportPlan, Selection, export_rep_lists, write_report
-from tierwise.queries.common import (
-    AS_OF,
-    LAST_THREE_RUNS,
-    TRIAL_DATE,
-    YEAR_START,
-    nameless_plan,
-    plan_for,
-)
+from tierwise.queries.common import AS_OF, LAST_THREE_RUNS, TRIAL_DATE, YEAR_START, plan_for
 from tierwise.rules import DEFAULT_RULES
 from tierwise.session import run_together
 from tierwise.sources.warehouse import Warehouse
@@ -28,14 +21,14 @@ _CUSTOMER = ("customer_name", "rep_name", "is_active_rep", "segment", "tier")
 
 def tier_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Who moved up, moved down, stayed or is new between the two newest stored snapshots."""
-    return ReportPlan(_history(spark, sf_dir), EVERYONE).movement.select(
+    return ReportPlan(_published(spark, sf_dir, with_facts=False), EVERYONE).movement.select(
         "customer_id", "snapshot_date", *_CUSTOMER, "tier_rank", "tier_prev", "movement"
     )
 
 
 def report_date_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The days a report can cover, its default period and the date of the last scoring run."""
-    return ReportPlan(_history_and_facts(spark, sf_dir), EVERYONE).bounds
+    return ReportPlan(_published(spark, sf_dir), EVERYONE).bounds
 
 
 def period_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,13 +39,13 @@ def period_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def portfolio_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each current customer's tier and movement beside its figures for the report period."""
     period = ("period_recency", "period_orders", "period_volume")
-    view = ReportPlan(_history_and_facts(spark, sf_dir), EVERYONE).view
+    view = ReportPlan(_published(spark, sf_dir), EVERYONE).view
     return view.select("customer_id", *_CUSTOMER, "tier_prev", "movement", *period)
 
 
 def filtered_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The largest portfolio of an employed rep, narrowed to its better tiers and ranked."""
-    warehouse = _history_and_facts(spark, sf_dir)
+    warehouse = _published(spark, sf_dir)
     rep = portfolio.largest_portfolio(ReportPlan(warehouse, EVERYONE).current)
     chosen = Selection(AS_OF, rep=rep, segments=WORK_LIST_SEGMENTS, tiers=WORK_LIST_TIERS)
     view = ReportPlan(warehouse, chosen).view.where("is_active_rep")
@@ -61,63 +54,59 @@ def filtered_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def portfolio_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All customers for display: best tier and largest volume first, with money as text."""
-    view = ReportPlan(_history_and_facts(spark, sf_dir), EVERYONE).view
+    view = ReportPlan(_published(spark, sf_dir), EVERYONE).view
     return portfolio.for_display(portfolio.ranked_list(view), DEFAULT_RULES.currency_symbol)
 
 
 def portfolio_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole reporting job for the default selection, and its headline figures."""
-    return write_report(_history_and_facts(spark, sf_dir), EVERYONE)
+    return write_report(_published(spark, sf_dir), EVERYONE)
 
 
 def rep_portfolio_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every employed rep's ranked customer list, written to a folder each and read back."""
-    lists = export_rep_lists(_history_and_facts(spark, sf_dir), EVERYONE)
+    lists = export_rep_lists(_published(spark, sf_dir), EVERYONE)
     leading = ["customer_id", "rep_name"]
     return lists.select(*leading, *lists.drop(*leading).columns)
 
 
 def filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reps, segments and tiers that a report can be filtered by, in display order."""
-    return portfolio.filter_options(nameless_plan(spark, sf_dir).snapshot)
+    return portfolio.filter_options(plan_for(spark, sf_dir).snapshot)
 
 
 def portfolio_tier_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers per tier in the main segments."""
-    current = ReportPlan(_history(spark, sf_dir), EVERYONE).current
+    current = ReportPlan(_published(spark, sf_dir, with_facts=False), EVERYONE).current
     return tier_counts(portfolio.filter_customers(current, segments=MAIN_SEGMENTS))
 
 
 def movement_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the active customers of the main segments moved since the snapshot before."""
-    moved = ReportPlan(_history(spark, sf_dir), EVERYONE).movement.where("active")
-    return portfolio.movement_counts(portfolio.filter_customers(moved, segments=MAIN_SEGMENTS))
+    moved = ReportPlan(_published(spark, sf_dir, with_facts=False), EVERYONE).movement
+    chosen = portfolio.filter_customers(moved.where("active"), segments=MAIN_SEGMENTS)
+    return portfolio.movement_counts(chosen)
 
 
 def rep_segment_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employed rep's customers by segment and tier."""
-    employed = nameless_plan(spark, sf_dir).snapshot.where("is_active_rep")
+    employed = plan_for(spark, sf_dir).snapshot.where("is_active_rep")
     return tier_counts(employed, "rep_name", "segment")
 
 
 def portfolio_kpis_by_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored headline figures for every choice of rep, segment and tier."""
-    warehouse = _history_and_facts(spark, sf_dir)
+    warehouse = _published(spark, sf_dir)
     cube = portfolio.headline_cube(ReportPlan(warehouse, EVERYONE).view)
     return warehouse.store("report/headline_cube", cube)
 
 
-def _history(spark: SparkSession, folder: str) -> Warehouse:
-    plan, warehouse = plan_for(spark, folder, LAST_THREE_RUNS), Warehouse.temporary(spark)
-    warehouse.snapshots.replace_dates(plan.snapshot, plan.dates)
-    return warehouse
-
-
-def _history_and_facts(spark: SparkSession, folder: str) -> Warehouse:
-    plan, warehouse = plan_for(spark, folder, LAST_THREE_RUNS), Warehouse.temporary(spark)
-    run_together(
-        spark,
-        partial(warehouse.order_facts.replace, plan.order_facts),
-        lambda: warehouse.snapshots.replace_dates(plan.snapshot, plan.dates),
-    )
+def _published(spark: SparkSession, folder: str, with_facts: bool = True) -> Warehouse:
+    """A new warehouse with the snapshots of the last three runs, and the facts of the last."""
+    plan = plan_for(spark, folder, LAST_THREE_RUNS, with_names=True)
+    warehouse = Warehouse.temporary(spark)
+    writes = [lambda: warehouse.snapshots.replace_dates(plan.snapshot, plan.dates)]
+    if with_facts:
+        writes.append(partial(warehouse.order_facts.replace, plan.order_facts))
+    run_together(spark, *writes)
     return warehouse

@@ -16,12 +16,14 @@ SAME_HALF_LAST_YEAR = (date(2023, 1, 1), date(2023, 6, 30))
 
 def overdue_call_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employed rep's twenty most valuable customers that are no longer recent."""
-    return sales_team.overdue_call_list(plan_for(spark, sf_dir).snapshot, CALLS_PER_REP)
+    snapshot = plan_for(spark, sf_dir, with_names=True).snapshot
+    return sales_team.overdue_call_list(snapshot, CALLS_PER_REP)
 
 
 def recency_watch_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers that will no longer be recent at the next snapshot, while a call can still help."""
-    return sales_team.expiring_recency(plan_for(spark, sf_dir).scored, DAYS_TO_NEXT_SNAPSHOT)
+    scored = plan_for(spark, sf_dir, with_names=True).scored
+    return sales_team.expiring_recency(scored, DAYS_TO_NEXT_SNAPSHOT)
 
 
 def orphan_reassignment(spark: SparkSession, sf_dir: str) -> DataFrame:

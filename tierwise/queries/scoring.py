@@ -13,7 +13,7 @@ from tierwise.operators.scores import METRICS, with_metric_percentiles
 from tierwise.plans.backfill import backfill, backfill_passes
 from tierwise.plans.plain_orders import SegmentPolicy, score_plain_orders
 from tierwise.plans.scoring_run import ScoringRun, run_scoring
-from tierwise.queries.common import AS_OF, HALF_YEAR, nameless_plan, plan_for
+from tierwise.queries.common import AS_OF, HALF_YEAR, plan_for
 from tierwise.sources.extracts import Extracts
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Warehouse
@@ -52,14 +52,14 @@ def order_value_quintiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rep_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored spend that marks the top 40% of each rep's active customers in a segment."""
     thresholds = Warehouse.temporary(spark).thresholds
-    thresholds.replace_dates(nameless_plan(spark, sf_dir).cut_points.thresholds(), [AS_OF])
+    thresholds.replace_dates(plan_for(spark, sf_dir).cut_points.thresholds(), [AS_OF])
     return thresholds.read()
 
 
 def rfm_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored snapshot: scores and tier of every customer at one date."""
     snapshots = Warehouse.temporary(spark).snapshots
-    snapshots.replace_dates(plan_for(spark, sf_dir).snapshot, [AS_OF])
+    snapshots.replace_dates(plan_for(spark, sf_dir, with_names=True).snapshot, [AS_OF])
     return snapshots.read()
 
 
@@ -73,7 +73,7 @@ def scoring_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
 
     def run(as_of: date) -> ScoringRun:
-        return ScoringRun(plan_for(spark, sf_dir, as_of), warehouse)
+        return ScoringRun(plan_for(spark, sf_dir, as_of, with_names=True), warehouse)
 
     run(HALF_YEAR[-2]).publish()
     next(run(AS_OF).table_writes())

@@ -5,7 +5,7 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,12 +70,8 @@ class PartitionedTable(Table):
     def partitions(self) -> list[str]:
         """The partition values that have rows, found from the listing without any scan."""
         prefix = f"{self.partition}="
-        return sorted(
-            name.removeprefix(prefix)
-            for name in self.folder.names()
-            if name.startswith(prefix)
-            and any(file.endswith(".parquet") for file in self.folder.names(name))
-        )
+        names = [name for name in self.folder.names() if name.startswith(prefix)]
+        return sorted(name.removeprefix(prefix) for name in names if self._a_data_file(name))
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of these partitions; no file of another partition is opened."""
@@ -91,16 +87,21 @@ class PartitionedTable(Table):
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``values``."""
         self.create()
-        written = Observation()
+        names = [f"{self.partition}={value}" for value in values]
+        old_files = {name: file for name in names if (file := self._a_data_file(name))}
         (
             rows.to(self.schema)
             .withColumn(self.partition, self.partition_value)
-            .observe(written, F.collect_set(self.partition).alias("values"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=self.partition)
         )
-        for value in set(map(str, values)) - set(map(str, written.get["values"])):
-            self._write_nothing(f"{self.path}/{self.partition}={value}")
+        # Spark leaves a partition alone if it gets no rows, so its old files are still there.
+        for name, file in old_files.items():
+            if self.folder.has(f"{name}/{file}"):
+                self._write_nothing(f"{self.path}/{name}")
+
+    def _a_data_file(self, subfolder: str) -> str | None:
+        return next((n for n in self.folder.names(subfolder) if n.endswith(".parquet")), None)
 
     def _write_nothing(self, path: str) -> None:
         """Overwrite a part of the table with no rows, which leaves no data file in it."""

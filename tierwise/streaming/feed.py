@@ -11,10 +11,9 @@ from tierwise.operators.metrics import look_back
 from tierwise.operators.orders import contact_directory
 from tierwise.plans.feed import CurrentOrders
 from tierwise.plans.scoring import ScoringPlan
-from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Warehouse
-from tierwise.streaming.job import BatchLog, StreamJob, first_arrivals
+from tierwise.streaming.job import BatchLog, PlannedStreamJob, StreamJob, first_arrivals
 
 FEED_ORDERS = """
     order_id bigint, feed_id bigint, changed_at timestamp_ntz, ordered_at timestamp_ntz,
@@ -36,7 +35,7 @@ class FeedUpsertStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.orders = KeyedTable(self.spark, warehouse.path(self.name), FEED_ORDERS, ["order_id"])
+        self.orders = self.keyed_table(self.name, FEED_ORDERS, "order_id")
         quarantine = warehouse.path("quarantine/live_order_messages")
         self.quarantine = BatchLog(self.spark, quarantine, REJECTED_MESSAGES)
 
@@ -53,7 +52,7 @@ class FeedUpsertStream(StreamJob):
         return self.orders.read()
 
 
-class AmendedMetricsStream(StreamJob):
+class AmendedMetricsStream(PlannedStreamJob):
     """Keeps customer metrics right while orders are edited, cancelled, redated or moved.
 
     An edit withdraws what the order's stored version contributed and adds its own share. Recency
@@ -66,13 +65,12 @@ class AmendedMetricsStream(StreamJob):
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         """Open the job's tables and, the first time, fill them from the order extract."""
-        super().__init__(warehouse)
-        self.plan = plan
+        super().__init__(plan, warehouse)
         self.orders = CurrentOrders(warehouse, "live_amended_orders")
-        path = warehouse.path(self.name)
-        self.customers = KeyedTable(self.spark, path, AMENDED_METRICS, ["customer_id"])
+        self.customers = self.keyed_table(self.name, AMENDED_METRICS, "customer_id")
         self._roster = plan.roster.select("customer_id", "segment", "window_days")
-        self._directory = materialize(contact_directory(plan.extracts["contacts"], self._roster))
+        directory = contact_directory(plan.extracts["contacts"], self._roster)
+        self._directory = self.stored_lookup("directory", directory)
         if not self.customers.has_merged(_BEFORE_FIRST_BATCH):
             self._store_starting_point()
 

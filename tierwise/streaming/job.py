@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, state, and batches that can be repeated."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierwise.plans.scoring import ScoringPlan
 from tierwise.sources import schemas
+from tierwise.sources.folders import Folder
+from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.tables import PartitionedTable
 from tierwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_TERMS_FILE = "_terms"
+
 # State has an entry per order, so it belongs on disk and is checkpointed as a log of changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -71,11 +80,36 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
+    def keyed_table(
+        self, name: str, schema: str, *key: str, buckets: int | None = None
+    ) -> KeyedTable:
+        """Open one of the job's tables, creating it if it is missing."""
+        return KeyedTable(self.spark, self.warehouse.path(name), schema, key, buckets)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed once and moves to the job's own session, because Spark turns
         # adaptive execution off in the session of a stateful stream.
         with scratch_scope():
             self.update(materialize(batch, self.spark), batch_id)
+        log.info("%s applied batch %d", self.name, batch_id)
+
+
+class PlannedStreamJob(StreamJob):
+    """A job whose as-of date, rules and static tables are those of a scoring plan."""
+
+    def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.plan = plan
+        folder = Folder(self.spark, warehouse.path(f"lookups/{self.name}"))
+        terms, started_with = f"{plan.as_of} and {plan.rules}", folder.read(_TERMS_FILE).decode()
+        if not started_with:
+            folder.write(_TERMS_FILE, terms.encode())
+        elif started_with != terms:
+            raise ValueError(f"{self.name} holds totals for {started_with}; use a new warehouse")
+
+    def stored_lookup(self, name: str, rows: DataFrame) -> DataFrame:
+        """Derive a lookup from the static tables once, instead of in every batch."""
+        return self.warehouse.store(f"lookups/{self.name}/{name}", rows)
 
 
 class BatchLog(PartitionedTable):

@@ -16,11 +16,10 @@ from tierwise.operators.joins import HotKeys, lookup
 from tierwise.operators.scores import CutPoints
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.sources import schemas
-from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.scratch import materialize
 from tierwise.sources.tables import DatedTable
 from tierwise.sources.warehouse import Warehouse
-from tierwise.streaming.job import BatchLog, StreamJob, first_arrivals
+from tierwise.streaming.job import BatchLog, PlannedStreamJob, first_arrivals
 
 LATE_AFTER_HOURS = 24
 
@@ -40,7 +39,7 @@ LAPSE_ALERTS = """
     silent_days bigint"""
 
 
-class OrderStream(StreamJob):
+class OrderStream(PlannedStreamJob):
     """A job on ``sales_orders`` rows. By default it sees each qualifying order once.
 
     Orders outside the lookback are dropped first, so the state holds only those inside it.
@@ -48,10 +47,6 @@ class OrderStream(StreamJob):
 
     source = "sales_orders"
 
-    def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.plan = plan
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(self.plan.qualifying(stream))
 
@@ -61,14 +56,11 @@ class OrderStream(StreamJob):
 
     @cached_property
     def _directory(self) -> DataFrame:
-        return self.warehouse.store(f"lookups/{self.name}/directory", self.plan.directory)
+        return self.stored_lookup("directory", self.plan.directory)
 
     @cached_property
     def _roster(self) -> DataFrame:
-        return self.warehouse.store(f"lookups/{self.name}/roster", self.plan.roster)
-
-    def _keyed(self, name: str, schema: str, *key: str, buckets: int | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.warehouse.path(name), schema, key, buckets)
+        return self.stored_lookup("roster", self.plan.roster)
 
 
 class OrderFactsStream(OrderStream):
@@ -94,14 +86,15 @@ class CustomerMetricsStream(OrderStream):
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         super().__init__(plan, warehouse)
-        self.totals = self._keyed(self.name, CUSTOMER_TOTALS, "customer_id")
+        self.totals = self.keyed_table(self.name, CUSTOMER_TOTALS, "customer_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Rows that say what they add: ``new_orders`` to frequency and ``copies`` to spend."""
-        new = super().prepare(stream)
+        rows = self.plan.qualifying(stream).drop("company_id", "recorded_at")
+        new = first_arrivals(rows)
         if not self.plan.rules.repeats_add_money:
             return new.selectExpr("*", "1 as new_orders", "1 as copies")
-        every_row = self.plan.qualifying(stream).selectExpr("*", "0 as new_orders", "1 as copies")
+        every_row = rows.selectExpr("*", "0 as new_orders", "1 as copies")
         return every_row.unionByName(new.selectExpr("*", "1 as new_orders", "0 as copies"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +156,7 @@ class DailyVolumeStream(OrderStream):
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         super().__init__(plan, warehouse)
-        self.days = self._keyed(self.name, DAILY_VOLUME, "segment", "order_day", buckets=1)
+        self.days = self.keyed_table(self.name, DAILY_VOLUME, "segment", "order_day", buckets=1)
         self.buyers = BatchLog(self.spark, warehouse.path("live_daily_buyers"), DAILY_BUYERS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -200,8 +193,8 @@ class LapseAlertStream(OrderStream):
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         super().__init__(plan, warehouse)
-        self.days = self._keyed("live_purchase_days", PURCHASE_DAYS, "customer_id")
-        self.alerts = self._keyed(self.name, LAPSE_ALERTS, "customer_id")
+        self.days = self.keyed_table("live_purchase_days", PURCHASE_DAYS, "customer_id")
+        self.alerts = self.keyed_table(self.name, LAPSE_ALERTS, "customer_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.plan.qualifying(stream).select("contact_id", "ordered_at")
