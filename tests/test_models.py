@@ -93,6 +93,13 @@ def test_clusters_are_tight_and_settled(spark, data_dir, size):
     assert distances[found.index, found["cluster_id"]].sum() <= 0.27 * (points**2).sum()
 
 
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_fewer_customers_than_clusters_get_one_each(spark, warehouse, size):
+    customers = stored(spark, METRICS, [(key, 9 * key, 1, key * key) for key in range(size)])
+    ClusterModel(warehouse).train(customers)
+    assert set(table_of(ClusterModel(warehouse).assign(customers))["cluster_id"]) == {*range(size)}
+
+
 def test_stored_clusters_assign_later_customers(spark, warehouse):
     known = [(key, 5, 1 + 50 * (key % 2), 0.1) for key in range(9)]
     ClusterModel(warehouse).train(stored(spark, METRICS, known))

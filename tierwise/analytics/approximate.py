@@ -35,18 +35,17 @@ def sketched_scores(customers: DataFrame) -> DataFrame:
             *[_sketched(metric, midpoints).alias(f"{metric}_grid") for metric in METRICS],
         )
     )
+    grids = grids.withColumns({f"{m}_ties": _ties_in(f"{m}_grid") for m in METRICS})
     rows = Summary.of(grids).attach_to(customers, ["segment"], "left")
 
-    # Binary searches of the grids, unrolled into plain projections.
-    searches = {f"{m}_{side}": (m, side) for m in METRICS for side in ("below", "through")}
-    rows = rows.withColumns(dict.fromkeys(searches, F.lit(0)))
+    # A binary search of each grid for the points below the value, unrolled into projections.
+    rows = rows.withColumns({f"{m}_below": F.lit(0) for m in METRICS})
     for halving in reversed(range(GRID_HALVINGS)):
-        rows = rows.withColumns(
-            {name: _advance(name, *search, 2**halving) for name, search in searches.items()}
-        )
+        rows = rows.withColumns({f"{m}_below": _advance(m, 2**halving) for m in METRICS})
 
-    def percentile(metric: str) -> Column:
-        share = (F.col(f"{metric}_below") + F.col(f"{metric}_through")) / (2 * GRID_POINTS)
+    def percentile(m: str) -> Column:
+        ties = F.expr(f"if(get({m}_grid, {m}_below) = {m}, get({m}_ties, {m}_below), 0)")
+        share = (F.col(f"{m}_below") + ties * 0.5) / GRID_POINTS
         return F.least(share + 0.5 / F.col("cohort_size"), F.lit(1.0))
 
     found = {
@@ -136,7 +135,12 @@ def _sketched(metric: str, fractions: float | list[float]) -> Column:
     return F.percentile_approx(F.col(metric).cast("double"), fractions, QUANTILE_ACCURACY)
 
 
-def _advance(passed: str, metric: str, side: str, step: int) -> Column:
-    """Pass ``step`` more grid points if the last of them is on the wanted side of the value."""
-    test = "<" if side == "below" else "<="
-    return F.expr(f"{passed} + if({metric}_grid[{passed} + {step - 1}] {test} {metric}, {step}, 0)")
+def _ties_in(grid: str) -> Column:
+    """For each point of a grid, how many of its points are equal to it."""
+    return F.transform(grid, lambda point: F.size(F.filter(grid, lambda other: other == point)))
+
+
+def _advance(metric: str, step: int) -> Column:
+    """Pass ``step`` more grid points if the last of them is still below the value."""
+    last = f"get({metric}_grid, {metric}_below + {step - 1})"
+    return F.expr(f"{metric}_below + if({last} < {metric}, {step}, 0)")

@@ -38,7 +38,8 @@ class ClusterModel:
         if not customers.isEmpty():
             point = array_to_vector(F.array(*AXES)).alias("features")
             points = self._standardise(customers).select(point)
-            search = KMeans(k=clusters, seed=1, maxIter=60, tol=0.01)
+            # The block solver fails when there are fewer distinct points than clusters.
+            search = KMeans(k=clusters, seed=1, maxIter=60, tol=0.01, solver="row")
             centres = [centre.tolist() for centre in search.fit(points).clusterCenters()]
         numbered = pa.table({"cluster_id": range(len(centres)), "centre": sorted(centres)})
         self.centres.replace(self._spark.createDataFrame(numbered).coalesce(1))

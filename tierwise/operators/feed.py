@@ -97,7 +97,7 @@ def with_edits(orders: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def linked_entities(messages: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """What accepted, distinct messages refer to: the newest name, and whether the id is known.
+    """What accepted messages refer to: how often, by which name last, and if the id is known.
 
     Args:
         dimensions: The table of each entity: 'contact', 'rep' or 'currency'.
@@ -110,7 +110,9 @@ def linked_entities(messages: DataFrame, dimensions: dict[str, DataFrame]) -> Da
 
     named_version = F.when(F.col("name").isNotNull(), F.struct(*VERSION))
     return (
-        messages.select(*VERSION, F.inline(F.array(*links)))
+        messages.select(*VERSION, *[f"{e}_{part}" for e in dimensions for part in ("id", "name")])
+        .distinct()
+        .select(*VERSION, F.inline(F.array(*links)))
         .where("entity_id is not null")
         .groupBy("entity", "entity_id")
         .agg(F.max_by("name", named_version).alias("entity_name"), F.count("*").alias("n_messages"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierwise.sources.folders import has_small_files
 from tierwise.sources.scratch import materialize
 
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 40_000
 MAX_HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
 MAX_BROADCAST_ROWS = 100_000
@@ -80,7 +80,7 @@ class HotKeys:
         cold = prepare_cold(rows.where(~self.is_hot)).join(dimension, self.keys, how)
         hot_dimension = F.broadcast(dimension.where(self.is_hot))
         hot = prepare_hot(rows.where(self.is_hot)).join(hot_dimension, self.keys, how)
-        return cold.unionByName(hot)
+        return hot.unionByName(cold)
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -32,6 +32,10 @@ def number_rows(
         weight: A column to accumulate. Adds ``running_total``, over this and all earlier rows
             of the group, and ``group_total``.
     """
+    if not group:
+        as_one_group = rows.withColumn("everything", F.lit(True))
+        return number_rows(as_one_group, ["everything"], order, weight).drop("everything")
+
     sliced = materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
@@ -45,7 +49,7 @@ def number_rows(
     )
 
     # These windows see one row per slice, however many rows the group has.
-    whole_group = Window.partitionBy(F.lit(0), *group)
+    whole_group = Window.partitionBy(*group)
     so_far = whole_group.orderBy("slice")
     offsets = {"shift": F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1}
     added = {"list_position": F.col("serial") + F.col("shift")}

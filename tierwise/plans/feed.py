@@ -119,11 +119,11 @@ def rescore_after_feed(
     An edit replaces a whole order, so each order counts once, however often the extract has it.
     Stored order facts belong to the newest date, and are replaced when that is the one rescored.
     """
+    rules = replace(rules, repeats_add_money=False)
     with scratch_scope():
-        orders = feed.with_edits(extracts["sales_orders"], stored_edits(extracts["order_feed"]))
-        plan = ScoringPlan(
-            extracts.replacing(sales_orders=orders), as_of, replace(rules, repeats_add_money=False)
-        )
+        edited = feed.with_edits(extracts["sales_orders"], stored_edits(extracts["order_feed"]))
+        orders = materialize(ScoringPlan(extracts, as_of, rules).qualifying(edited))
+        plan = ScoringPlan(extracts.replacing(sales_orders=orders), as_of, rules)
         before = warehouse.snapshots.read_partitions([as_of])
         compared = ("rep_name", "recency_days", "frequency", "monetary", "tier")
         changes = changed_customers({"before": before, "after": plan.scored}, compared)

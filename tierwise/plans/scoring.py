@@ -117,7 +117,7 @@ class ScoringPlan:
         else:
             in_time = within_days("ordered_at", since, self.as_of)
         counted = orders.is_confirmed(self.rules) & orders.is_in_scope(self.rules) & in_time
-        return rows.where(counted).drop("state")
+        return rows.where(counted)
 
     def qualifying(self, rows: DataFrame | None = None, since: date | None = None) -> DataFrame:
         """The ``sales`` that have a contact, by default those in the lookback of ``as_of``."""
@@ -129,8 +129,11 @@ class ScoringPlan:
 
     @cached_property
     def busy_contacts(self) -> HotKeys:
-        """The contacts, such as a walk-in counter, whose orders must not meet in one task."""
-        return HotKeys(self._orders_of_all_dates, "contact_id")
+        """The contacts, such as a walk-in counter, whose orders must not meet in one task.
+
+        They are sought among all orders, which takes one column where the filters take four.
+        """
+        return HotKeys(self.extracts["sales_orders"].where("contact_id is not null"), "contact_id")
 
     @cached_property
     def confirmed_orders(self) -> DataFrame:
@@ -147,7 +150,7 @@ class ScoringPlan:
         Args:
             rows: Qualifying rows; those in the lookback of ``as_of`` by default.
         """
-        rows = self.qualifying() if rows is None else rows
+        rows = (self.qualifying() if rows is None else rows).drop("state")
         found = orders.credit_distinct_orders(rows, self.extracts["contacts"], self.busy_contacts)
         return found if self.rules.repeats_add_money else found.withColumn("copies", F.lit(1))
 
@@ -155,7 +158,7 @@ class ScoringPlan:
     def segmented_orders(self) -> DataFrame:
         """One row per order of a segmented customer, unconverted, with customer and segment."""
         self.prepare("busy_contacts", "directory")
-        rows = self.qualifying()
+        rows = self.qualifying().drop("state")
         return self.busy_contacts.join_distinct(rows, "order_id", self.directory, "inner")
 
     def convert(self, rows: DataFrame) -> DataFrame:
@@ -183,7 +186,8 @@ class ScoringPlan:
     def dated_orders(self) -> DataFrame:
         """Each distinct order once per ``snapshot_date`` that looks back on it, converted."""
         self.prepare("busy_contacts", "rates")
-        rows = self.distinct_orders(self._orders_of_all_dates)
+        since = days_before(self.dates[0], self.lookback_days)
+        rows = self.distinct_orders(self.qualifying(since=since))
         rows = rows.withColumn("sequence", metrics.order_sequence())
         return self.rates.convert(metrics.look_back(rows, self.dates, self.lookback_days))
 
@@ -247,10 +251,6 @@ class ScoringPlan:
         self.prepare("scored", "active_reps")
         return reps.flag_active_rep(self.scored, self.active_reps)
 
-    @cached_property
-    def _orders_of_all_dates(self) -> DataFrame:
-        return self.qualifying(since=days_before(self.dates[0], self.lookback_days))
-
     def _listed_at(self, dates: list[date]) -> DataFrame:
         entries = segments.current_entries(self.extracts["customer_segments"], dates)
         return segments.with_policy(entries, self.extracts["segment_policy"])

@@ -53,6 +53,6 @@ def rescore_after_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reference_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contacts, reps and currencies that messages name, and whether the tables know them."""
     extracts = Extracts(spark, sf_dir)
-    messages = feed.accepted(feed.decode_messages(extracts["order_feed"])).distinct()
+    messages = feed.accepted(feed.decode_messages(extracts["order_feed"]))
     tables = {entity: extracts[table] for entity, table in schemas.LINKED_TABLES.items()}
     return feed.linked_entities(messages, tables)

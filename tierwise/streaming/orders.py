@@ -1,6 +1,6 @@
 """Streaming jobs on new order rows. The other tables and the as-of date are fixed by a plan.
 
-Each job does work in proportion to a batch and to the customers, and never rereads past orders.
+The jobs keep running results, and never read an order again after its batch.
 """
 
 from functools import cached_property
@@ -48,7 +48,7 @@ class OrderStream(PlannedStreamJob):
     source = "sales_orders"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(self.plan.qualifying(stream))
+        return first_arrivals(self.plan.qualifying(stream).drop("state", "company_id"))
 
     def facts_of(self, batch: DataFrame) -> DataFrame:
         """The batch's orders of segmented customers, converted."""
@@ -90,7 +90,7 @@ class CustomerMetricsStream(OrderStream):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Rows that say what they add: ``new_orders`` to frequency and ``copies`` to spend."""
-        rows = self.plan.qualifying(stream).drop("company_id", "recorded_at")
+        rows = self.plan.qualifying(stream).drop("state", "company_id", "recorded_at")
         new = first_arrivals(rows)
         if not self.plan.rules.repeats_add_money:
             return new.selectExpr("*", "1 as new_orders", "1 as copies")
@@ -171,10 +171,12 @@ class DailyVolumeStream(OrderStream):
             )
         )
         # A buyer adds to its day only in the first batch that shows it buying on that day.
+        # Buyers are stored in order of days, so the scan can skip the days outside a batch.
         key = ["order_day", "customer_id"]
-        earlier = self.buyers.read().where(F.col("batch_id") < batch_id)
-        counted = earlier.join(visits, key, "left_semi")
-        self.buyers.append(visits.join(counted, key, "left_anti"), batch_id)
+        same_days = F.col("order_day").isin(visits.agg(F.collect_set("order_day")).first()[0])
+        earlier = self.buyers.read().where(same_days & (F.col("batch_id") < batch_id))
+        uncounted = visits.join(earlier.join(visits, key, "left_semi"), key, "left_anti")
+        self.buyers.append(uncounted.orderBy(*key), batch_id)
 
         new_buyers = self.buyers.read_partitions([batch_id]).withColumn("n_buyers", F.lit(1))
         self.days.merge(materialize(_add_up_days(visits, new_buyers)), _add_up_days, batch_id)
