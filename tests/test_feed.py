@@ -2,6 +2,8 @@ import json
 import random
 from datetime import datetime
 
+import pytest
+
 from tests.support import assert_same_rows, frame, rows_of, sql_rows
 from tests.worked_example import AS_OF
 from tierwise import Extracts, Rules, ScoringPlan
@@ -166,3 +168,8 @@ def test_rescoring_leaves_the_tables_of_a_full_rerun(spark, awkward_dir, warehou
         rerun = f"WITH order_rows AS $order_upsert FROM ${name}"
         assert_same_rows(table.read(), sql_rows(awkward_dir, rerun))
     assert rescore_after_feed(extracts, warehouse, AS_OF).isEmpty()
+
+
+def test_only_a_stored_date_can_be_rescored(example, warehouse):
+    with pytest.raises(ValueError, match="no snapshot of 2024-06-30"):
+        rescore_after_feed(example, warehouse, AS_OF)

@@ -61,6 +61,12 @@ def test_a_report_for_one_rep(published):
     assert len(report_table(published, "filter_options")) == 1 + 3 + 9
 
 
+@pytest.mark.parametrize("choice", [{"tiers": ["rfm"]}, {"period_to": PREVIOUS}])
+def test_a_selection_that_can_match_nothing_is_refused(choice):
+    with pytest.raises(ValueError):
+        Selection(AS_OF, period_from=AS_OF, **choice)
+
+
 def test_an_empty_selection_reports_zeros(published):
     headline = write_report(published, Selection(AS_OF, rep="nobody"))
     assert rows_of(headline) == [(0, 0, "", 0, "", 0, 0.0, "Q0")]

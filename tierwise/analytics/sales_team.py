@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import month_of
@@ -137,7 +137,7 @@ def monthly_trend(plan: ScoringPlan, first_month: date) -> DataFrame:
         .fillna(0)
     )
 
-    def volume_before(n: int):
+    def volume_before(n: int) -> Column:
         return F.lag("volume", n).over(Window.partitionBy("rep_name").orderBy(month))
 
     quarter = round_money(F.col("volume") + volume_before(1) + volume_before(2))

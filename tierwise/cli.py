@@ -146,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     extracts = shared(("--format", {"choices": FILE_FORMATS, "default": "parquet"}))
     warehouse = shared(("--warehouse", {"required": True, "help": "folder of the stored tables"}))
     as_of = shared(("--as-of", {**day, "default": datetime.now(UTC).date(), "help": "or today"}))
-    rules = shared(("--rules", {"type": Rules.from_toml, "default": DEFAULT_RULES, "help": "TOML"}))
+    rules = shared(("--rules", {"type": _rules, "default": DEFAULT_RULES, "help": "a TOML file"}))
     selection = shared(
         ("--period-from", day),
         ("--period-to", day),
@@ -199,3 +199,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tierwise").setLevel(logging.INFO)
     spark = build_session(f"tierwise {options.command.__name__}")
     options.command(Commands(spark, options)).show(truncate=40)
+
+
+def _rules(path: str) -> Rules:
+    try:
+        return Rules.from_toml(path)
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem

@@ -32,7 +32,7 @@ def behaviour(extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES) ->
     """How each active customer behaved up to ``as_of`` and up to earlier dates, as stored rows.
 
     The earlier dates lie whole horizons back. Their rows have ``outcome_known`` and say what the
-    customer did next. No order dated after ``as_of`` is read, so none can leak into a forecast.
+    customer did next. No order dated after ``as_of`` counts, so none can leak into a forecast.
     """
     dates = [as_of - timedelta(HORIZON_DAYS * back) for back in range(TRAINING_PERIODS + 1)]
     plan = ScoringPlan(extracts, dates, rules)

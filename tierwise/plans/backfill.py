@@ -50,6 +50,8 @@ def backfill_passes(
     A pass reads and shuffles the orders once for all of its dates. Dates that are stored
     completely are skipped, so a stop costs at most the pass that it interrupts.
     """
+    if dates_per_pass < 1:
+        raise ValueError("a pass must hold at least one date")
     extracts.check(*SOURCES)
     warehouse.create()
     missing = [day for day in sorted(set(dates)) if not warehouse.snapshots.is_complete(day)]

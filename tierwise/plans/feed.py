@@ -117,8 +117,11 @@ def rescore_after_feed(
 
     Everyone is rescored, since one edit can shift the percentiles and thresholds of others.
     An edit replaces a whole order, so each order counts once, however often the extract has it.
+    If the stored snapshot counted the money of repeated rows, losing that shows as a change too.
     Stored order facts belong to the newest date, and are replaced when that is the one rescored.
     """
+    if not warehouse.snapshots.is_complete(as_of):
+        raise ValueError(f"the warehouse holds no snapshot of {as_of} to bring up to date")
     rules = replace(rules, repeats_add_money=False)
     with scratch_scope():
         edited = feed.with_edits(extracts["sales_orders"], stored_edits(extracts["order_feed"]))

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions.tiers import TIERS
 from tierwise.operators import portfolio
 from tierwise.operators.joins import Summary
 from tierwise.operators.summaries import tier_counts
@@ -31,6 +32,12 @@ class Selection:
     segments: Sequence[str] = ()
     tiers: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.tiers) - set(TIERS)):
+            raise ValueError(f"unknown tiers {unknown}; choose from {', '.join(TIERS)}")
+        if self.period_from and self.period_to and self.period_from > self.period_to:
+            raise ValueError(f"the period starts on {self.period_from}, after it ends")
+
 
 class ReportPlan:
     """The stages of one report, each built once and on demand."""
@@ -121,7 +128,8 @@ def export_rep_lists(warehouse: Warehouse, selection: Selection) -> DataFrame:
     A folder is named after its rep's plain letters and a hash of the exact name. That is legal
     on any file system, and keeps apart names that differ only in case, spacing or accents.
     """
-    plain = F.lower(F.regexp_replace("rep_name", "[^A-Za-z0-9]+", "-")).substr(1, 40)
+    unaccented = F.translate(F.lower("rep_name"), "áéíñóúü", "aeinouu")
+    plain = F.regexp_replace(unaccented, "[^a-z0-9]+", "-").substr(1, 40)
     folder = F.concat_ws("_", plain, F.md5("rep_name"))
     path = warehouse.path("rep_lists")
     with scratch_scope():

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import portfolio
+from tierwise.operators.reps import UNASSIGNED
 from tierwise.operators.summaries import tier_counts
 from tierwise.plans.report import ReportPlan, Selection, export_rep_lists, write_report
 from tierwise.queries.common import AS_OF, LAST_THREE_RUNS, TRIAL_DATE, YEAR_START, plan_for
@@ -16,6 +17,13 @@ EVERYONE = Selection(today=AS_OF)
 MAIN_SEGMENTS = ("wholesale", "projects", "trades")
 WORK_LIST_SEGMENTS = ("wholesale", "trades")
 WORK_LIST_TIERS = ("RFM", "RF", "RM", "FM", "R")
+SHORT_HEADINGS = {
+    "customer_name": "customer",
+    "tier_prev": "previous_tier",
+    "period_recency": "recency_days",
+    "period_orders": "orders",
+    "volume_text": "volume",
+}
 _CUSTOMER = ("customer_name", "rep_name", "is_active_rep", "segment", "tier")
 
 
@@ -63,6 +71,15 @@ def portfolio_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_report(_published(spark, sf_dir), EVERYONE)
 
 
+def rep_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored customer list of a report on the largest portfolio's first quarter."""
+    warehouse = _published(spark, sf_dir)
+    rep = portfolio.largest_portfolio(ReportPlan(warehouse, EVERYONE).current)
+    chosen = Selection(AS_OF, YEAR_START, TRIAL_DATE, UNASSIGNED if rep is None else rep)
+    write_report(warehouse, chosen, headings=SHORT_HEADINGS)
+    return spark.read.parquet(warehouse.path("report/customer_list"))
+
+
 def rep_portfolio_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every employed rep's ranked customer list, written to a folder each and read back."""
     lists = export_rep_lists(_published(spark, sf_dir), EVERYONE)

@@ -1,4 +1,4 @@
-"""Session helpers. The library works with any session and never changes its settings for good."""
+"""Session helpers. The library takes any classic session and leaves its settings as they were."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

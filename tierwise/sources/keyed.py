@@ -107,7 +107,7 @@ class KeyedTable(MergedTable):
         if self.has_merged(batch_id) or not (touched := self._buckets_of(changes)):
             return
         stored, keys = self.read_partitions(touched), changes.select(*self.key)
-        combined = combine(stored.join(keys, self.key, "left_semi"), changes).to(self.schema)
+        combined = self.conform(combine(stored.join(keys, self.key, "left_semi"), changes))
         kept = stored.join(keys, self.key, "left_anti")
         self.rewrite(kept.unionByName(combined), touched, batch_id)
 

@@ -27,18 +27,26 @@ class Table:
 
     def create(self) -> None:
         """Create the table if it is missing: no rows, but Parquet's side file with the schema."""
-        if not (self.folder.has(_SCHEMA_FILE) or self.folder.has(_COMPLETE_FILE)):
+        if not (self.folder.has(_SCHEMA_FILE) or self.is_written()):
             content = pa.BufferOutputStream()
             pq.write_metadata(to_arrow_schema(self.schema), content)
             self.folder.write(_SCHEMA_FILE, content.getvalue().to_pybytes())
 
+    def is_written(self) -> bool:
+        """Whether a write of the table has finished."""
+        return self.folder.has(_COMPLETE_FILE)
+
     def read(self) -> DataFrame:
         """The rows that are stored now."""
         return self._scan().select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        rows.to(self.schema).write.parquet(self.path, mode="overwrite")
+        self.conform(rows).write.parquet(self.path, mode="overwrite")
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its types. A missing column is an error."""
+        return rows.select(*self.schema.names).to(self.schema)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -90,7 +98,7 @@ class PartitionedTable(Table):
         names = [f"{self.partition}={value}" for value in values]
         old_files = {name: file for name in names if (file := self._a_data_file(name))}
         (
-            rows.to(self.schema)
+            self.conform(rows)
             .withColumn(self.partition, self.partition_value)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=self.partition)

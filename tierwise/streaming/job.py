@@ -14,7 +14,7 @@ from tierwise.sources import schemas
 from tierwise.sources.folders import Folder
 from tierwise.sources.keyed import KeyedTable
 from tierwise.sources.scratch import materialize, scratch_scope
-from tierwise.sources.tables import PartitionedTable
+from tierwise.sources.tables import PartitionedTable, Table
 from tierwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -95,9 +95,14 @@ class StreamJob(ABC):
 
 
 class PlannedStreamJob(StreamJob):
-    """A job whose as-of date, rules and static tables are those of a scoring plan."""
+    """A job whose as-of date, rules and static tables are those of a scoring plan.
+
+    Its running results rest on all three, so none of them may change while it is in use.
+    """
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
+        if len(plan.dates) > 1:
+            raise ValueError("a stream keeps its results for one as-of date")
         super().__init__(warehouse)
         self.plan = plan
         folder = Folder(self.spark, warehouse.path(f"lookups/{self.name}"))
@@ -108,8 +113,11 @@ class PlannedStreamJob(StreamJob):
             raise ValueError(f"{self.name} holds totals for {started_with}; use a new warehouse")
 
     def stored_lookup(self, name: str, rows: DataFrame) -> DataFrame:
-        """Derive a lookup from the static tables once, instead of in every batch."""
-        return self.warehouse.store(f"lookups/{self.name}/{name}", rows)
+        """Derive a lookup from the static tables once, for all batches and restarts."""
+        table = Table(self.spark, self.warehouse.path(f"lookups/{self.name}/{name}"), rows.schema)
+        if not table.is_written():
+            table.replace(rows)
+        return table.read()
 
 
 class BatchLog(PartitionedTable):

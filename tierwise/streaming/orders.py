@@ -204,7 +204,7 @@ class LapseAlertStream(OrderStream):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         plan = self.plan
         new_days = orders.calendar_marks(batch, plan.extracts["contacts"], day_of("ordered_at"))
-        buyers = materialize(new_days.join(self._roster, "customer_id").to(self.days.schema))
+        buyers = materialize(self.days.conform(new_days.join(self._roster, "customer_id")))
         self.days.merge(buyers, _unite_days, batch_id)
         current = lapses(self.days.rows_of(buyers), plan.as_of)
         self.alerts.merge(buyers, lambda _withdrawn, _buyers: current, batch_id)
