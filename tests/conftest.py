@@ -1,12 +1,16 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward, worked_example
-from tests.support import at_scale, write_extracts
+from tests.support import Outcome, at_scale, rows_of, write_extracts
 from tierwise import Extracts, Warehouse
+from tierwise.queries.catalogue import QUERIES
 from tierwise.session import build_session
 
 
@@ -15,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.master": "local[*]",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/Santiago",
@@ -62,10 +67,30 @@ def large_scale(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def outcomes_on(request, spark, data_dir, awkward_dir, empty_dir):
+    """Runs the named queries that the selected tests ask for, a few at a time.
+
+    The awkward extracts also take the ways that are meant for huge tables.
+    """
+    folders = {"sample": str(data_dir / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    tests = request.session.items
+    asked = [test.callspec.params for test in tests if "outcome" in test.fixturenames]
+
+    def run(name: str, folder: str) -> Outcome:
+        result = QUERIES[name](spark, folder)
+        return Outcome(folder, result.dtypes, rows_of(result))
+
+    @cache
+    def run_all(kind: str) -> dict[str, Future]:
+        names = dict.fromkeys(params["query"] for params in asked if params["outcome"] == kind)
+        with at_scale(spark) if kind == "awkward" else nullcontext(), ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(run, name, folders[kind]) for name in names}
+
+    return run_all
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def any_dir(request, data_dir, awkward_dir, empty_dir) -> str:
-    """Typical extracts, awkward ones on the ways meant for huge tables, and empty ones."""
-    if request.param == "awkward":
-        request.getfixturevalue("large_scale")
-    folders = {"sample": data_dir / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
-    return str(folders[request.param])
+def outcome(request, outcomes_on, query) -> Outcome:
+    """What the test's named ``query`` returns for typical, awkward and empty extracts."""
+    return outcomes_on(request.param)[query].result()

@@ -3,12 +3,14 @@
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import joins, order_statistics
@@ -32,6 +34,23 @@ class Crash(Exception):
     """A failure that a test injects."""
 
 
+class Outcome(NamedTuple):
+    """The result of a named query over the extracts in a folder."""
+
+    folder: str
+    columns: list[tuple[str, str]]
+    rows: list[tuple]
+
+    @property
+    def table(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.columns])
+
+
+def of_query(*names: str):
+    """Marks a test of the ``outcome`` of these named queries."""
+    return pytest.mark.parametrize("query", names)
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     fields = [column.split() for column in schema.split(",")]
     columns = list(zip(*rows)) or [()] * len(fields)
@@ -84,8 +103,7 @@ def sql_rows(folder, sql: str) -> list[tuple]:
 
 
 def sql_table(folder, sql: str) -> pd.DataFrame:
-    columns, rows = run_sql(folder, sql)
-    return pd.DataFrame(rows, columns=[name for name, _ in columns])
+    return Outcome(folder, *run_sql(folder, sql)).table
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -5,11 +5,10 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, sql_rows, sql_table, table_of
+from tests.support import assert_same_rows, of_query, sql_rows, sql_table, table_of
 from tierwise.analytics.approximate import sketched_scores
 from tierwise.operators.scores import METRICS, with_metric_percentiles
 from tierwise.operators.summaries import PROFILE_QUANTILES
-from tierwise.queries import summaries
 from tierwise.sources.scratch import materialize
 
 PERCENTILES = ["r_pct", "f_pct", "m_pct"]
@@ -25,9 +24,10 @@ def active_customers(folder):
     return sql_table(folder, "FROM $scored_customers WHERE active")
 
 
-def test_scores_follow_percentiles_that_are_close_and_in_order(spark, any_dir):
-    found = table_of(summaries.approx_rfm_scores(spark, any_dir))
-    exact = sql_table(any_dir, "FROM $scored_customers")
+@of_query("approx_rfm_scores")
+def test_scores_follow_percentiles_that_are_close_and_in_order(outcome):
+    found = outcome.table
+    exact = sql_table(outcome.folder, "FROM $scored_customers")
     both = found.merge(exact, on=["customer_id", "segment"], suffixes=("", "_exact"))
     assert len(both) == len(found) == len(exact)
     for name in PERCENTILES:
@@ -59,9 +59,10 @@ def test_percentiles_stay_close_when_sketches_are_compressed_and_merged(spark):
     assert np.abs(found - exact).max(axis=None) <= 0.005
 
 
-def test_thresholds_are_close_and_their_counts_exact(spark, any_dir):
-    found = summaries.approx_rep_thresholds(spark, any_dir).collect()
-    portfolios = active_customers(any_dir).groupby(["rep_name", "segment"])["monetary"]
+@of_query("approx_rep_thresholds")
+def test_thresholds_are_close_and_their_counts_exact(outcome):
+    found = list(outcome.table.itertuples(index=False))
+    portfolios = active_customers(outcome.folder).groupby(["rep_name", "segment"])["monetary"]
     assert len(found) == portfolios.ngroups
     for row in found:
         spend = portfolios.get_group((row.rep_name, row.segment))
@@ -69,20 +70,23 @@ def test_thresholds_are_close_and_their_counts_exact(spark, any_dir):
         assert (row.n_active, row.n_at_or_above) == (len(spend), (spend >= row.threshold).sum())
 
 
-def test_the_profile_is_close(spark, any_dir):
-    found = summaries.approx_segment_profile(spark, any_dir).collect()
-    segments = active_customers(any_dir).groupby("segment")
+@of_query("approx_segment_profile")
+def test_the_profile_is_close(outcome):
+    found = list(outcome.table.itertuples(index=False))
+    segments = active_customers(outcome.folder).groupby("segment")
     assert len(found) == len(PROFILE_QUANTILES) * segments.ngroups
     for row in found:
         members = segments.get_group(row.segment)
         assert row.n_active == len(members)
         for metric in METRICS:
-            assert_near_quantile(row[metric], members[metric], PROFILE_QUANTILES[row.stat], 0.002)
+            value = getattr(row, metric)
+            assert_near_quantile(value, members[metric], PROFILE_QUANTILES[row.stat], slack=0.002)
 
 
-def test_period_buyers_are_close_and_orders_exact(spark, any_dir):
+@of_query("approx_period_buyers")
+def test_period_buyers_are_close_and_orders_exact(outcome):
     exact = sql_rows(
-        any_dir,
+        outcome.folder,
         """
         WITH months AS (SELECT (DATE '2023-07-01' + to_months(n::INT))::DATE AS first_day
                         FROM range(12) steps(n))
@@ -94,15 +98,16 @@ def test_period_buyers_are_close_and_orders_exact(spark, any_dir):
         GROUP BY ALL
         """,
     )
-    found = summaries.approx_period_buyers(spark, any_dir).collect()
+    found = list(outcome.table.itertuples(index=False))
     for row, (*key, buyers) in zip(sorted(found), sorted(exact), strict=True):
         assert list(row[:-1]) == key
         assert abs(row.n_buyers - buyers) <= max(1, 0.03 * buyers)
 
 
-def test_dominant_accounts_are_found_with_their_rows(spark, any_dir):
+@of_query("approx_dominant_accounts")
+def test_dominant_accounts_are_found_with_their_rows(outcome):
     exact = """
         SELECT company_id, customer_id, count(*) AS n,
                (sum(count(*)) OVER (PARTITION BY company_id))::BIGINT AS total
         FROM $confirmed_orders GROUP BY company_id, customer_id QUALIFY n * 500 >= total"""
-    assert_same_rows(summaries.approx_dominant_accounts(spark, any_dir), sql_rows(any_dir, exact))
+    assert_same_rows(outcome.rows, sql_rows(outcome.folder, exact))

@@ -9,7 +9,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, sql_rows, sql_table, stored, table_of
+from tests.support import (
+    assert_same_rows,
+    frame,
+    of_query,
+    rows_of,
+    sql_rows,
+    sql_table,
+    stored,
+    table_of,
+)
 from tests.worked_example import AS_OF
 from tierwise import Extracts, ScoringPlan
 from tierwise.functions.dates import through_day
@@ -44,9 +53,10 @@ def tuples(table: pd.DataFrame, *columns: str) -> list[tuple]:
     return list(table[list(columns)].itertuples(index=False, name=None))
 
 
-def test_lifetime_values_solve_their_equations(spark, any_dir):
+@of_query("tier_lifetime_value")
+def test_lifetime_values_solve_their_equations(outcome):
     steps = sql_table(
-        any_dir,
+        outcome.folder,
         """
         SELECT s.*, coalesce(sum(units), 0) / 1e4 AS earned
         FROM $tier_steps s LEFT JOIN $segmented_orders o
@@ -61,14 +71,15 @@ def test_lifetime_values_solve_their_equations(spark, any_dir):
         values = np.linalg.solve(np.eye(len(TIERS)) - 0.98 * chances, earned)
         solved |= {(segment, tier): pair for tier, *pair in zip(TIERS, earned, values)}
 
-    found = rows_of(models.tier_lifetime_value(spark, any_dir))
-    customers = sql_rows(any_dir, "SELECT customer_id, segment, tier FROM $rfm_snapshot")
+    found = outcome.rows
+    customers = sql_rows(outcome.folder, "SELECT customer_id, segment, tier FROM $rfm_snapshot")
     assert_same_rows([row[:3] for row in found], customers)
     for _, segment, tier, *pair in found:
         assert pair == pytest.approx(solved.get((segment, tier), [0, 0]), rel=1e-9, abs=1e-7)
 
 
-def test_clusters_use_standardised_logarithms(spark, any_dir):
+@of_query("customer_clusters")
+def test_clusters_use_standardised_logarithms(outcome):
     expected = """
         WITH logs AS (
             SELECT customer_id, ln(recency_days + 2) AS r, ln(frequency) AS f,
@@ -79,8 +90,9 @@ def test_clusters_use_standardised_logarithms(spark, any_dir):
                (f - avg(f) OVER ()) / stddev_pop(f) OVER (),
                (m - avg(m) OVER ()) / stddev_pop(m) OVER ()
         FROM logs"""
-    found = models.customer_clusters(spark, any_dir).where("cluster_id between 0 and 7")
-    assert_same_rows(found.drop("cluster_id"), sql_rows(any_dir, expected))
+    found = outcome.table
+    assert found["cluster_id"].between(0, 7).all()
+    assert_same_rows(tuples(found, "customer_id", *AXES), sql_rows(outcome.folder, expected))
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -111,15 +123,13 @@ def test_stored_clusters_assign_later_customers(spark, warehouse):
 
 @pytest.mark.parametrize(
     "query, forecast, limit",
-    [
-        (models.repurchase_model, "probability", 1),
-        (models.spend_forecast, "predicted_volume", 1e12),
-    ],
+    [("repurchase_model", "probability", 1), ("spend_forecast", "predicted_volume", 1e12)],
 )
-def test_forecasts_stand_beside_the_true_outcomes(spark, any_dir, query, forecast, limit):
-    found = table_of(query(spark, any_dir))
+def test_forecasts_stand_beside_the_true_outcomes(outcome, forecast, limit):
+    found = outcome.table
     facts = [name for name in found.columns if name != forecast]
-    assert_same_rows(tuples(found, *facts), tuples(sql_table(any_dir, TRIAL_OUTCOMES), *facts))
+    expected = sql_table(outcome.folder, TRIAL_OUTCOMES)
+    assert_same_rows(tuples(found, *facts), tuples(expected, *facts))
     assert found[forecast].between(0, limit).all()
 
 
@@ -160,13 +170,15 @@ def test_too_few_examples_give_one_constant(example, warehouse, kind):
     assert len(predicted) == 9 and predicted.nunique() == 1 and predicted[0] > 0
 
 
-def test_every_buyer_gets_a_suggestion(spark, any_dir):
-    found = table_of(models.segment_suggestion(spark, any_dir))
+@of_query("segment_suggestion")
+def test_every_buyer_gets_a_suggestion(outcome):
+    found = outcome.table
     buyers = """
         SELECT DISTINCT customer_id, CASE WHEN has_policy THEN segment END
         FROM $confirmed_orders LEFT JOIN $segment_load USING (customer_id)"""
-    assert_same_rows(tuples(found, "customer_id", "segment"), sql_rows(any_dir, buyers))
-    assert found["suggested_segment"].isin(sql_table(any_dir, "FROM segment_policy").segment).all()
+    assert_same_rows(tuples(found, "customer_id", "segment"), sql_rows(outcome.folder, buyers))
+    policy = sql_table(outcome.folder, "FROM segment_policy")
+    assert found["suggested_segment"].isin(policy["segment"]).all()
     assert found["confidence"].between(0, 1).all()
 
 
@@ -209,17 +221,18 @@ def mean_log_likelihood(buyers: pd.DataFrame, r, alpha, a, b) -> float:
     return total / len(buyers)
 
 
-def test_alive_probabilities_come_from_a_fit_that_no_search_improves(spark, any_dir):
-    found = table_of(models.alive_probability(spark, any_dir))
+@of_query("alive_probability")
+def test_alive_probabilities_come_from_a_fit_that_no_search_improves(outcome):
+    found = outcome.table
     histories = """
         SELECT customer_id, segment, count(gap), max(order_day) - min(order_day),
                DATE '2024-06-30' - min(order_day)
         FROM $purchase_gaps GROUP BY ALL"""
-    assert_same_rows(tuples(found, *found.columns[:5]), sql_rows(any_dir, histories))
+    assert_same_rows(tuples(found, *found.columns[:5]), sql_rows(outcome.folder, histories))
 
-    with np.errstate(over="ignore"):
-        odds = found.eval("a / (b + x - 1) * ((alpha + age_days) / (alpha + t_x)) ** (r + x)")
-    assert np.allclose(found["p_alive"], np.where(found["x"] > 0, 1 / (1 + odds), 1), 0, 1e-8)
+    for _, _, x, t_x, age, r, alpha, a, b, p_alive in outcome.rows:
+        odds = a / (b + x - 1) * ((alpha + age) / (alpha + t_x)) ** (r + x) if x else 0
+        assert p_alive == pytest.approx(1 / (1 + odds), abs=1e-8)
 
     dice = np.random.default_rng(0)
     for _, buyers in found.groupby("segment"):

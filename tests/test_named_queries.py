@@ -1,42 +1,12 @@
 """Every named query against its statement in plain SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
-
-import pytest
-
-from tests.support import assert_same_rows, at_scale, rows_of, run_sql
+from tests.support import assert_same_rows, of_query, run_sql
 from tierwise.queries.catalogue import QUERIES
 from tierwise.queries.definitions import has_definition
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def outcomes(request, spark, data_dir, awkward_dir, empty_dir):
-    """The folder, and the results of the selected queries, computed a few at a time.
-
-    The awkward extracts also take the ways that are meant for huge tables.
-    """
-    folder = {"sample": data_dir / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module and item.callspec.params["outcomes"] == request.param
-    ]
-
-    def run(name: str):
-        result = QUERIES[name](spark, str(folder[request.param]))
-        return result.dtypes, rows_of(result)
-
-    with at_scale(spark) if request.param == "awkward" else nullcontext():
-        pool = ThreadPoolExecutor(4)
-        yield folder[request.param], {name: pool.submit(run, name) for name in selected}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_equals_its_sql(outcomes, name):
-    folder, results = outcomes
-    expected_columns, expected_rows = run_sql(folder, f"FROM ${name}")
-    columns, rows = results[name].result()
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+@of_query(*filter(has_definition, QUERIES))
+def test_query_equals_its_sql(outcome, query):
+    columns, rows = run_sql(outcome.folder, f"FROM ${query}")
+    assert outcome.columns == columns
+    assert_same_rows(outcome.rows, rows)

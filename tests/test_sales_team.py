@@ -2,9 +2,9 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, frame, of_query, plan_of, rows_of, sql_rows
 from tierwise.analytics.sales_team import reassign_orphans
-from tierwise.queries.sales import orphan_reassignment
+from tierwise.queries.sales import overdue_call_list
 
 SCHEMA = "customer_id bigint, segment string, rep_name string, is_active_rep boolean"
 
@@ -26,10 +26,11 @@ def check_against_dealing_one_by_one(customers, moves):
         assert sorted(final.values()) == sorted(loads.values())
 
 
-def test_orphans_of_a_snapshot_level_the_loads(spark, any_dir):
+@of_query("orphan_reassignment")
+def test_orphans_of_a_snapshot_level_the_loads(outcome):
     customers = "SELECT customer_id, segment, rep_name, is_active_rep FROM $rfm_snapshot"
-    moves = rows_of(orphan_reassignment(spark, any_dir))
-    check_against_dealing_one_by_one(sql_rows(any_dir, customers), moves)
+    moves = outcome.rows
+    check_against_dealing_one_by_one(sql_rows(outcome.folder, customers), moves)
 
 
 @pytest.mark.usefixtures("large_scale")
@@ -43,3 +44,8 @@ def test_any_number_of_orphans_levels_the_loads_whatever_the_row_order(spark):
     moves = rows_of(reassign_orphans(frame(spark, SCHEMA, customers)))
     check_against_dealing_one_by_one(customers, moves)
     assert_same_rows(reassign_orphans(frame(spark, SCHEMA, customers[::-1])), moves)
+
+
+def test_call_lists_are_cut_short_before_they_are_shuffled(spark, example_dir, capsys):
+    plan = plan_of(overdue_call_list(spark, example_dir), capsys)
+    assert "row_number(), 20, Partial" in plan
