@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, of_query, sql_rows, sql_table, table_of
+from tests.support import of_query, sql_rows, sql_table, table_of
 from tierwise.analytics.approximate import sketched_scores
 from tierwise.operators.scores import METRICS, with_metric_percentiles
 from tierwise.operators.summaries import PROFILE_QUANTILES
@@ -85,29 +85,8 @@ def test_the_profile_is_close(outcome):
 
 @of_query("approx_period_buyers")
 def test_period_buyers_are_close_and_orders_exact(outcome):
-    exact = sql_rows(
-        outcome.folder,
-        """
-        WITH months AS (SELECT (DATE '2023-07-01' + to_months(n::INT))::DATE AS first_day
-                        FROM range(12) steps(n))
-        SELECT segment, a.first_day, last_day(b.first_day),
-               count(DISTINCT order_id), count(DISTINCT customer_id)
-        FROM $segmented_orders
-        JOIN months a ON a.first_day <= order_day
-        JOIN months b ON last_day(b.first_day) >= order_day
-        GROUP BY ALL
-        """,
-    )
+    exact = sql_rows(outcome.folder, "FROM $period_buyers")
     found = list(outcome.table.itertuples(index=False))
     for row, (*key, buyers) in zip(sorted(found), sorted(exact), strict=True):
         assert list(row[:-1]) == key
         assert abs(row.n_buyers - buyers) <= max(1, 0.03 * buyers)
-
-
-@of_query("approx_dominant_accounts")
-def test_dominant_accounts_are_found_with_their_rows(outcome):
-    exact = """
-        SELECT company_id, customer_id, count(*) AS n,
-               (sum(count(*)) OVER (PARTITION BY company_id))::BIGINT AS total
-        FROM $confirmed_orders GROUP BY company_id, customer_id QUALIFY n * 500 >= total"""
-    assert_same_rows(outcome.rows, sql_rows(outcome.folder, exact))

@@ -32,16 +32,7 @@ from tierwise.queries.common import TRIAL_DATE
 from tierwise.sources.schemas import EXTRACTS
 
 METRICS = "customer_id bigint, recency_days bigint, frequency bigint, monetary double"
-TRIAL_OUTCOMES = """
-    WITH march AS (
-        WITH run_dates AS (SELECT DATE '2024-03-31' AS snapshot_date) FROM $customer_metrics
-    ),
-    later AS (
-        SELECT customer_id, sum(units) / 1e4 AS volume FROM $segmented_orders
-        WHERE order_day BETWEEN DATE '2024-04-01' AND DATE '2024-06-29' GROUP BY customer_id
-    )
-    SELECT *, volume IS NOT NULL AS repurchased, greatest(volume, 0) AS actual_volume
-    FROM march LEFT JOIN later USING (customer_id) WHERE active ORDER BY customer_id"""
+TRIAL_OUTCOMES = "FROM $trial_outcomes"
 
 
 @pytest.fixture
@@ -55,14 +46,7 @@ def tuples(table: pd.DataFrame, *columns: str) -> list[tuple]:
 
 @of_query("tier_lifetime_value")
 def test_lifetime_values_solve_their_equations(outcome):
-    steps = sql_table(
-        outcome.folder,
-        """
-        SELECT s.*, coalesce(sum(units), 0) / 1e4 AS earned
-        FROM $tier_steps s LEFT JOIN $segmented_orders o
-          ON o.customer_id = s.customer_id AND order_day > earlier AND order_day <= later
-        GROUP BY ALL""",
-    )
+    steps = sql_table(outcome.folder, "FROM $step_earnings")
     solved = {}
     for segment, moves in steps.groupby("segment"):
         chances = pd.crosstab(moves["tier_from"], moves["tier_to"], normalize="index")
@@ -80,16 +64,7 @@ def test_lifetime_values_solve_their_equations(outcome):
 
 @of_query("customer_clusters")
 def test_clusters_use_standardised_logarithms(outcome):
-    expected = """
-        WITH logs AS (
-            SELECT customer_id, ln(recency_days + 2) AS r, ln(frequency) AS f,
-                   ln(1 + greatest(monetary, 0)) AS m
-            FROM $customer_metrics WHERE active
-        )
-        SELECT customer_id, (r - avg(r) OVER ()) / stddev_pop(r) OVER (),
-               (f - avg(f) OVER ()) / stddev_pop(f) OVER (),
-               (m - avg(m) OVER ()) / stddev_pop(m) OVER ()
-        FROM logs"""
+    expected = "FROM $standardised_metrics"
     found = outcome.table
     assert found["cluster_id"].between(0, 7).all()
     assert_same_rows(tuples(found, "customer_id", *AXES), sql_rows(outcome.folder, expected))
@@ -173,9 +148,7 @@ def test_too_few_examples_give_one_constant(example, warehouse, kind):
 @of_query("segment_suggestion")
 def test_every_buyer_gets_a_suggestion(outcome):
     found = outcome.table
-    buyers = """
-        SELECT DISTINCT customer_id, CASE WHEN has_policy THEN segment END
-        FROM $confirmed_orders LEFT JOIN $segment_load USING (customer_id)"""
+    buyers = "FROM $labelled_buyers"
     assert_same_rows(tuples(found, "customer_id", "segment"), sql_rows(outcome.folder, buyers))
     policy = sql_table(outcome.folder, "FROM segment_policy")
     assert found["suggested_segment"].isin(policy["segment"]).all()
@@ -224,10 +197,7 @@ def mean_log_likelihood(buyers: pd.DataFrame, r, alpha, a, b) -> float:
 @of_query("alive_probability")
 def test_alive_probabilities_come_from_a_fit_that_no_search_improves(outcome):
     found = outcome.table
-    histories = """
-        SELECT customer_id, segment, count(gap), max(order_day) - min(order_day),
-               DATE '2024-06-30' - min(order_day)
-        FROM $purchase_gaps GROUP BY ALL"""
+    histories = "FROM $purchase_histories"
     assert_same_rows(tuples(found, *found.columns[:5]), sql_rows(outcome.folder, histories))
 
     for _, _, x, t_x, age, r, alpha, a, b, p_alive in outcome.rows:

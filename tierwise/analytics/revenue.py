@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import elapsed_days, within_days
+from tierwise.functions.display import percent
 from tierwise.functions.money import money_sum, money_units
 from tierwise.operators.hierarchy import account_roots
 from tierwise.operators.ranking import number_rows
@@ -37,7 +38,7 @@ def concentration(customers: DataFrame) -> DataFrame:
         "segment",
         "monetary",
         "list_position",
-        (running.cast("double") / total.cast("double") * 100).alias("running_percent"),
+        percent(running.cast("double"), total.cast("double")).alias("running_percent"),
         abc_class.alias("abc_class"),
     )
 

@@ -79,9 +79,10 @@ def scoring_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     next(run(AS_OF).table_writes())
     run(AS_OF).publish()
 
+    all_thresholds = F.sum(F.col("threshold").cast("decimal(38,6)")).cast("double")
     tables = {
         "rfm_snapshots": (warehouse.snapshots.read(), money_sum("monetary")),
-        "rep_thresholds": (warehouse.thresholds.read(), F.sum("threshold")),
+        "rep_thresholds": (warehouse.thresholds.read(), all_thresholds),
         "order_facts": (for_each_date(warehouse.order_facts.read(), [AS_OF]), money_sum("amount")),
     }
     figures = [

@@ -7,6 +7,6 @@ UNION ALL (
     SELECT 'rfm_snapshots', snapshot_date, count(*), sum(units) / 1e4
     FROM $dated_metrics GROUP BY snapshot_date
     UNION ALL
-    SELECT 'rep_thresholds', snapshot_date, count(*), sum(threshold)
+    SELECT 'rep_thresholds', snapshot_date, count(*), sum(threshold::DECIMAL(38, 6))::DOUBLE
     FROM $rep_thresholds GROUP BY snapshot_date
 )

@@ -9,8 +9,10 @@ forecast AS (
     FROM customers GROUP BY segment, tier
     UNION ALL
     SELECT f.segment, coalesce(tier_to, tier), steps_ahead + 1,
-           sum(expected * coalesce(probability, 1))
-    FROM forecast f LEFT JOIN transitions t ON t.segment = f.segment AND tier_from = tier
+           sum(expected * coalesce(probability, 1) ORDER BY tier_position)
+    FROM forecast f
+    JOIN $tier_order USING (tier)
+    LEFT JOIN transitions t ON t.segment = f.segment AND tier_from = tier
     WHERE steps_ahead < 24
     GROUP BY ALL
 )

@@ -10,7 +10,7 @@ measured AS (
            list(gap ORDER BY gap)[(90 * count(*) + 99) // 100] AS cycle_days,
            list(gap ORDER BY gap)[(99 * count(*) + 99) // 100] AS return_days,
            (greatest(return_days, 4 * cycle_days) + 29) // 30 * 30 AS wanted,
-           100 * avg((gap <= window_days)::INT) AS covered_percent
+           100 * sum((gap <= window_days)::INT) / count(*) AS covered_percent
     FROM gaps
     WHERE gap IS NOT NULL
     GROUP BY segment, window_days

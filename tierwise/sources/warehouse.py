@@ -20,6 +20,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        if not self.root:
+            raise ValueError("the warehouse needs a folder of its own")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
