@@ -3,9 +3,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of, rows_of, settings, stored
+from tests.support import assert_same_rows, frame, plan_of, rows_of, settings, sql_rows, stored
 from tierwise.operators import joins
 from tierwise.operators.joins import HotKeys, Summary, broadcast_if_small, lookup
+from tierwise.queries.catalogue import QUERIES
 
 SKEWED = [(key, n) for n, key in enumerate([1] * 40 + [None] * 20 + [99] * 15 + list(range(30)))]
 DIMENSION = [(key, f"name {key}") for key in range(1, 20)]
@@ -61,3 +62,10 @@ def test_a_summary_is_broadcast_only_within_its_limit(spark, large_scale, capsys
     joined = summary.attach_to(frame(spark, "key bigint", [(1,), (3,), (None,)]), ["key"], "left")
     assert ("Broadcast" in plan_of(joined, capsys)) == (limit == 3)
     assert_same_rows(joined, [(1, "one"), (3, None), (None, "none")])
+
+
+@pytest.mark.parametrize("name", ["rfm_snapshot", "order_date_conversion", "stream_order_facts"])
+def test_results_hold_when_no_table_is_small_enough(spark, awkward_dir, large_scale, name):
+    with patch.multiple(joins, MAX_BROADCAST_ROWS=0, MAX_BROADCAST_FILE_BYTES=0):
+        result = QUERIES[name](spark, awkward_dir)
+    assert_same_rows(result, sql_rows(awkward_dir, f"FROM ${name}"))

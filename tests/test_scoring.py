@@ -1,20 +1,17 @@
 from datetime import date
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests import worked_example as worked
-from tests.support import assert_same_rows, frame, plan_of, rows_of, sql_rows, write_extracts
+from tests.support import assert_same_rows, frame, plan_of, rows_of, write_extracts
 from tests.worked_example import AS_OF, PREVIOUS, order
 from tierwise import Extracts, Rules, ScoringPlan
-from tierwise.operators import joins
 from tierwise.operators.scores import with_metric_percentiles
 from tierwise.plans.backfill import backfill, backfill_passes, twice_monthly
 from tierwise.plans.scoring_run import ScoringRun, run_scoring
-from tierwise.queries.scoring import rfm_snapshot
 from tierwise.sources.schemas import EXTRACTS
 
 SCORE_COLUMNS = worked.SCORE_COLUMNS.split()
@@ -92,12 +89,6 @@ def test_everyone_is_inactive_without_orders(example):
     assert rows_of(scored.groupBy("tier", "r_score").count()) == [("inactive", 1, 11)]
 
 
-def test_scores_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, large_scale):
-    with patch.multiple(joins, MAX_BROADCAST_ROWS=0, MAX_BROADCAST_FILE_BYTES=0):
-        snapshot = rfm_snapshot(spark, awkward_dir)
-    assert_same_rows(snapshot, sql_rows(awkward_dir, "FROM $rfm_snapshot"))
-
-
 def test_filters_and_columns_reach_the_order_scan(example, capsys):
     plan = plan_of(ScoringPlan(example, AS_OF).metrics, capsys)
     assert "In(state" in plan and "In(company_id" in plan

@@ -94,6 +94,15 @@ def test_a_failed_write_leaves_the_stored_date(spark, warehouse):
     assert rows_of(table.read()) == [(MAY, 1)]
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, warehouse):
+    notes = Path(warehouse.path("segments"), "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        warehouse.store("segments", frame(spark, COUNTS, []))
+    assert notes.read_text() == "keep"
+
+
 def add_up(old, changes):
     return old.unionByName(changes).groupBy("key").agg(F.sum("n").alias("n")).where("n != 0")
 

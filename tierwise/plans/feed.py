@@ -60,7 +60,7 @@ class CurrentOrders:
         orders = sales_orders.select("order_id", *feed.ORDER_FIELDS).distinct()
         unversioned = dict.fromkeys(feed.VERSION, F.lit(None))
         self._main.replace(orders.withColumns({"origin": F.lit("kept"), **unversioned}))
-        self._recent.truncate()
+        self._recent.replace(self._recent.read().limit(0))
         self._main.folder.write(_STARTED_FILE)
 
     def has_started(self) -> bool:
@@ -81,6 +81,7 @@ class CurrentOrders:
         version = F.struct(*feed.VERSION, *feed.ORDER_FIELDS)
         stored = _overlaid(self._main.rows_of(edits), self._recent.rows_of(edits))
         in_extract = F.col("origin").isin("kept", "updated")
+        # Nulls sort first in a struct, so any message beats an extract row or a missing one.
         return materialize(
             edits.select("order_id", version.alias("new"))
             .join(stored.select("order_id", version.alias("old"), "origin"), "order_id", "left")
@@ -98,7 +99,7 @@ class CurrentOrders:
         """Fold the recent edits into the main table, which any Parquet reader can then use."""
         self._recent.recover()
         self._main.upsert(self._recent.read())
-        self._recent.truncate()
+        self._recent.replace(self._recent.read().limit(0))
 
     def read(self) -> DataFrame:
         """The orders, with ``origin``: 'kept' from the extract, 'updated' or 'inserted'."""

@@ -15,6 +15,7 @@ from tierwise.operators.summaries import tier_counts
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.session import run_together
 from tierwise.sources.scratch import materialize, scratch_scope
+from tierwise.sources.tables import overwrite
 from tierwise.sources.warehouse import Warehouse
 
 
@@ -135,7 +136,5 @@ def export_rep_lists(warehouse: Warehouse, selection: Selection) -> DataFrame:
     with scratch_scope():
         view = ReportPlan(warehouse, selection).view
         lists = portfolio.ranked_list(view.where("is_active_rep"), "rep_name")
-        in_order = lists.withColumn("rep", folder).orderBy("rep", "list_position")
-        writer = in_order.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="rep")
+        overwrite(lists.withColumn("rep", folder).orderBy("rep", "list_position"), path, "rep")
     return warehouse.spark.read.schema(lists.schema).parquet(path).drop("rep")

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 # Jobs here build many small plans: keep their compiled code, and skip per-expression call sites.
 _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -27,6 +29,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Small jobs leave most of a cluster idle, so there is no reason to queue them.
     """
     in_this_job_group = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, action) for action in in_this_job_group]
         return [action.result() for action in running]

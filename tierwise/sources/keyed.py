@@ -87,11 +87,6 @@ class KeyedTable(MergedTable):
             self.folder.write(_BUCKETS_FILE, str(self.buckets).encode())
         super().create()
 
-    def truncate(self) -> None:
-        """Replace all buckets with nothing, in one write."""
-        self._write_nothing(self.path)
-        self.create()
-
     def merge(
         self,
         changes: DataFrame,

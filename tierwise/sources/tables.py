@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,10 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierwise.session import run_together
 from tierwise.sources.folders import Folder
 
 _SCHEMA_FILE = "_common_metadata"
 _COMPLETE_FILE = "_SUCCESS"
+_OUTPUT_NAMES = ("part-", "_", ".part-", "._", ".spark-staging")  # How Spark's own files begin.
+
+
+def overwrite(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Replace the output in a folder, but refuse a folder that holds anything else."""
+    own = (*_OUTPUT_NAMES, f"{partition}=") if partition else _OUTPUT_NAMES
+    for name in Folder(rows.sparkSession, path).names():
+        if not name.startswith(own):
+            raise FileExistsError(f"will not overwrite {path}: {name} is not part of a table")
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition)
 
 
 class Table:
@@ -42,7 +55,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.conform(rows).write.parquet(self.path, mode="overwrite")
+        overwrite(self.conform(rows), self.path)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its types. A missing column is an error."""
@@ -104,18 +117,16 @@ class PartitionedTable(Table):
             .parquet(self.path, mode="overwrite", partitionBy=self.partition)
         )
         # Spark leaves a partition alone if it gets no rows, so its old files are still there.
-        for name, file in old_files.items():
-            if self.folder.has(f"{name}/{file}"):
-                self._write_nothing(f"{self.path}/{name}")
+        stale = [name for name, file in old_files.items() if self.folder.has(f"{name}/{file}")]
+        run_together(self.spark, *[partial(self._replace_with_nothing, name) for name in stale])
 
     def _a_data_file(self, subfolder: str) -> str | None:
         return next((n for n in self.folder.names(subfolder) if n.endswith(".parquet")), None)
 
-    def _write_nothing(self, path: str) -> None:
-        """Overwrite a part of the table with no rows, which leaves no data file in it."""
+    def _replace_with_nothing(self, subfolder: str) -> None:
+        """A partitioned write of no rows leaves no data file, so the listing shows it is empty."""
         nothing = self.spark.range(0).withColumn(self.partition, F.lit(0))
-        writer = nothing.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=self.partition)
+        overwrite(nothing, f"{self.path}/{subfolder}", self.partition)
 
 
 class DatedTable(PartitionedTable):

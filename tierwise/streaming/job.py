@@ -100,6 +100,8 @@ class PlannedStreamJob(StreamJob):
     Its running results rest on all three, so none of them may change while it is in use.
     """
 
+    shared_stages = ("windows", "rates")
+
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         if len(plan.dates) > 1:
             raise ValueError("a stream keeps its results for one as-of date")
@@ -111,6 +113,8 @@ class PlannedStreamJob(StreamJob):
             folder.write(_TERMS_FILE, terms.encode())
         elif started_with != terms:
             raise ValueError(f"{self.name} holds totals for {started_with}; use a new warehouse")
+        # All batches share these, so they must not end up in the scratch space of the first.
+        plan.prepare(*self.shared_stages)
 
     def stored_lookup(self, name: str, rows: DataFrame) -> DataFrame:
         """Derive a lookup from the static tables once, for all batches and restarts."""

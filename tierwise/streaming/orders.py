@@ -192,6 +192,7 @@ class LapseAlertStream(OrderStream):
     """
 
     name = "live_lapse_alerts"
+    shared_stages = ("windows",)
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         super().__init__(plan, warehouse)
