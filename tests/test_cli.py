@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, sql_rows
 from tierwise.cli import main
+from tierwise.queries.catalogue import QUERIES
 
 
 @pytest.fixture
@@ -23,6 +24,7 @@ def test_scoring_history_and_reports(run):
     assert "|1|2024-06-30|NULL|A|RFM|1|true|" in run("spells STORE")
     assert "|Q1,945|" in run("report --as-of 2024-06-30 --period-from 2024-05-01 STORE")
     assert "|customer10|rep_1|" in run("export --as-of 2024-06-30 --segments B STORE")
+    assert "|reports|rfm_snapshots|" in run("register reports STORE")
     assert "tier_after" in run("rescore --as-of 2024-06-30 INPUT STORE")
 
 
@@ -55,3 +57,10 @@ def test_a_named_query_is_saved(spark, run, example_dir, tmp_path):
     run("query latest_rates INPUT --output", str(tmp_path / "rates"))
     saved = spark.read.parquet(str(tmp_path / "rates"))
     assert_same_rows(saved, sql_rows(example_dir, "FROM $latest_rates"))
+
+
+def test_help_gives_the_purpose_of_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(query.__doc__ in printed for query in QUERIES.values())

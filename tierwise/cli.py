@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics.quality import audit_sources
+from tierwise.functions.tiers import TIERS
 from tierwise.models.forecasts import RepurchaseForecast, SpendForecast, behaviour
 from tierwise.plans import feed
 from tierwise.plans.backfill import DATES_PER_PASS, backfill
@@ -35,6 +36,40 @@ STREAMS: dict[str, Callable[[ScoringPlan, Warehouse], StreamJob]] = {
 }
 
 
+def _rules(path: str) -> Rules:
+    try:
+        return Rules.from_toml(path)
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_ARGUMENTS = {
+    "database": {"help": "catalog database, created if missing"},
+    "dates": {**_DAY, "nargs": "+", "help": "as-of dates"},
+    "job": {"choices": STREAMS},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"},
+    "--arrivals": {"required": True, "help": "folder to watch"},
+    "--as-of": {**_DAY, "default": datetime.now(UTC).date(), "help": "default: today, in UTC"},
+    "--compact": {"action": "store_true", "help": "fold recent edits in right away"},
+    "--dates-per-pass": {"type": int, "default": DATES_PER_PASS, "help": "dates scored together"},
+    "--every": {"help": "trigger interval, like '5 minutes'; without it, stop when caught up"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one batch"},
+    "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of the extracts"},
+    "--input": {"required": True, "help": "folder that holds the extracts"},
+    "--keep-models": {"action": "store_true", "help": "use the stored models without training"},
+    "--output": {"help": "folder to create for the result"},
+    "--period-from": {**_DAY, "help": "default: a year ago, or the first day with orders"},
+    "--period-to": {**_DAY, "help": "default: the last day with orders"},
+    "--rebuild": {"action": "store_true", "help": "start over, after older dates have changed"},
+    "--rep": {"help": "only this rep's customers, by exact name"},
+    "--rules": {"type": _rules, "default": DEFAULT_RULES, "help": "TOML file of business rules"},
+    "--segments": {"nargs": "+", "default": (), "help": "only these segments"},
+    "--tiers": {"nargs": "+", "default": (), "choices": TIERS, "help": "only these tiers"},
+    "--warehouse": {"required": True, "help": "folder of the stored tables"},
+}
+
+
 class Commands:
     """The jobs. Each returns a table whose first rows are printed."""
 
@@ -134,61 +169,39 @@ class Commands:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-
-    def shared(*flags: tuple[str, dict]) -> argparse.ArgumentParser:
-        group = argparse.ArgumentParser(add_help=False)
-        for flag, settings in flags:
-            group.add_argument(flag, **settings)
-        return group
-
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    folder = shared(("--input", {"required": True, "help": "folder that holds the extracts"}))
-    extracts = shared(("--format", {"choices": FILE_FORMATS, "default": "parquet"}))
-    warehouse = shared(("--warehouse", {"required": True, "help": "folder of the stored tables"}))
-    as_of = shared(("--as-of", {**day, "default": datetime.now(UTC).date(), "help": "or today"}))
-    rules = shared(("--rules", {"type": _rules, "default": DEFAULT_RULES, "help": "a TOML file"}))
-    selection = shared(
-        ("--period-from", day),
-        ("--period-to", day),
-        ("--rep", {}),
-        ("--segments", {"nargs": "+", "default": ()}),
-        ("--tiers", {"nargs": "+", "default": ()}),
-    )
-
     parser = argparse.ArgumentParser("tierwise", description="RFM customer analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        added = subcommands.add_parser(name, parents=parents, help=purpose, description=purpose)
-        added.set_defaults(command=command)
-        return added
-
-    tables = (folder, extracts, warehouse)
-    add(Commands.audit, folder, extracts)
-    add(Commands.score, *tables, as_of, rules)
-    history = add(Commands.backfill, *tables, rules)
-    history.add_argument("dates", nargs="+", **day)
-    history.add_argument("--dates-per-pass", type=int, default=DATES_PER_PASS)
-    spells = add(Commands.spells, warehouse)
-    spells.add_argument("--rebuild", action="store_true", help="after older dates have changed")
-    add(Commands.register, warehouse).add_argument("database")
-    add(Commands.report, warehouse, as_of, selection, rules)
-    add(Commands.export, warehouse, as_of, selection)
+    def add(command: Callable, *arguments: str, epilog: str | None = None) -> None:
+        subcommand = subcommands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        subcommand.set_defaults(command=command)
+        for argument in arguments:
+            subcommand.add_argument(argument, **_ARGUMENTS[argument])
+
+    tables = ("--input", "--format", "--warehouse")
+    scoring = (*tables, "--as-of", "--rules")
+    filters = ("--period-from", "--period-to", "--rep", "--segments", "--tiers")
+    purposes = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+
+    add(Commands.audit, "--input", "--format")
+    add(Commands.score, *scoring)
+    add(Commands.backfill, "dates", *tables, "--rules", "--dates-per-pass")
+    add(Commands.spells, "--warehouse", "--rebuild")
+    add(Commands.register, "database", "--warehouse")
+    add(Commands.report, "--warehouse", "--as-of", "--rules", *filters)
+    add(Commands.export, "--warehouse", "--as-of", *filters)
     add(Commands.ingest_feed, *tables)
-    merge = add(Commands.merge_feed, *tables)
-    merge.add_argument("--compact", action="store_true", help="fold recent edits in right away")
-    add(Commands.rescore, *tables, as_of, rules)
-    forecast = add(Commands.forecast, *tables, as_of, rules)
-    forecast.add_argument("--keep-models", action="store_true", help="use the stored models")
-    stream = add(Commands.stream, *tables, as_of, rules)
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--arrivals", required=True, help="folder to watch")
-    stream.add_argument("--every", help="trigger interval; without it, stop when caught up")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
-    query = add(Commands.query, folder)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    query.add_argument("--output", help="folder to create for the result")
+    add(Commands.merge_feed, *tables, "--compact")
+    add(Commands.rescore, *scoring)
+    add(Commands.forecast, *scoring, "--keep-models")
+    add(Commands.stream, "job", *scoring, "--arrivals", "--every", "--files-per-batch")
+    add(Commands.query, "name", "--input", "--output", epilog=purposes)
     return parser
 
 
@@ -199,10 +212,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tierwise").setLevel(logging.INFO)
     spark = build_session(f"tierwise {options.command.__name__}")
     options.command(Commands(spark, options)).show(truncate=40)
-
-
-def _rules(path: str) -> Rules:
-    try:
-        return Rules.from_toml(path)
-    except (OSError, TypeError, ValueError) as problem:
-        raise argparse.ArgumentTypeError(str(problem)) from problem
