@@ -79,7 +79,7 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
         .where("group_size > 1")
         .withColumn("subgroup", F.monotonically_increasing_id())
     )
-    members = lookup(rows, subgroups, ["group", "digit"], "inner").select(
+    members = lookup(rows, broadcast_if_small(subgroups), ["group", "digit"], "inner").select(
         *KEY,
         "keep_id",
         "group_size",
