@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.columns import bind, text_of
-from tierwise.llm.personal_spans import KINDS, LABELERS, Kind, candidates, votes
+from tierwise.llm.personal_spans import KINDS, LABELERS, candidates, of_kind, votes
 from tierwise.sources.scratch import materialize, scratch_scope
 
 _BUCKETS_PER_KIND = 256
@@ -41,9 +41,7 @@ class SpanClassifier:
 
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from all candidates in all texts. Only counts of a fixed number of patterns are read."""
-    text = text_of()
-    described = F.concat(*(_described(text, kind) for kind in KINDS))
-    spans = docs.select(F.inline(described))
+    spans = docs.select(F.inline(_described_candidates()))
     with scratch_scope():
         patterns = materialize(spans.groupBy("votes", "features").agg(F.count("*").alias("spans")))
         ballots = patterns.groupBy("votes").agg(F.sum("spans")).collect()
@@ -75,8 +73,9 @@ def find_personal_data(
         learned = F.aggregate(span["features"], F.lit(0.0), lambda total, at: total + table[at])
         odds = _vote_odds(span["votes"], classifier.reliabilities) + learned / F.size(span["features"])
         check = span["votes"][LABELERS.index("check_digits")]
+        doubt = F.when(check < 0, "possible_").otherwise("")
         return F.struct(
-            F.concat(F.when(check < 0, "possible_").otherwise(""), span["kind"]).alias("kind"),
+            F.concat(doubt, of_kind(span["kind"], "name")).alias("kind"),
             *(span[name].alias(name) for name in ("start", "end", "value")),
             (1 / (1 + F.exp(-odds))).alias("score"),
             (check > 0).alias("is_certain"),
@@ -86,8 +85,7 @@ def find_personal_data(
         added = F.filter(spans, lambda span: ~span["is_certain"] & (span["score"] >= threshold))
         return F.concat(F.filter(spans, lambda span: span["is_certain"]), added)
 
-    described = F.concat(*(_described(text_of(), kind) for kind in KINDS))
-    return docs.withColumn("spans", bind(F.transform(described, judge), report))
+    return docs.withColumn("spans", bind(F.transform(_described_candidates(), judge), report))
 
 
 def estimate_reliabilities(ballots: list[tuple[list[int], int]]) -> tuple[float, ...]:
@@ -112,8 +110,8 @@ def estimate_reliabilities(ballots: list[tuple[list[int], int]]) -> tuple[float,
             return reliabilities
 
 
-def _described(text: Column, kind: Kind) -> Column:
-    """The candidates of one kind, with their votes and hashed features."""
+def _described_candidates() -> Column:
+    """The candidates in a document's text, with their votes and hashed features."""
 
     def describe(span: Column) -> Column:
         shape = F.regexp_replace(F.regexp_replace(span["value"], r"\p{L}+", "a"), "[0-9]", "9")
@@ -123,19 +121,18 @@ def _described(text: Column, kind: Kind) -> Column:
             F.regexp_extract(F.lower(span["before"]), r"(\p{L}*)\P{L}*$", 1),
             F.regexp_extract(F.lower(span["after"]), r"\p{L}+", 0),
         )
-        first = KINDS.index(kind) * _BUCKETS_PER_KIND
+        first = span["kind"] * _BUCKETS_PER_KIND
         features = (
             first + F.pmod(F.hash(F.lit(number), trait), _BUCKETS_PER_KIND)
             for number, trait in enumerate(traits)
         )
         return F.struct(
-            F.lit(kind.name).alias("kind"),
-            *(span[name].alias(name) for name in ("start", "end", "value")),
-            votes(span, kind).alias("votes"),
+            *(span[name].alias(name) for name in ("kind", "start", "end", "value")),
+            votes(span).alias("votes"),
             F.array(*features).alias("features"),
         )
 
-    return F.transform(candidates(text, kind), describe)
+    return F.transform(candidates(text_of()), describe)
 
 
 def _feature_weights(patterns: DataFrame) -> DataFrame:

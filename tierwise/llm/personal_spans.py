@@ -6,6 +6,8 @@ of a million digits or letters takes linear time and no stack.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tierwise.llm.columns import bind
 
 CONTEXT_CHARS = 32
 _SUM_BLOCK = 128
+_DIGITS = tuple("0123456789")
 
 # Gazetteers: common top-level domains, card issuers' prefixes, country calling codes, countries
 # that use IBANs, prefixes of access keys, given names and kinds of street.
@@ -39,7 +42,7 @@ class Kind:
 
     Attributes:
         pattern: Finds the candidates, leftmost and without overlap.
-        hint: Something that every candidate holds, to pass over most texts cheaply.
+        hints: Every candidate holds one of these strings, so other texts are passed over.
         usual_form: Matches a value in its customary layout.
         gazetteer: Matches a value with a listed part.
         cues: Lower-case words that announce such a value.
@@ -48,7 +51,7 @@ class Kind:
 
     name: str
     pattern: str
-    hint: str
+    hints: tuple[str, ...]
     usual_form: str
     gazetteer: str
     cues: str
@@ -76,7 +79,7 @@ KINDS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        hint="@",
+        hints=("@",),
         usual_form=r"^.{1,64}@.{1,240}\.[A-Za-z]{2,24}$",
         gazetteer=rf"(?i)\.(?:{_DOMAINS})$",
         cues="e-?mail|mailto|contact|write|correo|courriel",
@@ -85,7 +88,7 @@ KINDS = (
     Kind(
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-        hint="[0-9]",
+        hints=_DIGITS,
         usual_form=r"^(?:(?:0|[1-9][0-9]{0,2})(?:\.|$)){4}$",
         gazetteer=r"^(?:10|172\.(?:1[6-9]|2[0-9]|3[01])|192\.168)\.",
         cues="ip|host|server|client|login",
@@ -94,7 +97,7 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[\x20-]?[0-9]){12,}+",
-        hint="[0-9]",
+        hints=_DIGITS,
         usual_form=r"^(?:[0-9]{4}[ -]?){4}$|^[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5}$",
         gazetteer=f"^(?:{_ISSUERS}|3[47])",
         cues="card|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta",
@@ -103,7 +106,7 @@ KINDS = (
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
-        hint="[0-9]",
+        hints=_DIGITS,
         usual_form=r"^\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){3,5}$",
         gazetteer=rf"^\+(?:{_CALLING_CODES})[ (]",
         cues="call|phone|tel|mobile|fax|telefon|téléphone|teléfono",
@@ -113,7 +116,7 @@ KINDS = (
         "local_phone",
         r"(?=[(0-9])(?<![0-9+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
         r"(?![0-9])",
-        hint="[0-9]",
+        hints=_DIGITS,
         usual_form=r"^\(?[2-9][0-9]{2}\)?[ .-]?[2-9]",
         gazetteer=r"^\(?(?:202|212|213|305|312|415|416|617|646|718)",
         cues="call|phone|tel|mobile|fax",
@@ -121,7 +124,7 @@ KINDS = (
     Kind(
         "national_id",
         r"[0-9](?<![0-9+-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        hint="[0-9]",
+        hints=_DIGITS,
         usual_form="^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
         gazetteer="^(?!000|666)(?:[0-6]|7[0-6]|77[0-2])",
         cues="ssn|social security|taxpayer",
@@ -129,7 +132,7 @@ KINDS = (
     Kind(
         "bank_account",
         r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b",
-        hint="[0-9]",
+        hints=_DIGITS,
         usual_form="(?:[0-9] ?){8}",
         gazetteer=f"^(?:{_IBAN_COUNTRIES})",
         cues="iban|account|konto|compte|cuenta",
@@ -139,15 +142,16 @@ KINDS = (
         rf"(?:{_KEY_PREFIXES})[\w-]{{16,}}+"
         rf"""|(?<=[=:"' ])(?<=[=:][ "']{{0,2}})(?<=(?i:{_SECRET_NAMES})["' ]?[=:][ "']{{0,2}})"""
         r"[\w/+-]{8,}+",
-        hint=f"[=:]|{_KEY_PREFIXES}",
+        hints=("=", ":", "_", "AKIA", "ASIA", "AIza", "xox"),
         usual_form=r"^(?=\D*+\d)(?=[^A-Za-z]*+[A-Za-z])|^[A-Z]{20}$",
         gazetteer=f"^(?:{_KEY_PREFIXES})",
         cues=_SECRET_NAMES,
     ),
     Kind(
         "person",
-        rf"(?=[A-Z])(?<!\p{{L}})(?:(?:{_TITLES})\.?|{_GIVEN_NAMES})(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
-        hint="",
+        r"[A-Z][a-zé]{1,6}+(?=\.? \p{Lu}\p{Ll})"
+        rf"(?:(?<=\b(?:{_TITLES}))\.?|(?<=\b(?:{_GIVEN_NAMES})))(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
+        hints=(" ",),
         usual_form=r"^\p{L}+ \p{L}{3}",
         gazetteer=rf"(?:^| )(?:{_GIVEN_NAMES}) |^(?:Mr|Mrs|Ms|Dr|Prof)\. ",
         cues="name|named|dear|signed|patient|customer|contact",
@@ -155,7 +159,7 @@ KINDS = (
     Kind(
         "street_address",
         rf"[0-9](?<!\w[0-9])[0-9]{{0,4}}(?: [A-Z][a-z]++){{1,3}}? (?:{_STREETS}|Ave|Rd|St)\b",
-        hint="[0-9]",
+        hints=_DIGITS,
         usual_form=r"^[1-9][0-9]* [A-Z][a-z]{2}",
         gazetteer=f" (?:{_STREETS})$",
         cues="address|lives at|living at|resides at|deliver to",
@@ -164,52 +168,68 @@ KINDS = (
 LABELERS = ("check_digits", "usual_form", "gazetteer", "cue_words", "impersonal_context")
 
 
-def candidates(text: Column, kind: Kind) -> Column:
-    """The matches in a text: ``start`` and ``end`` in code points, ``value``, ``before``, ``after``.
+def candidates(text: Column) -> Column:
+    """The matches in a text, by kind and then by place.
 
-    Splitting at the pattern gives the gaps between its matches, whose lengths add up to the offsets.
+    Each has its ``kind`` as a number, ``start`` and ``end`` in code points, its ``value``, and the
+    context ``before`` and ``after`` it. Splitting at a pattern gives the gaps between its matches,
+    whose lengths add up to the offsets.
     """
-
-    def place(parts: Column) -> Column:
-        values, gaps = parts["values"], parts["gaps"]
-
-        def describe(end: Column, number: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[number])).alias("start"),
-                end.alias("end"),
-                values[number].alias("value"),
-                F.right(gaps[number], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+    hints = list(dict.fromkeys(kind.hints for kind in KINDS))
+    is_hinted = F.array(*(reduce(or_, map(text.contains, strings)) for strings in hints))
+
+    def matches(flags: Column) -> Column:
+        found = (F.regexp_extract_all(text, F.lit(kind.pattern), 0) for kind in KINDS)
+        return F.array(*(F.when(flags[hints.index(k.hints)], own) for k, own in zip(KINDS, found)))
+
+    def place(values: Column, kind: Column) -> Column:
+        def between(gaps: Column) -> Column:
+            steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+            return F.transform(
+                bind(steps, running_totals),
+                lambda end, at: F.struct(
+                    kind.alias("kind"),
+                    (end - F.length(values[at])).alias("start"),
+                    end.alias("end"),
+                    values[at].alias("value"),
+                    F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
+                    F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                ),
             )
 
-        steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
-        return F.transform(bind(steps, running_totals), describe)
-
-    def place_any(values: Column) -> Column:
-        parts = F.struct(values.alias("values"), F.split(text, kind.pattern).alias("gaps"))
-        return F.when(F.size(values) > 0, bind(parts, place))
+        return F.when(F.size(values) > 0, bind(F.split(text, of_kind(kind, "pattern")), between))
 
-    found = bind(F.regexp_extract_all(text, F.lit(kind.pattern), 0), place_any)
-    return F.coalesce(F.when(text.rlike(kind.hint), found), F.array())
+    return F.flatten(F.array_compact(F.transform(bind(is_hinted, matches), place)))
 
 
-def votes(span: Column, kind: Kind) -> Column:
-    """What each of the ``LABELERS`` says of a candidate: 1 for personal, -1 for not, 0 for no view."""
-    value, before = span["value"], F.lower(span["before"])
+def votes(span: Column) -> Column:
+    """What the ``LABELERS`` say of a candidate: 1 for personal, -1 for not, 0 for no view."""
+    kind, value, before = span["kind"], span["value"], F.lower(span["before"])
 
     def two_sided(is_personal: Column) -> Column:
         return F.when(is_personal, 1).otherwise(-1)
 
+    checks = (
+        F.when(kind == number, two_sided(each.is_certain(value)))
+        for number, each in enumerate(KINDS)
+        if each.is_certain
+    )
+    cues = F.concat(F.lit(r"(?<!\p{L})(?:"), of_kind(kind, "cues"), F.lit(r")(?!\p{L})"))
     is_impersonal = before.rlike(rf"\b(?:{_IMPERSONAL_CUES})\b(?: no| number| id)?\W*$")
     return F.array(
-        two_sided(kind.is_certain(value)) if kind.is_certain else F.lit(0),
-        two_sided(value.rlike(kind.usual_form)),
-        value.rlike(kind.gazetteer).cast("int"),
-        before.rlike(rf"(?<!\p{{L}})(?:{kind.cues})(?!\p{{L}})").cast("int"),
+        F.coalesce(*checks, F.lit(0)),
+        two_sided(F.rlike(value, of_kind(kind, "usual_form"))),
+        F.rlike(value, of_kind(kind, "gazetteer")).cast("int"),
+        F.rlike(before, cues).cast("int"),
         -is_impersonal.cast("int"),
     )
 
 
+def of_kind(number: Column, attribute: str) -> Column:
+    """An attribute of the kind with this number."""
+    return F.lit([getattr(kind, attribute) for kind in KINDS])[number]
+
+
 def running_totals(numbers: Column) -> Column:
     """The sums of all prefixes of an array that is not empty, in blocks to avoid quadratic copying."""
 
