@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 
 # A long text soon becomes its own best dictionary, so it is compressed block by block.
 _BLOCK_BYTES = 4096
+# Below this score a text is compressed again, with a slower and more thorough search for matches.
+_CLEAR_SCORE = 0.9
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOISE = bytes(code for code in range(128) if not (chr(code).isalpha() or bytes([code]).isspace()))
 
@@ -36,14 +38,15 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """Build a dictionary for each value of ``lang`` from a bounded sample of its texts.
 
-    Rows without a language or a letter are ignored, and copies of a text count once.
+    The commonest language comes first. Rows without a language or a letter are ignored, and copies
+    of a text count once.
 
     Args:
         excerpts: The most texts per language that contribute, each with one excerpt.
         excerpt_chars: The length of an excerpt, which is taken from a random place in its text.
         max_languages: More languages than this are refused, as every task holds all dictionaries.
     """
-    known = docs.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text"))
+    known = docs.select("doc_id", F.col("lang").cast("string"), text_of().alias("text"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = known.groupBy("lang").count().take(max_languages + 1)
     if len(sizes) > max_languages:
@@ -56,7 +59,7 @@ def train_dictionaries(
     places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.hash(draw), places) + 1, excerpt_chars)
     sample = (
-        known.where(is_drawn(draw, excerpts, size))
+        known.where(is_drawn(F.xxhash64(F.lit(seed), "doc_id"), excerpts, size))
         .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
@@ -65,7 +68,8 @@ def train_dictionaries(
     parts = defaultdict(list)
     for row in sorted(sample.collect()):
         parts[row.lang].append(row.excerpt)
-    return {lang: b" ".join(_letters(pa.array(texts))) for lang, texts in parts.items()}
+    by_size = [lang for lang, count in sorted(sizes, key=lambda row: (-row["count"], row.lang))]
+    return {lang: b"".join(_letters(pa.array(parts[lang], pa.string()))) for lang in by_size}
 
 
 def identify_language(
@@ -74,14 +78,14 @@ def identify_language(
     """Add the language of each whole text. Nothing but ``text`` is read.
 
     Adds:
-        best_language: The one whose dictionary gives the fewest bytes; of equals, the first by
-            name. ``und`` for a text that is null or has no letter, and without dictionaries.
+        best_language: The one whose dictionary gives the fewest bytes; of equals, the first.
+            It is ``und`` for a text that is null or has no letter, and without dictionaries.
         score: From 0 for a tie towards 1 for a wide lead over the runner-up; 0 for ``und``.
         rejected: Whether the score is below ``min_score``.
         language: ``best_language``, or ``und`` if that was rejected.
     """
     ranked = map_texts(
-        partial(_rank_languages, dict(sorted(dictionaries.items()))),
+        partial(_rank_languages, dict(dictionaries)),
         "best_language string, score double",
         text_of(),
         slice_bytes=8 << 20,
@@ -92,34 +96,41 @@ def identify_language(
 
 
 def _rank_languages(dictionaries: dict[str, bytes], texts: pa.Array) -> pa.Array:
-    compressors = [_compressor(content) for content in dictionaries.values()]
-    # Without a second language, the lead is measured against having no dictionary.
-    compressors += [_compressor(b"")] * (2 - len(compressors))
-    sizes = np.zeros((len(texts), len(compressors)))
-    for row, letters in enumerate(_letters(texts)):
-        blocks = [letters[at : at + _BLOCK_BYTES] for at in range(0, len(letters), _BLOCK_BYTES)]
-        sizes[row] = [sum(map(len, map(each.compress, blocks))) for each in compressors]
+    contents, letters = list(dictionaries.values()), np.array(_letters(texts), object)
+    best, score = _compare(contents, letters, zstandard.STRATEGY_DFAST)
+    close = score < _CLEAR_SCORE
+    best[close], score[close] = _compare(contents, letters[close], zstandard.STRATEGY_LAZY)
 
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     names = np.array([*dictionaries] or [UNDETERMINED], object)
-    best = sizes[:, : len(names)].argmin(axis=1)
-    smallest, runner_up = sizes[np.arange(len(texts)), best], np.sort(sizes, axis=1)[:, 1]
-    # Chance differences between dictionaries grow with the square root of the size.
-    score = 1 - np.exp((smallest - runner_up) / np.sqrt(smallest + 1))
     return struct_of(
         best_language=pa.array(np.where(has_letter, names[best], UNDETERMINED), pa.string()),
         score=np.where(has_letter, score, 0.0),
     )
 
 
+def _compare(contents: list[bytes], texts: np.ndarray, strategy: int) -> tuple[np.ndarray, ...]:
+    """For each text, the number of the dictionary that compresses it best, and that one's score."""
+    # Without a second language, the lead is measured against having no dictionary.
+    rivals = [_compressor(content, strategy) for content in contents + [b""] * (2 - len(contents))]
+    sizes = np.zeros((len(texts), len(rivals)))
+    for row, text in enumerate(texts):
+        blocks = [text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES)]
+        sizes[row] = [sum(map(len, map(rival.compress, blocks))) for rival in rivals]
+    best = sizes[:, : len(contents) or 1].argmin(axis=1)
+    smallest, runner_up = sizes[np.arange(len(texts)), best], np.sort(sizes, axis=1)[:, 1]
+    # Chance differences between dictionaries grow with the square root of the size.
+    return best, 1 - np.exp((smallest - runner_up) / np.sqrt(smallest + 1))
+
+
 def _letters(texts: pa.Array) -> list[bytes]:
     """Lower-case texts without ASCII digits and punctuation, which say little about language."""
-    return [text.translate(_SPACES, _NOISE) for text in as_bytes(pc.utf8_lower(texts))]
+    return [b" %b " % text.translate(_SPACES, _NOISE) for text in as_bytes(pc.utf8_lower(texts))]
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes, strategy: int) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, window_log=20, hash_log=17, chain_log=16, min_match=4
+        strategy=strategy, window_log=20, hash_log=17, chain_log=17, search_log=5, min_match=4
     )
     dictionary = zstandard.ZstdCompressionDict(content.ljust(8), zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
