@@ -105,7 +105,7 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(
-    measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256, seed: int = 0
+    measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 32, seed: int = 0
 ) -> IsolationForest:
     """Grow a forest on documents that pass the fixed rules, and calibrate its threshold.
 
@@ -116,6 +116,7 @@ def fit_quality(
     Args:
         measured: The result of ``with_rule_statistics``. It is read thrice, so it should be stored.
         labels: ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other rows are ignored.
+        tree_rows: Small, so that junk of a common kind is still alone in most trees.
     """
     passed = measured.where("not base_failed").select("doc_id", _features().alias("features"))
     sample = bounded_sample(passed.drop("doc_id"), trees * tree_rows, seed).toArrow()
@@ -144,11 +145,10 @@ def judge_quality(measured: DataFrame, forest: IsolationForest) -> DataFrame:
 
 
 def _features() -> Column:
-    """Ratios of the statistics, so that being long is not in itself unusual."""
+    """Ratios of the statistics. Length and repeated words are left to the fixed rules."""
     ratios = [
         ("word_chars", "n_words"),
         ("n_distinct_words", "n_words"),
-        ("n_repeat_words", "n_words"),
         ("n_dup_lines", "n_lines"),
         *((name, "word_chars") for name in _CHARACTER_CLASSES),
     ]

@@ -29,7 +29,7 @@ from tierwise.sources.scratch import materialize, scratch_scope
 THRESHOLD = 0.3
 
 _IN_TERM = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
-_STEM_BYTES = range(4, 8)
+_STEM_BYTES = range(4, 9)
 _SIEVE_BITS = 18
 
 
@@ -43,6 +43,8 @@ class Training:
         min_evidence: The likelihood-ratio statistic that a term must reach against the label.
         rank: The length of a term's vector; 0 leaves a purely additive model.
         penalty: The L1 penalty on weights and L2 penalty on vectors, in units of one example.
+        dropout: The share of an example's terms that each step hides, so that a term which usually
+            comes with others also counts on its own.
     """
 
     max_examples: int = 40_000
@@ -50,6 +52,7 @@ class Training:
     min_evidence: float = 12.0
     rank: int = 4
     penalty: float = 0.3
+    dropout: float = 0.3
     steps: int = 600
     batch_rows: int = 512
     learning_rate: float = 0.1
@@ -65,19 +68,18 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def predict(self, present: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For lists of term numbers: the chance of label 1, and the sum of the terms' vectors."""
-        row, term = _entries(present)
+    def predict(self, row: np.ndarray, term: np.ndarray, rows: int) -> tuple[np.ndarray, ...]:
+        """From pairs of a row and a term in it: each row's chance of label 1 and sum of vectors."""
         vectors = self.factors[:, term]
-        sums = _sum_by(row, vectors, len(present))
+        sums = _sum_by(row, vectors, rows)
         # The products of all pairs are half of the squared sum less the squares.
         alone = self.weights[term] - (vectors**2).sum(axis=0) / 2
-        logit = self.bias + np.bincount(row, alone, len(present)) + (sums**2).sum(axis=0) / 2
+        logit = self.bias + np.bincount(row, alone, rows) + (sums**2).sum(axis=0) / 2
         return (1 + np.tanh(logit / 2)) / 2, sums
 
     def toxicity_scores(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
-        return pa.array(self.predict(_present_terms(self.terms, texts))[0])
+        return pa.array(self.predict(*_entries(_present_terms(self.terms, texts)), len(texts))[0])
 
 
 def fit_toxicity(
@@ -220,8 +222,10 @@ def _fit(
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, training.steps + 1):
         picked = random.choice(len(toxic), size, replace=False)
-        batch = present.take(picked)
-        (row, term), (chance, sums) = _entries(batch), machine.predict(batch)
+        row, term = _entries(present.take(picked))
+        is_shown = random.random(len(row)) >= training.dropout
+        row, term = row[is_shown], term[is_shown]
+        chance, sums = machine.predict(row, term, size)
         error = (chance - toxic[picked]) / size
         pull = error[row] * (sums[:, row] - machine.factors[:, term])
         gradients = (
