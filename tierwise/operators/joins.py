@@ -4,91 +4,133 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.functions.names import spare_name
 from tierwise.sources.folders import has_small_files
 from tierwise.sources.scratch import materialize
 
 HOT_KEY_ROWS = 40_000
 MAX_HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
+SALTS_PER_TASK = 16
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_BROADCAST_FILE_BYTES = 4 << 20
 
 
 class HotKeys:
     """The keys that hold too many of a table's rows to send to one task.
 
-    A sample finds them, and decides nothing but the way a row takes. Rows of hot keys stay where
-    they are and meet a broadcast of their dimension rows, ``MAX_HOT_KEYS`` at most. All other
-    rows take an ordinary join. Every row is joined exactly once either way.
+    A sample finds them, and decides nothing but the way a row takes. The ``MAX_HOT_KEYS`` largest
+    are listed, or one per shuffle partition if that is more, so no other key holds more rows than
+    a task gets anyway. Every row is joined exactly once, in one of two ways:
+
+    * Where ``identity`` tells the rows of a hot key apart, they are salted by it, and the key's
+      dimension row is repeated per salt. Rows and dimension are each read once.
+    * Otherwise, as in a flood of copies of one row, hot rows stay where they are and meet a
+      broadcast of their dimension rows, while all other rows take an ordinary join.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
-        self.keys = list(keys)
+    def __init__(self, rows: DataFrame, *keys: str, identity: str | None = None):
+        self.keys, self.identity = list(keys), identity
         types = dict(rows.dtypes)
         typed_keys = ", ".join(f"cast(`{key}` as {types[key]})" for key in keys)
-        fingerprint = f"xxhash64({typed_keys})"
+        self._fingerprint = f"xxhash64({typed_keys})"
+        self._tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        sample = rows.sample(HOT_KEY_SAMPLE, seed=0)
+        counts = sample.groupBy(F.expr(self._fingerprint).alias("key"), *filter(None, [identity]))
+        counts = counts.agg(F.count("*").alias("size"), F.count("*").alias("alike"))
+        if identity:
+            counts = counts.groupBy("key").agg(F.sum("size"), F.max("alike"))
+        hot_from = HOT_KEY_ROWS * HOT_KEY_SAMPLE
         found = (
-            rows.selectExpr(f"{fingerprint} as key")
-            .sample(HOT_KEY_SAMPLE, seed=0)
-            .groupBy("key")
-            .count()
-            .where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            counts.toDF("key", "size", "alike")
+            .where(F.col("size") >= hot_from)
+            .orderBy(F.desc("size"))
+            .take(max(MAX_HOT_KEYS, self._tasks))
         )
-        listed = ", ".join(str(row.key) for row in found)
-        self.is_hot = F.expr(f"{fingerprint} in ({listed})") if found else None
+        self._sizes = {row.key: row.size for row in found}
+        self.has_flood = any(row.alike >= hot_from for row in found)
+        listed = ", ".join(map(str, self._sizes))
+        self.is_hot = F.expr(f"{self._fingerprint} in ({listed})") if found else None
 
     def join(self, rows: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         """Join ``rows`` to a dimension that has at most one row per key."""
-        return self._join(rows, dimension, how, lambda cold: cold, lambda hot: hot)
+        return self._join(rows, dimension, how, lambda part, _keys: part, lambda hot: hot)
 
     def join_distinct(
         self, rows: DataFrame, identity: str, dimension: DataFrame, how: str
     ) -> DataFrame:
         """Like ``join``, but rows equal in ``identity`` are copies and become one, with ``copies``.
 
-        Each row is shuffled once. Copies share their key, so ordinary rows are collapsed in the
-        partitions that the join needs anyway. Hot rows, which include any huge group of copies,
-        are collapsed before their shuffle and spread by identity.
+        Each row is shuffled once. Copies share their key and salt, so they are collapsed in the
+        partitions that the join needs anyway. A flood is collapsed before its shuffle.
         """
-        group = [*self.keys, identity]
-        carried = [F.max(name).alias(name) for name in rows.columns if name not in group]
 
-        def collapse(part: DataFrame) -> DataFrame:
+        def collapse(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+            group = [*keys, identity]
+            carried = [F.max(name).alias(name) for name in part.columns if name not in group]
             return part.groupBy(*group).agg(F.count("*").alias("copies"), *carried)
 
+        def in_join_partitions(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return collapse(part.repartition(*keys), keys)
+
         return self._join(
-            rows, dimension, how, lambda cold: collapse(cold.repartition(*self.keys)), collapse
+            rows, dimension, how, in_join_partitions, lambda hot: collapse(hot, self.keys)
         )
 
+    def restore_copies(self, distinct: DataFrame) -> DataFrame:
+        """Repeat each row of a ``join_distinct`` as often as its ``copies`` say."""
+        if self.has_flood:
+            # No single task should have to write out the whole flood.
+            left = F.explode(F.sequence("copies", F.lit(1), F.lit(-HOT_KEY_ROWS)))
+            shares = distinct.withColumn("copies", left).repartition(self._tasks)
+            distinct = shares.withColumn("copies", F.least("copies", F.lit(HOT_KEY_ROWS)))
+        return distinct.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
     def _join(
         self,
         rows: DataFrame,
         dimension: DataFrame,
         how: str,
-        prepare_cold: Callable[[DataFrame], DataFrame],
-        prepare_hot: Callable[[DataFrame], DataFrame],
+        before_shuffle_join: Callable[[DataFrame, Sequence[str]], DataFrame],
+        before_broadcast_join: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         if self.is_hot is None:
-            return prepare_cold(rows).join(dimension, self.keys, how)
-        cold = prepare_cold(rows.where(~self.is_hot)).join(dimension, self.keys, how)
-        hot_dimension = F.broadcast(dimension.where(self.is_hot))
-        hot = prepare_hot(rows.where(self.is_hot)).join(hot_dimension, self.keys, how)
-        return hot.unionByName(cold)
-
-
-def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+            return before_shuffle_join(rows, self.keys).join(dimension, self.keys, how)
+        if self.has_flood:
+            cold = before_shuffle_join(rows.where(~self.is_hot), self.keys)
+            hot_dimension = F.broadcast(dimension.where(self.is_hot))
+            hot = before_broadcast_join(rows.where(self.is_hot)).join(hot_dimension, self.keys, how)
+            return hot.unionByName(cold.join(dimension, self.keys, how))
+
+        rows_per_salt = sum(self._sizes.values()) / (SALTS_PER_TASK * self._tasks)
+        by_key = ", ".join(f"{key}L, {ceil(n / rows_per_salt)}L" for key, n in self._sizes.items())
+        salts = F.when(self.is_hot, F.expr(f"map({by_key})[{self._fingerprint}]")).otherwise(1)
+        keys = [*self.keys, "salt"]
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(self.identity), salts))
+        repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return before_shuffle_join(salted, keys).join(repeated, keys, how).drop("salt")
+
+
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    identity: str | None = None,
+) -> DataFrame:
     """Skew-safe join to a dimension of any size that has at most one row per key.
 
     ``rows`` is read more than once, so it should be a scan, not the end of a long plan.
     """
-    return HotKeys(rows, *keys).join(rows, dimension, how)
+    return HotKeys(rows, *keys, identity=identity).join(rows, dimension, how)
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -101,8 +143,8 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
 class Summary:
     """A computed table that is usually small, such as the cut points of each segment.
 
-    It is computed once. Within ``MAX_BROADCAST_ROWS`` it is broadcast to the rows it describes.
-    Beyond that it is stored and joined by a shuffle.
+    Within ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES`` it is broadcast to the rows it
+    describes. Beyond that it is stored, and joined by a shuffle that leaves hot keys out.
     """
 
     rows: DataFrame
@@ -110,20 +152,25 @@ class Summary:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Summary:
-        """Compute ``rows`` and check their number."""
+        """Compute ``rows`` and check their size."""
         head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows > MAX_BROADCAST_ROWS:
+        if not _fits_broadcast(head):
             return cls(materialize(rows), is_small=False)
         return cls(rows.sparkSession.createDataFrame(head, rows.schema), is_small=True)
 
     @classmethod
     def of_local(cls, spark: SparkSession, table: pa.Table) -> Summary:
         """A summary that was computed outside Spark."""
-        return cls(spark.createDataFrame(table), table.num_rows <= MAX_BROADCAST_ROWS)
+        return cls(spark.createDataFrame(table), _fits_broadcast(table))
 
     def reshape(self, step: Callable[[DataFrame], DataFrame]) -> Summary:
-        """Apply a step that adds no rows. A small summary is reshaped without a shuffle."""
-        return Summary(step(self.rows.coalesce(1) if self.is_small else self.rows), self.is_small)
+        """Apply a step that adds no rows.
+
+        A small summary is reshaped without a shuffle. What is left of a large one may be small.
+        """
+        if self.is_small:
+            return Summary(step(self.rows.coalesce(1)), is_small=True)
+        return Summary.of(step(self.rows))
 
     @property
     def join_side(self) -> DataFrame:
@@ -132,7 +179,15 @@ class Summary:
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the summary to ``rows``. Null is a key like any other, as in ``groupBy``."""
-        renamed = {key: f"summary_{key}" for key in keys}
+        if not self.is_small:
+            key = spare_name("summary_key", rows, self.rows)
+            packed = self.rows.withColumn(key, F.struct(*keys)).drop(*keys)
+            return lookup(rows.withColumn(key, F.struct(*keys)), packed, [key], how).drop(key)
+        renamed = {key: spare_name(f"summary_{key}", rows) for key in keys}
         same_key = " and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
         joined = rows.join(self.join_side.withColumnsRenamed(renamed), F.expr(same_key), how)
         return joined.drop(*renamed.values())
+
+
+def _fits_broadcast(table: pa.Table) -> bool:
+    return table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES
