@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions.names import spare_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -26,17 +28,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column with that name."""
-    holder = spare_name(rows, "fields")
+    holder = spare_name("fields", rows)
     rows = rows.withColumn(holder, struct)
     names = rows.schema[holder].dataType.names
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

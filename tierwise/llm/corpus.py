@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm.columns import spare_name, text_of
+from tierwise.functions.names import spare_name
+from tierwise.llm.columns import text_of
 from tierwise.operators.joins import broadcast_if_small
 from tierwise.sources.scratch import ScratchFolder, materialize, scratch_scope
 
@@ -56,7 +57,7 @@ def keep_representatives(docs: DataFrame, members: DataFrame, representative: st
         .where("is_replaced or rows > 1")
         .drop("rows")
     )
-    verdict = spare_name(docs, "verdict")
+    verdict = spare_name("verdict", docs)
     judged = attach(docs, broadcast_if_small(surplus), verdict)
     single = judged.where(F.col(verdict).isNull()).drop(verdict)
     if surplus.where("not is_replaced").isEmpty():

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.columns import lower_ascii, spare_name
+from tierwise.functions.names import spare_name
+from tierwise.llm.columns import lower_ascii
 from tierwise.llm.corpus import KEY, attach, identified, keep_representatives, stored
 from tierwise.operators.joins import broadcast_if_small, lookup
 from tierwise.sources.scratch import materialize
@@ -38,7 +39,7 @@ def mark_copies(docs: DataFrame, normalise: Normaliser = lower_ascii) -> DataFra
         kept: Whether the row has that id.
     """
     copies = stored(docs.sparkSession, lambda: _members_of_groups(docs, normalise).distinct())
-    name = spare_name(docs, "copies")
+    name = spare_name("copies", docs)
     own_id = F.col("doc_id").cast("long")
     keep_id = F.coalesce(F.col(name)["keep_id"], own_id)
     added = {

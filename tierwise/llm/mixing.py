@@ -16,7 +16,8 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm.columns import WORD, spare_name, text_of
+from tierwise.functions.names import spare_name
+from tierwise.llm.columns import WORD, text_of
 from tierwise.llm.corpus import key_columns
 from tierwise.operators.joins import Summary
 from tierwise.operators.ranking import number_rows
@@ -83,7 +84,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     sized = docs.select(leaf.alias("leaf"), ticket.alias("ticket"), tokens.alias("n_tokens"))
     stops = _stops(materialize(sized), mixture)
 
-    key, name = spare_name(docs, "leaf"), spare_name(docs, "stop")
+    key, name = spare_name("leaf", docs), spare_name("stop", docs)
     per_leaf = Summary.of(stops.select(F.col("leaf").alias(key), F.col("stop").alias(name)))
     whole_epochs, last_draw = F.col(name)["whole_epochs"], F.col(name)["last_draw"]
     uses = whole_epochs + F.when(F.xxhash64(ticket, whole_epochs) <= last_draw, 1).otherwise(0)

@@ -47,48 +47,62 @@ class IsolationForest:
     """Full binary trees as rows of arrays; node ``n`` has the children ``2n`` and ``2n + 1``.
 
     Attributes:
-        path: At the lowest nodes, the expected path length in units of a typical one.
+        low, high: The range that a node's split was drawn from.
+        path: At the lowest nodes, the expected length of a path that ends there.
+        typical_path: The mean length of a path in trees of this size.
         threshold: The score from which a document is rejected.
     """
 
     feature: np.ndarray
+    low: np.ndarray
     split: np.ndarray
+    high: np.ndarray
     path: np.ndarray
+    typical_path: float
     threshold: float = inf
 
     @classmethod
     def grow(cls, points: np.ndarray, trees: int, tree_rows: int, seed: int) -> IsolationForest:
         """Grow each tree on its own random ``tree_rows`` of the points."""
         random, size = np.random.default_rng(seed), min(tree_rows, len(points))
-        height = ceil(log2(max(size, 2)))
-        shape = trees, 2 << height
-        forest = cls(np.zeros(shape, np.int8), np.full(shape, inf), np.zeros(shape))
+        height, varying = ceil(log2(max(size, 2))), np.flatnonzero(np.ptp(points, axis=0))
+        blank = (np.full((trees, 2 << height), value) for value in (0, -inf, inf, inf, 0.0))
+        forest = cls(*blank, _typical_path(max(size, 2)))
         for tree in range(trees):
             pending = [(1, 0, points[random.choice(len(points), size, replace=False)])]
             while pending:
                 node, depth, own = pending.pop()
-                varying = np.flatnonzero((own != own[:1]).any(axis=0))
-                if depth == height or not len(varying):
-                    path = (depth + _typical_path(len(own))) / _typical_path(max(size, 2))
-                    forest.path[tree, node << height - depth] = path if size > 1 else 1
+                if depth == height or (own == own[:1]).all():
+                    forest.path[tree, node << height - depth] = depth + _typical_path(len(own)) or 1
                     continue
                 feature = varying[random.integers(len(varying))]
-                split = random.uniform(own[:, feature].min(), own[:, feature].max())
+                low, high = own[:, feature].min(), own[:, feature].max()
+                split = random.uniform(low, high)
                 forest.feature[tree, node], forest.split[tree, node] = feature, split
+                forest.low[tree, node], forest.high[tree, node] = low, high
                 is_above = own[:, feature] > split
                 pending += [(2 * node + side, depth + 1, own[is_above == side]) for side in (0, 1)]
         return forest
 
     def scores(self, features: pa.Array) -> pa.Array:
-        """From about 0.5 or less for ordinary points towards 1 for those isolated at once."""
+        """From about 0.5 or less for ordinary points towards 1 for those isolated at once.
+
+        Had a point beyond a node's range been in the sample, the split might have fallen in the
+        gap. Its path ends there with that chance, so lying far outside counts for more than barely.
+        """
         values, firsts = features.flatten().to_numpy(), features.offsets.to_numpy()
         firsts, total = firsts[:-1] - firsts[0], np.zeros(len(features))
-        for feature, split, path in zip(self.feature, self.split, self.path):
-            node = np.ones(len(features), np.int64)
-            for _ in range(len(path).bit_length() - 2):
-                node = 2 * node + (values[firsts + feature[node]] > split[node])
-            total += path[node]
-        return pa.array(2 ** (-total / len(self.path)))
+        trees = zip(self.feature, self.low, self.split, self.high, self.path)
+        for feature, low, split, high, path in trees:
+            node, goes_on = np.ones(len(features), np.int64), np.ones(len(features))
+            for depth in range(1, len(path).bit_length() - 1):
+                value = values[firsts + feature[node]]
+                gap = np.abs(value - np.clip(value, low[node], high[node]))
+                ends = goes_on * gap / np.where(gap > 0, gap + (high - low)[node], 1)
+                total, goes_on = total + ends * depth, goes_on - ends
+                node = 2 * node + (value > split[node])
+            total += goes_on * path[node]
+        return pa.array(2 ** (-total / len(self.path) / self.typical_path))
 
 
 def with_rule_statistics(docs: DataFrame) -> DataFrame:

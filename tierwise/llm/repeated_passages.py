@@ -30,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions.names import spare_name
 from tierwise.llm.batches import (
     covered,
     map_texts,
@@ -41,7 +42,7 @@ from tierwise.llm.batches import (
     struct_of,
     unpack,
 )
-from tierwise.llm.columns import WORD, bind, spare_name, text_of, with_fields
+from tierwise.llm.columns import WORD, bind, text_of, with_fields
 from tierwise.llm.corpus import KEY, attach, identified, stored
 from tierwise.llm.words import Words
 from tierwise.operators.joins import lookup
@@ -89,7 +90,7 @@ def remove_repeats(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
     suspects = stored(spark, lambda: _suspect_stretches(texts, windows))
     repeats = stored(spark, lambda: _repeats(_with_text(suspects, texts), windows))
-    name = spare_name(docs, "repeats")
+    name = spare_name("repeats", docs)
     cut = map_texts(
         _cut_out,
         "n_words long, n_removed long, removed_spans array<struct<start long, end long>>,"
