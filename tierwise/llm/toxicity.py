@@ -94,11 +94,9 @@ def fit_toxicity(
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     chosen = F.broadcast(bounded_sample(known, training.max_examples, training.seed))
-    labelled = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text")).join(chosen, "doc_id")
+    texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text"))
     with scratch_scope():
-        # The same shuffle drops the copies and spreads the examples over the executors.
-        tasks = docs.sparkSession.sparkContext.defaultParallelism
-        examples = materialize(labelled.drop("doc_id").repartition(tasks, "text").distinct())
+        examples = materialize(texts.join(chosen, "doc_id").drop("doc_id").distinct())
         terms = _telling_terms(examples, training)
         present = map_texts(partial(_present_terms, terms), "array<int>", F.col("text"))
         table = examples.select(F.xxhash64("text", "toxic"), present, "toxic").toArrow()
