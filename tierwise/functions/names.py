@@ -1,6 +1,9 @@
-"""Naming working columns."""
+"""Naming working columns and values."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spare_name(name: str, *tables: DataFrame) -> str:
@@ -9,3 +12,8 @@ def spare_name(name: str, *tables: DataFrame) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]

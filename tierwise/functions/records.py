@@ -8,34 +8,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierwise.functions.names import bind
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_WITHOUT_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def parse_record(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named fields, or null unless the text is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. To notice such a tail, the text is
-    parsed as the first item of a list whose second item holds the text's own hash: the parser
-    reaches that seal only when the text ends where its object ends.
+    Variants refuse some valid JSON: a key that occurs twice in a nested object, very deep nesting
+    and very long numbers. So a text that fails is read a second time with its fields as raw text.
+    Those become variants of just what the functions below look at: a plain value, or the first two
+    items of a list. Only nesting beyond 1,000 levels inside a named field is still refused.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    item = ", ".join(f"`{field}` variant" for field in [*fields, "_seal"])
-    parsed = F.from_json(sealed, f"items array<struct<{item}>>, damage string", _STRICT_JSON)
 
-    def if_intact(document: Column) -> Column:
-        items = document["items"]
-        intact = document["damage"].isNull() & (integer_of(F.get(items, 1)["_seal"]) == seal)
-        return F.when(intact, F.get(items, 0))
+    def named(values: Column) -> Column:
+        return F.struct(*[values[index].alias(name) for index, name in enumerate(fields)])
+
+    def as_variants(raw: Column) -> Column:
+        values = F.transform(F.array(*[raw[name] for name in fields]), _shallow_variant)
+        return F.when(raw.isNotNull(), bind(values, named))
 
-    # transform() binds the parsed document to a name, so the text is parsed once.
-    return F.transform(F.array(parsed), if_intact)[0]
+    # Every string gets a leading '$', so that as raw text it differs from any other value.
+    marked = F.regexp_replace(text, _STRING_LITERAL, r'"\$$1')
+    raw_fields = _parse_object(marked, fields, "string", "$", **_WITHOUT_LIMITS)
+    return F.coalesce(_parse_object(text, fields, "variant", ""), bind(raw_fields, as_variants))
 
 
 def integer_of(field: Column) -> Column:
@@ -44,9 +47,10 @@ def integer_of(field: Column) -> Column:
 
 
 def number_of(field: Column) -> Column:
-    """The field if it is a JSON number, else null."""
+    """The field if it is a JSON number within the range of a double, else null."""
     is_number = F.schema_of_variant(field).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, field.try_cast("double"))
+    value = field.try_cast("double")
+    return F.when(is_number & (F.abs(value) < float("inf")), value)
 
 
 def string_of(field: Column) -> Column:
@@ -68,3 +72,37 @@ def linked_name(field: Column) -> Column:
     """The name in a link written ``[7, "name"]``, else null."""
     name = string_of(F.try_variant_get(field, "$[1]", "variant"))
     return F.when(linked_id(field).isNotNull(), name)
+
+
+def _parse_object(text: Column, fields: Sequence[str], kind: str, mark: str, **limits) -> Column:
+    """The fields, whose keys begin with ``mark``, or null unless the text is one JSON object.
+
+    ``from_json`` ignores whatever follows the first value. To notice such a tail, the text is
+    parsed as the first item of a list whose second item holds the text's own hash: the parser
+    reaches that seal only when the text ends where its object ends.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    item = "".join(f"`{mark}{field}` {kind}, " for field in fields) + f"_seal {kind}"
+
+    def if_intact(document: Column) -> Column:
+        record, last = F.get(document["items"], 0), F.get(document["items"], 1)
+        intact = document["damage"].isNull() & (last["_seal"].cast("string") == seal)
+        named = F.struct(*[record[mark + field].alias(field) for field in fields])
+        return F.when(intact & record.isNotNull(), named)
+
+    schema = f"items array<struct<{item}>>, damage string"
+    return bind(F.from_json(sealed, schema, _STRICT_JSON | limits), if_intact)
+
+
+def _shallow_variant(raw: Column) -> Column:
+    def plain(value: Column) -> Column:
+        huge_number = value.try_cast("double").cast("variant")
+        return (
+            F.when(value.startswith("$"), F.substr(value, F.lit(2)).cast("variant"))
+            .when(value.rlike(r"^[\[{]"), F.parse_json(F.lit("{}")))
+            .otherwise(F.coalesce(F.try_parse_json(value), huge_number))
+        )
+
+    items = F.transform(F.slice(F.from_json(raw, "array<string>", _WITHOUT_LIMITS), 1, 2), plain)
+    return F.when(raw.startswith("["), items.cast("variant")).otherwise(plain(raw))

@@ -25,6 +25,7 @@ SELECT feed_id, changed_at,
        links[1].id AS contact_id, if(contact_id IS NULL, NULL, links[1].name) AS contact_name,
        links[2].id AS currency_id, if(currency_id IS NULL, NULL, links[2].name) AS currency_name,
        CASE WHEN json_type(doc -> 'amount_untaxed') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND isfinite(try_cast(doc ->> 'amount_untaxed' AS DOUBLE))
             THEN (doc ->> 'amount_untaxed')::DOUBLE
             WHEN coalesce((doc -> 'amount_untaxed')::VARCHAR, 'null') IN ('null', 'false') THEN 0
        END AS amount,
