@@ -50,7 +50,9 @@ def components(nodes, links) -> dict[int, int]:
 
 def hamming_components(prints: dict[int, int], radius: int) -> dict[int, int]:
     pairs = ((a, b) for a in prints for b in prints if a < b)
-    return components(prints, (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= radius))
+    return components(
+        prints, (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= radius)
+    )
 
 
 def rule_statistics(text: str | None) -> tuple:
@@ -75,7 +77,8 @@ def certain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
     def passes_luhn(value):
         backwards = digits(value)[::-1]
-        return (sum(backwards[::2]) + sum(sum(divmod(2 * n, 10)) for n in backwards[1::2])) % 10 == 0
+        doubled = sum(sum(divmod(2 * n, 10)) for n in backwards[1::2])
+        return (sum(backwards[::2]) + doubled) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),

@@ -39,14 +39,17 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, dictionaries):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, dictionaries):
-    found = identify_language(documents(spark, enumerate([None, "", " \n", "1 + ② 😀"])), dictionaries)
+    found = identify_language(
+        documents(spark, enumerate([None, "", " \n", "1 + ② 😀"])), dictionaries
+    )
     assert set(by_id(found, "best_language", "score", "rejected").values()) == {("und", 0.0, True)}
 
 
 def test_a_tie_goes_to_the_commonest_language_and_is_rejected(spark, dictionaries):
     assert list(dictionaries) == ["bb", "aa", "cc"]
     found = identify_language(documents(spark, {1: "Ωμέγα"}), dictionaries)
-    assert by_id(found, "best_language", "score", "rejected", "language") == {1: ("bb", 0, True, "und")}
+    verdict = by_id(found, "best_language", "score", "rejected", "language")[1]
+    assert verdict == ("bb", 0, True, "und")
 
 
 def test_dictionaries_are_bounded_and_independent_of_partitioning(labelled):

@@ -12,6 +12,7 @@ ASIDE = "Something else entirely, with commas, many commas, and a fair length of
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 TEXT = f"{FIRST}\n\n{SECOND}"
 LINKS = "".join(f'<p><a href="/{number}">{ASIDE}</a></p>' for number in range(9))
+SCRAPS = '< > </ <! <![ -- &# ; " = x p li td tr a br main h1 article'.split()
 
 
 def text_of(html: str) -> str:
@@ -21,7 +22,10 @@ def text_of(html: str) -> str:
 @pytest.mark.parametrize(
     "furniture",
     [
-        *(f"<{tag}><p>{ASIDE * 9}</p></{tag}>" for tag in ("nav", "header", "footer", "aside", "form")),
+        *(
+            f"<{tag}><p>{ASIDE * 9}</p></{tag}>"
+            for tag in ("nav", "header", "footer", "aside", "form")
+        ),
         *(f"<{tag}>{ASIDE}</{tag}>" for tag in ("style", "noscript", "button", "title")),
         '<script>if (a < b) write("</p><p>text, more, text");</script>',
         f'<div class="ad">{ASIDE}</div>',
@@ -48,8 +52,9 @@ def test_siblings_of_the_best_container_are_kept_if_they_continue_it():
 
 
 def test_an_article_keeps_its_short_blocks_lists_and_tables_in_order():
-    page = f"""<article><h1>Quay</h1><section>{STORY}<p>Yes.</p></section><section><ul><li>one<li>two
-        </ul><table><tr><td>a<td>b</table>loose<blockquote>said</blockquote></section></article>"""
+    page = f"""<article><h1>Quay</h1><section>{STORY}<p>Yes.</p></section><section>
+        <ul><li>one<li>two</ul><table><tr><td>a<td>b</table>
+        loose<blockquote>said</blockquote></section></article>"""
     assert text_of(page).split("\n\n") == [
         *("Quay", FIRST, SECOND, "Yes.", "one", "two", "a", "b", "loose", "said")
     ]
@@ -61,7 +66,8 @@ def test_wrappers_of_the_main_content_are_kept_whatever_they_are_called():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p><b>Fish &amp;\n  <i>ch</i>ips<br>&#x41;&lt;b&gt;&nbsp;&amp;amp; <p>1 < 2<br> <br><a href=x>go</a> on"
+    page = "<p><b>Fish &amp;\n  <i>ch</i>ips<br>&#x41;&lt;b&gt;&nbsp;&amp;amp; "
+    page += "<p>1 < 2<br> <br><a href=x>go</a> on"
     assert text_of(page) == "Fish & chips A<b> &amp;\n\n1 < 2\n\ngo on"
 
 
@@ -71,7 +77,7 @@ def test_long_and_deeply_nested_pages_are_read_whole():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ -- &# ; \" = x p li td tr a br main h1 article".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     text = text_of("".join(pieces))
     assert text == text.strip()

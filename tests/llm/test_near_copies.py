@@ -39,7 +39,12 @@ def test_fingerprints_and_components_of_texts_equal_brute_force(spark):
 
 @pytest.mark.parametrize(
     "settings",
-    [SimHash(), SimHash(lane_rows=1, tile_rows=4), SimHash(radius=0), SimHash(radius=6, lane_rows=9)],
+    [
+        SimHash(),
+        SimHash(lane_rows=1, tile_rows=4),
+        SimHash(radius=0),
+        SimHash(radius=6, lane_rows=9),
+    ],
 )
 def test_tiles_lose_no_link_however_they_are_cut(spark, large_scale, settings):
     chance = random.Random(2)
@@ -48,7 +53,9 @@ def test_tiles_lose_no_link_however_they_are_cut(spark, large_scale, settings):
         values.append(flipped(chance, chance.choice(values), chance.randint(0, 5)))
     values += [flipped(chance, values[10], 2) for _ in range(100)] + [values[11]] * 100
     prints = dict(zip(chance.sample(range(-500, 500), len(values)), values))
-    rows = stored(spark, "doc_id bigint, fingerprint bigint", [(n, signed(prints[n])) for n in prints])
+    rows = stored(
+        spark, "doc_id bigint, fingerprint bigint", [(n, signed(prints[n])) for n in prints]
+    )
     found = by_id(label_fingerprints(rows, settings), "component_id")
     assert found == plain.hamming_components(prints, settings.radius)
 
@@ -71,7 +78,15 @@ def test_components_merge_across_tasks(spark, large_scale):
 
 
 def test_one_row_of_each_group_stays_and_rows_without_an_id(spark):
-    rows = [(5, "a b c"), (2, "A b  c"), (2, "A b  c"), (5, "x y z"), (None, "a b c"), (7, None), (8, "")]
+    rows = [
+        (5, "a b c"),
+        (2, "A b  c"),
+        (2, "A b  c"),
+        (5, "x y z"),
+        (None, "a b c"),
+        (7, None),
+        (8, ""),
+    ]
     docs = documents(spark, rows)
     assert_same_rows(drop_near_copies(docs), rows[2:6])
     nameless = group_near_copies(docs).where(F.col("doc_id").isNull())

@@ -24,8 +24,8 @@ from tierwise.session import run_together
 from tierwise.sources.scratch import materialize
 
 # Names that the operators give to results or working columns, and two that need quoting.
-CLASHING = """score Predicted kept keep_id group_size spans language fields variant verdict copies row
-    rows repeats leaf stop epoch domain n_tokens n_words features fingerprint component_id group
+CLASHING = """score Predicted kept keep_id group_size spans language fields variant verdict copies
+    row rows repeats leaf stop epoch domain n_tokens n_words features fingerprint component_id group
     rest digit node count token_ids toxic quality summary_leaf summary_leaf_ a.b c`d""".split()
 
 
@@ -66,7 +66,9 @@ def folder(tmp_path_factory) -> str:
     labels = [(5, 1, 0), (5, 1, 0), (1, 0, 0), (None, 1, 1), (2, None, None)]
     path = tmp_path_factory.mktemp("odd corpus")
     pq.write_table(arrow_table(DOCUMENTS, rows), path / "documents.parquet")
-    pq.write_table(arrow_table("doc_id bigint, quality int, toxic int", labels), path / "labels.parquet")
+    pq.write_table(
+        arrow_table("doc_id bigint, quality int, toxic int", labels), path / "labels.parquet"
+    )
     return str(path)
 
 

@@ -37,7 +37,9 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark):
 
 
 def test_endless_runs_neither_overflow_nor_hide_what_follows(spark):
-    runs = ["1" * 300_000, "a" * 300_000, "1 " * 150_000, "a@" + "b." * 150_000, "+1" + "(" * 300_000]
+    runs = [
+        "1" * 300_000, "a" * 300_000, "1 " * 150_000, "a@" + "b." * 150_000, "+1" + "(" * 300_000
+    ]
     for spans in spans_of(spark, [f"{run}; last@example.org" for run in runs]):
         assert "last@example.org" in [span.value for span in spans]
 

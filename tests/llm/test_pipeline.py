@@ -18,7 +18,9 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path, libra
     shouted = {number + 300: clean[number].upper() for number in range(10)}
     respaced = {number + 400: clean[number].replace(" ", "\n") for number in range(10, 20)}
     texts = clean | toxic | shouted | respaced
-    rows = [(n, text, "en", "src16" if n % 20 == 0 else "src0", len(text)) for n, text in texts.items()]
+    rows = [
+        (n, text, "en", "src16" if n % 20 == 0 else "src0", len(text)) for n, text in texts.items()
+    ]
     labels = [(number, int(number in toxic)) for number in range(100, 230)]
     pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
     pq.write_table(arrow_table("doc_id bigint, toxic int", labels), tmp_path / "labels.parquet")

@@ -44,12 +44,16 @@ def measured(spark):
     chance = random.Random(2)
     texts = {number: prose(chance, chance.randint(80, 400)) for number in range(600)}
     texts |= {number: SPOILERS[number % 3](texts[number]) for number in range(0, 600, 10)}
-    return materialize(with_rule_statistics(documents(spark, texts | {600: "too short", 601: None})))
+    return materialize(
+        with_rule_statistics(documents(spark, texts | {600: "too short", 601: None}))
+    )
 
 
 def test_a_threshold_from_half_of_the_labels_separates_the_other_half(spark, measured):
     labels = [(number, int(number % 10 > 0)) for number in range(300)]
-    forest = fit_quality(measured, frame(spark, LABELS, [*labels, labels[0], (None, 0), (301, None)]))
+    forest = fit_quality(
+        measured, frame(spark, LABELS, [*labels, labels[0], (None, 0), (301, None)])
+    )
     kept = by_id(judge_quality(measured, forest), "kept")
     assert sum(kept[number] != (number % 10 > 0) for number in range(300, 600)) <= 6
     assert not kept[600] and not kept[601]

@@ -31,7 +31,9 @@ def texts(sql) -> dict[int, str]:
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED, ids=["exact copies", "repeated passages"])
-def test_a_query_equals_its_sql_even_if_shuffle_output_is_lost(spark, sample_dir, sql, query, statement):
+def test_a_query_equals_its_sql_even_if_shuffle_output_is_lost(
+    spark, sample_dir, sql, query, statement
+):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(lambda: rows_of(query(spark, sample_dir)))
@@ -58,7 +60,9 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir, sql, texts):
     verdicts = {row[0]: row[1:] for row in rows_of(queries.quality_verdicts(spark, sample_dir))}
-    assert {n: row[:6] for n, row in verdicts.items()} == {n: plain.rule_statistics(texts[n]) for n in texts}
+    assert {n: row[:6] for n, row in verdicts.items()} == {
+        n: plain.rule_statistics(texts[n]) for n in texts
+    }
     labels = [row for row in sql("SELECT doc_id, quality FROM labels") if not verdicts[row[0]][5]]
     assert sum(verdicts[doc_id][6] == good for doc_id, good in labels) > 0.98 * len(labels)
 
@@ -80,7 +84,9 @@ def test_near_copy_groups(spark, sample_dir, texts):
 
 
 def test_the_mix_has_the_shares_of_its_domains(spark, sample_dir, texts):
-    tokens = dict(rows_of(queries.mixed_sources(spark, sample_dir).groupBy("domain").sum("n_tokens")))
+    tokens = dict(
+        rows_of(queries.mixed_sources(spark, sample_dir).groupBy("domain").sum("n_tokens"))
+    )
     budget = queries.MIXTURE.share * sum(len(plain.words(text)) for text in texts.values())
     for domain, share in {"web": 0.5, "news": 0.3, "books": 0.2}.items():
         assert share * budget <= tokens[domain] < 1.2 * share * budget

@@ -1,17 +1,20 @@
 import random
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain
 from tests.llm.support import by_id, documents, prose
 from tests.support import assert_same_rows
-from tierwise.llm.repeated_passages import Windows, remove_repeats
+from tierwise.llm.repeated_passages import Windows, _search_shards, remove_repeats
 from tierwise.llm.words import Words
 
 
 def assert_equals_brute_force(spark, texts: dict, windows: Windows) -> None:
-    found = by_id(remove_repeats(documents(spark, texts), windows), "n_words", "n_removed", "kept_text")
+    found = by_id(
+        remove_repeats(documents(spark, texts), windows), "n_words", "n_removed", "kept_text"
+    )
     for doc_id, kept in plain.kept_words(texts, windows.words).items():
         n_words, n_removed, kept_text = found[doc_id]
         assert plain.words(kept_text) == kept
@@ -32,12 +35,17 @@ def test_short_windows_equal_brute_force(spark, large_scale, windows):
     assert_equals_brute_force(spark, babble(windows.words), windows)
 
 
-def test_colliding_hashes_change_nothing(spark):
-    def first_letters(words: Words):
-        return words.heads(1) % 2
-
-    with patch.object(Words, "hashes", first_letters), patch.object(first_letters, "__module__", None):
-        assert_equals_brute_force(spark, babble(9), Windows(4, 2))
+def test_colliding_hashes_change_nothing_within_a_shard():
+    texts = {doc_id: " ".join(plain.words(text)) for doc_id, text in babble(9).items()}
+    shared = {"variant": 0, "start": 0, "anchor": 0, "shards": 1}
+    shard = pa.RecordBatch.from_pylist([{"doc_id": n, "text": texts[n], **shared} for n in texts])
+    with patch.object(Words, "hashes", lambda words: words.heads(1) % 2):
+        (repeats,) = _search_shards(4, [shard])
+    found = {doc_id: dict(enumerate(plain.words(text))) for doc_id, text in texts.items()}
+    for span in repeats.to_pylist():
+        for place in range(span["start"], span["start"] + span["n_words"]):
+            found[span["doc_id"]].pop(place, None)
+    assert {n: list(kept.values()) for n, kept in found.items()} == plain.kept_words(texts, 4)
 
 
 def test_shared_passages_copies_and_stutter_equal_brute_force(spark):
@@ -52,7 +60,9 @@ def test_shared_passages_copies_and_stutter_equal_brute_force(spark):
 
 def test_nineteen_shared_words_stay_and_twenty_go_with_the_layout_kept(spark):
     words = [f"w{number}" for number in range(20)]
-    texts = {1: " ".join(words), 2: " ".join(words[1:]), 3: f"Title\n\n{'  '.join(words)}\nThe\tend "}
+    texts = {
+        1: " ".join(words), 2: " ".join(words[1:]), 3: f"Title\n\n{'  '.join(words)}\nThe\tend "
+    }
     assert by_id(remove_repeats(documents(spark, texts)), "removed_spans", "kept_text") == {
         1: ([], texts[1]),
         2: ([], texts[2]),
@@ -61,6 +71,8 @@ def test_nineteen_shared_words_stay_and_twenty_go_with_the_layout_kept(spark):
 
 
 def test_a_repeated_row_is_not_earlier_than_itself_and_a_row_without_id_is_left_alone(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (2, "x y z w"), (None, "x y z"), (None, "x y z")]
+    rows = [
+        (1, "a b c"), (1, "a b c"), (2, "a b c"), (2, "x y z w"), (None, "x y z"), (None, "x y z")
+    ]
     cut = remove_repeats(documents(spark, rows), Windows(3, 2, 2)).select("doc_id", "kept_text")
     assert_same_rows(cut, [*rows[:2], (2, ""), *rows[3:]])

@@ -12,7 +12,9 @@ from tierwise.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED
 from tierwise.llm.sentence_pieces import decode, encode, load_transducer
 from tierwise.llm.transducer import compile_transducer
 
-AWKWARD = st.lists(st.sampled_from([*"aet \n\t\r.=é梦😀▁\x00", "    ", "the", "ing", "<s>", "<0x41>"]))
+AWKWARD = st.lists(
+    st.sampled_from([*"aet \n\t\r.=é梦😀▁\x00", "    ", "the", "ing", "<s>", "<0x41>"])
+)
 TEXTS = st.lists(AWKWARD.map("".join) | st.text(), max_size=30)
 
 
@@ -44,7 +46,9 @@ def test_pieces_glued_at_random_and_long_runs_are_encoded_alike(transducer, libr
     assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-@pytest.mark.parametrize(("kind", "adds_prefix", "trims"), [(UNIGRAM, 1, 1), (BPE, 0, 1), (UNIGRAM, 0, 0)])
+@pytest.mark.parametrize(
+    ("kind", "adds_prefix", "trims"), [(UNIGRAM, 1, 1), (BPE, 0, 1), (UNIGRAM, 0, 0)]
+)
 def test_other_model_types_and_normalisers(kind, adds_prefix, trims):
     # A vocabulary written by hand for the test.
     scores = {"▁": -2.1, "a": -1.3, "b": -1.7, "ab": -2.45, "ba": -3.6, "▁a": -1.95, "aba": -3.23}
@@ -54,11 +58,15 @@ def test_other_model_types_and_normalisers(kind, adds_prefix, trims):
     texts = ["".join(chance.choices("aab ", k=chance.randint(0, 4))) for _ in range(300)]
     texts += ["a?b", "  ab   aba  "]
     expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
-    assert compile_transducer(PieceModel.parse(content)).encode(pa.array(texts)).to_pylist() == expected
+    assert compile_transducer(PieceModel.parse(content)).encode(
+        pa.array(texts)
+    ).to_pylist() == expected
 
 
 def test_documents_make_the_round_trip(spark, transducer, library):
-    texts = dict(enumerate([None, "", " two  spaces ", "x▁y", prose(random.Random(3), 300_000, "cc")]))
+    texts = dict(
+        enumerate([None, "", " two  spaces ", "x▁y", prose(random.Random(3), 300_000, "cc")])
+    )
     encoded = encode(documents(spark, texts), transducer)
     found = by_id(decode(encoded, transducer), "token_ids", "n_tokens", "round_trip", "text")
     for doc_id, text in texts.items():

@@ -1,6 +1,5 @@
 """Column expressions that several corpus operators need."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +22,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(by_letter)
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, even where ``use`` reads it once per array element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column with that name."""
     holder = spare_name("fields", rows)

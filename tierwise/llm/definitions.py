@@ -1,4 +1,4 @@
-"""Plain SQL statements of the corpus queries that have one, for DuckDB over a ``documents`` view."""
+"""Plain SQL statements of corpus queries, for DuckDB over a ``documents`` view."""
 
 EXACT_COPY_GROUPS_SQL = """
 WITH folded AS (
@@ -28,7 +28,8 @@ WITH lists AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), repeats AS (
     SELECT doc_id, place, word,
-           is_whole AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS is_repeat
+           is_whole AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1
+               AS is_repeat
     FROM windows
 ), verdicts AS (
     SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes

@@ -224,7 +224,7 @@ def _pass_points(element: _Element | None, text: str) -> None:
 
 
 def _whole_article(best: _Element) -> _Element:
-    """Widen a container to the article it is a section of, or else past wrappers that add nothing."""
+    """Widen a container to the article it is part of, or else past wrappers that add nothing."""
     outer = best
     while outer and outer.tag != "article":
         outer = outer.parent

@@ -53,7 +53,7 @@ class Mixture:
         listed = [weight for level in self.weights for weight in level.values()]
         amounts = [*listed, self.default_weight, self.tokens or 0, self.share]
         if self.max_epochs < 1 or not all(isfinite(value) and value >= 0 for value in amounts):
-            raise ValueError("weights and budgets must not be negative, and epochs must be positive")
+            raise ValueError("weights and budgets must be at least 0, and epochs at least 1")
 
     @property
     def weights(self) -> tuple[Mapping[str, float], ...]:
@@ -88,7 +88,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     per_leaf = Summary.of(stops.select(F.col("leaf").alias(key), F.col("stop").alias(name)))
     whole_epochs, last_draw = F.col(name)["whole_epochs"], F.col(name)["last_draw"]
     uses = whole_epochs + F.when(F.xxhash64(ticket, whole_epochs) <= last_draw, 1).otherwise(0)
-    epochs = F.when((F.col(name) > 0) & (F.col("n_tokens") > 0), F.sequence(F.lit(0), F.col(name) - 1))
+    is_used = (F.col(name) > 0) & (F.col("n_tokens") > 0)
+    epochs = F.when(is_used, F.sequence(F.lit(0), F.col(name) - 1))
     return (
         per_leaf.attach_to(docs.withColumn(key, leaf), [key])
         .withColumns({"domain": F.col(key)["domain"], "n_tokens": tokens, name: uses})

@@ -119,8 +119,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 def _links(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """Links that connect all pairs of nodes whose fingerprints lie within the radius."""
-    masks = _field_masks(distinct.count(), settings)
-    lanes = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks.view(np.int64).tolist()))
+    masks = _field_masks(distinct.count(), settings).view(np.int64).tolist()
+    lanes = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     placed = distinct.select(
         "*", F.posexplode(lanes).alias("field", "lane"), F.bit_count("fingerprint").alias("ones")
     )

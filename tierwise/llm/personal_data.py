@@ -15,7 +15,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm.columns import bind, text_of
+from tierwise.functions.names import bind
+from tierwise.llm.columns import text_of
 from tierwise.llm.personal_spans import KINDS, LABELERS, candidates, of_kind, votes
 from tierwise.sources.scratch import materialize, scratch_scope
 
@@ -40,7 +41,7 @@ class SpanClassifier:
 
 
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from all candidates in all texts. Only counts of a fixed number of patterns are read."""
+    """Learn from all candidates in all texts. Spark returns only a fixed number of counts."""
     spans = docs.select(F.inline(_described_candidates()))
     with scratch_scope():
         patterns = materialize(spans.groupBy("votes", "features").agg(F.count("*").alias("spans")))
@@ -54,7 +55,7 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
 def find_personal_data(
     docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.7
 ) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end``, ``value``, ``score`` and ``is_certain`` of each.
+    """Add ``spans``, each with ``kind``, ``start``, ``end``, ``value``, ``score``, ``is_certain``.
 
     Offsets count code points, and the end is exclusive. Spans are ordered by kind and then by
     start, the certain ones first; those of different kinds may overlap. A null or empty text has
@@ -67,11 +68,13 @@ def find_personal_data(
     weights = [0.0] * (len(KINDS) * _BUCKETS_PER_KIND)
     for feature, weight in classifier.feature_weights:
         weights[feature] = weight
-    table = F.split(F.lit(",".join(f"{weight:.4g}" for weight in weights)), ",").cast("array<double>")
+    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
 
     def judge(span: Column) -> Column:
         learned = F.aggregate(span["features"], F.lit(0.0), lambda total, at: total + table[at])
-        odds = _vote_odds(span["votes"], classifier.reliabilities) + learned / F.size(span["features"])
+        # The features of one span say much the same, so they count as one.
+        odds = learned / F.size(span["features"])
+        odds += _vote_odds(span["votes"], classifier.reliabilities)
         check = span["votes"][LABELERS.index("check_digits")]
         doubt = F.when(check < 0, "possible_").otherwise("")
         return F.struct(

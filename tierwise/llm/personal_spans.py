@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierwise.llm.columns import bind
+from tierwise.functions.names import bind
 
 CONTEXT_CHARS = 32
 _SUM_BLOCK = 128
@@ -231,7 +231,7 @@ def of_kind(number: Column, attribute: str) -> Column:
 
 
 def running_totals(numbers: Column) -> Column:
-    """The sums of all prefixes of an array that is not empty, in blocks to avoid quadratic copying."""
+    """The sums of all prefixes of a filled array, in blocks to avoid quadratic copying."""
 
     def accumulate(values: Column, start: Column) -> Column:
         def extend(sums: Column, value: Column) -> Column:
@@ -242,9 +242,8 @@ def running_totals(numbers: Column) -> Column:
     def over_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
         starts = F.slice(accumulate(totals, F.lit(0)), 1, F.size(blocks))
-        return F.flatten(
-            F.zip_with(blocks, starts, lambda own, start: F.slice(accumulate(own, start), 2, _SUM_BLOCK))
-        )
+        sums = F.zip_with(blocks, starts, accumulate)
+        return F.flatten(F.transform(sums, lambda block: F.slice(block, 2, _SUM_BLOCK)))
 
     firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(_SUM_BLOCK))
     return bind(F.transform(firsts, lambda first: F.slice(numbers, first, _SUM_BLOCK)), over_blocks)

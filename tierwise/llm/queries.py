@@ -20,12 +20,9 @@ from tierwise.llm.sentence_pieces import encode, load_transducer
 from tierwise.llm.toxicity import FactorizationMachine, fit_toxicity, score_toxicity
 from tierwise.sources.scratch import materialize
 
+_SOURCES = {"web": range(10), "news": range(10, 16), "books": range(16, 20)}
 MIXTURE = Mixture(
-    domains={
-        f"src{number}": domain
-        for domain, numbers in {"web": range(10), "news": range(10, 16), "books": range(16, 20)}.items()
-        for number in numbers
-    },
+    domains={f"src{number}": domain for domain in _SOURCES for number in _SOURCES[domain]},
     domain_weights={"web": 5, "news": 3, "books": 2},
     language_weights={"en": 10, "de": 4, "fr": 4, "es": 2},
     source_weights={"src0": 3},
@@ -78,7 +75,7 @@ def repeated_passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, the one that stays of all whose texts differ only in the case of A to Z."""
+    """For each document, which stays of all whose texts differ only in the case of A to Z."""
     digest = F.sha2(lower_ascii(text_of()), 256)
     docs = read_table(spark, folder, "documents").withColumn("text_sha256", digest)
     return mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -111,7 +108,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of each document, and the least id among those it is linked with."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return group_near_copies(read_table(spark, folder, "documents")).withColumn("fingerprint", digits)
+    groups = group_near_copies(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", digits)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

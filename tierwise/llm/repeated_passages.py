@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.names import spare_name
+from tierwise.functions.names import bind, spare_name
 from tierwise.llm.batches import (
     covered,
     map_texts,
@@ -42,7 +42,7 @@ from tierwise.llm.batches import (
     struct_of,
     unpack,
 )
-from tierwise.llm.columns import WORD, bind, text_of, with_fields
+from tierwise.llm.columns import WORD, text_of, with_fields
 from tierwise.llm.corpus import KEY, attach, identified, stored
 from tierwise.llm.words import Words
 from tierwise.operators.joins import lookup
@@ -204,7 +204,8 @@ def _search_shards(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         passage, first_word, n_words = _locate(passages, words, stream)
 
         owners = words.owners()
-        in_document = np.arange(len(words)) + (shard["start"].to_numpy() - words.bounds[:-1])[owners]
+        shifts = shard["start"].to_numpy() - words.bounds[:-1]
+        in_document = np.arange(len(words)) + shifts[owners]
         keys = [shard[name].to_numpy()[owners[first_word]] for name in KEY]
         is_later = _is_later(passage, np.stack([*keys, in_document[first_word]]))
         repeat, n_words = first_word[is_later], n_words[is_later]
@@ -285,7 +286,8 @@ def _locate(passages: list[str], words: Words, stream: str) -> np.ndarray:
     for number, passage in enumerate(passages):
         automaton.add_word(passage, number)
     automaton.make_automaton()
-    last_byte, number = np.fromiter(chain.from_iterable(automaton.iter(stream)), int).reshape(-1, 2).T
+    matches = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64)
+    last_byte, number = matches[::2], matches[1::2]
     n_words = np.array([passage.count(" ") - 1 for passage in passages])[number]
     return np.stack([number, np.searchsorted(words.starts, last_byte) - n_words, n_words])
 

@@ -54,8 +54,8 @@ def decode(rows: DataFrame, transducer: Transducer, ids: str = "token_ids") -> D
     """
 
     def decoded(lists: pa.Array) -> pa.Array:
-        firsts = range(0, len(lists) or 1, _DECODED_ROWS)
-        return pa.concat_arrays([transducer.decode(lists.slice(at, _DECODED_ROWS)) for at in firsts])
+        parts = (lists.slice(at, _DECODED_ROWS) for at in range(0, len(lists) or 1, _DECODED_ROWS))
+        return pa.concat_arrays([transducer.decode(part) for part in parts])
 
     return rows.withColumn("text", F.arrow_udf(decoded, "string")(F.col(ids).cast("array<long>")))
 

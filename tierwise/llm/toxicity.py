@@ -168,7 +168,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coded = pa.array(hashes).dictionary_encode()
         row, term = _distinct_pairs(row, coded.indices.to_numpy())
         is_toxic = examples["toxic"].to_numpy()[row] == 1
-        toxic, seen = (np.bincount(of, minlength=len(coded.dictionary)) for of in (term[is_toxic], term))
+        seen = np.bincount(term)
+        toxic = np.bincount(term[is_toxic], minlength=len(seen))
         yield pa.record_batch({"term": coded.dictionary, "toxic": toxic, "seen": seen})
 
 

@@ -85,7 +85,7 @@ class Junctions:
     last_symbol: np.ndarray
 
     def weights(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Build both pieces in merge order: 0 if no merge across them comes first, else infinity."""
+        """Build both pieces in merge order: infinity if a merge across them wins, else 0."""
         coded = pa.array(before.astype(np.int64) << 32 | after).dictionary_encode()
         pairs = coded.dictionary.to_numpy()
         left, right = self.history[pairs >> 32], self.history[pairs & 0xFFFFFFFF]
@@ -139,7 +139,8 @@ class Transducer:
         word = words.indices.to_numpy()
         lengths = np.diff(bounds)[word]
         per_text = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
-        return pa.ListArray.from_arrays(per_text.astype(np.int32), ids[ranges(bounds[word], lengths)])
+        in_order = ids[ranges(bounds[word], lengths)]
+        return pa.ListArray.from_arrays(per_text.astype(np.int32), in_order)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Run the machines backwards. Ids outside the vocabulary count as the unknown piece."""
