@@ -14,11 +14,13 @@ DIMENSION = [(key, f"name {key}") for key in range(1, 20)]
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("max_hot_keys", [1, 100])
-def test_lookup_equals_a_plain_join(spark, large_scale, how, max_hot_keys):
+@pytest.mark.parametrize("identity", [None, "n"])
+def test_lookup_equals_a_plain_join(spark, large_scale, how, max_hot_keys, identity):
     rows = frame(spark, "key bigint, n bigint", SKEWED)
     dimension = frame(spark, "key int, name string", DIMENSION)
-    with patch.object(joins, "MAX_HOT_KEYS", max_hot_keys):
-        joined = lookup(rows, dimension, ["key"], how)
+    one_task = settings(spark, {"spark.sql.shuffle.partitions": "1"})
+    with one_task, patch.object(joins, "MAX_HOT_KEYS", max_hot_keys):
+        joined = lookup(rows, dimension, ["key"], how, identity)
     assert_same_rows(joined, rows_of(rows.join(dimension, "key", how)))
 
 
@@ -30,16 +32,36 @@ def test_copies_collapse_under_hot_and_ordinary_keys(spark, large_scale):
     assert_same_rows(joined, rows_of(expected))
 
 
-def test_a_key_with_a_third_of_the_rows_overloads_no_task(spark):
+@pytest.mark.parametrize("flood", [0, 50])
+def test_collapsed_copies_are_restored(spark, large_scale, flood):
+    given = SKEWED + SKEWED[::7] + [(2, 500)] * flood
+    rows = frame(spark, "key bigint, n bigint", given)
+    hot = HotKeys(rows, "key", identity="n")
+    joined = hot.join_distinct(
+        rows, "n", frame(spark, "key bigint, name string", DIMENSION), "left"
+    )
+    assert hot.has_flood == bool(flood) and joined.count() == len(set(given))
+    assert_same_rows(hot.restore_copies(joined).select("key", "n"), given)
+
+
+def test_a_cluster_with_more_tasks_lists_more_hot_keys(spark, large_scale):
+    rows = frame(spark, "key bigint, n bigint", SKEWED)
+    with patch.object(joins, "MAX_HOT_KEYS", 1):
+        assert rows.where(HotKeys(rows, "key").is_hot).select("key").distinct().count() == 3
+
+
+@pytest.mark.parametrize("identity", [None, "id"])
+def test_a_key_with_a_third_of_the_rows_overloads_no_task(spark, identity):
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 300_000, numPartitions=12).select("id", key)
     dimension = spark.range(300_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
     planner = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, planner):
-        hot = HotKeys(rows, "key")
+        hot = HotKeys(rows, "key", identity=identity)
         for joined in (
             hot.join(rows, dimension, "left"),
             hot.join_distinct(rows, "id", dimension, "left"),
+            Summary.of(dimension).attach_to(rows, ["key"]),
         ):
             loads = [n for _, n in joined.groupBy(F.spark_partition_id()).sum("found").collect()]
             assert sum(loads) == 300_000
@@ -64,6 +86,13 @@ def test_a_summary_is_broadcast_only_within_its_limit(spark, large_scale, capsys
     assert_same_rows(joined, [(1, "one"), (3, None), (None, "none")])
 
 
+def test_the_small_part_of_a_large_summary_is_broadcast(spark):
+    cells = frame(spark, "key bigint, name string", DIMENSION)
+    with patch.object(joins, "MAX_BROADCAST_BYTES", 100):
+        summary = Summary.of(cells)
+        assert not summary.is_small and summary.reshape(lambda rows: rows.where("key = 1")).is_small
+
+
 @pytest.mark.parametrize("name", ["rfm_snapshot", "order_date_conversion", "stream_order_facts"])
 def test_results_hold_when_no_table_is_small_enough(spark, awkward_dir, large_scale, name):
     with patch.multiple(joins, MAX_BROADCAST_ROWS=0, MAX_BROADCAST_FILE_BYTES=0):

@@ -1,15 +1,24 @@
 """Behaviour clusters: a data-driven counterpart to the eight tiers of active customers."""
 
+import logging
+from datetime import date
+
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.plans.scoring import ScoringPlan
+from tierwise.rules import DEFAULT_RULES, Rules
+from tierwise.sources.extracts import Extracts
 from tierwise.sources.tables import Table
 from tierwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 AXES = ("r_z", "f_z", "m_z")
+CENTRE_AXES = ("centre_r", "centre_f", "centre_m")
 SCALING = "axis string, mean double, deviation double"
 CENTRES = "cluster_id bigint, centre array<double>"
 
@@ -22,8 +31,11 @@ class ClusterModel:
         self.scaling = Table(self._spark, f"{folder}/scaling", SCALING)
         self.centres = Table(self._spark, f"{folder}/centres", CENTRES)
 
-    def train(self, customers: DataFrame, clusters: int = 8) -> None:
-        """Learn and store the scaling and the centres from stored, active customers."""
+    def train(self, customers: DataFrame, clusters: int = 8, max_iterations: int = 200) -> None:
+        """Learn and store the scaling and the centres from stored, active customers.
+
+        Centres that still move after ``max_iterations`` are kept as they are, with a warning.
+        """
         scaling = (
             customers.unpivot([], [log.alias(axis) for axis, log in _logs().items()], "axis", "log")
             .groupBy("axis")
@@ -39,8 +51,11 @@ class ClusterModel:
             point = array_to_vector(F.array(*AXES)).alias("features")
             points = self._standardise(customers).select(point)
             # The block solver fails when there are fewer distinct points than clusters.
-            search = KMeans(k=clusters, seed=1, maxIter=60, tol=0.01, solver="row")
-            centres = [centre.tolist() for centre in search.fit(points).clusterCenters()]
+            search = KMeans(k=clusters, seed=1, maxIter=max_iterations, tol=0.01, solver="row")
+            model = search.fit(points)
+            if model.summary.numIter >= max_iterations:
+                log.warning("the clusters did not converge in %d iterations", max_iterations)
+            centres = [centre.tolist() for centre in model.clusterCenters()]
         numbered = pa.table({"cluster_id": range(len(centres)), "centre": sorted(centres)})
         self.centres.replace(self._spark.createDataFrame(numbered).coalesce(1))
 
@@ -52,8 +67,10 @@ class ClusterModel:
 
         centres = sorted(self.centres.read().collect())
         distances = F.array(*[distance_to(row.centre) for row in centres])
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).alias("cluster_id")
-        return self._standardise(customers).select("customer_id", *AXES, nearest)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        coordinates = zip(CENTRE_AXES, zip(*[row.centre for row in centres]))
+        own = {axis: F.lit([*at])[F.col("cluster_id").cast("int")] for axis, at in coordinates}
+        return self._standardise(customers).withColumn("cluster_id", nearest).withColumns(own)
 
     def _standardise(self, customers: DataFrame) -> DataFrame:
         """An axis that did not vary in training is 0 for everyone."""
@@ -63,6 +80,33 @@ class ClusterModel:
         return customers.withColumns(scaled)
 
 
+def cluster_moves(
+    extracts: Extracts,
+    warehouse: Warehouse,
+    since: date,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The active customers of two dates in the stored clusters, which are not learned again.
+
+    Rows of the later date have in ``cluster_prev`` the customer's cluster at the earlier one.
+    """
+    active = ScoringPlan(extracts, [since, as_of], rules).metrics.where("active")
+    earlier = F.lag("cluster_id").over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
+    return (
+        ClusterModel(warehouse)
+        .assign(active)
+        .select(
+            F.col("snapshot_date").alias("as_of"),
+            "customer_id",
+            *AXES,
+            "cluster_id",
+            *CENTRE_AXES,
+            earlier.alias("cluster_prev"),
+        )
+    )
+
+
 def _logs() -> dict[str, Column]:
     """Recency starts at -1 and spend can be negative, so both are shifted to at least 1."""
     return {

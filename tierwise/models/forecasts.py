@@ -1,5 +1,6 @@
 """Forecasts of the next 90 days: whether an active customer orders again, and for how much."""
 
+import logging
 import sys
 from abc import ABC, abstractmethod
 from datetime import date, timedelta
@@ -12,35 +13,37 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import days_before
+from tierwise.functions.dates import day_of
 from tierwise.functions.money import money_sum
 from tierwise.operators import metrics
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.rules import DEFAULT_RULES, Rules
+from tierwise.session import run_together
 from tierwise.sources.extracts import Extracts
 from tierwise.sources.scratch import materialize
 from tierwise.sources.tables import Table
 from tierwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 90
-TRAINING_PERIODS = 2
 MIN_EXAMPLES = 100
-TRAINING_SUMMARY = "n_examples bigint, mean_outcome double, is_fitted boolean"
+MAX_ITERATIONS = 100
+TRAINING_SUMMARY = "n_examples bigint, mean_outcome double, is_fitted boolean, converged boolean"
 
 
 def behaviour(extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How each active customer behaved up to ``as_of`` and up to earlier dates, as stored rows.
 
-    The earlier dates lie whole horizons back. Their rows have ``outcome_known`` and say what the
-    customer did next. No order dated after ``as_of`` counts, so none can leak into a forecast.
+    The earlier dates lie whole horizons back, as far as there are orders and listed customers.
+    Their rows have ``outcome_known`` and say what the customer did next. No order dated after
+    ``as_of`` counts, so none can leak into a forecast.
     """
-    dates = [as_of - timedelta(HORIZON_DAYS * back) for back in range(TRAINING_PERIODS + 1)]
-    plan = ScoringPlan(extracts, dates, rules)
+    plan = ScoringPlan(extracts, _period_ends(ScoringPlan(extracts, as_of, rules)), rules)
     plan.prepare("busy_contacts", "rates")
     age = F.col("age")
     past_age = F.when(age >= 0, age)
-    history = plan.qualifying(since=days_before(plan.dates[0], plan.lookback_days))
-    orders = plan.distinct_orders(history)
+    orders = plan.distinct_orders(plan.earliest_start)
     totals = (
         plan.rates.convert(metrics.look_back(orders, plan.dates, plan.lookback_days, HORIZON_DAYS))
         .groupBy(*metrics.CUSTOMER_AT_DATE)
@@ -61,20 +64,40 @@ def behaviour(extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES) ->
     return materialize(active.withColumn("outcome_known", F.col("snapshot_date") < as_of))
 
 
+def _period_ends(plan: ScoringPlan) -> list[date]:
+    """The plan's date, and each one whole horizons before it at which a customer can be active."""
+    firsts = run_together(
+        plan.extracts.spark,
+        plan.order_history().agg(F.min(day_of("ordered_at"))).first,
+        plan.extracts["customer_segments"].agg(F.min("loaded_on")).first,
+    )
+    days = max(min((plan.as_of - (first or plan.as_of)).days for (first,) in firsts), 0)
+    return [plan.as_of - timedelta(back) for back in range(0, days + 1, HORIZON_DAYS)]
+
+
 class Forecast(ABC):
     """A model that is trained into a warehouse and predicts from what is stored there.
 
-    With too few examples, only one outcome among them or a fit that does not converge, it predicts
-    their mean for everyone. Its stored summary says which it does.
+    Its stored summary says whether a model was fitted, and whether that fit converged.
+
+    Args:
+        min_examples: With fewer, or with one outcome only, their mean is predicted for everyone.
+        max_iterations: A fit that has not converged by then is kept as it is, with a warning.
     """
 
     name: str
     output: str
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        min_examples: int = MIN_EXAMPLES,
+        max_iterations: int = MAX_ITERATIONS,
+    ):
+        self.min_examples, self.max_iterations = min_examples, max_iterations
         folder = warehouse.path(f"models/{self.name}")
         self._model_path = f"{folder}/model"
-        self._summary = Table(warehouse.spark, f"{folder}/summary", TRAINING_SUMMARY)
+        self.summary = Table(warehouse.spark, f"{folder}/summary", TRAINING_SUMMARY)
 
     def train(self, customers: DataFrame) -> None:
         """Learn from the ``behaviour`` rows whose outcome is known, and store the model."""
@@ -82,19 +105,24 @@ class Forecast(ABC):
         examples = customers.where("outcome_known").withColumns(
             {"features": self._vector(), "label": outcome / scale, "scale": scale}
         )
-        enough = (F.count("*") >= MIN_EXAMPLES) & (F.min(outcome) < F.max(outcome))
+        enough = (F.count("*") >= self.min_examples) & (F.min(outcome) < F.max(outcome))
         n_examples, mean, learnable = examples.agg(F.count("*"), F.avg(outcome), enough).first()
-        model = self._fit(examples) if learnable else None
-        if model is not None:
+        converged = False
+        if learnable:
+            model = self._fit(examples)
             model.write().overwrite().save(self._model_path)
-        columns = [[n_examples], [mean or 0.0], [model is not None]]
-        summary = pa.table(columns, names=self._summary.schema.names)
-        self._summary.replace(customers.sparkSession.createDataFrame(summary))
+            if not (converged := self._iterations(model) < self.max_iterations):
+                log.warning("%s did not converge in %d iterations", self.name, self.max_iterations)
+        else:
+            log.warning("%s predicts just the mean of its %d examples", self.name, n_examples)
+        columns = [[n_examples], [mean or 0.0], [bool(learnable)], [converged]]
+        summary = pa.table(columns, names=self.summary.schema.names)
+        self.summary.replace(customers.sparkSession.createDataFrame(summary))
 
     def predict(self, customers: DataFrame) -> DataFrame:
         """Add the stored model's forecast to the ``behaviour`` rows whose outcome is still open."""
         current = customers.where("not outcome_known")
-        summary = self._summary.read().first()
+        summary = self.summary.read().first()
         if not summary.is_fitted:
             return current.withColumn(self.output, F.lit(summary.mean_outcome))
         predicted = self._apply(current.withColumn("features", self._vector()))
@@ -126,8 +154,12 @@ class Forecast(ABC):
         """The outcome to learn."""
 
     @abstractmethod
-    def _fit(self, examples: DataFrame) -> Model | None:
-        """The model of ``label`` given ``features``, or nothing if it does not converge."""
+    def _fit(self, examples: DataFrame) -> Model:
+        """The model of ``label`` given ``features``."""
+
+    @abstractmethod
+    def _iterations(self, model: Model) -> int:
+        """The iterations that fitting the model took."""
 
     @abstractmethod
     def _apply(self, rows: DataFrame) -> DataFrame:
@@ -147,7 +179,11 @@ class RepurchaseForecast(Forecast):
         return F.col("bought_next").cast("double")
 
     def _fit(self, examples: DataFrame) -> Model:
-        return LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+        search = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=self.max_iterations)
+        return search.fit(examples)
+
+    def _iterations(self, model: Model) -> int:
+        return model.summary.totalIterations
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         scored = LogisticRegressionModel.load(self._model_path).transform(rows)
@@ -175,11 +211,12 @@ class SpendForecast(Forecast):
     def _scale(self) -> Column:
         return (F.col("steady_pace") + 0.05) * F.exp("log_order_size")
 
-    def _fit(self, examples: DataFrame) -> Model | None:
-        model = GeneralizedLinearRegression(
-            family="poisson", weightCol="scale", regParam=1e-3, tol=1e-3, maxIter=50
-        ).fit(examples)
-        return model if model.summary.numIterations < model.getMaxIter() else None
+    def _fit(self, examples: DataFrame) -> Model:
+        search = GeneralizedLinearRegression(family="poisson", weightCol="scale", regParam=1e-3)
+        return search.setTol(1e-3).setMaxIter(self.max_iterations).fit(examples)
+
+    def _iterations(self, model: Model) -> int:
+        return model.summary.numIterations
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         scored = GeneralizedLinearRegressionModel.load(self._model_path).transform(rows)

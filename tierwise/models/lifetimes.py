@@ -8,6 +8,7 @@ All segments are fitted together by Newton's method. Each step is one Spark aggr
 the log-likelihood at a few points around every segment's current parameters.
 """
 
+import logging
 from collections import defaultdict
 from datetime import date
 from itertools import combinations
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from tierwise.operators.joins import Summary
 from tierwise.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PARAMETERS = ("r", "alpha", "a", "b")
-MAX_STEPS = 60
+MAX_STEPS = 200
 TOLERANCE = 1e-5  # A fit is done when a step promises less than this, per customer.
 LOG_BOUND = 15.0  # Parameters stay between exp(-15) and exp(15).
 
@@ -32,8 +35,13 @@ _DIRECTIONS = np.array([*_AXES, *(_AXES[i] + _AXES[j] for i, j in _PAIRS)])
 _STENCIL = _NUDGE * np.vstack([np.zeros(len(PARAMETERS)), _DIRECTIONS, -_DIRECTIONS])
 
 
-def alive_probabilities(purchase_days: DataFrame, as_of: date) -> DataFrame:
-    """Each buyer's purchase history in brief, its segment's fitted parameters and ``p_alive``."""
+def alive_probabilities(
+    purchase_days: DataFrame, as_of: date, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Each buyer's purchase history in brief, its segment's fitted parameters and ``p_alive``.
+
+    A segment whose fit has not converged after ``max_steps`` keeps its best one, with a warning.
+    """
     first = F.element_at("marks", 1)
     buyers = materialize(
         purchase_days.select(
@@ -44,12 +52,12 @@ def alive_probabilities(purchase_days: DataFrame, as_of: date) -> DataFrame:
             F.datediff(F.lit(as_of), first).cast("long").alias("age_days"),
         )
     )
-    fitted = {segment: point[np.newaxis] for segment, point in _fit(buyers).items()}
+    fitted = {segment: point[np.newaxis] for segment, point in _fit(buyers, max_steps).items()}
     with_model = _with_parameters(buyers, fitted).drop("point")
     return with_model.withColumn("p_alive", F.exp(-_log_inverse_p_alive()))
 
 
-def _fit(buyers: DataFrame) -> dict[str, np.ndarray]:
+def _fit(buyers: DataFrame, max_steps: int) -> dict[str, np.ndarray]:
     """The logarithms of each segment's most likely parameters."""
     # Both tables are bounded by the calendar, not by the number of buyers.
     histories = materialize(buyers.groupBy("segment", "x", "t_x", "age_days").count())
@@ -61,7 +69,7 @@ def _fit(buyers: DataFrame) -> dict[str, np.ndarray]:
     r, alpha, age = F.col("r"), F.col("alpha"), F.col("age_days")
     timing = _log_inverse_p_alive() - r * F.log1p(age / alpha) - F.col("x") * F.log(alpha + age)
     total = F.sum(timing * F.col("count"))
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         points = {segment: s.trial + _STENCIL for segment, s in searches.items() if not s.is_done}
         if not points:
             break
@@ -71,6 +79,8 @@ def _fit(buyers: DataFrame) -> dict[str, np.ndarray]:
             sums[segment][point] = value
         for segment, values in sums.items():
             searches[segment].advance(values)
+    if unfinished := sorted(segment for segment, search in searches.items() if not search.is_done):
+        log.warning("the fits of %s did not converge in %d steps", unfinished, max_steps)
     return {segment: search.best for segment, search in searches.items()}
 
 

@@ -14,7 +14,6 @@ from tierwise.session import run_together
 from tierwise.sources.scratch import materialize
 
 FOLDS = 3
-MIN_EXAMPLES = 50
 
 
 def suggest_segments(plan: ScoringPlan) -> DataFrame:
@@ -75,7 +74,7 @@ def _score_fold(buyers: DataFrame, fold: int, counts: list[list[int]]) -> DataFr
     everywhere = [sum(per_fold) for per_fold in zip(*counts)]
     outside = [total - own for total, own in zip(everywhere, counts[fold])]
 
-    if sum(outside) >= MIN_EXAMPLES and max(outside) < sum(outside):
+    if sum(map(bool, outside)) > 1:
         examples = buyers.where((F.col("fold") != fold) & F.col("label").isNotNull())
         model = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4).fit(examples)
         inside, chances = model.transform(inside), vector_to_array(F.col("probability"))
@@ -85,7 +84,7 @@ def _score_fold(buyers: DataFrame, fold: int, counts: list[list[int]]) -> DataFr
 
 
 def _shares_among_others(label_counts: list[int]) -> Column:
-    """With too little to fit a model: each label's share among all other buyers, if any."""
+    """Without two labels to fit a model to: each label's share among all other buyers, if any."""
     label = F.col("label")
     others = sum(label_counts) - label.isNotNull().cast("double")
     shares = [

@@ -92,7 +92,8 @@ class HotKeys:
             left = F.explode(F.sequence("copies", F.lit(1), F.lit(-HOT_KEY_ROWS)))
             shares = distinct.withColumn("copies", left).repartition(self._tasks)
             distinct = shares.withColumn("copies", F.least("copies", F.lit(HOT_KEY_ROWS)))
-        return distinct.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+        return distinct.withColumn("copies", each_copy).drop("copies")
 
     def _join(
         self,

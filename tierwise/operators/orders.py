@@ -17,6 +17,16 @@ def is_in_scope(rules: Rules) -> Column:
     return F.col("company_id").isin(list(rules.selling_companies))
 
 
+def is_sale(rules: Rules) -> Column:
+    """Whether the order counts for some customer, once its date has come."""
+    return is_confirmed(rules) & is_in_scope(rules) & F.col("contact_id").isNotNull()
+
+
+def find_busy_contacts(orders: DataFrame) -> HotKeys:
+    """The contacts with too many of these order rows for one task."""
+    return HotKeys(orders, "contact_id", identity="order_id")
+
+
 def credit_to_customers(
     rows: DataFrame, contacts: DataFrame, busy_contacts: HotKeys | None = None
 ) -> DataFrame:
@@ -48,7 +58,8 @@ def contact_directory(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     without_contact_row = customers.withColumn("contact_id", F.col("customer_id")).join(
         contacts, "contact_id", "left_anti"
     )
-    return lookup(known, customers, ["customer_id"], "inner").unionByName(without_contact_row)
+    with_contact_row = lookup(known, customers, ["customer_id"], "inner", identity="contact_id")
+    return with_contact_row.unionByName(without_contact_row)
 
 
 def calendar_marks(orders: DataFrame, contacts: DataFrame, mark: Column) -> DataFrame:

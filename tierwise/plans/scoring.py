@@ -19,6 +19,7 @@ from tierwise.sources.extracts import Extracts
 from tierwise.sources.scratch import materialize
 
 Dates = date | Iterable[date]
+FACT_COLUMNS = ("order_id", "customer_id", "ordered_at", "amount", "segment")
 
 
 class ScoringPlan:
@@ -67,6 +68,11 @@ class ScoringPlan:
         """The first day whose orders count at ``as_of``."""
         return days_before(self.as_of, self.lookback_days)
 
+    @property
+    def earliest_start(self) -> date:
+        """The first day whose orders count at any of the dates."""
+        return days_before(self.dates[0], self.lookback_days)
+
     @cached_property
     def rates(self) -> RunRates:
         """The exchange rates of each date."""
@@ -123,17 +129,18 @@ class ScoringPlan:
         """The ``sales`` that have a contact, by default those in the lookback of ``as_of``."""
         return self.sales(rows, since or self.lookback_start).where("contact_id is not null")
 
+    def count_sales(self) -> int:
+        """The rows of ``sales`` in the lookback of ``as_of``."""
+        return self.sales(since=self.lookback_start).count()
+
     def order_history(self) -> DataFrame:
         """The ``sales`` that have a contact, however old."""
         return self.sales().where("contact_id is not null")
 
     @cached_property
     def busy_contacts(self) -> HotKeys:
-        """The contacts, such as a walk-in counter, whose orders must not meet in one task.
-
-        They are sought among all orders, which takes one column where the filters take four.
-        """
-        return HotKeys(self.extracts["sales_orders"].where("contact_id is not null"), "contact_id")
+        """The contacts, such as a walk-in counter, whose orders must not meet in one task."""
+        return orders.find_busy_contacts(self.sales(since=self.earliest_start))
 
     @cached_property
     def confirmed_orders(self) -> DataFrame:
@@ -141,18 +148,18 @@ class ScoringPlan:
         contacts = self.extracts["contacts"]
         return orders.credit_to_customers(self.qualifying(), contacts, self.busy_contacts)
 
-    def distinct_orders(self, rows: DataFrame | None = None) -> DataFrame:
+    def distinct_orders(self, since: date | None = None) -> DataFrame:
         """One row per order, unconverted, with its ``customer_id`` and ``copies``.
 
         ``copies`` is how often the amount counts. A contact's orders end up together, so totals
         per customer shrink to about one row per contact before their own shuffle.
 
         Args:
-            rows: Qualifying rows; those in the lookback of ``as_of`` by default.
+            since: The first day of the orders; that of the lookback of ``as_of`` by default.
         """
-        rows = (self.qualifying() if rows is None else rows).drop("state")
+        rows = self.qualifying(since=since).drop("state")
         found = orders.credit_distinct_orders(rows, self.extracts["contacts"], self.busy_contacts)
-        return found if self.rules.repeats_add_money else found.withColumn("copies", F.lit(1))
+        return self._counting_copies(found)
 
     @cached_property
     def segmented_orders(self) -> DataFrame:
@@ -179,15 +186,13 @@ class ScoringPlan:
             rows = self.busy_contacts.join(self.qualifying(), self.directory, "inner")
         else:
             rows = self.segmented_orders
-        facts = self.convert(rows)
-        return facts.select("order_id", "customer_id", "ordered_at", "amount", "segment")
+        return self.convert(rows).select(*FACT_COLUMNS)
 
     @cached_property
     def dated_orders(self) -> DataFrame:
         """Each distinct order once per ``snapshot_date`` that looks back on it, converted."""
         self.prepare("busy_contacts", "rates")
-        since = days_before(self.dates[0], self.lookback_days)
-        rows = self.distinct_orders(self.qualifying(since=since))
+        rows = self.distinct_orders(self.earliest_start)
         rows = rows.withColumn("sequence", metrics.order_sequence())
         return self.rates.convert(metrics.look_back(rows, self.dates, self.lookback_days))
 
@@ -227,7 +232,7 @@ class ScoringPlan:
         """Every listed customer with metrics and rep, computed once for the passes of scoring."""
         owned = reps.with_own_rep(self._listed_at(self.dates), self.extracts["contacts"])
         everyone = reps.assign_reps(self._with_metrics(owned), self.extracts["reps"])
-        unused = ["n_entries", "last_order_at"] + ([] if self._with_names else ["customer_name"])
+        unused = ["n_entries"] + ([] if self._with_names else ["customer_name"])
         return materialize(everyone.drop(*unused))
 
     @cached_property
@@ -255,5 +260,43 @@ class ScoringPlan:
         entries = segments.current_entries(self.extracts["customer_segments"], dates)
         return segments.with_policy(entries, self.extracts["segment_policy"])
 
+    def _counting_copies(self, distinct: DataFrame) -> DataFrame:
+        return distinct if self.rules.repeats_add_money else distinct.withColumn("copies", F.lit(1))
+
     def _with_metrics(self, customers: DataFrame) -> DataFrame:
         return metrics.with_metrics(customers, self.dated_orders, self.windows)
+
+
+class LedgerPlan(ScoringPlan):
+    """The plan of a job that needs both the facts and the scores of one date.
+
+    Orders are read, credited and converted once, into a stored ledger that both are taken from.
+    """
+
+    def __init__(self, extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES):
+        super().__init__(extracts, [as_of], rules)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """Each sale of the lookback once, with its ``copies``; a listed customer's with its id."""
+        self.prepare("busy_contacts", "rates")
+        entries = segments.current_entries(self.extracts["customer_segments"], self.dates)
+        listed = entries.select("customer_id", "segment")
+        directory = orders.contact_directory(self.extracts["contacts"], listed)
+        rows = self.sales(since=self.lookback_start).drop("state")
+        credited = self.busy_contacts.join_distinct(rows, "order_id", directory, "left")
+        return materialize(self.convert(credited).select(*FACT_COLUMNS, "rep_id", "copies"))
+
+    @cached_property
+    def order_facts(self) -> DataFrame:
+        segmented = self._counting_copies(self.ledger.where("segment is not null"))
+        return self.busy_contacts.restore_copies(segmented).select(*FACT_COLUMNS)
+
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        rows = self._counting_copies(self.ledger.where("customer_id is not null"))
+        rows = rows.withColumn("sequence", metrics.order_sequence())
+        return metrics.look_back(rows, self.dates, self.lookback_days)
+
+    def count_sales(self) -> int:
+        return self.ledger.agg(F.sum("copies")).first()[0] or 0

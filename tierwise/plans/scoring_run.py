@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tierwise.operators import summaries
 from tierwise.operators.dated import for_each_date
 from tierwise.operators.segments import entries_without_customer
-from tierwise.plans.scoring import ScoringPlan
+from tierwise.plans.scoring import LedgerPlan, ScoringPlan
+from tierwise.plans.settings import settings_in_force, settings_table
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.session import run_together
 from tierwise.sources.extracts import Extracts
@@ -36,18 +37,24 @@ SOURCES = (
 
 
 def run_scoring(
-    extracts: Extracts, warehouse: Warehouse, as_of: date, rules: Rules = DEFAULT_RULES
+    extracts: Extracts,
+    warehouse: Warehouse,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+    policy: DataFrame | None = None,
 ) -> DataFrame:
     """Score one date, publish its tables and summaries, and return the rows of each stage.
 
     Every write replaces what an earlier run of the same date wrote, so a run that stopped
     anywhere is finished by running it again.
+
+    Args:
+        policy: A segment policy to use in place of that in the extracts.
     """
+    if policy is not None:
+        extracts = extracts.replacing(segment_policy=policy)
     with scratch_scope():
-        run = ScoringRun(ScoringPlan(extracts, as_of, rules), warehouse)
-        run.publish()
-        run.write_summaries()
-        return run.write_row_counts()
+        return ScoringRun(LedgerPlan(extracts, as_of, rules), warehouse).complete()
 
 
 class ScoringRun:
@@ -57,6 +64,11 @@ class ScoringRun:
         self.plan = plan
         self.warehouse = warehouse
 
+    def complete(self) -> DataFrame:
+        """Do the whole job, and return the rows of each stage."""
+        self.publish()
+        return run_together(self.warehouse.spark, self.write_row_counts, self.write_summaries)[0]
+
     def publish(self) -> None:
         """Write all four core tables."""
         for table in self.table_writes():
@@ -71,7 +83,7 @@ class ScoringRun:
         """
         plan, warehouse = self.plan, self.warehouse
         plan.extracts.check(*SOURCES)
-        plan.prepare("snapshot", "directory")
+        plan.prepare("snapshot")
         warehouse.create()
 
         warehouse.order_facts.replace(plan.order_facts)
@@ -84,14 +96,15 @@ class ScoringRun:
         yield "rfm_snapshots"
 
     def write_summaries(self) -> None:
-        """Store the run's segment profiles, tier summaries and rep coverage under its date."""
-        plan = self.plan
+        """Store the run's settings, profiles, tier summaries and rep coverage under its date."""
+        plan, settings = self.plan, settings_table(self.warehouse)
 
         def store(summary: Callable[[DataFrame], DataFrame], customers: DataFrame) -> None:
             self._store_summary(summary.__name__, summary(customers))
 
         run_together(
             self.warehouse.spark,
+            lambda: settings.replace_dates(settings_in_force(plan), plan.dates),
             partial(store, summaries.segment_profile, plan.stored_customers),
             partial(store, summaries.segment_summary, plan.scored),
             partial(store, summaries.segment_tier_shares, plan.scored),
@@ -106,7 +119,7 @@ class ScoringRun:
         counters = {
             "segments": warehouse.segments.read().count,
             "active_reps": plan.active_reps.rows.count,
-            "raw_orders": plan.sales(since=plan.lookback_start).count,
+            "raw_orders": plan.count_sales,
             "segmented_orders": lambda: segmented.agg(F.sum("order_rows")).first()[0] or 0,
             "rfm_snapshots": warehouse.snapshots.read_partitions(plan.dates).count,
             "order_facts": warehouse.order_facts.read().count,

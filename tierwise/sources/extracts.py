@@ -24,12 +24,13 @@ _READ_OPTIONS = {
         "mode": "FAILFAST",
         "header": "true",
         "enforceSchema": "false",
-        "multiLine": "true",
         "escape": '"',
         "nullValue": "\0",  # Only a bare empty field is null; a quoted one is empty text.
     },
 }
 FILE_FORMATS = tuple(_READ_OPTIONS)
+# Only these may hold line breaks in a field. A CSV file that may has to be read by a single task.
+_FREE_TEXT_TABLES = ("customer_segments", "order_feed", "reps")
 
 
 class SchemaMismatch(ValueError):
@@ -93,6 +94,8 @@ class Extracts:
     def _load(self, name: str, schema: str | None) -> DataFrame:
         path = f"{self.folder}/{name}.{self.file_format}"
         options = _READ_OPTIONS[self.file_format]
+        if self.file_format == "csv" and name in _FREE_TEXT_TABLES:
+            options = options | {"multiLine": "true"}
         return self.spark.read.load(path, self.file_format, schema, **options)
 
 
