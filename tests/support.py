@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import joins, order_statistics
 from tierwise.queries.definitions import statement
+from tierwise.sources import keyed
 from tierwise.sources.schemas import EXTRACTS
 from tierwise.sources.scratch import materialize
 
@@ -51,6 +52,12 @@ def of_query(*names: str):
     return pytest.mark.parametrize("query", names)
 
 
+def on_example(name: str):
+    """Marks a test of the ``outcome`` of a named query over the worked example."""
+    only_example = pytest.mark.parametrize("outcome", ["example"], indirect=True)
+    return lambda test: only_example(of_query(name)(test))
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     fields = [column.split() for column in schema.split(",")]
     columns = list(zip(*rows)) or [()] * len(fields)
@@ -147,6 +154,7 @@ def at_scale(spark: SparkSession):
     with (
         settings(spark, planner),
         patch.multiple(joins, HOT_KEY_ROWS=12, HOT_KEY_SAMPLE=1.0),
+        patch.object(keyed, "COMPACT_AT_SHARE", math.inf),
         patch.multiple(
             order_statistics, MAX_BYTES_BY_VALUE=0, MAX_ROWS_BY_VALUE=3, CELLS_PER_E_FOLD=1
         ),

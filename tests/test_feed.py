@@ -4,13 +4,15 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, write_extracts
 from tests.worked_example import AS_OF
 from tierwise import Extracts, Rules, ScoringPlan
 from tierwise.operators.feed import decode_messages
 from tierwise.plans.feed import CurrentOrders, ingest_feed, rescore_after_feed
 from tierwise.plans.scoring_run import ScoringRun
 from tierwise.sources.schemas import EXTRACTS
+from tierwise.streaming.feed import FeedUpsertStream
+from tierwise.streaming.replay import replay
 
 GOOD = '{"id": 1, "date_order": "2024-05-31 14:05:00"}'
 
@@ -19,6 +21,25 @@ def with_fields(text: str) -> str:
     return f"{GOOD[:-1]}, {text}}}"
 
 
+# Made-up records that are valid JSON but strain a parser, with reason, state, rep and amount.
+TWICE, DEEP, LONG = '{"a": 1, "a": 2}', "[" * 20_000 + "]" * 20_000, "9" * 1_200
+STRAINING = {
+    with_fields(f'"state": {TWICE}, "user_id": "[7]"'): (None, None, None, None, 0.0),
+    with_fields(f'"user_id": [7, "\\"$x", {TWICE}], "state": "[a"'): (None, "[a", 7, '"$x', 0.0),
+    with_fields(f'"note": {LONG}, "amount_untaxed": 0.1'): (None, None, None, None, 0.1),
+    with_fields(f'"note": {DEEP}, "state": "", "user_id": 7.0'): (None, "", None, None, 0.0),
+    with_fields(f'"user_id": [7, {TWICE}], "state": {LONG}'): (None, None, 7, None, 0.0),
+    # The parser's one remaining limit: over 1,000 levels inside a field that is read.
+    with_fields(f'"user_id": [7, {DEEP}]'): ("not_json", None, None, None, 0.0),
+    with_fields('"state": "draft", "state": "sale"'): (None, "sale", None, None, 0.0),
+    with_fields(f'"amount_untaxed": {TWICE}'): ("bad_amount", None, None, None, None),
+    with_fields(f'"amount_untaxed": "1", "state": {TWICE}'): ("bad_amount", None, None, None, None),
+    with_fields('"amount_untaxed": 1e999'): ("bad_amount", None, None, None, None),
+    with_fields(f'"amount_untaxed": {LONG}'): ("bad_amount", None, None, None, None),
+    with_fields(f'"state": {TWICE}, "id": "1"'): ("bad_id", None, None, None, 0.0),
+}
+
+
 def decoded(spark, payloads, *columns):
     rows = [(number, datetime(2024, 7, 11), text) for number, text in enumerate(payloads)]
     messages = decode_messages(frame(spark, EXTRACTS["order_feed"], rows))
@@ -77,6 +98,20 @@ def test_each_record_gets_the_first_check_it_fails(spark):
     assert decoded(spark, list(expected), "reason") == expected
 
 
+def test_valid_json_is_read_however_odd_its_other_fields(spark):
+    found = decoded(spark, list(STRAINING), "reason", "state", "rep_id", "rep_name", "amount")
+    assert list(found.values()) == list(STRAINING.values())
+
+
+def test_a_stream_judges_straining_records_alike(spark, warehouse, tmp_path):
+    rows = [(number, datetime(2024, 7, 11), text) for number, text in enumerate(STRAINING)]
+    job = FeedUpsertStream(warehouse)
+    orders = replay(job, Extracts(spark, write_extracts(tmp_path / "in", order_feed=rows)), 1)
+    assert orders.first().n_versions == 6
+    reasons = [(number, fields[0]) for number, fields in enumerate(STRAINING.values()) if fields[0]]
+    assert_same_rows(job.quarantine.read().select("feed_id", "reason"), reasons)
+
+
 def test_damaged_records_are_rejected_exactly_when_they_are_not_json(spark):
     def is_json_object(text: str) -> bool:
         try:

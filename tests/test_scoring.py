@@ -1,17 +1,22 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests import worked_example as worked
-from tests.support import assert_same_rows, frame, plan_of, rows_of, write_extracts
+from tests.support import assert_same_rows, at_scale, frame, plan_of, rows_of, write_extracts
 from tests.worked_example import AS_OF, PREVIOUS, order
 from tierwise import Extracts, Rules, ScoringPlan
+from tierwise.operators import joins
 from tierwise.operators.scores import with_metric_percentiles
+from tierwise.plans.audit import audit_warehouse
 from tierwise.plans.backfill import backfill, backfill_passes, twice_monthly
+from tierwise.plans.scoring import LedgerPlan
 from tierwise.plans.scoring_run import ScoringRun, run_scoring
+from tierwise.plans.settings import settings_table, stored_settings
 from tierwise.sources.schemas import EXTRACTS
 
 SCORE_COLUMNS = worked.SCORE_COLUMNS.split()
@@ -97,6 +102,31 @@ def test_filters_and_columns_reach_the_order_scan(example, capsys):
     assert not any(slow in plan for slow in ("Python", "NestedLoop", "Cartesian", "Window"))
 
 
+def test_a_busy_contact_adds_no_scan_and_no_shuffle(spark, data_dir, capsys):
+    def costs() -> list[int]:
+        plan = ScoringPlan(Extracts(spark, data_dir / "sf0.01"), AS_OF)
+        steps = plan_of(plan.order_facts, capsys)
+        scans = ("sales_orders.parquet", "contacts.parquet", "customer_segments.parquet")
+        return [
+            plan.busy_contacts.is_hot is not None, *map(steps.count, (*scans, "hashpartitioning"))
+        ]
+
+    with at_scale(spark), patch.object(joins, "HOT_KEY_ROWS", 10**6):
+        _, *usual = costs()
+    with at_scale(spark), patch.object(joins, "HOT_KEY_ROWS", 1_000):
+        assert costs() == [True, *usual] and usual[0] == 1
+
+
+def test_a_run_takes_everything_from_one_stored_pass_over_the_orders(spark, tmp_path, warehouse):
+    folder = write_extracts(tmp_path / "input", **worked.TABLES)
+    plan = LedgerPlan(Extracts(spark, folder), AS_OF)
+    plan.prepare("ledger")
+    write_extracts(tmp_path / "input", **worked.TABLES | {"sales_orders": []})
+    counts = dict(rows_of(ScoringRun(plan, warehouse).complete()))
+    assert (counts["raw_orders"], counts["order_facts"]) == (18, 16)
+    assert_same_rows(warehouse.snapshots.read().select(*SCORE_COLUMNS), worked.SCORES)
+
+
 def test_scoring_never_shuffles_customers_by_segment(example, large_scale, capsys):
     assert "hashpartitioning" not in plan_of(ScoringPlan(example, AS_OF).snapshot, capsys)
 
@@ -128,15 +158,78 @@ def test_a_date_shows_only_after_its_facts_and_thresholds(example, warehouse):
     assert_same_rows(warehouse.thresholds.read_partitions([AS_OF]), worked.THRESHOLDS)
 
 
-def test_an_empty_rerun_clears_its_own_date(spark, example, warehouse):
+def test_reruns_replace_the_tables_and_summaries_of_their_own_date(spark, example, warehouse):
+    def dates_of(summary: str) -> set:
+        stored = spark.read.parquet(warehouse.path(f"run_summaries/{summary}"))
+        return {day for day, in rows_of(stored.select("snapshot_date"))}
+
     for day in (PREVIOUS, AS_OF):
-        ScoringRun(ScoringPlan(example, day), warehouse).publish()
+        run_scoring(
+            with_rows(example, sales_orders=worked.TABLES["sales_orders"][5:]), warehouse, day
+        )
     nameless = (1, None, "who?", "A", PREVIOUS)
     run_scoring(with_rows(example, customer_segments=[nameless]), warehouse, PREVIOUS)
     assert warehouse.snapshots.dates() == warehouse.thresholds.dates() == [AS_OF]
+    assert dates_of("segment_profile") == dates_of("segment_tier_shares") == {AS_OF}
     assert warehouse.order_facts.read().isEmpty()
     assert rows_of(spark.read.parquet(warehouse.path("quarantine/segment_entries"))) == [nameless]
 
+    run_scoring(example, warehouse, AS_OF)
+    assert_same_rows(warehouse.snapshots.read().select(*SCORE_COLUMNS), worked.SCORES)
+    coverage = spark.read.parquet(warehouse.path("run_summaries/rep_coverage"))
+    assert_same_rows(coverage, [(0, 0, 0, 0, PREVIOUS), (2, 10, 1, 12, AS_OF)])
+
+
+def test_stored_settings_explain_and_reproduce_their_snapshot(spark, example, warehouse):
+    rules = Rules(selling_companies=(1, 5, 7), spend_quantile=0.9, repeats_add_money=False)
+    policy = frame(
+        spark, EXTRACTS["segment_policy"], [("A", 100, 1, 0.25), ("unused", 200, 5, 0.5)]
+    )
+    run_scoring(example, warehouse, AS_OF, rules, policy)
+    of_run = (200, 0.9, "GTQ", "sale,done", "1,5,7", "1,5,7")
+    assert_same_rows(
+        settings_table(warehouse).read(),
+        [
+            (AS_OF, "A", 100, 1, 0.25, 75.0, *of_run, 9, 5, False),
+            (AS_OF, "unused", 200, 5, 0.5, 50.0, *of_run, 0, 0, False),
+        ],
+    )
+    kept_rules, kept_policy = stored_settings(warehouse, AS_OF)
+    again = ScoringPlan(example.replacing(segment_policy=kept_policy), AS_OF, kept_rules)
+    assert kept_rules == rules
+    assert_same_rows(
+        warehouse.snapshots.conform(again.snapshot), rows_of(warehouse.snapshots.read())
+    )
+    with pytest.raises(ValueError, match="no settings of 2024-06-15"):
+        stored_settings(warehouse, PREVIOUS)
+
+
+def test_an_audit_names_what_a_stopped_rerun_left_at_odds(spark, example, warehouse):
+    ScoringRun(ScoringPlan(example, AS_OF), warehouse).publish()
+    assert {row[1:] for row in rows_of(audit_warehouse(warehouse))} == {(11, 0), (3, 0)}
+
+    fewer = [row for row in worked.TABLES["sales_orders"] if row[0] not in (3, 15)]
+    rerun = LedgerPlan(with_rows(example, sales_orders=fewer), AS_OF)
+    for table in ScoringRun(rerun, warehouse).table_writes():
+        if table == "rep_thresholds":
+            break
+    assert sum(failed for *_, failed in rows_of(audit_warehouse(warehouse))) == 10
+    assert_same_rows(
+        spark.read.parquet(warehouse.path("audit/failures")).drop("rep_name"),
+        [
+            (2, "recency_days", 0.0, 90.0, None),
+            (2, "frequency", 2.0, 1.0, None),
+            (2, "monetary", 200.0, 100.0, None),
+            (10, "recency_days", 29.0, 720.0, None),
+            (10, "frequency", 1.0, 0.0, None),
+            (10, "monetary", 5.0, 0.0, None),
+            (None, "threshold", 660.0, 680.0, "A"),
+            (None, "threshold", None, 5.0, "B"),
+            (None, "n_active", None, 1.0, "B"),
+            (None, "n_at_or_above", None, 1.0, "B"),
+        ],
+    )
+
 
 def test_a_resumed_backfill_keeps_what_is_stored(example, warehouse):
     before_any_entry = date(2022, 12, 31)

@@ -1,4 +1,7 @@
+import random
+from collections import Counter
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -9,7 +12,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import Crash, assert_same_rows, frame, rows_of, stored
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    at_scale,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    stored,
+)
 from tierwise import Extracts
 from tierwise.sources import schemas
 from tierwise.sources.extracts import SchemaMismatch
@@ -41,6 +53,14 @@ def test_extracts_read_the_same_in_every_format(spark, awkward_dir, tmp_path, fi
         assert_same_rows(copies[name], rows_of(original))
 
 
+def test_a_large_csv_of_orders_is_read_by_many_tasks(spark, awkward_dir, tmp_path):
+    original = Extracts(spark, awkward_dir)["sales_orders"]
+    original.coalesce(1).write.csv(f"{tmp_path}/sales_orders.csv", header=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        tasks = Extracts(spark, tmp_path, "csv")["sales_orders"].select(F.spark_partition_id())
+        assert tasks.count() == original.count() and tasks.distinct().count() > 5
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     frame(spark, "rep_id string", [("1",)]).write.parquet(f"{tmp_path}/reps.parquet")
     with pytest.raises(SchemaMismatch, match="rep_id should be bigint but is string.*rep_name"):
@@ -107,27 +127,73 @@ def add_up(old, changes):
     return old.unionByName(changes).groupBy("key").agg(F.sum("n").alias("n")).where("n != 0")
 
 
-def keyed(warehouse, buckets=None) -> KeyedTable:
-    return KeyedTable(warehouse.spark, warehouse.path("t"), COUNTS, ["key"], buckets)
+def keyed(warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.spark, warehouse.path("t"), COUNTS, ["key"])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    keyed(warehouse, buckets=5).replace(frame(spark, COUNTS, [(key, 1) for key in range(50)]))
-    table = keyed(warehouse)
-    before = {name for name in table.read().inputFiles() if name.endswith(".parquet")}
-    table.merge(stored(spark, COUNTS, [(7, 1)]), add_up)
-    assert len(before) == 5
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert_same_rows(table.read(), [(key, 1 + (key == 7)) for key in range(50)])
+def data_files(warehouse) -> set[Path]:
+    return set(Path(warehouse.root).rglob("*.parquet"))
+
+
+def test_a_small_merge_writes_little_and_reads_a_narrowed_scan(spark, warehouse, capsys):
+    keyed(warehouse).replace(spark.range(200_000).selectExpr("xxhash64(id) as key", "id as n"))
+    before = data_files(warehouse)
+    for path in Path(warehouse.path("t")).rglob("*.parquet"):
+        keys = pq.read_table(path, partitioning=None)["key"].to_pylist()
+        assert keys == sorted(keys)
+
+    changes = stored(spark, COUNTS, [(key, 10**6) for key in keys[::97][:20]])
+    keyed(warehouse).merge(changes, add_up)
+    assert before <= data_files(warehouse)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(warehouse) - before) == 40
+    assert keyed(warehouse).read().where("n >= 1000000").count() == 20
+    assert "GreaterThanOrEqual(key," in plan_of(keyed(warehouse).rows_of(changes), capsys)
+
+
+def test_layers_stay_few_and_keep_updates_and_deletions(spark, warehouse, large_scale):
+    dice, table, expected = random.Random(1), keyed(warehouse), Counter(range(2_000))
+    table.replace(frame(spark, COUNTS, list(expected.items())))
+    heights = []
+    for size in (1_500, 1, 1, 3, 1, 400, 2, 1):
+        changes = {key: dice.choice([-1, 1]) for key in dice.sample(range(size + 3), size)}
+        table.merge(stored(spark, COUNTS, list(changes.items())), add_up)
+        expected.update(changes)
+        assert_same_rows(table.read(), [row for row in expected.items() if row[1]])
+        heights.append(
+            len({path.parent for path in Path(f"{table.folder.path}_changes").rglob("*.parquet")})
+        )
+    assert 1 < max(heights) <= 3
+    table.compact()
+    plain = spark.read.parquet(warehouse.path("t")).select("key", "n")
+    assert_same_rows(plain, [row for row in expected.items() if row[1]])
 
 
-def test_a_merge_can_empty_a_bucket(spark, warehouse):
+def test_a_merge_can_empty_the_table(spark, warehouse):
     table = keyed(warehouse)
     table.merge(stored(spark, COUNTS, [(7, 1)]), add_up)
     table.merge(stored(spark, COUNTS, [(7, -1)]), add_up)
     assert rows_of(table.read()) == []
 
 
+@pytest.mark.parametrize("writes_done", [1, 2, 3])
+def test_a_batch_counts_once_wherever_its_compaction_crashed(spark, warehouse, writes_done):
+    changes, original = stored(spark, COUNTS, [(1, 1)]), PartitionedTable.replace_partitions
+    with at_scale(spark):
+        keyed(warehouse).merge(stored(spark, COUNTS, [(1, 1), (2, 5)]), add_up, batch_id=0)
+    writes = count(1)
+
+    def crash(*arguments):
+        original(*arguments)
+        if next(writes) == writes_done:
+            raise Crash
+
+    with patch.object(PartitionedTable, "replace_partitions", crash), pytest.raises(Crash):
+        keyed(warehouse).merge(changes, add_up, batch_id=1)
+    for batch_id in (1, 2):
+        keyed(warehouse).merge(changes, add_up, batch_id)
+        assert_same_rows(keyed(warehouse).read(), [(1, 1 + batch_id), (2, 5)])
+
+
 @pytest.mark.parametrize(
     "owner, step", [(Table, "replace"), (PartitionedTable, "replace_partitions")]
 )

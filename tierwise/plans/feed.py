@@ -20,7 +20,6 @@ CURRENT_ORDERS = """
     order_id bigint, ordered_at timestamp_ntz, contact_id bigint, currency_id bigint,
     amount double, rep_id bigint, state string, company_id bigint, origin string,
     changed_at timestamp_ntz, feed_id bigint"""
-COMPACT_AT_SHARE = 0.25
 _STARTED_FILE = "_started"
 
 
@@ -42,30 +41,22 @@ class CurrentOrders:
 
     Each row remembers the message it came from, so batches of messages can be split, reordered
     or replayed without changing the outcome.
-
-    Edits fall all over the history, so even a small batch would touch every bucket of the table.
-    They are therefore merged into a small companion table that reads take into account, and are
-    folded into the main table only once there are enough of them to be worth a rewrite.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, name: str = "current_orders", buckets: int | None = None
-    ):
-        spark, path, key = warehouse.spark, warehouse.path(name), ["order_id"]
-        self._main = KeyedTable(spark, path, CURRENT_ORDERS, key, buckets)
-        self._recent = KeyedTable(spark, f"{path}_recent", CURRENT_ORDERS, key, self._main.buckets)
+    def __init__(self, warehouse: Warehouse, name: str = "current_orders"):
+        path = warehouse.path(name)
+        self._table = KeyedTable(warehouse.spark, path, CURRENT_ORDERS, ["order_id"])
 
     def start_from(self, sales_orders: DataFrame) -> None:
         """Replace the table with one row per order of the extract."""
         orders = sales_orders.select("order_id", *feed.ORDER_FIELDS).distinct()
         unversioned = dict.fromkeys(feed.VERSION, F.lit(None))
-        self._main.replace(orders.withColumns({"origin": F.lit("kept"), **unversioned}))
-        self._recent.replace(self._recent.read().limit(0))
-        self._main.folder.write(_STARTED_FILE)
+        self._table.replace(orders.withColumns({"origin": F.lit("kept"), **unversioned}))
+        self._table.folder.write(_STARTED_FILE)
 
     def has_started(self) -> bool:
         """Whether ``start_from`` has finished once."""
-        return self._main.folder.has(_STARTED_FILE)
+        return self._table.folder.has(_STARTED_FILE)
 
     def merge_feed(self, raw_feed: DataFrame) -> None:
         """Apply the usable ones of a batch of raw messages. A replayed batch writes nothing."""
@@ -79,7 +70,7 @@ class CurrentOrders:
             edits: Stored, decoded versions, at most one per order.
         """
         version = F.struct(*feed.VERSION, *feed.ORDER_FIELDS)
-        stored = _overlaid(self._main.rows_of(edits), self._recent.rows_of(edits))
+        stored = self._table.rows_of(edits)
         in_extract = F.col("origin").isin("kept", "updated")
         # Nulls sort first in a struct, so any message beats an extract row or a missing one.
         return materialize(
@@ -91,19 +82,15 @@ class CurrentOrders:
 
     def apply(self, news: DataFrame) -> None:
         """Store the result of ``news_in``."""
-        self._recent.upsert(news.select("order_id", "new.*", "origin"))
-        if self._recent.folder.size() > COMPACT_AT_SHARE * self._main.folder.size():
-            self.compact()
+        self._table.upsert(news.select("order_id", "new.*", "origin"))
 
     def compact(self) -> None:
-        """Fold the recent edits into the main table, which any Parquet reader can then use."""
-        self._recent.recover()
-        self._main.upsert(self._recent.read())
-        self._recent.replace(self._recent.read().limit(0))
+        """Fold the recent edits into the table's folder, which any Parquet reader can then use."""
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """The orders, with ``origin``: 'kept' from the extract, 'updated' or 'inserted'."""
-        return _overlaid(self._main.read(), self._recent.read()).drop(*feed.VERSION)
+        return self._table.read().drop(*feed.VERSION)
 
 
 def stored_edits(raw_feed: DataFrame) -> DataFrame:
@@ -137,7 +124,3 @@ def rescore_after_feed(
             warehouse.order_facts.replace(plan.order_facts)
         publish_scores(plan, warehouse)
         return stored
-
-
-def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
-    return older.join(newer, "order_id", "left_anti").unionByName(newer)

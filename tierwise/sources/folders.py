@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,14 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
+def file_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes of each file that ``rows`` are read from."""
+    for uri in rows.inputFiles():
+        folder, _, name = unquote(uri).rpartition("/")
+        yield Folder(rows.sparkSession, folder).size(name)
+
+
 def has_small_files(rows: DataFrame, max_bytes: int) -> bool:
     """Whether ``rows`` come from files, and those hold at most ``max_bytes`` in all."""
-    files, total = rows.inputFiles(), 0
-    for uri in files:
-        folder, _, name = unquote(uri).rpartition("/")
-        total += Folder(rows.sparkSession, folder).size(name)
-        if total > max_bytes:
-            return False
-    return bool(files)
+    is_small = all(total <= max_bytes for total in accumulate(file_sizes(rows)))
+    return is_small and bool(rows.inputFiles())

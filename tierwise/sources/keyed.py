@@ -3,14 +3,18 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierwise.sources.folders import Folder
+from tierwise.sources.folders import file_sizes
 from tierwise.sources.tables import PartitionedTable, Table
 
-_BUCKETS_FILE = "_buckets"
+COMPACT_AT_SHARE = 0.25
+MAX_KEYS_TO_NARROW_BY = 20_000
+MAX_KEY_RANGES = 32
 _STAGED_FILE = "_staged_merge"
 _PUBLISHED_FILE = "_published_merge"
 
@@ -61,31 +65,39 @@ class MergedTable(PartitionedTable):
             return {}
 
 
-class KeyedTable(MergedTable):
-    """A table split into hash buckets of its key; a merge rewrites only the buckets it touches.
+class KeyedTable:
+    """A table in which a merge writes only the keys that it changes.
+
+    The folder itself holds one plain copy of the rows, sorted by key, as of the last compaction.
+    Newer rows lie in layers in the folder ``PATH_changes``, and ``read`` lays them over it. A new
+    layer absorbs those that are not much larger than itself, so their number stays logarithmic.
+    Once they reach ``COMPACT_AT_SHARE`` of the table, they are folded into it.
 
     Args:
-        buckets: Fixed when the table is created. The default is one per core of the cluster.
+        key: Columns that are never null. The first is a number or a date. A key may have many rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        buckets: int | None = None,
-    ):
-        stored = Folder(spark, path).read(_BUCKETS_FILE)
-        self.buckets = int(stored or buckets or spark.sparkContext.defaultParallelism)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.key = list(key)
-        super().__init__(spark, path, schema, "bucket", F.pmod(F.xxhash64(*key), self.buckets))
-        self.create()
+        self.conform = Table(spark, path, schema).conform
+        self._base = _Layers(spark, path, schema, self.key)
+        self._changes = _Layers(spark, f"{path}_changes", f"{schema}, is_live boolean", self.key)
+        self.folder = self._base.folder
 
-    def create(self) -> None:
-        if not self.folder.read(_BUCKETS_FILE):
-            self.folder.write(_BUCKETS_FILE, str(self.buckets).encode())
-        super().create()
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(F.lit(True))
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of these stored keys. For few keys, most of the table is skipped."""
+        self._last_batch()
+        nearby = self._current(around(keys, self.key[0]))
+        return nearby.join(keys.select(*self.key), self.key, "left_semi")
+
+    def has_merged(self, batch_id: int | None) -> bool:
+        """Whether this batch of a stream is in the table already."""
+        last = self._last_batch()
+        return batch_id is not None and last is not None and batch_id <= last
 
     def merge(
         self,
@@ -99,27 +111,98 @@ class KeyedTable(MergedTable):
             changes: Stored rows with the key columns, few per key.
             batch_id: The number of a stream's batch. A batch already merged is skipped.
         """
-        if self.has_merged(batch_id) or not (touched := self._buckets_of(changes)):
+        if not (self.has_merged(batch_id) or changes.isEmpty()):
+            self._write(changes, combine(self.rows_of(changes), changes), batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace or add stored ``rows`` by their key, without reading those they replace."""
+        if not (self.has_merged(batch_id) or rows.isEmpty()):
+            self._write(rows, rows, batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows``, which must not be read from the table, its whole content."""
+        if not self.has_merged(batch_id):
+            self._changes.clear(self._last_batch())
+            self._base.write(rows, 0, batch_id)
+
+    def compact(self) -> None:
+        """Fold the layers into the table's own folder, which any Parquet reader can then use."""
+        last = self._last_batch()
+        if self._changes.sizes():
+            self._base.write(self.read(), 0, last)
+            self._changes.clear(last)
+
+    def _write(self, changes: DataFrame, rows: DataFrame, batch_id: int | None) -> None:
+        keys, rows = changes.select(*self.key), self.conform(rows)
+        size, layers = sum(file_sizes(changes)), self._changes.sizes()
+        is_due = (size + sum(layers)) / COMPACT_AT_SHARE > sum(self._base.sizes())
+        if is_due and not layers:
+            kept = self.read().join(keys, self.key, "left_anti")
+            self._base.write(kept.unionByName(rows), 0, batch_id)
             return
-        stored, keys = self.read_partitions(touched), changes.select(*self.key)
-        combined = self.conform(combine(stored.join(keys, self.key, "left_semi"), changes))
-        kept = stored.join(keys, self.key, "left_anti")
-        self.rewrite(kept.unionByName(combined), touched, batch_id)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace or add stored ``rows`` by their key."""
-        self.merge(rows, lambda _replaced, new: new)
+        # A key that has lost all its rows leaves one that is not live, to hide the older ones.
+        top = len(layers)
+        new = keys.distinct().join(rows.withColumn("is_live", F.lit(True)), self.key, "left")
+        while layers and layers[-1] < 2 * size:
+            size += layers.pop()
+        if len(layers) < top:
+            absorbed = self._changes.read_partitions(range(len(layers), top))
+            new = self._newest(absorbed.unionByName(new.withColumn("layer", F.lit(top))))
+        self._changes.write(new, len(layers), batch_id)
+        if is_due:
+            self.compact()
+
+    def _current(self, wanted: Column) -> DataFrame:
+        rows = self._base.read().where(wanted)
+        if self._changes.partitions():
+            changes = self._changes.read().where(wanted)
+            live = self._newest(changes).where("is_live").drop("is_live")
+            rows = rows.join(changes, self.key, "left_anti").unionByName(live)
+        return self.conform(rows)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        top = F.max("layer").over(Window.partitionBy(*self.key))
+        return changes.withColumn("top", top).where("layer = top").drop("top")
+
+    def _last_batch(self) -> int | None:
+        """Finish any interrupted write, and return the last batch that is in the table."""
+        written = (layers.recover() for layers in (self._base, self._changes))
+        return max((batch_id for batch_id in written if batch_id is not None), default=None)
+
+
+class _Layers(MergedTable):
+    """A stack of sets of rows, each sorted by key into as many files as its size calls for."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]):
+        super().__init__(spark, path, f"{schema}, layer int", "layer")
+        self.key = key
+        self.create()
 
-    def has_merged(self, batch_id: int | None) -> bool:
-        """Whether this batch of a stream is in the table already."""
-        last = self.recover()
-        return batch_id is not None and last is not None and batch_id <= last
+    def sizes(self) -> list[int]:
+        """The bytes of each layer, from the bottom."""
+        return [self.folder.size(f"layer={layer}") for layer in range(len(self.partitions()))]
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of these keys, read from their buckets only."""
-        self.recover()
-        stored = self.read_partitions(self._buckets_of(keys))
-        return stored.join(keys.select(*self.key), self.key, "left_semi")
+    def write(self, rows: DataFrame, layer: int, batch_id: int | None) -> None:
+        """Put ``rows`` in place of this layer and all above it."""
+        replaced = range(layer, len(self.partitions()))
+        self.rewrite(rows.withColumn("layer", F.lit(layer)), replaced, batch_id)
 
-    def _buckets_of(self, keys: DataFrame) -> list[int]:
-        return keys.agg(F.collect_set(self.partition_value)).first()[0]
+    def clear(self, batch_id: int | None) -> None:
+        if self.partitions():
+            self.write(self.read().limit(0), 0, batch_id)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy("layer", *self.key)
+
+
+def around(keys: DataFrame, column: str) -> Column:
+    """A few ranges that hold all values of a column, by which a sorted table's scan skips pages."""
+    found = keys.select(column).dropna().limit(MAX_KEYS_TO_NARROW_BY + 1).toArrow()[0]
+    if len(found) > MAX_KEYS_TO_NARROW_BY or not len(found):
+        return F.lit(len(found) > 0)
+    values = sorted(found.unique().to_pylist())
+    gaps = sorted(nlargest(MAX_KEY_RANGES - 1, pairwise(values), lambda gap: gap[1] - gap[0]))
+    ends = [values[0], *(end for gap in gaps for end in gap), values[-1]]
+    ranges = zip(ends[::2], ends[1::2])
+    return F.expr(" or ".join(f"`{column}` between '{low}' and '{high}'" for low, high in ranges))

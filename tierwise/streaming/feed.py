@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import elapsed_days
 from tierwise.functions.money import money_sum
 from tierwise.operators import feed
-from tierwise.operators.joins import lookup
 from tierwise.operators.metrics import look_back
-from tierwise.operators.orders import contact_directory
 from tierwise.plans.feed import CurrentOrders
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Warehouse
-from tierwise.streaming.job import BatchLog, PlannedStreamJob, StreamJob, first_arrivals
+from tierwise.streaming.job import BatchLog, PlannedStreamJob, StreamJob, arrivals, with_new_ids
 
 FEED_ORDERS = """
     order_id bigint, feed_id bigint, changed_at timestamp_ntz, ordered_at timestamp_ntz,
@@ -40,12 +38,13 @@ class FeedUpsertStream(StreamJob):
         self.quarantine = BatchLog(self.spark, quarantine, REJECTED_MESSAGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = feed.decode_messages(stream)
-        return first_arrivals(messages.drop("contact_name", "currency_name", "rep_name"))
+        messages = feed.decode_messages(stream).drop("contact_name", "currency_name", "rep_name")
+        return with_new_ids(messages, stream.select("feed_id"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(feed.rejected(batch), batch_id)
-        edits = feed.newest_versions(feed.accepted(batch), F.count("*").alias("n_versions"))
+        new = arrivals(batch, "feed_id").where("is_new")
+        self.quarantine.append(feed.rejected(new), batch_id)
+        edits = feed.newest_versions(feed.accepted(new), F.count("*").alias("n_versions"))
         self.orders.merge(materialize(edits), _keep_newest_and_count, batch_id)
 
     def read(self) -> DataFrame:
@@ -69,8 +68,6 @@ class AmendedMetricsStream(PlannedStreamJob):
         self.orders = CurrentOrders(warehouse, "live_amended_orders")
         self.customers = self.keyed_table(self.name, AMENDED_METRICS, "customer_id")
         self._roster = plan.roster.select("customer_id", "segment", "window_days")
-        directory = contact_directory(plan.extracts["contacts"], self._roster)
-        self._directory = self.stored_lookup("directory", directory)
         if not self.customers.has_merged(_BEFORE_FIRST_BATCH):
             self._store_starting_point()
 
@@ -79,10 +76,11 @@ class AmendedMetricsStream(PlannedStreamJob):
         return messages.select("order_id", *feed.VERSION, *feed.ORDER_FIELDS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.report_orders_ahead(batch, batch_id)
         # Customers come first: once the orders are merged, a repeat of the batch holds no news.
         news = self.orders.news_in(materialize(feed.newest_versions(batch)))
-        signed = news.unpivot([], ["old", "new"], "role", "version").selectExpr(
-            "version.*", "if(role = 'new', 1, -1) as sign"
+        signed = news.unpivot("order_id", ["old", "new"], "role", "version").selectExpr(
+            "order_id", "version.*", "if(role = 'new', 1, -1) as sign"
         )
         self.customers.merge(materialize(self._daily_totals(signed)), _apply_changes, batch_id)
         self.orders.apply(news)
@@ -94,12 +92,12 @@ class AmendedMetricsStream(PlannedStreamJob):
         self.orders.start_from(self.plan.extracts["sales_orders"])
         totals = self._daily_totals(self.orders.read().withColumn("sign", F.lit(1)))
         everyone = _metrics(totals.unionByName(self._roster, allowMissingColumns=True))
-        self.customers.rewrite(everyone, self.customers.partitions(), _BEFORE_FIRST_BATCH)
+        self.customers.replace(everyone, _BEFORE_FIRST_BATCH)
 
     def _daily_totals(self, signed: DataFrame) -> DataFrame:
         """What signed order versions add to each customer, per day of that customer's window."""
         plan = self.plan
-        owned = lookup(plan.qualifying(signed), self._directory, ["contact_id"], "inner")
+        owned = self.lookups.credit(plan.qualifying(signed))
         inside = look_back(owned, [plan.as_of], plan.lookback_days).where("age <= window_days")
         return (
             plan.rates.convert(inside)

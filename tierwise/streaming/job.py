@@ -2,24 +2,31 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierwise.functions.dates import through_day
+from tierwise.operators import orders
+from tierwise.operators.joins import lookup
+from tierwise.operators.reps import with_own_rep
 from tierwise.plans.scoring import ScoringPlan
+from tierwise.session import default_settings
 from tierwise.sources import schemas
 from tierwise.sources.folders import Folder
-from tierwise.sources.keyed import KeyedTable
+from tierwise.sources.keyed import KeyedTable, MergedTable, around
 from tierwise.sources.scratch import materialize, scratch_scope
-from tierwise.sources.tables import PartitionedTable, Table
+from tierwise.sources.tables import Table
 from tierwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOG_PART_BYTES = 16 << 20
 _TERMS_FILE = "_terms"
+_AS_OF_FILE = "_as_of"
 
 # State has an entry per order, so it belongs on disk and is checkpointed as a log of changes.
 _STATE_DEFAULTS = {
@@ -44,6 +51,7 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self._keyed_tables: list[KeyedTable] = []
 
     def read_source(self, folder: str, **options) -> DataFrame:
         """Watch a folder for Parquet files of the job's source table, with its declared schema."""
@@ -65,7 +73,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        with _state_defaults(self.spark):
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.start()
 
     @abstractmethod
@@ -80,11 +88,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def keyed_table(
-        self, name: str, schema: str, *key: str, buckets: int | None = None
-    ) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
         """Open one of the job's tables, creating it if it is missing."""
-        return KeyedTable(self.spark, self.warehouse.path(name), schema, key, buckets)
+        self._keyed_tables.append(KeyedTable(self.spark, self.warehouse.path(name), schema, key))
+        return self._keyed_tables[-1]
+
+    def compact(self) -> None:
+        """While the job is stopped, bring its tables up to date for plain Parquet readers too."""
+        for table in self._keyed_tables:
+            table.compact()
+
+    def hold_to(self, terms: str) -> None:
+        """Note what the job's running results rest on, and refuse to resume on other terms."""
+        folder = Folder(self.spark, self.warehouse.path(f"lookups/{self.name}"))
+        if not (started_with := folder.read(_TERMS_FILE).decode()):
+            folder.write(_TERMS_FILE, terms.encode())
+        elif started_with != terms:
+            raise ValueError(f"{self.name} holds totals for {started_with}; use a new warehouse")
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed once and moves to the job's own session, because Spark turns
@@ -107,61 +127,107 @@ class PlannedStreamJob(StreamJob):
             raise ValueError("a stream keeps its results for one as-of date")
         super().__init__(warehouse)
         self.plan = plan
-        folder = Folder(self.spark, warehouse.path(f"lookups/{self.name}"))
-        terms, started_with = f"{plan.as_of} and {plan.rules}", folder.read(_TERMS_FILE).decode()
-        if not started_with:
-            folder.write(_TERMS_FILE, terms.encode())
-        elif started_with != terms:
-            raise ValueError(f"{self.name} holds totals for {started_with}; use a new warehouse")
+        self.hold_to(f"{plan.as_of} and {plan.rules}")
+        self.lookups = Lookups(plan, warehouse.path(f"lookups/{self.name}"))
         # All batches share these, so they must not end up in the scratch space of the first.
         plan.prepare(*self.shared_stages)
 
-    def stored_lookup(self, name: str, rows: DataFrame) -> DataFrame:
-        """Derive a lookup from the static tables once, for all batches and restarts."""
-        table = Table(self.spark, self.warehouse.path(f"lookups/{self.name}/{name}"), rows.schema)
-        if not table.is_written():
-            table.replace(rows)
+    def report_orders_ahead(self, rows: DataFrame, batch_id: int) -> None:
+        """Warn of the sales that are left out because they are dated after the as-of day."""
+        is_ahead = orders.is_sale(self.plan.rules) & ~through_day("ordered_at", self.plan.as_of)
+        if ahead := rows.where(is_ahead).select("order_id").distinct().count():
+            message = "%s leaves out %d orders of batch %d that are dated after %s"
+            log.warning(message, self.name, ahead, batch_id, self.plan.as_of)
+
+
+class Lookups:
+    """What a stream needs of the static tables at a plan's date, stored for all its batches."""
+
+    def __init__(self, plan: ScoringPlan, path: str):
+        self._plan, self._path = plan, path
+
+    @cached_property
+    def roster(self) -> DataFrame:
+        """The customers to score, with their policy and their own rep."""
+        plan = self._plan
+        return self._stored("roster", lambda: with_own_rep(plan.roster, plan.extracts["contacts"]))
+
+    def credit(self, rows: DataFrame) -> DataFrame:
+        """The stored order rows of segmented customers, with customer, segment and any policy.
+
+        A small batch is broadcast to those pages of the sorted directory that can match it.
+        """
+        nearby = self._directory.where(around(rows, "contact_id"))
+        return lookup(rows, nearby, ["contact_id"], "inner", identity="order_id")
+
+    @cached_property
+    def _directory(self) -> DataFrame:
+        def derive() -> DataFrame:
+            segmented = self._plan.listed.where("segment is not null")
+            terms = segmented.select("customer_id", "segment", "window_days", "recency_limit")
+            return orders.contact_directory(self._plan.extracts["contacts"], terms)
+
+        return self._stored("directory", lambda: derive().orderBy("contact_id"))
+
+    def _stored(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        spark, path, day = self._plan.extracts.spark, f"{self._path}/{name}", str(self._plan.as_of)
+        if Folder(spark, path).read(_AS_OF_FILE).decode() == day:
+            return spark.read.parquet(path)
+        rows = derive()
+        table = Table(spark, path, rows.schema)
+        table.replace(rows)
+        table.folder.write(_AS_OF_FILE, day.encode())
         return table.read()
 
 
-class BatchLog(PartitionedTable):
-    """An append-only table with a partition per batch, so a repeated batch replaces itself."""
+class BatchLog(MergedTable):
+    """An append-only table that takes each batch of a stream once.
+
+    A batch joins the last partition until that holds ``LOG_PART_BYTES``, so the number of files
+    follows the rows and not the batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, batch_id bigint", "batch_id")
+        super().__init__(spark, path, f"{schema}, part int", "part")
         self.create()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        """Store the rows of one batch, unless they are there already."""
+        if (last := self.recover()) is not None and batch_id <= last:
+            return
+        part = max(map(int, self.partitions()), default=-1)
+        if part < 0 or self.folder.size(f"part={part}") >= LOG_PART_BYTES:
+            part += 1
+        added = self.conform(rows.withColumn("part", F.lit(part)))
+        self.rewrite(self.read_partitions([part]).union(added), [part], batch_id)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("part")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the 'update' output mode.
+def with_new_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add to each batch of ``rows`` a row per ``new_id``: an id that no earlier batch has brought.
 
-    This is ``dropDuplicates`` written as an aggregation, which merges copies before the shuffle,
-    so a flood of one row does not land on one task. ``current_timestamp`` is fixed per batch,
-    also on a replay, so a row is new while all its copies bear the same stamp.
+    This is ``dropDuplicates`` on the one column of ``ids``, written as an aggregation in 'update'
+    mode. That merges copies before the shuffle, so a flood of one row does not land on one task,
+    and the state holds nothing but ids. ``current_timestamp`` is fixed per batch, also on a replay,
+    so an id is new while all its copies bear the same stamp.
 
     There is no watermark, because a copy or a late order may arrive after any delay.
     """
-    return (
-        stream.withColumn("stamp", F.current_timestamp())
-        .groupBy(*stream.columns)
+    new = (
+        ids.toDF("new_id")
+        .withColumn("stamp", F.current_timestamp())
+        .groupBy("new_id")
         .agg((F.min("stamp") == F.max("stamp")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
     )
+    return rows.unionByName(new.select("new_id"), allowMissingColumns=True)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a query copies them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def arrivals(batch: DataFrame, identity: str) -> DataFrame:
+    """From a batch of ``with_new_ids``, each row once, with its ``copies`` and ``is_new``."""
+    new = batch.where("new_id is not null").selectExpr(f"new_id as {identity}", "true as is_new")
+    rows = batch.where("new_id is null").drop("new_id")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return materialize(distinct.join(new, identity, "left").fillna({"is_new": False}))

@@ -3,36 +3,32 @@
 The jobs keep running results, and never read an order again after its batch.
 """
 
-from functools import cached_property
+from abc import abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.analytics.history import lapses
-from tierwise.functions.dates import day_of, elapsed_days
+from tierwise.functions.dates import day_of, midnight
 from tierwise.functions.money import money_sum
-from tierwise.operators import metrics, orders
-from tierwise.operators.joins import HotKeys, lookup
-from tierwise.operators.scores import CutPoints
+from tierwise.operators.orders import is_sale
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.sources import schemas
 from tierwise.sources.scratch import materialize
-from tierwise.sources.tables import DatedTable
 from tierwise.sources.warehouse import Warehouse
-from tierwise.streaming.job import BatchLog, PlannedStreamJob, first_arrivals
+from tierwise.streaming.job import BatchLog, PlannedStreamJob, arrivals, with_new_ids
+from tierwise.streaming.totals import CUSTOMER_TOTALS, RunningTotals
 
 LATE_AFTER_HOURS = 24
 
-CUSTOMER_TOTALS = """
-    customer_id bigint, segment string, last_order_at timestamp_ntz, recency_days bigint,
-    frequency bigint, monetary double, last_order_id bigint, last_rep_id bigint"""
 LIVE_TIERS = """
     snapshot_date date, customer_id bigint, rep_name string, segment string,
     r_score bigint, f_score bigint, m_score bigint, tier string"""
 DAILY_VOLUME = """
     segment string, order_day date, n_orders bigint, n_buyers bigint, n_late bigint,
     volume double"""
-DAILY_BUYERS = "segment string, order_day date, customer_id bigint"
+DAILY_BUYERS = "order_day date, customer_id bigint"
 PURCHASE_DAYS = "customer_id bigint, segment string, recency_limit bigint, marks array<date>"
 LAPSE_ALERTS = """
     customer_id bigint, last_purchase date, segment string, returned_on date,
@@ -40,27 +36,34 @@ LAPSE_ALERTS = """
 
 
 class OrderStream(PlannedStreamJob):
-    """A job on ``sales_orders`` rows. By default it sees each qualifying order once.
-
-    Orders outside the lookback are dropped first, so the state holds only those inside it.
-    """
+    """A job on ``sales_orders`` rows. Its state holds the ids of the orders in the lookback."""
 
     source = "sales_orders"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(self.plan.qualifying(stream).drop("state", "company_id"))
+        ids = self.plan.qualifying(stream).select("order_id")
+        return with_new_ids(self.from_lookback_on(stream), ids)
+
+    def from_lookback_on(self, stream: DataFrame) -> DataFrame:
+        """The qualifying rows, and those that are only dated too late."""
+        is_late_enough = F.col("ordered_at") >= midnight(self.plan.lookback_start)
+        return stream.where(is_sale(self.plan.rules) & is_late_enough)
 
-    def facts_of(self, batch: DataFrame) -> DataFrame:
-        """The batch's orders of segmented customers, converted."""
-        return self.plan.convert(lookup(batch, self._directory, ["contact_id"], "inner"))
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.report_orders_ahead(batch, batch_id)
+        self.add(self.plan.qualifying(self.orders_in(batch)), batch_id)
+
+    def orders_in(self, batch: DataFrame) -> DataFrame:
+        """Each order of a batch once, with its ``copies`` there and whether it ``is_new``."""
+        return arrivals(batch, "order_id")
 
-    @cached_property
-    def _directory(self) -> DataFrame:
-        return self.stored_lookup("directory", self.plan.directory)
+    @abstractmethod
+    def add(self, orders: DataFrame, batch_id: int) -> None:
+        """Apply the qualifying ones of a batch's orders to the job's tables."""
 
-    @cached_property
-    def _roster(self) -> DataFrame:
-        return self.stored_lookup("roster", self.plan.roster)
+    def new_facts(self, orders: DataFrame) -> DataFrame:
+        """The new orders of segmented customers, converted."""
+        return self.plan.convert(self.lookups.credit(orders.where("is_new")))
 
 
 class OrderFactsStream(OrderStream):
@@ -72,11 +75,11 @@ class OrderFactsStream(OrderStream):
         super().__init__(plan, warehouse)
         self.facts = BatchLog(self.spark, warehouse.path(self.name), schemas.ORDER_FACTS)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.facts.append(self.facts_of(batch), batch_id)
+    def add(self, orders: DataFrame, batch_id: int) -> None:
+        self.facts.append(self.new_facts(orders), batch_id)
 
     def read(self) -> DataFrame:
-        return self.facts.read().drop("batch_id")
+        return self.facts.read()
 
 
 class CustomerMetricsStream(OrderStream):
@@ -86,44 +89,14 @@ class CustomerMetricsStream(OrderStream):
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         super().__init__(plan, warehouse)
-        self.totals = self.keyed_table(self.name, CUSTOMER_TOTALS, "customer_id")
+        table = self.keyed_table(self.name, CUSTOMER_TOTALS, "customer_id")
+        self.totals = RunningTotals(plan, self.lookups, table)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Rows that say what they add: ``new_orders`` to frequency and ``copies`` to spend."""
-        rows = self.plan.qualifying(stream).drop("state", "company_id", "recorded_at")
-        new = first_arrivals(rows)
-        if not self.plan.rules.repeats_add_money:
-            return new.selectExpr("*", "1 as new_orders", "1 as copies")
-        every_row = rows.selectExpr("*", "0 as new_orders", "1 as copies")
-        return every_row.unionByName(new.selectExpr("*", "1 as new_orders", "0 as copies"))
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        plan = self.plan
-        busy = HotKeys(batch, "contact_id")
-        credited = orders.credit_to_customers(batch, plan.extracts["contacts"], busy)
-        aged = metrics.look_back(credited, [plan.as_of], plan.lookback_days)
-        converted = plan.rates.convert(aged)
-        totals = converted.groupBy("customer_id").agg(
-            *metrics.latest_order(metrics.order_sequence()),
-            *metrics.window_totals(plan.windows, F.col("new_orders")),
-        )
-        gains = metrics.in_own_window(self._roster.join(totals, "customer_id"), plan.windows)
-        self.totals.merge(materialize(gains), self._add_up, batch_id)
+    def add(self, orders: DataFrame, batch_id: int) -> None:
+        self.totals.add(orders, batch_id)
 
     def read(self) -> DataFrame:
-        return self.totals.read().where("frequency > 0").drop("last_order_id", "last_rep_id")
-
-    def _add_up(self, stored: DataFrame, gains: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(gains, allowMissingColumns=True)
-            .groupBy("customer_id", "segment")
-            .agg(
-                *metrics.latest_of_latest(),
-                F.sum("frequency").alias("frequency"),
-                money_sum("monetary").alias("monetary"),
-            )
-            .withColumn("recency_days", elapsed_days("last_order_at", self.plan.as_of))
-        )
+        return self.totals.table.read().where("frequency > 0").drop("last_order_id", "last_rep_id")
 
 
 class TierRefreshStream(CustomerMetricsStream):
@@ -133,20 +106,14 @@ class TierRefreshStream(CustomerMetricsStream):
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         super().__init__(plan, warehouse)
-        self.tiers = DatedTable(self.spark, warehouse.path("live_tiers"), LIVE_TIERS)
-        self.tiers.create()
+        self.tiers = self.keyed_table("live_tiers", LIVE_TIERS, "customer_id")
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        super().update(batch, batch_id)
-        plan = self.plan
-        totals = self.totals.read().drop("segment", "recency_days")
-        everyone = plan.with_reps(self._roster, totals)
-        customers = materialize(metrics.with_recency(everyone.fillna(0, ["frequency", "monetary"])))
-        scored = CutPoints(customers, [plan.rules.spend_quantile]).score()
-        self.tiers.replace_dates(scored, [plan.as_of])
+    def add(self, orders: DataFrame, batch_id: int) -> None:
+        super().add(orders, batch_id)
+        self.totals.publish_changed_scores(self.tiers, batch_id)
 
     def read(self) -> DataFrame:
-        return self.tiers.read_partitions([self.plan.as_of]).drop("snapshot_date")
+        return self.tiers.read().drop("snapshot_date")
 
 
 class DailyVolumeStream(OrderStream):
@@ -156,13 +123,15 @@ class DailyVolumeStream(OrderStream):
 
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         super().__init__(plan, warehouse)
-        self.days = self.keyed_table(self.name, DAILY_VOLUME, "segment", "order_day", buckets=1)
-        self.buyers = BatchLog(self.spark, warehouse.path("live_daily_buyers"), DAILY_BUYERS)
+        self.days = self.keyed_table(self.name, DAILY_VOLUME, "order_day", "segment")
+        self.buyers = self.keyed_table(
+            "live_daily_buyers", DAILY_BUYERS, "order_day", "customer_id"
+        )
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, orders: DataFrame, batch_id: int) -> None:
         is_late = F.expr(f"recorded_at > ordered_at + interval {LATE_AFTER_HOURS} hours")
         visits = materialize(
-            self.facts_of(batch)
+            self.new_facts(orders)
             .groupBy("segment", day_of("ordered_at").alias("order_day"), "customer_id")
             .agg(
                 F.count("*").alias("n_orders"),
@@ -171,15 +140,11 @@ class DailyVolumeStream(OrderStream):
             )
         )
         # A buyer adds to its day only in the first batch that shows it buying on that day.
-        # Buyers are stored in order of days, so the scan can skip the days outside a batch.
-        key = ["order_day", "customer_id"]
-        same_days = F.col("order_day").isin(visits.agg(F.collect_set("order_day")).first()[0])
-        earlier = self.buyers.read().where(same_days & (F.col("batch_id") < batch_id))
-        uncounted = visits.join(earlier.join(visits, key, "left_semi"), key, "left_anti")
-        self.buyers.append(uncounted.orderBy(*key), batch_id)
-
-        new_buyers = self.buyers.read_partitions([batch_id]).withColumn("n_buyers", F.lit(1))
-        self.days.merge(materialize(_add_up_days(visits, new_buyers)), _add_up_days, batch_id)
+        # Days come first: once the buyers are stored, a repeat of the batch finds none new.
+        counted = self.buyers.rows_of(visits).withColumn("n_buyers", F.lit(0))
+        gains = visits.join(counted, self.buyers.key, "left").fillna({"n_buyers": 1})
+        self.days.merge(materialize(_add_up_days(gains)), _add_up_days, batch_id)
+        self.buyers.upsert(visits, batch_id)
 
     def read(self) -> DataFrame:
         return self.days.read()
@@ -200,24 +165,30 @@ class LapseAlertStream(OrderStream):
         self.alerts = self.keyed_table(self.name, LAPSE_ALERTS, "customer_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.plan.qualifying(stream).select("contact_id", "ordered_at")
+        return self.from_lookback_on(stream)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        plan = self.plan
-        new_days = orders.calendar_marks(batch, plan.extracts["contacts"], day_of("ordered_at"))
-        buyers = materialize(self.days.conform(new_days.join(self._roster, "customer_id")))
+    def orders_in(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def add(self, orders: DataFrame, batch_id: int) -> None:
+        buyers = materialize(
+            self.lookups.credit(orders)
+            .where("recency_limit is not null")
+            .groupBy("customer_id", "segment", "recency_limit")
+            .agg(F.collect_set(day_of("ordered_at")).alias("marks"))
+        )
         self.days.merge(buyers, _unite_days, batch_id)
-        current = lapses(self.days.rows_of(buyers), plan.as_of)
+        current = lapses(self.days.rows_of(buyers), self.plan.as_of)
         self.alerts.merge(buyers, lambda _withdrawn, _buyers: current, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
 
-def _add_up_days(some: DataFrame, others: DataFrame) -> DataFrame:
+def _add_up_days(*parts: DataFrame) -> DataFrame:
     counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_orders", "n_buyers", "n_late")]
     return (
-        some.unionByName(others, allowMissingColumns=True)
+        reduce(DataFrame.unionByName, parts)
         .groupBy("segment", "order_day")
         .agg(*counts, money_sum("volume").alias("volume"))
     )

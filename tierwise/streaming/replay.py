@@ -29,4 +29,5 @@ def replay(job: StreamJob, extracts: Extracts, deliveries: int = 3) -> DataFrame
             if folder.has(waiting := f"waiting/delivery={number}"):
                 folder.rename(waiting, f"arrived/{number}")
                 job.start(job.read_source(f"{folder.path}/arrived/*")).awaitTermination()
+    job.compact()
     return job.read()
