@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,12 +70,13 @@ def large_scale(spark):
 
 
 @pytest.fixture(scope="session")
-def outcomes_on(request, spark, data_dir, awkward_dir, empty_dir):
+def outcomes_on(request, spark, data_dir, awkward_dir, empty_dir, example_dir):
     """Runs the named queries that the selected tests ask for, a few at a time.
 
     The awkward extracts also take the ways that are meant for huge tables.
     """
     folders = {"sample": str(data_dir / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    folders["example"] = example_dir
     tests = request.session.items
     asked = [test.callspec.params for test in tests if "outcome" in test.fixturenames]
 

@@ -1,8 +1,10 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows, sql_rows
+from tierwise.analytics.approximate import buyers_in_periods
 from tierwise.cli import main
 from tierwise.queries.catalogue import QUERIES
 
@@ -21,6 +23,8 @@ def test_scoring_history_and_reports(run):
     assert "|2024-06-15|11|" in run("backfill 2024-05-31 2024-06-15 INPUT STORE")
     run("spells STORE")
     assert "|rfm_snapshots|11|" in run("score --as-of 2024-06-30 INPUT STORE")
+    assert "|monetary|11|0|" in run("check STORE")
+    assert "|2024-06-30|A|180|31|0.6|" in run("settings STORE")
     assert "|1|2024-06-30|NULL|A|RFM|1|true|" in run("spells STORE")
     assert "|Q1,945|" in run("report --as-of 2024-06-30 --period-from 2024-05-01 STORE")
     assert "|customer10|rep_1|" in run("export --as-of 2024-06-30 --segments B STORE")
@@ -53,8 +57,43 @@ def test_a_stream_stops_when_it_has_caught_up(run, example_dir):
     assert "|1|A|2024-06-3010:00:00|-1|2|900.0|" in printed
 
 
+def test_a_stream_with_a_fixed_date_must_be_given_one(run, capsys):
+    with pytest.raises(SystemExit):
+        run("stream tiers INPUT STORE --arrivals inbox")
+    assert "tiers needs --as-of" in capsys.readouterr().err
+
+
+def test_a_named_query_takes_a_date_and_rules(run, tmp_path):
+    rules = tmp_path / "rules.toml"
+    rules.write_text("selling_companies = [7]")
+    assert "|3|2|2024-01-01|0.25|" in run("query latest_rates --as-of 2024-05-01 INPUT")
+    assert "|3|4|2024-06-20|2.0|" in run("query latest_rates INPUT --rules", str(rules))
+
+
+def test_clusters_kept_by_a_query_assign_customers_of_a_later_date(spark, run, warehouse):
+    run("query customer_clusters --as-of 2024-03-31 INPUT STORE")
+    model = set(Path(warehouse.path("models")).rglob("*.parquet"))
+    assert "|2024-06-30|3|" in run("clusters --as-of 2024-06-30 --keep-models INPUT STORE")
+    assert set(Path(warehouse.path("models")).rglob("*.parquet")) == model
+    with pytest.raises(FileExistsError, match="not empty"):
+        run("query customer_clusters INPUT STORE")
+
+
+def test_sketches_kept_by_a_query_answer_other_periods(spark, run, warehouse):
+    run("query approx_period_buyers --as-of 2024-06-30 INPUT STORE")
+    sketches, march = spark.read.parquet(warehouse.path("daily_buyer_sketches")), date(2024, 3, 1)
+    assert_same_rows(buyers_in_periods(sketches, [(march, march)]), [("A", march, march, 3, 3)])
+
+
+def test_the_cube_kept_by_a_query_answers_a_filter(spark, run, warehouse):
+    run("query portfolio_kpis_by_filter --as-of 2024-06-20 INPUT STORE")
+    cube = spark.read.parquet(warehouse.path("report/headline_cube"))
+    of_rep = cube.where("rep_name = 'rep_2' and segment is null and tier is null")
+    assert of_rep.first().volume == 160
+
+
 def test_a_named_query_is_saved(spark, run, example_dir, tmp_path):
-    run("query latest_rates INPUT --output", str(tmp_path / "rates"))
+    run("query latest_rates --as-of 2024-06-30 INPUT --output", str(tmp_path / "rates"))
     saved = spark.read.parquet(str(tmp_path / "rates"))
     assert_same_rows(saved, sql_rows(example_dir, "FROM $latest_rates"))
 

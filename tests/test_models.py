@@ -19,19 +19,20 @@ from tests.support import (
     stored,
     table_of,
 )
-from tests.worked_example import AS_OF
+from tests.worked_example import AS_OF, order
 from tierwise import Extracts, ScoringPlan
 from tierwise.functions.dates import through_day
 from tierwise.functions.tiers import TIERS
-from tierwise.models.clusters import AXES, ClusterModel
+from tierwise.models.clusters import AXES, CENTRE_AXES, ClusterModel
 from tierwise.models.forecasts import RepurchaseForecast, SpendForecast, behaviour
 from tierwise.models.lifetimes import PARAMETERS, alive_probabilities
 from tierwise.models.segment_suggestion import suggest_segments
 from tierwise.queries import models
-from tierwise.queries.common import TRIAL_DATE
+from tierwise.queries.common import DEFAULTS
 from tierwise.sources.schemas import EXTRACTS
 
 METRICS = "customer_id bigint, recency_days bigint, frequency bigint, monetary double"
+TRIAL_DATE = DEFAULTS.trial_date
 TRIAL_OUTCOMES = "FROM $trial_outcomes"
 
 
@@ -96,6 +97,57 @@ def test_stored_clusters_assign_later_customers(spark, warehouse):
     assert set(found["r_z"]) == set(found["m_z"]) == {0}
 
 
+@of_query("cluster_migration")
+def test_customers_of_both_dates_go_to_the_nearest_centre_learned_at_the_first(outcome):
+    found = outcome.table
+    then, now = (found[found["as_of"] == day] for day in (TRIAL_DATE, AS_OF))
+    in_march = f"WITH run_dates AS (SELECT DATE '{TRIAL_DATE}' AS snapshot_date)"
+    in_march += " FROM $standardised_metrics"
+    assert_same_rows(tuples(then, "customer_id", *AXES), sql_rows(outcome.folder, in_march))
+    active = sql_rows(outcome.folder, "SELECT customer_id FROM $customer_metrics WHERE active")
+    assert_same_rows(tuples(now, "customer_id"), active)
+
+    earlier = now["customer_id"].map(dict(tuples(then, "customer_id", "cluster_id")))
+    assert list(now["cluster_prev"].astype("Int64")) == list(earlier.astype("Int64"))
+    assert then["cluster_prev"].isna().all()
+    points, own = (found[list(axes)].to_numpy(float) for axes in (AXES, CENTRE_AXES))
+    for centre in np.unique(own, axis=0):
+        to_own, to_other = (((points - at) ** 2).sum(axis=1) for at in (own, centre))
+        assert (to_own <= to_other + 1e-9).all()
+
+
+def test_unfinished_fits_are_kept_and_reported(spark, data_dir, warehouse, caplog):
+    plan = ScoringPlan(Extracts(spark, data_dir / "sf0.01"), AS_OF)
+    customers = behaviour(plan.extracts, AS_OF)
+    for kind in (RepurchaseForecast, SpendForecast):
+        model = kind(warehouse, max_iterations=1)
+        model.train(customers)
+        assert rows_of(model.summary.read().select("is_fitted", "converged")) == [(True, False)]
+        assert table_of(model.predict(customers))[kind.output].nunique() > 100
+    ClusterModel(warehouse).train(plan.stored_metrics.where("active"), max_iterations=1)
+    alive_probabilities(plan.purchase_days, AS_OF, max_steps=1)
+    assert caplog.text.count("did not converge in 1 ") == 4
+
+
+def test_every_complete_period_is_learned_from(example):
+    orders = frame(example.spark, EXTRACTS["sales_orders"], [order(1, "2023-01-07", 10, 5)])
+    periods = behaviour(example.replacing(sales_orders=orders), AS_OF).where("outcome_known")
+    assert_same_rows(
+        periods[["snapshot_date"]], [(AS_OF - timedelta(90 * n),) for n in range(1, 7)]
+    )
+
+
+def test_twenty_labelled_buyers_are_enough_to_learn_from(example):
+    buyers = range(1000, 1020)
+    tables = {
+        "sales_orders": [order(n, "2024-06-01", n, n * 1000 if n % 2 else n / 100) for n in buyers],
+        "customer_segments": [(n, n, "", "AB"[n % 2], date(2024, 1, 1)) for n in buyers],
+    }
+    frames = {name: frame(example.spark, EXTRACTS[name], rows) for name, rows in tables.items()}
+    found = table_of(suggest_segments(ScoringPlan(example.replacing(**frames), AS_OF)))
+    assert len(found) == 20 and (found["suggested_segment"] == found["segment"]).all()
+
+
 @pytest.mark.parametrize(
     "query, forecast, limit",
     [("repurchase_model", "probability", 1), ("spend_forecast", "predicted_volume", 1e12)],

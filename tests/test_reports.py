@@ -9,7 +9,13 @@ from tests.support import assert_same_rows, frame, rows_of
 from tests.worked_example import AS_OF, MOVEMENTS, PREVIOUS
 from tierwise import Extracts, ScoringPlan, Warehouse
 from tierwise.operators import portfolio
-from tierwise.plans.report import ReportPlan, Selection, export_rep_lists, write_report
+from tierwise.plans.report import (
+    ReportPlan,
+    Selection,
+    export_rep_lists,
+    serve_requests,
+    write_report,
+)
 from tierwise.plans.scoring_run import ScoringRun
 from tierwise.sources import schemas
 
@@ -48,6 +54,8 @@ def test_a_chosen_period_changes_figures_but_not_tiers(published):
     assert {row["period_recency"] for row in listed if not row["period_orders"]} == {212}
     assert report_table(published, "segment_tiers") == []
     assert report_table(published, "date_bounds")[0]["first_date"] == date(2023, 12, 1)
+    described = tuple(report_table(published, "description")[0].values())
+    assert described == (AS_OF, date(2024, 5, 1), AS_OF, None, None, None, "All customers")
 
 
 def test_a_report_for_one_rep(published):
@@ -61,10 +69,35 @@ def test_a_report_for_one_rep(published):
     assert len(report_table(published, "filter_options")) == 1 + 3 + 9
 
 
-@pytest.mark.parametrize("choice", [{"tiers": ["rfm"]}, {"period_to": PREVIOUS}])
-def test_a_selection_that_can_match_nothing_is_refused(choice):
-    with pytest.raises(ValueError):
-        Selection(AS_OF, period_from=AS_OF, **choice)
+def test_an_unknown_tier_is_refused():
+    with pytest.raises(ValueError, match="unknown tiers"):
+        Selection(AS_OF, tiers=["rfm"])
+
+
+def test_requests_are_held_inside_the_orders_or_refused(published):
+    first, new_year, today = date(2023, 12, 1), date(2024, 1, 1), date(2025, 3, 1)
+    requests = {
+        1: {"period_to": new_year},  # The default start, a year ago, lies after it.
+        2: {"period_from": date.min, "period_to": date.max, "rep": "rep_2", "segments": ["A", "B"]},
+        3: {"period_from": AS_OF, "tiers": ["RFM", "F"]},
+        4: {"period_from": AS_OF, "period_to": PREVIOUS},
+        5: {"period_to": date(2023, 11, 30)},
+        6: {"period_from": date(2024, 7, 1), "period_to": PREVIOUS},
+    }
+    assert_same_rows(
+        serve_requests(published, today, requests).drop("snapshot_date"),
+        [
+            (1, "stored", first, new_year, None, None, None, "All customers", 11, 1, 1998.0),
+            (2, "stored", first, AS_OF, "rep_2", "A,B", None, "rep_2 · A · B", 4, 4, 160.0),
+            (3, "stored", AS_OF, AS_OF, None, None, "RFM,F", "All customers", 2, 1, 500.0),
+            (4, "inverted", *[None] * 9),
+            (5, "outside", *[None] * 9),
+            (6, "outside", *[None] * 9),
+        ],
+    )
+    assert {path.name for path in Path(published.path("reports")).iterdir()} == {"1", "2", "3"}
+    with pytest.raises(ValueError, match="after it ends"):
+        write_report(published, Selection(AS_OF, **requests[4]))
 
 
 def test_an_empty_selection_reports_zeros(published):

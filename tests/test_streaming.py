@@ -1,6 +1,8 @@
 """Streaming jobs that crash in the middle of a batch and are started again."""
 
 import random
+from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -8,14 +10,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import Crash, arrow_table, assert_same_rows, sql_rows, write_extracts
-from tests.worked_example import AS_OF, PREVIOUS
-from tierwise import Extracts, ScoringPlan
+from tests.support import (
+    Crash,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    sql_rows,
+    stored,
+    write_extracts,
+)
+from tests.worked_example import AS_OF, PREVIOUS, order
+from tierwise import Extracts, ScoringPlan, Warehouse
 from tierwise.cli import STREAMS
 from tierwise.sources.schemas import EXTRACTS
 from tierwise.sources.tables import PartitionedTable
+from tierwise.streaming import job as jobs
 from tierwise.streaming.feed import FeedUpsertStream
 from tierwise.streaming.replay import replay
+from tierwise.streaming.rollover import DayRolloverStream
 
 DEFINITIONS = {
     "order-facts": "stream_order_facts",
@@ -25,6 +40,7 @@ DEFINITIONS = {
     "lapse-alerts": "stream_lapse_alerts",
     "feed-orders": "stream_feed_upsert",
     "amended-metrics": "stream_amended_metrics",
+    "rolling-scores": "stream_day_rollover",
 }
 
 
@@ -71,17 +87,63 @@ def test_each_batch_counts_once_despite_crashes(spark, awkward_dir, warehouse, t
     assert_same_rows(run(open_job()), expected(rows))
 
 
-def test_rejected_messages_are_quarantined_once(spark, awkward_dir, warehouse):
+def test_rejected_messages_are_quarantined_once(spark, awkward_dir):
+    warehouse = Warehouse.temporary(spark)
     job = FeedUpsertStream(warehouse)
     before = spark.conf.getAll
     replay(job, Extracts(spark, awkward_dir))
     assert spark.conf.getAll == before
-    assert job.quarantine.partitions() == ["0", "1", "2"]
-    quarantined = job.quarantine.read().drop("batch_id")
-    assert_same_rows(quarantined, sql_rows(awkward_dir, "FROM $order_feed_rejects"))
+    assert_same_rows(job.quarantine.read(), sql_rows(awkward_dir, "FROM $order_feed_rejects"))
+    assert len(list(Path(job.quarantine.path).rglob("*.parquet"))) == 1
+    state = spark.read.format("statestore").load(warehouse.path(f"checkpoints/{job.name}"))
+    assert state.schema["key"].dataType.names == ["new_id"]
+    assert "string" not in state.schema.simpleString()
 
 
 def test_a_job_refuses_to_resume_for_another_date(example, warehouse):
     STREAMS["customer-metrics"](ScoringPlan(example, AS_OF), warehouse)
     with pytest.raises(ValueError, match="holds totals for 2024-06-30"):
         STREAMS["customer-metrics"](ScoringPlan(example, PREVIOUS), warehouse)
+
+
+def test_orders_dated_after_a_fixed_as_of_day_are_reported(example, warehouse, caplog):
+    replay(STREAMS["order-facts"](ScoringPlan(example, AS_OF), warehouse), example, deliveries=1)
+    assert "leaves out 1 orders of batch 0 that are dated after 2024-06-30" in caplog.text
+
+
+def test_the_day_rolls_over_with_the_stream(example, warehouse, tmp_path):
+    def deliver(name: str, recorded_at: str, *orders) -> dict:
+        rows = [(*row[:-1], datetime.fromisoformat(recorded_at)) for row in orders]
+        pq.write_table(arrow_table(EXTRACTS["sales_orders"], rows), arrivals / f"{name}.parquet")
+        job.start(job.read_source(str(arrivals))).awaitTermination()
+        active = job.read().where("frequency > 0")
+        return {
+            row[0]: row[1:] for row in rows_of(active["customer_id", "recency_days", "monetary"])
+        }
+
+    job, arrivals = DayRolloverStream(example, warehouse), tmp_path / "arrivals"
+    arrivals.mkdir()
+    expiring, ahead = order(1, "2024-01-02", 1, 10), order(2, "2024-07-01", 2, 20)
+    assert deliver("first", "2024-06-30 23:59:59", expiring, ahead) == {1: (180, 10)}
+    assert deliver("late copies", "2024-06-01", expiring, ahead) == {1: (180, 20)}
+    draft = order(3, "2024-06-01", 3, 5, state="draft")
+    assert deliver("next day", "2024-07-01", draft) == {2: (0, 40)}
+    assert_same_rows(job.progress.read(), [(0, AS_OF, 1), (1, AS_OF, 1), (2, date(2024, 7, 1), 0)])
+
+
+def test_a_small_batch_meets_the_directory_without_a_shuffle(spark, data_dir, warehouse, capsys):
+    plan = ScoringPlan(Extracts(spark, data_dir / "sf0.1"), AS_OF)
+    batch = stored(spark, EXTRACTS["sales_orders"], [order(1, "2024-06-01", 1, 10)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        credited = jobs.Lookups(plan, warehouse.path("lookups")).credit(batch)
+        steps = plan_of(credited, capsys)
+    assert "hashpartitioning" not in steps and "contacts.parquet" not in steps
+    assert "LessThanOrEqual(contact_id,1)" in steps and credited.count() == 1
+
+
+def test_a_log_starts_a_new_part_only_when_the_last_is_full(spark, warehouse):
+    log = jobs.BatchLog(spark, warehouse.path("log"), "n bigint")
+    for batch_id, part_bytes in [(0, 1), (1, 1 << 20), (1, 1), (2, 1), (3, 1 << 20)]:
+        with patch.object(jobs, "LOG_PART_BYTES", part_bytes):
+            log.append(frame(spark, "n bigint", [(batch_id,)]), batch_id)
+    assert_same_rows(spark.read.parquet(log.path), [(0, 0), (1, 0), (2, 1), (3, 1)])

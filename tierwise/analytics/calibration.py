@@ -19,6 +19,7 @@ RECENCY_COVERAGE_PERCENT = 90
 WINDOW_COVERAGE_PERCENT = 99
 CYCLES_PER_WINDOW = 4
 WINDOW_STEP_DAYS = 30
+MIN_GAPS_FOR_WINDOW = 100  # With fewer, the 99% gap is simply the longest.
 
 
 def purchase_cycles(purchase_days: DataFrame) -> DataFrame:
@@ -44,8 +45,9 @@ def calibrate_windows(plan: ScoringPlan) -> DataFrame:
     order history. It covers 99% of the gaps between purchases, so that customers it calls
     inactive rarely come back. And it holds four long purchase cycles (the 90% gap), so that
     frequency has enough orders to tell customers apart. It is never longer than the history,
-    and ``limited_by_history`` says when that cut it short. The last two columns rate the
-    current window, and are null for a segment that has none yet.
+    and ``limited_by_history`` says when it is that length instead. ``thin_evidence`` marks a
+    suggestion from too few gaps to rely on. The last two columns rate the current window, and are
+    null for a segment that has none yet.
     """
     days = calendar_marks(plan.order_history(), plan.extracts["contacts"], day_of("ordered_at"))
     listed = plan.listed.where("segment is not null")
@@ -70,6 +72,7 @@ def calibrate_windows(plan: ScoringPlan) -> DataFrame:
         "return_days",
         F.least(wanted, "history_days").alias("suggested_window_days"),
         (wanted > F.col("history_days")).alias("limited_by_history"),
+        (F.col("n_gaps") < MIN_GAPS_FOR_WINDOW).alias("thin_evidence"),
         "window_days",
         "covered_percent",
     )

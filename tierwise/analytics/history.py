@@ -10,10 +10,12 @@ from tierwise.functions.dates import day_of, days_before, is_past_midnight, mont
 from tierwise.functions.display import percent
 from tierwise.functions.money import money_sum
 from tierwise.operators import metrics, reps
+from tierwise.operators.joins import Summary
 from tierwise.operators.orders import calendar_marks, with_next_mark
-from tierwise.operators.scores import COHORT, METRICS, CutPoints
+from tierwise.operators.scores import COHORT, CutPoints
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.sources.scratch import materialize
+from tierwise.sources.tables import DatedTable
 
 
 def tier_steps(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -90,42 +92,125 @@ def changed_customers(versions: Mapping[str, DataFrame], compared: Sequence[str]
     )
 
 
-def letter_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row per tier letter that a customer gained or lost between two snapshots, and why.
+def letter_changes(plan: ScoringPlan) -> DataFrame:
+    """One row per tier letter that a customer gained or lost between the plan's two dates, and why.
 
-    ``cause`` is the first that applies: 'segment_changed'; 'rep_changed', which matters for M
-    only; 'own_metric' when the customer's own figure moved that way; or else 'bar_moved', when
-    the other customers shifted the percentile or the threshold.
+    The later date is also scored at the exchange rates of the earlier, in the same pass over the
+    orders. ``cause`` is the first that applies:
+
+    * 'segment_changed', or 'rep_changed', which matters for M only.
+    * 'exchange_rates': at the old rates the letter would not have changed.
+    * 'own_metric': the customer's new figure changes the letter against the old bar.
+    * 'bar_moved': its old figure does so against the new bar, which other customers have shifted.
+    * 'both': neither would have been enough alone.
     """
-    state = F.struct("segment", "rep_name", "active", "tier", *METRICS)
-    was, now = F.col("was"), F.col("now")
+    states = _standings(plan)
+    was, steady, now = map(F.col, ("was", "steady", "now"))
+
+    def change_of(letter: str) -> Column:
+        def holds(state: Column) -> Column:
+            return state["tier"].contains(letter)
 
-    def differs(field: str) -> Column:
-        return was[field] != now[field]
+        def explains(figure: Column, bar: Column) -> Column:
+            reaches = figure[f"{letter}_figure"] >= bar[f"{letter}_bar"]
+            return F.coalesce(reaches, F.lit(False)) == holds(now)
 
-    def change_of(letter: str, metric: str) -> Column:
-        step = now["tier"].contains(letter).cast("int") - was["tier"].contains(letter).cast("int")
-        progress = (now[metric] - was[metric]) * (-1 if metric == "recency_days" else 1)
         cause = (
-            F.when(differs("segment"), "segment_changed")
-            .when(differs("rep_name") & (letter == "M"), "rep_changed")
-            .when(differs("active") | (progress * step > 0), "own_metric")
-            .otherwise("bar_moved")
+            F.when(was["segment"] != now["segment"], "segment_changed")
+            .when((was["rep_name"] != now["rep_name"]) & (letter == "M"), "rep_changed")
+            .when(holds(steady) != holds(now), "exchange_rates")
+            .when((was["active"] != now["active"]) | explains(steady, was), "own_metric")
+            .when(explains(was, steady), "bar_moved")
+            .otherwise("both")
         )
-        change = F.when(step > 0, "gained").when(step < 0, "lost")
+        change = F.when(holds(now) > holds(was), "gained").when(holds(now) < holds(was), "lost")
         return F.struct(F.lit(letter).alias("letter"), change.alias("change"), cause.alias("cause"))
 
+    return states.select(
+        "customer_id",
+        "now.segment",
+        was["tier"].alias("tier_prev"),
+        "now.tier",
+        F.inline(F.array(*map(change_of, "RFM"))),
+    ).where("change is not null")
+
+
+def _standings(plan: ScoringPlan) -> DataFrame:
+    """Each customer with its figures and bars: as it ``was``, ``now``, and at ``steady`` rates."""
+    earlier, later = plan.dates
+    day, version = F.col("snapshot_date"), F.col("version")
+    versions = F.explode(F.when(day == earlier, F.lit(["was"])).otherwise(F.lit(["steady", "now"])))
+
+    def later_in(*names: str) -> Column:
+        return F.when(version.isin(*names), later).otherwise(earlier)
+
+    plan.prepare("busy_contacts", "rates")
+    orders = plan.distinct_orders(plan.earliest_start)
+    orders = metrics.look_back(orders, plan.dates, plan.lookback_days)
+    orders = orders.withColumn("version", versions).withColumn("sequence", metrics.order_sequence())
+    converted = plan.rates.convert(orders.withColumn("snapshot_date", later_in("now")))
+    cuts = _score_versions(
+        plan, versions, converted.withColumn("snapshot_date", later_in("steady", "now"))
+    )
+
+    scored, cohort = cuts.score(), ["version", "segment"]
+    frequent = scored.where("is_frequent").groupBy(*cohort)
+    frequency_bars = frequent.agg(F.min("frequency").alias("F_bar"))
+    spend_bars = cuts.thresholds().selectExpr(*cohort, "rep_name", "threshold as M_bar")
+    scored = Summary.of(frequency_bars).attach_to(scored, cohort, "left")
+    scored = Summary.of(spend_bars).attach_to(scored, [*cohort, "rep_name"], "left")
+    state = F.expr(
+        "struct(segment, rep_name, active, tier, -recency_days as R_figure,"
+        " -recency_limit as R_bar, frequency as F_figure, F_bar, monetary as M_figure, M_bar)"
+    )
+    return scored.groupBy("customer_id").agg(
+        *[F.max(F.when(version == name, state)).alias(name) for name in ("was", "steady", "now")]
+    )
+
+
+def _score_versions(plan: ScoringPlan, versions: Column, dated_orders: DataFrame) -> CutPoints:
+    """Score the roster once per ``version``, each on the orders that are marked with it."""
+    roster = reps.with_own_rep(plan.roster, plan.extracts["contacts"])
+    keys = [*metrics.CUSTOMER_AT_DATE, "version"]
+    measured = metrics.with_metrics(
+        roster.withColumn("version", versions), dated_orders, plan.windows, keys
+    )
+    customers = reps.assign_reps(measured, plan.extracts["reps"])
+    stored = materialize(customers.drop("last_order_at"))
+    return CutPoints(stored, [plan.rules.spend_quantile], cohort=[*COHORT, "version"])
+
+
+def threshold_changes(thresholds: DatedTable) -> DataFrame:
+    """Each stored spend threshold beside that of the same rep and segment on the date before.
+
+    That is the date before in the whole table, so a portfolio that was absent then is 'new'.
+    Thresholds are compared at five decimals, which keeps rounding noise from showing as a move.
+    """
+    dates, portfolio = thresholds.dates(), ["rep_name", "segment"]
+    rows = thresholds.read()
+    place = F.array_position(F.lit(dates).cast("array<date>"), F.col("snapshot_date"))
+    previous = F.get(F.lit(dates).cast("array<date>"), (place - 2).cast("int"))
+    earlier = rows.selectExpr(
+        "snapshot_date as previous_date",
+        *portfolio,
+        "threshold as threshold_prev",
+        "n_active as n_active_prev",
+    )
+    new, old = (F.col(name).try_cast("decimal(37,5)") for name in ("threshold", "threshold_prev"))
+    change = (new - old).cast("double")
+    movement = F.when(old.isNull(), "new").when(new > old, "up").when(new < old, "down")
     return (
-        before.select("customer_id", state.alias("was"))
-        .join(after.select("customer_id", state.alias("now")), "customer_id")
+        rows.withColumn("previous_date", previous)
+        .join(earlier, ["previous_date", *portfolio], "left")
         .select(
-            "customer_id",
-            "now.segment",
-            was["tier"].alias("tier_prev"),
-            "now.tier",
-            F.inline(F.array(*map(change_of, "RFM", METRICS))),
+            *rows.columns,
+            "previous_date",
+            "threshold_prev",
+            "n_active_prev",
+            change.alias("threshold_change"),
+            F.try_divide(100 * change, F.abs(old).cast("double")).alias("change_percent"),
+            movement.otherwise("stable").alias("movement"),
         )
-        .where("change is not null")
     )
 
 
@@ -136,16 +221,8 @@ def restate_late_orders(plan: ScoringPlan) -> DataFrame:
     """
     both = F.lit(["then", "now"])
     seen_by = F.when(through_day("recorded_at", plan.as_of), both).otherwise(F.lit(["now"]))
-    roster = reps.with_own_rep(plan.roster, plan.extracts["contacts"])
-    measured = metrics.with_metrics(
-        roster.withColumn("version", F.explode(both)),
-        plan.dated_orders.withColumn("version", F.explode(seen_by)),
-        plan.windows,
-        keys=[*metrics.CUSTOMER_AT_DATE, "version"],
-    )
-    customers = reps.assign_reps(measured, plan.extracts["reps"])
-    stored = materialize(customers.drop("last_order_at"))
-    scored = CutPoints(stored, [plan.rules.spend_quantile], cohort=[*COHORT, "version"]).score()
+    orders = plan.dated_orders.withColumn("version", F.explode(seen_by))
+    scored = _score_versions(plan, F.explode(both), orders).score()
     versions = {name: scored.where(F.col("version") == name) for name in ("then", "now")}
     return changed_customers(versions, ["recency_days", "frequency", "monetary", "tier"])
 

@@ -168,12 +168,13 @@ def amount_outliers(distinct_facts: DataFrame, factor: int = 20, min_orders: int
     )
 
 
-def rate_exposure(plan: ScoringPlan) -> DataFrame:
+def rate_exposure(plan: ScoringPlan, stale_after_days: int = 31) -> DataFrame:
     """Per order currency: the lookback's volume, and how trustworthy the rate behind it is.
 
     Scoring counts an unusable rate as 1 without complaint. ``rate_status`` tells where it does:
     'no_currency' on the order, 'no_quote' (right only for the base currency) or 'blank_quote'
-    (the newest is null or zero). Otherwise it is 'quoted', and ``rate_age_days`` shows stale rates.
+    (the newest is null or zero). A usable quote is 'quoted', or 'stale' if it is older than
+    ``stale_after_days``.
     """
     tables = plan.extracts
     volumes = (
@@ -183,9 +184,11 @@ def rate_exposure(plan: ScoringPlan) -> DataFrame:
     )
     as_entered = tables["fx_rates"].select("rate_id", F.col("rate").alias("entered"))
     quotes = latest_rates(tables["fx_rates"], [plan.as_of], plan.rules).join(as_entered, "rate_id")
+    age = F.datediff(F.lit(plan.as_of), "rate_date").cast("long")
     status = (
         F.when(F.col("currency_id").isNull(), "no_currency")
         .when(F.col("rate_id").isNull(), "no_quote")
+        .when((F.col("entered") != 0) & (age > stale_after_days), "stale")
         .when(F.col("entered") != 0, "quoted")
         .otherwise("blank_quote")
     )
@@ -196,7 +199,7 @@ def rate_exposure(plan: ScoringPlan) -> DataFrame:
             "currency_id",
             "code",
             status.alias("rate_status"),
-            F.datediff(F.lit(plan.as_of), "rate_date").cast("long").alias("rate_age_days"),
+            age.alias("rate_age_days"),
             "n_rows",
             "volume",
         )

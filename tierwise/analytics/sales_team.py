@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import month_of
+from tierwise.functions.dates import day_of, month_of
 from tierwise.functions.display import percent
 from tierwise.functions.money import money_sum, round_money
 from tierwise.operators import metrics, reps
@@ -44,9 +44,11 @@ def overdue_call_list(snapshot: DataFrame, calls_per_rep: int) -> DataFrame:
 def expiring_recency(scored: DataFrame, days_ahead: int) -> DataFrame:
     """Recent customers that stop being recent within ``days_ahead`` days unless they order.
 
-    ``recent_until`` is the last as-of date at which they are still within their segment's limit.
+    ``recent_until`` is the last as-of date at which they are still within their segment's limit
+    and their last order is still within its window.
     """
-    days_left = F.col("recency_limit") - F.col("recency_days")
+    age = F.datediff("snapshot_date", day_of("last_order_at"))
+    days_left = F.least(F.col("recency_limit") - F.col("recency_days"), F.col("window_days") - age)
     return scored.where(F.col("is_recent") & (days_left < days_ahead)).select(
         "customer_id",
         "customer_name",

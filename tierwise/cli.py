@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics.quality import audit_sources
 from tierwise.functions.tiers import TIERS
+from tierwise.models.clusters import AXES, ClusterModel
 from tierwise.models.forecasts import RepurchaseForecast, SpendForecast, behaviour
 from tierwise.plans import feed
+from tierwise.plans.audit import audit_warehouse
 from tierwise.plans.backfill import DATES_PER_PASS, backfill
 from tierwise.plans.report import Selection, export_rep_lists, write_report
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.plans.scoring_run import run_scoring
+from tierwise.plans.settings import settings_table
 from tierwise.plans.spells import update_spells
 from tierwise.queries.catalogue import QUERIES
+from tierwise.queries.common import Setup
 from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.session import build_session
 from tierwise.sources.extracts import FILE_FORMATS, Extracts
@@ -24,6 +28,7 @@ from tierwise.sources.warehouse import Warehouse
 from tierwise.streaming import feed as feed_streams
 from tierwise.streaming import orders as order_streams
 from tierwise.streaming.job import StreamJob
+from tierwise.streaming.rollover import DayRolloverStream
 
 STREAMS: dict[str, Callable[[ScoringPlan, Warehouse], StreamJob]] = {
     "order-facts": order_streams.OrderFactsStream,
@@ -31,9 +36,11 @@ STREAMS: dict[str, Callable[[ScoringPlan, Warehouse], StreamJob]] = {
     "tiers": order_streams.TierRefreshStream,
     "daily-volume": order_streams.DailyVolumeStream,
     "lapse-alerts": order_streams.LapseAlertStream,
-    "feed-orders": lambda _plan, warehouse: feed_streams.FeedUpsertStream(warehouse),
     "amended-metrics": feed_streams.AmendedMetricsStream,
+    "feed-orders": lambda _plan, warehouse: feed_streams.FeedUpsertStream(warehouse),
+    "rolling-scores": lambda plan, store: DayRolloverStream(plan.extracts, store, plan.rules),
 }
+UNDATED_STREAMS = ("feed-orders", "rolling-scores")
 
 
 def _rules(path: str) -> Rules:
@@ -50,8 +57,8 @@ _ARGUMENTS = {
     "job": {"choices": STREAMS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries below"},
     "--arrivals": {"required": True, "help": "folder to watch"},
-    "--as-of": {**_DAY, "default": datetime.now(UTC).date(), "help": "default: today, in UTC"},
-    "--compact": {"action": "store_true", "help": "fold recent edits in right away"},
+    "--as-of": {**_DAY, "help": "default: today, in UTC, except for streams"},
+    "--compact": {"action": "store_true", "help": "fold recent changes into the tables at the end"},
     "--dates-per-pass": {"type": int, "default": DATES_PER_PASS, "help": "dates scored together"},
     "--every": {"help": "trigger interval, like '5 minutes'; without it, stop when caught up"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one batch"},
@@ -98,6 +105,14 @@ class Commands:
         """Score every customer at one date and publish snapshot, facts and thresholds."""
         return run_scoring(self.extracts, self.warehouse, self.options.as_of, self.options.rules)
 
+    def check(self) -> DataFrame:
+        """Check that the newest stored snapshot, the order facts and the thresholds agree."""
+        return audit_warehouse(self.warehouse, self.options.rules)
+
+    def settings(self) -> DataFrame:
+        """Show the policy and rules that each stored date was scored with."""
+        return settings_table(self.warehouse).read().orderBy("snapshot_date", ascending=False)
+
     def backfill(self) -> DataFrame:
         """Store the snapshots that are missing for a list of dates."""
         o = self.options
@@ -150,21 +165,34 @@ class Commands:
         columns = ("snapshot_date", "customer_id", "segment", "probability", "predicted_volume")
         return self.warehouse.store("forecasts", forecasts.select(*columns))
 
+    def clusters(self) -> DataFrame:
+        """Store the behaviour cluster of each active customer."""
+        o = self.options
+        active = ScoringPlan(self.extracts, o.as_of, o.rules).stored_metrics.where("active")
+        model = ClusterModel(self.warehouse)
+        if not o.keep_models:
+            model.train(active)
+        assigned = model.assign(active).select("snapshot_date", "customer_id", *AXES, "cluster_id")
+        return self.warehouse.store("customer_clusters", assigned)
+
     def stream(self) -> DataFrame:
         """Run or resume a streaming job on the Parquet files that arrive in a folder."""
         o = self.options
         job = STREAMS[o.job](ScoringPlan(self.extracts, o.as_of, o.rules), self.warehouse)
         arrivals = job.read_source(o.arrivals, maxFilesPerTrigger=o.files_per_batch)
         job.start(arrivals, o.every).awaitTermination()
+        if o.compact:
+            job.compact()
         return job.read()
 
     def query(self) -> DataFrame:
-        """Run a named query, and optionally save its result in a new folder."""
-        rows = QUERIES[self.options.name](self.spark, self.options.input)
-        if not self.options.output:
+        """Run a named query, and optionally keep its result and its tables in new folders."""
+        o = self.options
+        rows = QUERIES[o.name](self.spark, o.input, Setup(o.as_of, o.rules, o.warehouse, o.format))
+        if not o.output:
             return rows
-        rows.write.parquet(self.options.output)
-        return self.spark.read.parquet(self.options.output)
+        rows.write.parquet(o.output)
+        return self.spark.read.parquet(o.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -172,7 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tierwise", description="RFM customer analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, *arguments: str, epilog: str | None = None) -> None:
+    def add(command: Callable, *arguments: str, epilog: str | None = None):
         subcommand = subcommands.add_parser(
             command.__name__.replace("_", "-"),
             help=command.__doc__,
@@ -183,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         for argument in arguments:
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
+        return subcommand
 
     tables = ("--input", "--format", "--warehouse")
     scoring = (*tables, "--as-of", "--rules")
@@ -191,6 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(Commands.audit, "--input", "--format")
     add(Commands.score, *scoring)
+    add(Commands.check, "--warehouse", "--rules")
+    add(Commands.settings, "--warehouse")
     add(Commands.backfill, "dates", *tables, "--rules", "--dates-per-pass")
     add(Commands.spells, "--warehouse", "--rebuild")
     add(Commands.register, "database", "--warehouse")
@@ -200,14 +231,23 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.merge_feed, *tables, "--compact")
     add(Commands.rescore, *scoring)
     add(Commands.forecast, *scoring, "--keep-models")
-    add(Commands.stream, "job", *scoring, "--arrivals", "--every", "--files-per-batch")
-    add(Commands.query, "name", "--input", "--output", epilog=purposes)
+    add(Commands.clusters, *scoring, "--keep-models")
+    add(Commands.stream, "job", *scoring, "--arrivals", "--every", "--files-per-batch", "--compact")
+    query = ("name", "--input", "--format", "--as-of", "--rules", "--output")
+    add(Commands.query, *query, epilog=purposes).add_argument(
+        "--warehouse", help="new folder in which to keep the query's tables and models"
+    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the start of its result."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if not getattr(options, "as_of", None):
+        if options.command is Commands.stream and options.job not in UNDATED_STREAMS:
+            parser.error(f"{options.job} needs --as-of; rolling-scores follows the date by itself")
+        options.as_of = datetime.now(UTC).date()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tierwise").setLevel(logging.INFO)
     spark = build_session(f"tierwise {options.command.__name__}")

@@ -1,6 +1,6 @@
 """Calendar arithmetic on zone-less UTC timestamps, independent of the session time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,17 @@ def days_before(day: date, days: int) -> date:
     return date.fromordinal(max(1, day.toordinal() - days))
 
 
+def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of the day's month, or of one so many months later."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
+
+def year_before(day: date) -> date:
+    """The same day a year earlier; for a leap day, the last of February."""
+    return min(month_start(day, -12) + timedelta(day.day - 1), month_start(day, -11) - timedelta(1))
+
+
 def day_of(moment: str) -> Column:
     """The calendar date of a timestamp column."""
     return F.col(moment).cast("date")

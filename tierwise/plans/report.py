@@ -3,10 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from itertools import zip_longest
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierwise.functions.tiers import TIERS
 from tierwise.operators import portfolio
@@ -18,6 +21,19 @@ from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.tables import overwrite
 from tierwise.sources.warehouse import Warehouse
 
+DESCRIPTION = """
+    snapshot_date date, period_from date, period_to date, rep_name string, segments string,
+    tiers string, title string"""
+_ANSWER_FIGURES = "n_customers bigint, n_buyers bigint, volume double"
+
+
+class PeriodRefused(ValueError):
+    """A period that lies 'outside' the stored orders, or is 'inverted'; ``status`` says which."""
+
+    def __init__(self, status: str, reason: str):
+        super().__init__(f"the period {reason}")
+        self.status = status
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -36,8 +52,12 @@ class Selection:
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.tiers) - set(TIERS)):
             raise ValueError(f"unknown tiers {unknown}; choose from {', '.join(TIERS)}")
-        if self.period_from and self.period_to and self.period_from > self.period_to:
-            raise ValueError(f"the period starts on {self.period_from}, after it ends")
+
+    @property
+    def title(self) -> str:
+        """The heading of the report."""
+        parts = [*([] if self.rep is None else [self.rep]), *self.segments]
+        return " · ".join(parts) if parts else "All customers"
 
 
 class ReportPlan:
@@ -69,12 +89,35 @@ class ReportPlan:
         newest = F.lit(max(self._history, default=None)).cast("date")
         return bounds.withColumn("snapshot_date", newest)
 
+    @cached_property
+    def period(self) -> tuple[date, date]:
+        """The first and last day covered: those chosen, or else the defaults, held inside the data.
+
+        A default start that lies after the chosen end becomes the first day with orders.
+        """
+        chosen, known = self.selection, self.bounds.first()
+        last = chosen.period_to or known.period_to
+        usual_start = known.period_from if known.period_from <= last else known.first_date
+        first = chosen.period_from or usual_start
+        if last < known.first_date or first > known.last_date:
+            stored = f"{known.first_date} to {known.last_date}"
+            raise PeriodRefused("outside", f"lies outside the stored orders, {stored}")
+        if first > last:
+            raise PeriodRefused("inverted", f"starts on {first}, after it ends")
+        return max(first, known.first_date), min(last, known.last_date)
+
+    @cached_property
+    def description(self) -> DataFrame:
+        """One row: the snapshot, period and filters that the report covers, and its title."""
+        chosen = self.selection
+        lists = [",".join(values) if values else None for values in (chosen.segments, chosen.tiers)]
+        values = [max(self._history, default=None), *self.period, chosen.rep, *lists, chosen.title]
+        return _one_row(self.warehouse.spark, DESCRIPTION, values)
+
     @cached_property
     def view(self) -> DataFrame:
         """The selected customers with their movement and their figures for the period."""
-        chosen, bounds = self.selection, self.bounds.first()
-        first = chosen.period_from or bounds.period_from
-        last = chosen.period_to or bounds.period_to
+        chosen, bounds, (first, last) = self.selection, self.bounds.first(), self.period
         metrics = portfolio.period_metrics(self.warehouse.facts_between(first, last), first, last)
         customers = portfolio.filter_customers(
             self.movement, chosen.rep, chosen.segments, chosen.tiers
@@ -87,8 +130,11 @@ def write_report(
     selection: Selection,
     rules: Rules = DEFAULT_RULES,
     headings: Mapping[str, str] | None = None,
+    folder: str = "report",
 ) -> DataFrame:
-    """Write every table of a report under ``report/`` and return its headline figures.
+    """Write every table of a report to a folder of the warehouse and return its headline figures.
+
+    Nothing is written for a period that is refused.
 
     Args:
         headings: Column titles for the customer list, for instance in another language.
@@ -99,7 +145,7 @@ def write_report(
         one_rep = selection.rep is not None
 
         def customer_list() -> DataFrame:
-            ranked = portfolio.ranked_list(view).orderBy("list_position")
+            ranked = portfolio.ranked_list(view).sortWithinPartitions("list_position")
             return portfolio.for_display(ranked, rules.currency_symbol, not one_rep, headings)
 
         def segment_tiers() -> DataFrame:
@@ -109,6 +155,7 @@ def write_report(
 
         tables = {
             "headline": lambda: portfolio.headline(view, rules.currency_symbol),
+            "description": lambda: plan.description,
             "date_bounds": lambda: plan.bounds,
             "filter_options": lambda: portfolio.filter_options(plan.current),
             "tier_counts": lambda: tier_counts(view).orderBy("tier_position"),
@@ -118,11 +165,42 @@ def write_report(
         }
 
         def store(name: str) -> DataFrame:
-            return warehouse.store(f"report/{name}", tables[name]())
+            return warehouse.store(f"{folder}/{name}", tables[name]())
 
         return run_together(warehouse.spark, *[partial(store, name) for name in tables])[0]
 
 
+def serve_requests(
+    warehouse: Warehouse,
+    today: date,
+    requests: Mapping[int, Mapping[str, Any]],
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write a report to ``reports/ID/`` for each request, and return a row for each.
+
+    The row of a stored report is read back from it. That of a refused one has only a ``status``.
+
+    Args:
+        requests: By id, the fields of a ``Selection`` other than ``today``.
+    """
+    spark = warehouse.spark
+    schema = f"request_id bigint, status string, {DESCRIPTION}, {_ANSWER_FIGURES}"
+    nothing = _one_row(spark, schema, []).limit(0)
+
+    def serve(request_id: int) -> DataFrame:
+        selection, folder = Selection(today, **requests[request_id]), f"reports/{request_id}"
+        try:
+            figures = write_report(warehouse, selection, rules, folder=folder)
+        except PeriodRefused as refusal:
+            return _one_row(spark, schema, [request_id, refusal.status])
+        described = spark.read.parquet(warehouse.path(f"{folder}/description")).first()
+        answer = figures.select(*nothing.columns[-3:]).first()
+        return _one_row(spark, schema, [request_id, "stored", *described, *answer])
+
+    answers = run_together(spark, *[partial(serve, request_id) for request_id in requests])
+    return reduce(DataFrame.union, answers, nothing)
+
+
 def export_rep_lists(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Replace ``rep_lists/`` with one folder per employed rep, and return all lists read back.
 
@@ -136,5 +214,14 @@ def export_rep_lists(warehouse: Warehouse, selection: Selection) -> DataFrame:
     with scratch_scope():
         view = ReportPlan(warehouse, selection).view
         lists = portfolio.ranked_list(view.where("is_active_rep"), "rep_name")
-        overwrite(lists.withColumn("rep", folder).orderBy("rep", "list_position"), path, "rep")
+        in_order = lists.withColumn("rep", folder).sortWithinPartitions("rep", "list_position")
+        overwrite(in_order, path, "rep")
     return warehouse.spark.read.schema(lists.schema).parquet(path).drop("rep")
+
+
+def _one_row(spark: SparkSession, schema: str, values: Sequence) -> DataFrame:
+    """A table of one row; columns beyond the values are null."""
+    cells = zip_longest(StructType.fromDDL(schema), values)
+    return spark.range(0, 1, numPartitions=1).select(
+        *[F.lit(value).cast(column.dataType).alias(column.name) for column, value in cells]
+    )

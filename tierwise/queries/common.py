@@ -1,25 +1,75 @@
-"""The dates that the named queries use."""
+"""The date, rules and places with which a named query runs."""
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from tierwise.plans.backfill import twice_monthly
 from tierwise.plans.scoring import Dates, ScoringPlan
+from tierwise.rules import DEFAULT_RULES, Rules
 from tierwise.sources.extracts import Extracts
+from tierwise.sources.folders import Folder
+from tierwise.sources.warehouse import Warehouse
 
-AS_OF = date(2024, 6, 30)
-YEAR_START = date(2024, 1, 1)
-HALF_YEAR = twice_monthly(YEAR_START, AS_OF)
-LAST_THREE_RUNS = HALF_YEAR[-3:]
+TRIAL_DAYS = 90
 
-# Tiers and forecasts made at the end of March are tested on the 90 days that follow.
-TRIAL_DATE = date(2024, 3, 31)
-TRIAL_PERIOD = (date(2024, 4, 1), date(2024, 6, 29))
 
+@dataclass(frozen=True)
+class Setup:
+    """What a named query leaves open. All other dates that it uses follow from ``as_of``.
 
-def plan_for(
-    spark: SparkSession, folder: str, dates: Dates = AS_OF, with_names: bool = False
-) -> ScoringPlan:
-    """The scoring plan over a folder of extracts. Most queries show no customer names."""
-    return ScoringPlan(Extracts(spark, folder), dates, with_names=with_names)
+    Attributes:
+        keep_in: A new folder for the tables and models that the query stores. Without one they go
+            to scratch space.
+    """
+
+    as_of: date = date(2024, 6, 30)
+    rules: Rules = DEFAULT_RULES
+    keep_in: str | None = None
+    file_format: str = "parquet"
+
+    @property
+    def half_year(self) -> list[date]:
+        """The last twelve scoring dates: ``as_of``, and the 15ths and month ends before it."""
+        return self._scoring_dates()[-12:]
+
+    @property
+    def half_year_start(self) -> date:
+        """The day after the last scoring date that is not in ``half_year``."""
+        return self._scoring_dates()[-13] + timedelta(1)
+
+    @property
+    def trial_date(self) -> date:
+        """The latest date whose tiers and forecasts can be tested on a whole ``trial_period``."""
+        return self.as_of - timedelta(TRIAL_DAYS + 1)
+
+    @property
+    def trial_period(self) -> tuple[date, date]:
+        """The first and last of the days between ``trial_date`` and ``as_of``."""
+        return self.trial_date + timedelta(1), self.as_of - timedelta(1)
+
+    def extracts(self, spark: SparkSession, folder: str) -> Extracts:
+        """The extracts in a folder."""
+        return Extracts(spark, folder, self.file_format)
+
+    def plan(
+        self, spark: SparkSession, folder: str, dates: Dates | None = None, with_names: bool = False
+    ) -> ScoringPlan:
+        """The scoring plan over a folder of extracts. Most queries show no customer names."""
+        extracts = self.extracts(spark, folder)
+        return ScoringPlan(extracts, dates or self.as_of, self.rules, with_names)
+
+    def warehouse(self, spark: SparkSession) -> Warehouse:
+        """An empty warehouse. Queries replay whole jobs, so they stay out of one that is in use."""
+        if not self.keep_in:
+            return Warehouse.temporary(spark)
+        if any(Folder(spark, self.keep_in).names()):
+            raise FileExistsError(f"a query needs a new warehouse, but {self.keep_in} is not empty")
+        return Warehouse(spark, self.keep_in)
+
+    def _scoring_dates(self) -> list[date]:
+        return [*twice_monthly(self.as_of - timedelta(200), self.as_of - timedelta(1)), self.as_of]
+
+
+DEFAULTS = Setup()

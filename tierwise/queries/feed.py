@@ -1,7 +1,7 @@
 """The raw order feed, in batch."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,49 +10,46 @@ from tierwise.operators import feed
 from tierwise.plans import feed as jobs
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.plans.scoring_run import publish_scores
-from tierwise.queries.common import AS_OF
-from tierwise.rules import DEFAULT_RULES
+from tierwise.queries.common import DEFAULTS, Setup
 from tierwise.sources import schemas
-from tierwise.sources.extracts import Extracts
-from tierwise.sources.warehouse import Warehouse
 
-FIRST_FEED_WEEK_ENDS = date(2024, 7, 17)
+EARLY_FEED_DAYS = 17
 
 
-def order_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_feed_ingest(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The feed's usable messages, decoded and stored as typed rows."""
-    return jobs.ingest_feed(Extracts(spark, sf_dir)["order_feed"], Warehouse.temporary(spark))
+    return jobs.ingest_feed(setup.extracts(spark, sf_dir)["order_feed"], setup.warehouse(spark))
 
 
-def order_feed_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_feed_rejects(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored quarantine of unusable messages, each with its reason and raw text."""
-    rejected = feed.rejected(feed.decode_messages(Extracts(spark, sf_dir)["order_feed"]))
-    return jobs.quarantine_messages(rejected.distinct(), Warehouse.temporary(spark))
+    rejected = feed.rejected(feed.decode_messages(setup.extracts(spark, sf_dir)["order_feed"]))
+    return jobs.quarantine_messages(rejected.distinct(), setup.warehouse(spark))
 
 
-def order_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored current orders after the feed, its weeks merged out of order and one replayed."""
-    extracts = Extracts(spark, sf_dir)
-    orders = jobs.CurrentOrders(Warehouse.temporary(spark))
+def order_upsert(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """The stored current orders after the feed, merged in two parts out of order, one twice."""
+    extracts = setup.extracts(spark, sf_dir)
+    orders = jobs.CurrentOrders(setup.warehouse(spark))
     orders.start_from(extracts["sales_orders"])
-    first_week = through_day("changed_at", FIRST_FEED_WEEK_ENDS)
-    for batch in (~first_week, first_week, first_week):
+    early = through_day("changed_at", setup.as_of + timedelta(EARLY_FEED_DAYS))
+    for batch in (~early, early, early):
         orders.merge_feed(extracts["order_feed"].where(batch))
     orders.compact()
     return orders.read()
 
 
-def rescore_after_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rescore_after_feed(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The customers that change when a stored snapshot is brought up to date with the feed."""
-    extracts, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
-    each_order_once = replace(DEFAULT_RULES, repeats_add_money=False)
-    publish_scores(ScoringPlan(extracts, AS_OF, each_order_once), warehouse)
-    return jobs.rescore_after_feed(extracts, warehouse, AS_OF)
+    extracts, warehouse = setup.extracts(spark, sf_dir), setup.warehouse(spark)
+    each_order_once = replace(setup.rules, repeats_add_money=False)
+    publish_scores(ScoringPlan(extracts, setup.as_of, each_order_once), warehouse)
+    return jobs.rescore_after_feed(extracts, warehouse, setup.as_of, setup.rules)
 
 
-def reference_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reference_names(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The contacts, reps and currencies that messages name, and whether the tables know them."""
-    extracts = Extracts(spark, sf_dir)
+    extracts = setup.extracts(spark, sf_dir)
     messages = feed.accepted(feed.decode_messages(extracts["order_feed"]))
     tables = {entity: extracts[table] for entity, table in schemas.LINKED_TABLES.items()}
     return feed.linked_entities(messages, tables)

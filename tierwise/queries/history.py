@@ -1,59 +1,59 @@
 """Customers over time."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import history
 from tierwise.operators.portfolio import period_metrics
 from tierwise.plans.spells import SpellHistory
-from tierwise.queries.common import HALF_YEAR, TRIAL_DATE, TRIAL_PERIOD, YEAR_START, plan_for
+from tierwise.queries.common import DEFAULTS, Setup
 from tierwise.sources.scratch import materialize
-from tierwise.sources.warehouse import Warehouse
-
-RESTATED_DATE = date(2024, 5, 31)
 
 
-def tier_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_transitions(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How often customers went from each tier to each tier between snapshots, per segment."""
-    scored = plan_for(spark, sf_dir, HALF_YEAR).scored
-    return history.transition_matrix(history.tier_steps(scored, HALF_YEAR))
+    scored = setup.plan(spark, sf_dir, setup.half_year).scored
+    return history.transition_matrix(history.tier_steps(scored, setup.half_year))
 
 
-def tier_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_spells(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored stretches that customers spent in a tier, with the last date merged in twice."""
-    scored = plan_for(spark, sf_dir, HALF_YEAR).scored
+    scored = setup.plan(spark, sf_dir, setup.half_year).scored
     tiers = materialize(scored.select("snapshot_date", "customer_id", "segment", "tier"))
-    spells = SpellHistory(Warehouse.temporary(spark))
-    spells.rebuild(tiers, HALF_YEAR[:-1])
-    spells.add(tiers, HALF_YEAR[-1])
-    spells.add(tiers, HALF_YEAR[-1])
+    spells = SpellHistory(setup.warehouse(spark))
+    spells.rebuild(tiers, setup.half_year[:-1])
+    spells.add(tiers, setup.half_year[-1])
+    spells.add(tiers, setup.half_year[-1])
     return spells.read()
 
 
-def tier_change_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_change_causes(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each letter gained or lost since the snapshot before, and whether the customer caused it."""
-    scored = plan_for(spark, sf_dir, HALF_YEAR[-2:]).scored
-    before, after = (scored.where(scored.snapshot_date == day) for day in HALF_YEAR[-2:])
-    return history.letter_changes(before, after)
+    return history.letter_changes(setup.plan(spark, sf_dir, setup.half_year[-2:]))
+
+
+def threshold_history(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """How each rep's spend threshold moved from snapshot to snapshot, from the stored table."""
+    thresholds, plan = setup.warehouse(spark).thresholds, setup.plan(spark, sf_dir, setup.half_year)
+    thresholds.replace_dates(plan.cut_points.thresholds(), plan.dates)
+    return history.threshold_changes(thresholds)
 
 
-def tier_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_backtest(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """What the customers of each tier bought in the 90 days after they were scored."""
-    later = period_metrics(plan_for(spark, sf_dir).order_facts, *TRIAL_PERIOD)
-    return history.backtest_tiers(plan_for(spark, sf_dir, TRIAL_DATE).scored, later)
+    later = period_metrics(setup.plan(spark, sf_dir).order_facts, *setup.trial_period)
+    return history.backtest_tiers(setup.plan(spark, sf_dir, setup.trial_date).scored, later)
 
 
-def late_order_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How orders entered late would have changed the snapshot at the end of May."""
-    return history.restate_late_orders(plan_for(spark, sf_dir, RESTATED_DATE))
+def late_order_restatement(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """How orders entered late would have changed the snapshot of a month ago."""
+    return history.restate_late_orders(setup.plan(spark, sf_dir, setup.half_year[-3]))
 
 
-def daily_active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def daily_active_customers(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Active and recent customers per segment on every day of half a year."""
-    return history.daily_active_customers(plan_for(spark, sf_dir), YEAR_START)
+    return history.daily_active_customers(setup.plan(spark, sf_dir), setup.half_year_start)
 
 
-def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How many of each month's first-time buyers still buy in each later month, per segment."""
-    return history.cohort_retention(plan_for(spark, sf_dir))
+    return history.cohort_retention(setup.plan(spark, sf_dir))

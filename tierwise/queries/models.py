@@ -6,72 +6,80 @@ from pyspark.sql import functions as F
 from tierwise.analytics.history import tier_steps, transition_matrix
 from tierwise.functions.money import money_sum
 from tierwise.models import markov
-from tierwise.models.clusters import ClusterModel
+from tierwise.models.clusters import AXES, ClusterModel, cluster_moves
 from tierwise.models.forecasts import Forecast, RepurchaseForecast, SpendForecast, behaviour
 from tierwise.models.lifetimes import alive_probabilities
 from tierwise.models.segment_suggestion import suggest_segments
 from tierwise.operators.portfolio import period_metrics
-from tierwise.queries.common import AS_OF, HALF_YEAR, TRIAL_DATE, TRIAL_PERIOD, plan_for
-from tierwise.sources.warehouse import Warehouse
+from tierwise.queries.common import DEFAULTS, Setup
 
 STEPS_PER_YEAR = 24
 DISCOUNT_PER_STEP = 0.98
 
 
-def tier_mix_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_mix_forecast(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each segment's tier mix over the next year, if customers keep moving as they have."""
-    scored = plan_for(spark, sf_dir, HALF_YEAR).scored
-    transitions = transition_matrix(tier_steps(scored, HALF_YEAR))
-    current = scored.where(F.col("snapshot_date") == AS_OF)
+    scored = setup.plan(spark, sf_dir, setup.half_year).scored
+    transitions = transition_matrix(tier_steps(scored, setup.half_year))
+    current = scored.where(F.col("snapshot_date") == setup.as_of)
     return markov.forecast_tier_mix(current, transitions, STEPS_PER_YEAR)
 
 
-def tier_lifetime_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_lifetime_value(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each customer's discounted future volume, by how its tier has moved and bought."""
-    plan = plan_for(spark, sf_dir, HALF_YEAR)
-    steps = markov.with_earnings(tier_steps(plan.scored, HALF_YEAR), plan.order_facts, HALF_YEAR)
+    plan = setup.plan(spark, sf_dir, setup.half_year)
+    steps = markov.with_earnings(tier_steps(plan.scored, plan.dates), plan.order_facts, plan.dates)
     transitions = transition_matrix(steps, money_sum("earned").alias("earned"))
-    current = plan.scored.where(F.col("snapshot_date") == AS_OF)
+    current = plan.scored.where(F.col("snapshot_date") == setup.as_of)
     return markov.lifetime_values(current, transitions, DISCOUNT_PER_STEP)
 
 
-def customer_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def customer_clusters(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Active customers in eight behaviour clusters, assigned by the stored model."""
-    active = plan_for(spark, sf_dir).stored_metrics.where("active")
-    model = ClusterModel(Warehouse.temporary(spark))
+    active = setup.plan(spark, sf_dir).stored_metrics.where("active")
+    model = ClusterModel(setup.warehouse(spark))
     model.train(active)
-    return model.assign(active)
+    return model.assign(active).select("customer_id", *AXES, "cluster_id")
 
 
-def repurchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each active customer's chance to order in the 90 days after March, and whether it did."""
-    return _trial(spark, sf_dir, RepurchaseForecast).selectExpr(
+def cluster_migration(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Active customers a quarter ago and now, in the clusters that were learned and stored then."""
+    plan, warehouse = setup.plan(spark, sf_dir, setup.trial_date), setup.warehouse(spark)
+    active = plan.stored_metrics.where("active")
+    ClusterModel(warehouse).train(active)
+    moves = cluster_moves(plan.extracts, warehouse, setup.trial_date, setup.as_of, setup.rules)
+    return moves.limit(0) if active.isEmpty() else moves
+
+
+def repurchase_model(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Each active customer's chance to order in the 90 trial days, and whether it did."""
+    return _trial(spark, sf_dir, setup, RepurchaseForecast).selectExpr(
         "customer_id", "segment", "probability", "period_orders is not null as repurchased"
     )
 
 
-def spend_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each active customer's expected volume in the 90 days after March, and the actual one."""
+def spend_forecast(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Each active customer's expected volume in the 90 trial days, and the actual one."""
     actual = F.greatest("period_volume", F.lit(0.0)).alias("actual_volume")
-    trial = _trial(spark, sf_dir, SpendForecast)
+    trial = _trial(spark, sf_dir, setup, SpendForecast)
     return trial.select("customer_id", "segment", "monetary", "predicted_volume", actual)
 
 
-def segment_suggestion(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_suggestion(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """A segment for every buyer, learned from how the other listed customers order."""
-    return suggest_segments(plan_for(spark, sf_dir))
+    return suggest_segments(setup.plan(spark, sf_dir))
 
 
-def alive_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
+def alive_probability(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The chance that each buyer is still a customer, judged by its own buying rhythm."""
-    return alive_probabilities(plan_for(spark, sf_dir).purchase_days, AS_OF)
+    return alive_probabilities(setup.plan(spark, sf_dir).purchase_days, setup.as_of)
 
 
-def _trial(spark: SparkSession, folder: str, kind: type[Forecast]) -> DataFrame:
+def _trial(spark: SparkSession, folder: str, setup: Setup, kind: type[Forecast]) -> DataFrame:
     """Train and store a model on the trial date, and put its forecast beside what happened."""
-    plan = plan_for(spark, folder)
-    customers = behaviour(plan.extracts, TRIAL_DATE)
-    model = kind(Warehouse.temporary(spark))
+    plan = setup.plan(spark, folder)
+    customers = behaviour(plan.extracts, setup.trial_date, setup.rules)
+    model = kind(setup.warehouse(spark))
     model.train(customers)
-    happened = period_metrics(plan.order_facts, *TRIAL_PERIOD)
+    happened = period_metrics(plan.order_facts, *setup.trial_period)
     return model.predict(customers).join(happened, "customer_id", "left")

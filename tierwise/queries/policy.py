@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import calibration
-from tierwise.queries.common import plan_for
+from tierwise.queries.common import DEFAULTS, Setup
 
 SWEPT_PERCENTS = (50, 60, 75, 80)
 
 
-def purchase_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def purchase_cycles(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Gaps between repeat purchases per segment, and the recency limit that they suggest."""
-    return calibration.purchase_cycles(plan_for(spark, sf_dir).purchase_days)
+    return calibration.purchase_cycles(setup.plan(spark, sf_dir).purchase_days)
 
 
-def window_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+def window_calibration(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The history window that each segment's own purchase rhythm calls for."""
-    return calibration.calibrate_windows(plan_for(spark, sf_dir))
+    return calibration.calibrate_windows(setup.plan(spark, sf_dir))
 
 
-def recalibrated_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def recalibrated_tiers(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Whose tier would change under the recency limits that the data suggests."""
-    plan = plan_for(spark, sf_dir)
+    plan = setup.plan(spark, sf_dir)
     cycles = calibration.purchase_cycles(plan.purchase_days)
     return calibration.recalibrated_tiers(plan.scored, cycles)
 
 
-def policy_cut_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+def policy_cut_sweep(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Tier sizes under sixteen combinations of stricter and looser frequency and spend cuts."""
-    plan = plan_for(spark, sf_dir)
+    plan = setup.plan(spark, sf_dir)
     return calibration.sweep_cuts(plan.stored_customers, plan.rules.spend_quantile, SWEPT_PERCENTS)

@@ -4,22 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import hierarchy, rates, reps
 from tierwise.plans.scoring_run import publish_segments
-from tierwise.queries.common import AS_OF, plan_for
-from tierwise.rules import DEFAULT_RULES
-from tierwise.sources.extracts import Extracts
-from tierwise.sources.warehouse import Warehouse
+from tierwise.queries.common import DEFAULTS, Setup
 
 
-def segment_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_load(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored segment list with one current row per customer; rows without one are set aside."""
-    warehouse = Warehouse.temporary(spark)
-    publish_segments(plan_for(spark, sf_dir), warehouse)
+    warehouse = setup.warehouse(spark)
+    publish_segments(setup.plan(spark, sf_dir), warehouse)
     return warehouse.segments.read()
 
 
-def confirmed_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+def confirmed_orders(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The selling companies' confirmed orders in the lookback, credited to commercial parents."""
-    return plan_for(spark, sf_dir).confirmed_orders.select(
+    return setup.plan(spark, sf_dir).confirmed_orders.select(
         "order_id",
         "ordered_at",
         "contact_id",
@@ -31,23 +28,24 @@ def confirmed_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def order_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_facts(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored orders of segmented customers, in the reporting currency."""
-    facts = Warehouse.temporary(spark).order_facts
-    facts.replace(plan_for(spark, sf_dir).order_facts)
+    facts = setup.warehouse(spark).order_facts
+    facts.replace(setup.plan(spark, sf_dir).order_facts)
     return facts.read()
 
 
-def latest_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def latest_rates(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The one exchange rate per currency that scoring applies to all history."""
-    quotes = Extracts(spark, sf_dir)["fx_rates"]
-    return rates.latest_rates(quotes, [AS_OF], DEFAULT_RULES).drop("snapshot_date")
+    quotes = setup.extracts(spark, sf_dir)["fx_rates"]
+    return rates.latest_rates(quotes, [setup.as_of], setup.rules).drop("snapshot_date")
 
 
-def order_date_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_date_conversion(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each order at the rates of its own day, beside its amount at the latest rates."""
-    plan = plan_for(spark, sf_dir)
-    by_day = rates.daily_rates(plan.extracts["fx_rates"], plan.lookback_start, AS_OF, plan.rules)
+    plan = setup.plan(spark, sf_dir)
+    quotes = plan.extracts["fx_rates"]
+    by_day = rates.daily_rates(quotes, plan.lookback_start, plan.as_of, plan.rules)
     target = rates.currency_id_of(plan.extracts["currencies"], plan.rules.currency)
     dated = rates.convert_at_order_date(plan.segmented_orders, by_day, target)
     return plan.convert(dated).selectExpr(
@@ -60,18 +58,18 @@ def order_date_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def active_reps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def active_reps(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The names of the reps who are employed."""
-    tables = Extracts(spark, sf_dir)
+    tables = setup.extracts(spark, sf_dir)
     staff = tables["staff_contracts"], tables["employees"], tables["reps"]
-    return reps.active_reps(*staff, DEFAULT_RULES)
+    return reps.active_reps(*staff, setup.rules)
 
 
-def customer_reps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def customer_reps(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each listed customer's rep: its own, else the seller of its latest order, else none."""
-    return plan_for(spark, sf_dir).customer_reps.select("customer_id", "rep_name", "rep_source")
+    return setup.plan(spark, sf_dir).customer_reps.select("customer_id", "rep_name", "rep_source")
 
 
-def account_roots(spark: SparkSession, sf_dir: str) -> DataFrame:
+def account_roots(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The top account of every contact after all takeovers, and the contacts caught in loops."""
-    return hierarchy.account_roots(Extracts(spark, sf_dir)["contacts"])
+    return hierarchy.account_roots(setup.extracts(spark, sf_dir)["contacts"])

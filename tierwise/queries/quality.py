@@ -3,37 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import quality
-from tierwise.queries.common import plan_for
-from tierwise.sources.extracts import Extracts
+from tierwise.queries.common import DEFAULTS, Setup
 
 DAYS_WAITED = (0, 1, 3, 7, 15, 30, 60, 90)
 
 
-def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_audit(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Repeats, missing values and broken links that would silently bend the scores."""
-    return quality.audit_sources(Extracts(spark, sf_dir))
+    return quality.audit_sources(setup.extracts(spark, sf_dir))
 
 
-def order_drop_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_drop_reasons(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How many order rows each rule removes on the way to the scores, per company."""
-    return quality.drop_reasons(plan_for(spark, sf_dir))
+    return quality.drop_reasons(setup.plan(spark, sf_dir))
 
 
-def unsegmented_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unsegmented_buyers(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Buyers that the segment list leaves without a score, with the volume at stake."""
-    return quality.unsegmented_buyers(plan_for(spark, sf_dir))
+    return quality.unsegmented_buyers(setup.plan(spark, sf_dir))
 
 
-def order_amount_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_amount_outliers(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Orders so far above their customer's usual size that the amount may be mistyped."""
-    return quality.amount_outliers(plan_for(spark, sf_dir).distinct_facts)
+    return quality.amount_outliers(setup.plan(spark, sf_dir).distinct_facts)
 
 
-def rate_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rate_exposure(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The volume in each currency, and whether its rate is quoted, stale or a stand-in of 1."""
-    return quality.rate_exposure(plan_for(spark, sf_dir))
+    return quality.rate_exposure(setup.plan(spark, sf_dir))
 
 
-def order_entry_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_entry_lag(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How complete each company's orders are some days after their date."""
-    return quality.entry_lag(plan_for(spark, sf_dir).sales(), DAYS_WAITED)
+    return quality.entry_lag(setup.plan(spark, sf_dir).sales(), DAYS_WAITED)

@@ -1,19 +1,24 @@
 """Reports over a warehouse that holds the last three scoring runs."""
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.functions.dates import within_days, year_before
 from tierwise.operators import portfolio
 from tierwise.operators.reps import UNASSIGNED
 from tierwise.operators.summaries import tier_counts
-from tierwise.plans.report import ReportPlan, Selection, export_rep_lists, write_report
-from tierwise.queries.common import AS_OF, LAST_THREE_RUNS, TRIAL_DATE, YEAR_START, plan_for
-from tierwise.rules import DEFAULT_RULES
+from tierwise.plans.report import (
+    ReportPlan,
+    Selection,
+    export_rep_lists,
+    serve_requests,
+    write_report,
+)
+from tierwise.plans.scoring import ScoringPlan
+from tierwise.queries.common import DEFAULTS, Setup
 from tierwise.session import run_together
-from tierwise.sources.warehouse import Warehouse
 
-EVERYONE = Selection(today=AS_OF)
 MAIN_SEGMENTS = ("wholesale", "projects", "trades")
 WORK_LIST_SEGMENTS = ("wholesale", "trades")
 WORK_LIST_TIERS = ("RFM", "RF", "RM", "FM", "R")
@@ -27,103 +32,128 @@ SHORT_HEADINGS = {
 _CUSTOMER = ("customer_name", "rep_name", "is_active_rep", "segment", "tier")
 
 
-def tier_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tier_movement(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Who moved up, moved down, stayed or is new between the two newest stored snapshots."""
-    return ReportPlan(_published(spark, sf_dir, with_facts=False), EVERYONE).movement.select(
+    return _everyone(spark, sf_dir, setup, with_facts=False).movement.select(
         "customer_id", "snapshot_date", *_CUSTOMER, "tier_rank", "tier_prev", "movement"
     )
 
 
-def report_date_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def report_date_bounds(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The days a report can cover, its default period and the date of the last scoring run."""
-    return ReportPlan(_published(spark, sf_dir), EVERYONE).bounds
+    return _everyone(spark, sf_dir, setup, runs=1).bounds
 
 
-def period_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Volume, orders and recency of each buyer in the first quarter, without rescoring."""
-    return portfolio.period_metrics(plan_for(spark, sf_dir).order_facts, YEAR_START, TRIAL_DATE)
+def period_metrics(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Volume, orders and recency of each buyer in the quarter before last, without rescoring."""
+    extracts, period = setup.extracts(spark, sf_dir), (setup.half_year_start, setup.trial_date)
+    orders = extracts["sales_orders"].where(within_days("ordered_at", *period))
+    plan = ScoringPlan(extracts.replacing(sales_orders=orders), setup.as_of, setup.rules)
+    return portfolio.period_metrics(plan.order_facts, *period)
 
 
-def portfolio_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+def portfolio_view(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each current customer's tier and movement beside its figures for the report period."""
     period = ("period_recency", "period_orders", "period_volume")
-    view = ReportPlan(_published(spark, sf_dir), EVERYONE).view
+    view = _everyone(spark, sf_dir, setup).view
     return view.select("customer_id", *_CUSTOMER, "tier_prev", "movement", *period)
 
 
-def filtered_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
+def filtered_portfolio(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The largest portfolio of an employed rep, narrowed to its better tiers and ranked."""
-    warehouse = _published(spark, sf_dir)
-    rep = portfolio.largest_portfolio(ReportPlan(warehouse, EVERYONE).current)
-    chosen = Selection(AS_OF, rep=rep, segments=WORK_LIST_SEGMENTS, tiers=WORK_LIST_TIERS)
-    view = ReportPlan(warehouse, chosen).view.where("is_active_rep")
+    everyone = _everyone(spark, sf_dir, setup)
+    rep = portfolio.largest_portfolio(everyone.current)
+    chosen = Selection(setup.as_of, rep=rep, segments=WORK_LIST_SEGMENTS, tiers=WORK_LIST_TIERS)
+    view = ReportPlan(everyone.warehouse, chosen).view.where("is_active_rep")
     return portfolio.ranked_list(view).drop("rep_name")
 
 
-def portfolio_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
+def portfolio_listing(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """All customers for display: best tier and largest volume first, with money as text."""
-    view = ReportPlan(_published(spark, sf_dir), EVERYONE).view
-    return portfolio.for_display(portfolio.ranked_list(view), DEFAULT_RULES.currency_symbol)
+    view = _everyone(spark, sf_dir, setup).view
+    return portfolio.for_display(portfolio.ranked_list(view), setup.rules.currency_symbol)
 
 
-def portfolio_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def portfolio_report(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The whole reporting job for the default selection, and its headline figures."""
-    return write_report(_published(spark, sf_dir), EVERYONE)
-
-
-def rep_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored customer list of a report on the largest portfolio's first quarter."""
-    warehouse = _published(spark, sf_dir)
-    rep = portfolio.largest_portfolio(ReportPlan(warehouse, EVERYONE).current)
-    chosen = Selection(AS_OF, YEAR_START, TRIAL_DATE, UNASSIGNED if rep is None else rep)
-    write_report(warehouse, chosen, headings=SHORT_HEADINGS)
-    return spark.read.parquet(warehouse.path("report/customer_list"))
-
-
-def rep_portfolio_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    everyone = _everyone(spark, sf_dir, setup)
+    return write_report(everyone.warehouse, everyone.selection, setup.rules)
+
+
+def rep_report(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """The stored customer list of a report on the largest portfolio's quarter before last."""
+    everyone = _everyone(spark, sf_dir, setup)
+    rep, known = portfolio.largest_portfolio(everyone.current), everyone.bounds.first()
+    period = min(setup.half_year_start, known.last_date), max(setup.trial_date, known.first_date)
+    chosen = Selection(setup.as_of, *period, UNASSIGNED if rep is None else rep)
+    write_report(everyone.warehouse, chosen, setup.rules, SHORT_HEADINGS)
+    return spark.read.parquet(everyone.warehouse.path("report/customer_list"))
+
+
+def report_requests(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Six requests for reports, with periods that are open, too wide, inverted or too early."""
+    everyone, year = _everyone(spark, sf_dir, setup), setup.as_of.year
+    rep = portfolio.largest_portfolio(everyone.current)
+    work_list = {"rep": rep, "segments": WORK_LIST_SEGMENTS, "tiers": WORK_LIST_TIERS}
+    requests = {
+        1: {},
+        2: {"period_from": setup.half_year_start, **work_list},
+        3: {"period_from": date(year - 4, 1, 1), "period_to": date(year + 6, 12, 31)},
+        4: {"period_to": year_before(setup.trial_date)},
+        5: {"period_from": setup.trial_date, "period_to": setup.half_year_start},
+        6: {"period_to": date(year - 5, 12, 31)},
+    }
+    return serve_requests(everyone.warehouse, setup.as_of, requests, setup.rules)
+
+
+def rep_portfolio_export(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Every employed rep's ranked customer list, written to a folder each and read back."""
-    lists = export_rep_lists(_published(spark, sf_dir), EVERYONE)
+    lists = export_rep_lists(_everyone(spark, sf_dir, setup).warehouse, Selection(setup.as_of))
     leading = ["customer_id", "rep_name"]
     return lists.select(*leading, *lists.drop(*leading).columns)
 
 
-def filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The reps, segments and tiers that a report can be filtered by, in display order."""
-    return portfolio.filter_options(plan_for(spark, sf_dir).snapshot)
+    return portfolio.filter_options(setup.plan(spark, sf_dir).snapshot)
 
 
-def portfolio_tier_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def portfolio_tier_counts(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Customers per tier in the main segments."""
-    current = ReportPlan(_published(spark, sf_dir, with_facts=False), EVERYONE).current
+    current = setup.plan(spark, sf_dir).scored
     return tier_counts(portfolio.filter_customers(current, segments=MAIN_SEGMENTS))
 
 
-def movement_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def movement_counts(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How the active customers of the main segments moved since the snapshot before."""
-    moved = ReportPlan(_published(spark, sf_dir, with_facts=False), EVERYONE).movement
+    moved = _everyone(spark, sf_dir, setup, with_facts=False).movement
     chosen = portfolio.filter_customers(moved.where("active"), segments=MAIN_SEGMENTS)
     return portfolio.movement_counts(chosen)
 
 
-def rep_segment_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rep_segment_tiers(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each employed rep's customers by segment and tier."""
-    employed = plan_for(spark, sf_dir).snapshot.where("is_active_rep")
+    employed = setup.plan(spark, sf_dir).snapshot.where("is_active_rep")
     return tier_counts(employed, "rep_name", "segment")
 
 
-def portfolio_kpis_by_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+def portfolio_kpis_by_filter(
+    spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The stored headline figures for every choice of rep, segment and tier."""
-    warehouse = _published(spark, sf_dir)
-    cube = portfolio.headline_cube(ReportPlan(warehouse, EVERYONE).view)
-    return warehouse.store("report/headline_cube", cube)
+    everyone = _everyone(spark, sf_dir, setup)
+    return everyone.warehouse.store("report/headline_cube", portfolio.headline_cube(everyone.view))
 
 
-def _published(spark: SparkSession, folder: str, with_facts: bool = True) -> Warehouse:
-    """A new warehouse with the snapshots of the last three runs, and the facts of the last."""
-    plan = plan_for(spark, folder, LAST_THREE_RUNS, with_names=True)
-    warehouse = Warehouse.temporary(spark)
+def _everyone(
+    spark: SparkSession, folder: str, setup: Setup, runs: int = 3, with_facts: bool = True
+) -> ReportPlan:
+    """The default report over a new warehouse with the last runs' snapshots and the last facts."""
+    plan = setup.plan(spark, folder, setup.half_year[-runs:], with_names=True)
+    warehouse = setup.warehouse(spark)
+    plan.prepare("busy_contacts", "rates")
     writes = [lambda: warehouse.snapshots.replace_dates(plan.snapshot, plan.dates)]
     if with_facts:
-        writes.append(partial(warehouse.order_facts.replace, plan.order_facts))
+        writes.append(lambda: warehouse.order_facts.replace(plan.order_facts))
     run_together(spark, *writes)
-    return warehouse
+    return ReportPlan(warehouse, Selection(setup.as_of))

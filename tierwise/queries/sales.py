@@ -1,59 +1,59 @@
 """Revenue and the sales team."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import revenue, sales_team
+from tierwise.functions.dates import month_start, year_before
 from tierwise.operators.reps import flag_active_rep
-from tierwise.queries.common import AS_OF, YEAR_START, plan_for
+from tierwise.queries.common import DEFAULTS, Setup
 
 CALLS_PER_REP = 20
 DAYS_TO_NEXT_SNAPSHOT = 15
-FIRST_FULL_MONTH = date(2022, 8, 1)
-SAME_HALF_LAST_YEAR = (date(2023, 1, 1), date(2023, 6, 30))
+TREND_MONTHS = 23
 
 
-def overdue_call_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+def overdue_call_list(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each employed rep's twenty most valuable customers that are no longer recent."""
-    snapshot = plan_for(spark, sf_dir, with_names=True).snapshot
+    snapshot = setup.plan(spark, sf_dir, with_names=True).snapshot
     return sales_team.overdue_call_list(snapshot, CALLS_PER_REP)
 
 
-def recency_watch_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+def recency_watch_list(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Customers that will no longer be recent at the next snapshot, while a call can still help."""
-    scored = plan_for(spark, sf_dir, with_names=True).scored
+    scored = setup.plan(spark, sf_dir, with_names=True).scored
     return sales_team.expiring_recency(scored, DAYS_TO_NEXT_SNAPSHOT)
 
 
-def orphan_reassignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+def orphan_reassignment(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """A new rep for each customer without an employed one, keeping portfolio sizes even."""
-    plan = plan_for(spark, sf_dir)
+    plan = setup.plan(spark, sf_dir)
     customers = flag_active_rep(plan.customer_reps.where("has_policy"), plan.active_reps)
     return sales_team.reassign_orphans(customers)
 
 
-def owner_seller_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+def owner_seller_volume(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Volume per pair of the rep who owns a customer and the rep who sells to it."""
-    return sales_team.owner_seller_volume(plan_for(spark, sf_dir))
+    return sales_team.owner_seller_volume(setup.plan(spark, sf_dir))
 
 
-def rep_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rep_monthly_trend(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Monthly buyers, orders and volume of each rep's current portfolio."""
-    return sales_team.monthly_trend(plan_for(spark, sf_dir), FIRST_FULL_MONTH)
+    first_month = month_start(setup.as_of, 1 - TREND_MONTHS)
+    return sales_team.monthly_trend(setup.plan(spark, sf_dir), first_month)
 
 
-def revenue_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each segment's customers ranked by spend and classed A, B or C."""
-    return revenue.concentration(plan_for(spark, sf_dir).metrics)
+    return revenue.concentration(setup.plan(spark, sf_dir).metrics)
 
 
-def period_volume_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The change in volume on last year's first half, by customers gained, lost and kept."""
-    facts = plan_for(spark, sf_dir).order_facts
-    return revenue.volume_bridge(facts, SAME_HALF_LAST_YEAR, (YEAR_START, AS_OF))
+def period_volume_bridge(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """The change in half a year's volume on a year before, by customers gained, lost and kept."""
+    facts = setup.plan(spark, sf_dir).order_facts
+    period = setup.half_year_start, setup.as_of
+    return revenue.volume_bridge(facts, tuple(map(year_before, period)), period)
 
 
-def account_group_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def account_group_metrics(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Recency, frequency and spend of whole corporate groups."""
-    return revenue.group_metrics(plan_for(spark, sf_dir))
+    return revenue.group_metrics(setup.plan(spark, sf_dir))

@@ -12,11 +12,10 @@ from tierwise.operators.ranking import with_quintiles
 from tierwise.operators.scores import METRICS, with_metric_percentiles
 from tierwise.plans.backfill import backfill, backfill_passes
 from tierwise.plans.plain_orders import SegmentPolicy, score_plain_orders
+from tierwise.plans.scoring import LedgerPlan
 from tierwise.plans.scoring_run import ScoringRun, run_scoring
-from tierwise.queries.common import AS_OF, HALF_YEAR, plan_for
-from tierwise.sources.extracts import Extracts
+from tierwise.queries.common import DEFAULTS, Setup
 from tierwise.sources.scratch import materialize
-from tierwise.sources.warehouse import Warehouse
 
 # The plain order book: its last day, its statuses that are sales, and the policy of its segments.
 PLAIN_AS_OF = date(2001, 8, 1)
@@ -30,60 +29,58 @@ PLAIN_POLICIES = {
 }
 
 
-def customer_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def customer_metrics(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Recency, frequency and spend of every customer in its own segment's window."""
-    return plan_for(spark, sf_dir).metrics.select(
+    return setup.plan(spark, sf_dir).metrics.select(
         "customer_id", "segment", "window_days", "active", "last_order_at", *METRICS
     )
 
 
-def metric_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def metric_percentiles(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each customer's exact percentiles among the active customers of its segment."""
-    ranked = with_metric_percentiles(plan_for(spark, sf_dir).stored_metrics)
+    ranked = with_metric_percentiles(setup.plan(spark, sf_dir).stored_metrics)
     return ranked.select("customer_id", "segment", "r_pct", "f_pct", "m_pct")
 
 
-def order_value_quintiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_value_quintiles(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Every order scored from 1 to 5 by its amount, within its segment and overall."""
-    orders = plan_for(spark, sf_dir).distinct_facts.select("order_id", "segment", "amount")
+    orders = setup.plan(spark, sf_dir).distinct_facts.select("order_id", "segment", "amount")
     return with_quintiles(materialize(orders), "amount", ["segment"])
 
 
-def rep_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rep_thresholds(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored spend that marks the top 40% of each rep's active customers in a segment."""
-    thresholds = Warehouse.temporary(spark).thresholds
-    thresholds.replace_dates(plan_for(spark, sf_dir).cut_points.thresholds(), [AS_OF])
+    thresholds = setup.warehouse(spark).thresholds
+    thresholds.replace_dates(setup.plan(spark, sf_dir).cut_points.thresholds(), [setup.as_of])
     return thresholds.read()
 
 
-def rfm_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rfm_snapshot(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored snapshot: scores and tier of every customer at one date."""
-    snapshots = Warehouse.temporary(spark).snapshots
-    snapshots.replace_dates(plan_for(spark, sf_dir, with_names=True).snapshot, [AS_OF])
+    snapshots = setup.warehouse(spark).snapshots
+    snapshots.replace_dates(setup.plan(spark, sf_dir, with_names=True).snapshot, [setup.as_of])
     return snapshots.read()
 
 
-def scoring_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def scoring_run(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The whole scoring job, and the rows at each of its stages."""
-    return run_scoring(Extracts(spark, sf_dir), Warehouse.temporary(spark), AS_OF)
+    extracts, warehouse = setup.extracts(spark, sf_dir), setup.warehouse(spark)
+    return run_scoring(extracts, warehouse, setup.as_of, setup.rules)
 
 
-def scoring_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def scoring_run_restart(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Rows and totals in a warehouse whose latest run stopped after one table and was restarted."""
-    warehouse = Warehouse.temporary(spark)
-
-    def run(as_of: date) -> ScoringRun:
-        return ScoringRun(plan_for(spark, sf_dir, as_of, with_names=True), warehouse)
-
-    run(HALF_YEAR[-2]).publish()
-    next(run(AS_OF).table_writes())
-    run(AS_OF).publish()
+    extracts, warehouse = setup.extracts(spark, sf_dir), setup.warehouse(spark)
+    run_scoring(extracts, warehouse, setup.half_year[-2], setup.rules)
+    next(ScoringRun(LedgerPlan(extracts, setup.as_of, setup.rules), warehouse).table_writes())
+    run_scoring(extracts, warehouse, setup.as_of, setup.rules)
 
+    facts = for_each_date(warehouse.order_facts.read(), [setup.as_of])
     all_thresholds = F.sum(F.col("threshold").cast("decimal(38,6)")).cast("double")
     tables = {
         "rfm_snapshots": (warehouse.snapshots.read(), money_sum("monetary")),
         "rep_thresholds": (warehouse.thresholds.read(), all_thresholds),
-        "order_facts": (for_each_date(warehouse.order_facts.read(), [AS_OF]), money_sum("amount")),
+        "order_facts": (facts, money_sum("amount")),
     }
     figures = [
         rows.groupBy(F.lit(name).alias("table_name"), F.col("snapshot_date").alias("as_of")).agg(
@@ -94,16 +91,18 @@ def scoring_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, figures)
 
 
-def snapshot_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+def snapshot_backfill(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Half a year of twice-monthly snapshots, from a backfill that stops halfway and resumes."""
-    extracts, warehouse = Extracts(spark, sf_dir), Warehouse.temporary(spark)
-    next(backfill_passes(extracts, warehouse, HALF_YEAR, dates_per_pass=len(HALF_YEAR) // 2))
-    return backfill(extracts, warehouse, HALF_YEAR)
+    extracts, warehouse = setup.extracts(spark, sf_dir), setup.warehouse(spark)
+    next(backfill_passes(extracts, warehouse, setup.half_year, setup.rules, dates_per_pass=6))
+    return backfill(extracts, warehouse, setup.half_year, setup.rules)
 
 
-def plain_order_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def plain_order_tiers(
+    spark: SparkSession, sf_dir: str, setup: Setup = Setup(PLAIN_AS_OF)
+) -> DataFrame:
     """Scores and tiers straight from a plain order table and customer table."""
-    extracts = Extracts(spark, sf_dir)
+    extracts = setup.extracts(spark, sf_dir)
     sales = extracts["orders"].where(F.col("o_orderstatus").isin(list(PLAIN_SALE_STATUSES)))
     orders = sales.selectExpr(
         "o_custkey as customer_id", "o_orderdate as ordered_at", "o_totalprice as amount"
@@ -111,6 +110,6 @@ def plain_order_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     customers = extracts["customer"].selectExpr(
         "c_custkey as customer_id", "c_mktsegment as segment", "c_nationkey as territory"
     )
-    return score_plain_orders(orders, customers, PLAIN_POLICIES, PLAIN_AS_OF).select(
+    return score_plain_orders(orders, customers, PLAIN_POLICIES, setup.as_of).select(
         "customer_id", "segment", *METRICS, "r_score", "f_score", "m_score", "tier"
     )

@@ -17,5 +17,6 @@ measured AS (
 )
 SELECT segment, n_gaps, history_days, cycle_days, return_days,
        least(wanted, history_days) AS suggested_window_days,
-       wanted > history_days AS limited_by_history, window_days, covered_percent
+       wanted > history_days AS limited_by_history, n_gaps < 100 AS thin_evidence,
+       window_days, covered_percent
 FROM measured

@@ -2,48 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.queries.common import plan_for
-from tierwise.sources.extracts import Extracts
-from tierwise.sources.warehouse import Warehouse
+from tierwise.queries.common import DEFAULTS, Setup
 from tierwise.streaming import feed, orders
 from tierwise.streaming.replay import replay
+from tierwise.streaming.rollover import DayRolloverStream
 
 
-def stream_order_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_order_facts(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The facts table that a stream of orders appends to, each order exactly once."""
-    return _replayed(spark, sf_dir, orders.OrderFactsStream)
+    return _replayed(spark, sf_dir, setup, orders.OrderFactsStream)
 
 
-def stream_customer_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_customer_metrics(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Recency, frequency and spend of active customers, kept current as orders arrive."""
-    return _replayed(spark, sf_dir, orders.CustomerMetricsStream)
+    return _replayed(spark, sf_dir, setup, orders.CustomerMetricsStream)
 
 
-def stream_tier_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_tier_refresh(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Everyone's scores and tier, republished after each batch of orders."""
-    return _replayed(spark, sf_dir, orders.TierRefreshStream)
+    return _replayed(spark, sf_dir, setup, orders.TierRefreshStream)
 
 
-def stream_daily_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_day_rollover(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Everyone's metrics, scores and tier as of the day that the stream has reached."""
+    extracts = setup.extracts(spark, sf_dir)
+    return replay(DayRolloverStream(extracts, setup.warehouse(spark), setup.rules), extracts)
+
+
+def stream_daily_volume(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Running orders, buyers and volume per segment and order day, late entries included."""
-    return _replayed(spark, sf_dir, orders.DailyVolumeStream)
+    return _replayed(spark, sf_dir, setup, orders.DailyVolumeStream)
 
 
-def stream_lapse_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_lapse_alerts(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Silences longer than the segment's recency limit, and when the customer came back."""
-    return _replayed(spark, sf_dir, orders.LapseAlertStream)
+    return _replayed(spark, sf_dir, setup, orders.LapseAlertStream)
 
 
-def stream_feed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_feed_upsert(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The newest version of every order in a stream of raw messages."""
-    return replay(feed.FeedUpsertStream(Warehouse.temporary(spark)), Extracts(spark, sf_dir))
+    return replay(feed.FeedUpsertStream(setup.warehouse(spark)), setup.extracts(spark, sf_dir))
 
 
-def stream_amended_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_amended_metrics(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Customer metrics kept right while a stream of messages edits the orders behind them."""
-    return _replayed(spark, sf_dir, feed.AmendedMetricsStream)
+    return _replayed(spark, sf_dir, setup, feed.AmendedMetricsStream)
 
 
-def _replayed(spark: SparkSession, folder: str, job_type: type) -> DataFrame:
-    plan = plan_for(spark, folder)
-    return replay(job_type(plan, Warehouse.temporary(spark)), plan.extracts)
+def _replayed(spark: SparkSession, folder: str, setup: Setup, job_type: type) -> DataFrame:
+    plan = setup.plan(spark, folder)
+    return replay(job_type(plan, setup.warehouse(spark)), plan.extracts)

@@ -1,79 +1,79 @@
 """Summaries of a scoring run, exact and approximate."""
 
-from calendar import monthrange
-from datetime import date
+from datetime import timedelta
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import approximate
+from tierwise.functions.dates import month_start
 from tierwise.operators import summaries
-from tierwise.queries.common import plan_for
-from tierwise.sources.warehouse import Warehouse
+from tierwise.queries.common import DEFAULTS, Setup
 
 DOMINANT_SHARE = 0.002
-LAST_TWELVE_MONTHS = [(2023, month) for month in range(7, 13)] + [(2024, m) for m in range(1, 7)]
 
 
-def segment_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_profile(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Quartiles and 90th percentile of each metric among a segment's active customers."""
-    return summaries.segment_profile(plan_for(spark, sf_dir).stored_metrics)
+    return summaries.segment_profile(setup.plan(spark, sf_dir).stored_metrics)
 
 
-def segment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Per segment, how many customers are active, inactive, recent and high in spend."""
-    return summaries.segment_summary(plan_for(spark, sf_dir).scored)
+    return summaries.segment_summary(setup.plan(spark, sf_dir).scored)
 
 
-def segment_tier_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_tier_shares(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Count and share of each tier within each segment."""
-    return summaries.segment_tier_shares(plan_for(spark, sf_dir).scored)
+    return summaries.segment_tier_shares(setup.plan(spark, sf_dir).scored)
 
 
-def global_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def global_summary(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """A run's tiers from largest to smallest, with its total, active and inactive customers."""
-    return summaries.global_summary(plan_for(spark, sf_dir).scored)
+    return summaries.global_summary(setup.plan(spark, sf_dir).scored)
 
 
-def rep_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rep_coverage(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How many listed customers have a rep, and how many reps share them."""
-    return summaries.rep_coverage(plan_for(spark, sf_dir).customer_reps)
+    return summaries.rep_coverage(setup.plan(spark, sf_dir).customer_reps)
 
 
-def score_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_grid(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Active customers and spend in each cell of the five-by-five-by-five grid of scores."""
-    return summaries.score_grid(plan_for(spark, sf_dir).scored)
+    return summaries.score_grid(setup.plan(spark, sf_dir).scored)
 
 
-def approx_rfm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Percentiles and scores from quantile sketches."""
-    return approximate.sketched_scores(plan_for(spark, sf_dir).stored_metrics)
+    return approximate.sketched_scores(setup.plan(spark, sf_dir).stored_metrics)
 
 
-def approx_rep_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_rep_thresholds(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Spend thresholds per rep and segment from quantile sketches."""
-    plan = plan_for(spark, sf_dir)
+    plan = setup.plan(spark, sf_dir)
     return approximate.sketched_thresholds(plan.stored_customers, plan.rules.spend_quantile)
 
 
-def approx_segment_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_segment_profile(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The segment profile from quantile sketches, in a single pass."""
-    return approximate.sketched_profile(plan_for(spark, sf_dir).metrics)
+    return approximate.sketched_profile(setup.plan(spark, sf_dir).metrics)
 
 
-def approx_period_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_period_buyers(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Orders and buyers in every range of the last twelve months, from stored daily sketches."""
-    sketches = approximate.daily_buyer_sketches(plan_for(spark, sf_dir).segmented_orders)
-    stored = Warehouse.temporary(spark).store("daily_buyer_sketches", sketches)
+    sketches = approximate.daily_buyer_sketches(setup.plan(spark, sf_dir).segmented_orders)
+    stored = setup.warehouse(spark).store("daily_buyer_sketches", sketches)
     periods = [
-        (date(*first, 1), date(*last, monthrange(*last)[1]))
-        for first, last in combinations_with_replacement(LAST_TWELVE_MONTHS, 2)
+        (month_start(setup.as_of, first), month_start(setup.as_of, last + 1) - timedelta(1))
+        for first, last in combinations_with_replacement(range(-11, 1), 2)
     ]
     return approximate.buyers_in_periods(stored, periods)
 
 
-def approx_dominant_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_dominant_accounts(
+    spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The accounts that place so many of a company's orders that they distort its figures."""
-    plan = plan_for(spark, sf_dir)
+    plan = setup.plan(spark, sf_dir)
     contacts = plan.extracts["contacts"]
     return approximate.dominant_accounts(plan.qualifying(), contacts, DOMINANT_SHARE)
