@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tierwise.functions.names import spare_name
 from tierwise.llm.columns import text_of
 from tierwise.operators.joins import broadcast_if_small
+from tierwise.session import default_settings
 from tierwise.sources.scratch import ScratchFolder, materialize, scratch_scope
 
 KEY = ("doc_id", "variant")
 
+# Otherwise shuffle files stay until a garbage collection happens to find their plan unused.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def key_columns() -> list[Column]:
     """What names a document in a table of findings. The variant tells apart texts with one id."""
@@ -24,9 +28,9 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def stored(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store the rows that ``build`` returns, and free the scratch space it took on the way."""
+    """Store the rows that ``build`` returns, and free the scratch and shuffle files it took."""
     path = f"{ScratchFolder(spark).path}/rows"
-    with scratch_scope():
+    with scratch_scope(), default_settings(spark, _PROMPT_CLEANUP):
         rows = build()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
