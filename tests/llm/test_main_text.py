@@ -34,6 +34,7 @@ def text_of(html: str) -> str:
         f'<section class="reader-comments">{f"<article><p>{ASIDE}</p></article>" * 20}</section>',
         f'<p style="display: none">{ASIDE}</p><p hidden>{ASIDE}</p><!-- <p>{ASIDE}</p> -->',
         f"<div>{LINKS}</div>",
+        f"<div><h3>20 Comments</h3>{f'<p>{ASIDE}</p>' * 20}</div>",
     ],
 )
 def test_furniture_is_dropped_beside_and_inside_the_article(furniture):
@@ -51,6 +52,13 @@ def test_siblings_of_the_best_container_are_kept_if_they_continue_it():
     assert text_of(page) == "\n\n".join(["Quay", *[TEXT] * 5, ASIDE])
 
 
+def test_short_parts_are_kept_if_they_are_built_like_the_long_one():
+    assert text_of(f"<div><div>{FIRST * 9}</div><div>No.</div></div>").endswith("once.\n\nNo.")
+    parts = f'<div class="part">{STORY * 9}</div><div class="part"><p>Yes.</p></div>'
+    page = f"<main>{parts}<div><p>Printed daily</p></div></main>"
+    assert text_of(page).endswith("peace.\n\nYes.")
+
+
 def test_an_article_keeps_its_short_blocks_lists_and_tables_in_order():
     page = f"""<article><h1>Quay</h1><section>{STORY}<p>Yes.</p></section><section>
         <ul><li>one<li>two</ul><table><tr><td>a<td>b</table>
@@ -62,6 +70,7 @@ def test_an_article_keeps_its_short_blocks_lists_and_tables_in_order():
 
 def test_wrappers_of_the_main_content_are_kept_whatever_they_are_called():
     assert text_of(f'<form><div class="sidebar-layout"><main>{STORY}</main></div></form>') == TEXT
+    assert text_of(f'<div id="content-sidebar"><h1>Quay</h1>{STORY}</div>') == f"Quay\n\n{TEXT}"
     assert text_of(f'<body class="comments"><div class="has-sidebar readable">{STORY}') == TEXT
 
 

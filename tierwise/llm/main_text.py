@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,11 +51,14 @@ _FURNITURE = set(
 )
 _STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_MAX_LEVELS = 64
 _FULL_PARAGRAPH_CHARS = 25
-_ARTICLE_BONUS = 3
+_DECLARED_CONTENT_BONUS = 3
+_MIN_WRAPPED_CHARS = 140
 _SIBLING_SHARE = 0.2
 
 
@@ -69,10 +74,16 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 @dataclass(eq=False)
 class _Element:
+    """A block element. ``is_declared`` marks what lies in an ``article`` or in ``main``."""
+
     tag: str
     parent: _Element | None
+    classes: str | None = None
     is_unseen: bool = False
     is_furniture: bool = False
+    is_declared: bool = False
+    has_title: bool = False
+    parts: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -82,9 +93,17 @@ class _Element:
         return self.link_chars / max(self.chars, 1)
 
     def score(self) -> float:
-        bonus = _ARTICLE_BONUS if self.tag in ("article", "main") else 1
+        bonus = _DECLARED_CONTENT_BONUS if self.is_declared else 1
         return self.points * bonus * (1 - self.link_density())
 
+    def is_prose(self) -> bool:
+        """Whether it is a paragraph, list or quotation, and so no rival of its container."""
+        return self.tag in _PARAGRAPHS or self.tag in _GROUPINGS
+
+
+# A run of text: its element, the text, and how many of its characters lie in links.
+_Block = tuple[_Element, str, int]
+
 
 class _Page(HTMLParser):
     """Reads a page into its block elements, outer ones first, and the runs of text in them."""
@@ -92,7 +111,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.elements = [_Element("html", None)]
-        self.blocks: list[tuple[_Element, str, int]] = []
+        self.blocks: list[_Block] = []
         self._open = [("", self.elements[0])]
         self._open_tags = Counter()
         self._pieces: list[str] = []
@@ -116,13 +135,14 @@ class _Page(HTMLParser):
             self.handle_endtag(inner)
 
         element, attrs = self._open[-1][1], dict(attrs)
-        is_unseen, is_furniture = _is_unseen(tag, attrs), _is_furniture(tag, attrs)
+        is_unseen = _is_unseen(tag, attrs)
+        is_furniture = _is_furniture(tag, attrs) and not self._open_tags["pre"]
         if tag in _BLOCKS or is_unseen or is_furniture:
             is_unseen |= element.is_unseen or tag not in _BLOCKS
-            element = _Element(tag, element, is_unseen, is_furniture)
+            element.parts += not is_unseen
+            element = _Element(tag, element, attrs.get("class"), is_unseen, is_furniture)
+            element.is_declared = element.parent.is_declared or tag in ("article", "main")
             self.elements.append(element)
-        if tag == "main" or (tag == "h1" and self._open_tags["article"]):
-            self._clear_wrappers(tag == "main")
         self._open.append((tag, element))
         self._open_tags[tag] += 1
 
@@ -146,16 +166,13 @@ class _Page(HTMLParser):
 
     def _end_block(self):
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append((self._open[-1][1], text, min(self._link_chars, len(text))))
+            element = self._open[-1][1]
+            element.parts += 1
+            self.blocks.append((element, text, min(self._link_chars, len(text))))
+            if element.tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
+                element.parent.is_furniture |= element.parent.parts == 1
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
-    def _clear_wrappers(self, is_outside: bool):
-        """What encloses the declared main content is layout, whatever it is called."""
-        for tag, element in reversed(self._open[-32:]):
-            is_outside |= tag == "article"
-            if is_outside and element.tag not in ("aside", "footer"):
-                element.is_furniture = False
-
 
 def _is_unseen(tag: str, attrs: dict) -> bool:
     if tag in _NOT_PROSE or "hidden" in attrs or attrs.get("aria-hidden") == "true":
@@ -182,25 +199,17 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 
 def _main_text(page: _Page) -> str:
-    inner = page.elements[1:]
-    for element in inner:
-        element.is_furniture |= element.parent.is_furniture
-    blocks = [block for block in page.blocks if not block[0].is_furniture]
-    for element, text, link_chars in blocks:
-        element.chars += len(text)
-        element.link_chars += link_chars
+    blocks = _without_furniture(page)
+    _measure(page, blocks)
+    for element, text, _ in blocks:
         _pass_points(element, text)
-    for element in reversed(inner):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-
     best = max(page.elements, key=_Element.score)
-    bar = _SIBLING_SHARE * best.score()
-    if not bar:
+    if not (bar := _SIBLING_SHARE * best.score()):
         return ""
+
     best = _whole_article(best)
     best.is_kept = True
-    for element in inner:
+    for element in page.elements[1:]:
         if element.parent.is_kept:
             element.is_kept = element.tag in _PARAGRAPHS or element.link_density() < 0.75
         elif element.parent is best.parent and element is not best:
@@ -208,35 +217,62 @@ def _main_text(page: _Page) -> str:
     return "\n\n".join(text for element, text, _ in blocks if element.is_kept)
 
 
-def _pass_points(element: _Element | None, text: str) -> None:
+def _without_furniture(page: _Page) -> list[_Block]:
+    """The blocks outside furniture. What wraps the title and most text is none, by any name."""
+    _measure(page, page.blocks)
+    root = page.elements[0]
+    most = max((root.chars - root.link_chars) / 2, _MIN_WRAPPED_CHARS)
+    for element in reversed(page.elements[1:]):
+        element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
+    for element in page.elements[1:]:
+        is_layout = element.has_title and element.chars - element.link_chars > most
+        element.is_furniture &= not is_layout
+        element.is_furniture |= element.parent.is_furniture
+    return [block for block in page.blocks if not block[0].is_furniture]
+
+
+def _measure(page: _Page, blocks: list[_Block]) -> None:
+    """Count for each element the characters of these blocks that lie in it, and those in links."""
+    for element in page.elements:
+        element.chars = element.link_chars = 0
+    for element, text, link_chars in blocks:
+        element.chars += len(text)
+        element.link_chars += link_chars
+    for element in reversed(page.elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+
+
+def _pass_points(element: _Element, text: str) -> None:
     commas = text.count(",") + text.count("，")
     points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
-    for share in _ANCESTOR_SHARES:
-        # A list or a quotation is part of its container's prose, not a rival container.
-        for _ in range(8):
-            if element.tag in _PARAGRAPHS or element.tag in _GROUPINGS:
-                element = element.parent
-            else:
-                break
-        element.points += points * share
-        if not (element := element.parent):
-            return
+    is_paragraph = element.tag == "div" and element.parts == 1
+    outwards = islice(_lineage(element), is_paragraph, _MAX_LEVELS)
+    containers = (outer for outer in outwards if not outer.is_prose())
+    for share, container in zip(_ANCESTOR_SHARES, containers):
+        container.points += points * share
+
+
+def _lineage(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _whole_article(best: _Element) -> _Element:
     """Widen a container to the article it is part of, or else past wrappers that add nothing."""
-    outer = best
-    while outer and outer.tag != "article":
-        outer = outer.parent
-    while not outer and best.parent and best.parent.chars == best.chars:
-        best = best.parent
-    return outer or best
+    articles = [outer for outer in _lineage(best) if outer.tag == "article"]
+    wrappers = [outer for outer in _lineage(best) if outer.chars == best.chars]
+    return articles[0] if articles else wrappers[-1]
 
 
 def _continues(sibling: _Element, best: _Element, bar: float) -> bool:
-    """Whether a sibling of the best container scores well or is a heading or a plain paragraph."""
+    """Whether a sibling of the best container is built like it, scores well or is plain prose."""
     if best.tag in ("article", "main"):
         return sibling.tag == "h1" or (sibling.tag == best.tag and sibling.score() >= bar)
-    is_prose = sibling.tag in _PARAGRAPHS or sibling.tag in _GROUPINGS
-    is_full = sibling.tag in _HEADINGS or sibling.chars >= _FULL_PARAGRAPH_CHARS
-    return sibling.score() >= bar or (is_prose and is_full and sibling.link_density() < 0.25)
+    if sibling.is_prose():
+        fits = sibling.tag in _HEADINGS or sibling.chars >= _FULL_PARAGRAPH_CHARS
+    else:
+        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        fits = is_alike and (best.tag == "section" or bool(best.classes))
+    return sibling.score() >= bar or (fits and sibling.link_density() < 0.25)
