@@ -13,6 +13,7 @@ from tierwise.llm.personal_data import (
     estimate_reliabilities,
     find_personal_data,
     fit_span_classifier,
+    mask_spans,
 )
 from tierwise.sources.scratch import materialize
 
@@ -62,6 +63,12 @@ def test_votes_add_what_no_check_can_prove_and_leave_lookalikes(spark):
     assert [[(span.kind, span.value) for span in spans] for spans in found] == list(cases.values())
 
 
+def test_masking_replaces_spans_even_where_they_overlap(spark):
+    texts = {1: "😀 10.0.0.1, a@10.0.0.2.org!", 2: "a@b.cd", 3: "nothing", 4: None}
+    masked = mask_spans(find_personal_data(documents(spark, texts), SpanClassifier()))
+    assert by_id(masked, "text") == {1: "😀 [ip], [email]!", 2: "[email]", 3: "nothing", 4: ""}
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     chance, truth = random.Random(2), (0.95, 0.85, 0.75, 0.65, 0.55)
     ballots = Counter(

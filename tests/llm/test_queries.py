@@ -2,15 +2,32 @@
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from tests.llm import plain
 from tests.llm.support import by_id
 from tests.support import assert_same_rows, rows_of
 from tierwise.llm import definitions, queries
-
+from tierwise.session import run_together
+
+EVERY_QUERY = [
+    queries.document_languages,
+    queries.personal_data_spans,
+    queries.mixed_sources,
+    queries.repeated_passage_cuts,
+    queries.encoded_documents,
+    queries.exact_copy_groups,
+    queries.page_texts,
+    queries.toxicity_scores,
+    queries.quality_verdicts,
+    queries.near_copy_groups,
+    corpus_pipeline.run,
+]
 STATED = [
     (queries.exact_copy_groups, definitions.EXACT_COPY_GROUPS_SQL),
     (queries.repeated_passage_cuts, definitions.REPEATED_PASSAGE_CUTS_SQL),
@@ -43,6 +60,17 @@ def test_a_query_equals_its_sql_even_if_shuffle_output_is_lost(
     assert_same_rows(running.result(), sql(statement))
 
 
+def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
+    for name in ("documents", "labels", "pages"):
+        empty = pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table()
+        pq.write_table(empty, tmp_path / f"{name}.parquet")
+
+    def count(query) -> int:
+        return len(query(spark, str(tmp_path)).collect())
+
+    assert run_together(spark, *[partial(count, query) for query in EVERY_QUERY]) == [0] * 11
+
+
 def test_languages_of_held_out_documents(spark, sample_dir, sql):
     found = by_id(queries.document_languages(spark, sample_dir).where("held_out"), "lang_pred")
     actual = dict(sql("SELECT doc_id, lang FROM documents"))

@@ -91,6 +91,29 @@ def find_personal_data(
     return docs.withColumn("spans", bind(F.transform(_described_candidates(), judge), report))
 
 
+def mask_spans(found: DataFrame) -> DataFrame:
+    """Replace each of the ``spans`` in ``text`` by its kind in brackets, such as ``[email]``.
+
+    Spans that overlap become one mark, that of the first. A null text becomes empty.
+    """
+    text = text_of()
+    in_order = F.expr("array_sort(transform(spans, s -> struct(s.start, s.end, s.kind)))")
+
+    def advance(done: Column, span: Column) -> Column:
+        between = F.substr(text, done.end + 1, span.start - done.end)
+        marked = F.concat(done.text, between, F.format_string("[%s]", span.kind))
+        return F.struct(
+            F.when(span.start >= done.end, marked).otherwise(done.text).alias("text"),
+            F.greatest(done.end, span.end).alias("end"),
+        )
+
+    def finish(done: Column) -> Column:
+        return F.concat(done.text, F.substr(text, done.end + 1))
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    return found.withColumn("text", F.aggregate(in_order, nothing, advance, finish))
+
+
 def estimate_reliabilities(ballots: list[tuple[list[int], int]]) -> tuple[float, ...]:
     """Expectation-maximisation over patterns of votes and how often each occurs.
 
