@@ -6,6 +6,8 @@ other, of which one reaches the mix, where it has no tokens to offer. Repeated r
 deduplication as one. Rows without an id are never taken for copies. No documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tierwise.llm.near_copies import drop_near_copies
 from tierwise.llm.queries import MIXTURE, read_table, toxicity_model
 from tierwise.llm.sentence_pieces import encode, load_transducer
 from tierwise.llm.toxicity import drop_toxic
+from tierwise.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(spark, lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to create for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
