@@ -25,9 +25,12 @@ def map_texts(
     whatever the size of Spark's batches. Bytes that are not UTF-8 arrive as U+FFFD.
     """
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        parts = slices(arrays[0], slice_bytes)
-        return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(arrays[0], slice_bytes):
+                yield compute(*(array[part] for array in arrays))
+            pa.default_memory_pool().release_unused()
 
     apply.__name__ = getattr(compute, "func", compute).__name__
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(text), *others)

@@ -16,7 +16,7 @@ from tierwise.sources.folders import Folder
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _DECODED_ROWS = 256
 
 

@@ -163,7 +163,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of examples and term: the toxic examples that hold it, and all that do."""
-    for examples in (batch[part] for batch in batches for part in slices(batch["text"], 4 << 20)):
+    for examples in (batch[part] for batch in batches for part in slices(batch["text"])):
         row, hashes = _terms(examples["text"])
         coded = pa.array(hashes).dictionary_encode()
         row, term = _distinct_pairs(row, coded.indices.to_numpy())

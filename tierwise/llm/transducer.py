@@ -23,13 +23,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierwise.llm.batches import offsets_of, pack, ranges, unpack
+from tierwise.llm.batches import offsets_of, pack, ranges, slices, unpack
 from tierwise.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 _FALLBACK_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
 _NEVER = np.iinfo(np.int32).max
 _SPACE = ord(" ")
+_LATTICE_BYTES = 256 << 10
 # Words are searched side by side, a character at a time, while that pays for the array calls.
 _MIN_ARCS_PER_STEP = 24
 
@@ -135,11 +136,12 @@ class Transducer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_words(words.dictionary)
+        groups = (words.dictionary[part] for part in slices(words.dictionary, _LATTICE_BYTES))
+        ids, sizes = map(np.concatenate, zip(*map(self._encode_words, groups)))
         word = words.indices.to_numpy()
-        lengths = np.diff(bounds)[word]
+        lengths = sizes[word]
         per_text = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
-        in_order = ids[ranges(bounds[word], lengths)]
+        in_order = ids[ranges(offsets_of(sizes)[word], lengths)]
         return pa.ListArray.from_arrays(per_text.astype(np.int32), in_order)
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -155,7 +157,7 @@ class Transducer:
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and the offsets between which each word's lie."""
+        """The ids of all words in a row, and how many each word has."""
         data, offsets = unpack(words)
         chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
         first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
@@ -168,7 +170,7 @@ class Transducer:
         ids = np.repeat(pieces, lengths)
         spelled = data[ranges(edges[:-1][is_spelled], lengths[is_spelled])]
         ids[np.repeat(is_spelled, lengths)] = self.byte_ids[spelled]
-        return ids, offsets_of(lengths)[np.searchsorted(starts, bounds)]
+        return ids, np.diff(offsets_of(lengths)[np.searchsorted(starts, bounds)])
 
     def _lattice(self, chars: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Compose the lexicon with the words: start, end and piece of every arc."""
