@@ -6,10 +6,8 @@ from abc import ABC, abstractmethod
 from datetime import date, timedelta
 
 import pyarrow as pa
-from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 90
 MIN_EXAMPLES = 100
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 200
 TRAINING_SUMMARY = "n_examples bigint, mean_outcome double, is_fitted boolean, converged boolean"
 
 
@@ -76,7 +74,7 @@ def _period_ends(plan: ScoringPlan) -> list[date]:
 
 
 class Forecast(ABC):
-    """A model that is trained into a warehouse and predicts from what is stored there.
+    """A logistic model that is trained into a warehouse and predicts from what is stored there.
 
     Its stored summary says whether a model was fitted, and whether that fit converged.
 
@@ -87,6 +85,8 @@ class Forecast(ABC):
 
     name: str
     output: str
+    penalty = 1e-3
+    tolerance = 1e-4
 
     def __init__(
         self,
@@ -101,17 +101,18 @@ class Forecast(ABC):
 
     def train(self, customers: DataFrame) -> None:
         """Learn from the ``behaviour`` rows whose outcome is known, and store the model."""
-        outcome, scale = self._outcome(), self._scale()
-        examples = customers.where("outcome_known").withColumns(
-            {"features": self._vector(), "label": outcome / scale, "scale": scale}
-        )
+        outcome = self._outcome()
+        examples = customers.where("outcome_known").withColumn("features", self._vector())
         enough = (F.count("*") >= self.min_examples) & (F.min(outcome) < F.max(outcome))
         n_examples, mean, learnable = examples.agg(F.count("*"), F.avg(outcome), enough).first()
         converged = False
         if learnable:
-            model = self._fit(examples)
+            sides = F.posexplode(F.array(self._counterweight(), outcome)).alias("label", "weight")
+            search = LogisticRegression(weightCol="weight", regParam=self.penalty)
+            search.setTol(self.tolerance).setMaxIter(self.max_iterations)
+            model = search.fit(examples.select("features", sides))
             model.write().overwrite().save(self._model_path)
-            if not (converged := self._iterations(model) < self.max_iterations):
+            if not (converged := model.summary.totalIterations < self.max_iterations):
                 log.warning("%s did not converge in %d iterations", self.name, self.max_iterations)
         else:
             log.warning("%s predicts just the mean of its %d examples", self.name, n_examples)
@@ -125,8 +126,10 @@ class Forecast(ABC):
         summary = self.summary.read().first()
         if not summary.is_fitted:
             return current.withColumn(self.output, F.lit(summary.mean_outcome))
-        predicted = self._apply(current.withColumn("features", self._vector()))
-        return predicted.select(*current.columns, self.output)
+        model = LogisticRegressionModel.load(self._model_path).setProbabilityCol("")
+        scored = model.transform(current.withColumn("features", self._vector()))
+        forecast = self._forecast(vector_to_array(F.col("rawPrediction"))[1])
+        return scored.select(*current.columns, forecast.alias(self.output))
 
     def _vector(self) -> Column:
         # A customer with few orders borrows its usual gap from its segment's recency limit.
@@ -141,10 +144,6 @@ class Forecast(ABC):
         ]
         return array_to_vector(F.array(*rhythm, *self._features()))
 
-    def _scale(self) -> Column:
-        """The unit in which each customer's outcome is learned."""
-        return F.lit(1.0)
-
     @abstractmethod
     def _features(self) -> list[Column]:
         """Features besides the buying rhythm, which all forecasts use."""
@@ -154,20 +153,16 @@ class Forecast(ABC):
         """The outcome to learn."""
 
     @abstractmethod
-    def _fit(self, examples: DataFrame) -> Model:
-        """The model of ``label`` given ``features``."""
-
-    @abstractmethod
-    def _iterations(self, model: Model) -> int:
-        """The iterations that fitting the model took."""
+    def _counterweight(self) -> Column:
+        """The model learns the log odds of an example's outcome against this."""
 
     @abstractmethod
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        """Load the model and add ``output`` to rows with ``features``."""
+    def _forecast(self, log_odds: Column) -> Column:
+        """The forecast that these log odds stand for."""
 
 
 class RepurchaseForecast(Forecast):
-    """The chance of another order within the horizon, by logistic regression."""
+    """The chance of another order within the horizon."""
 
     name = "repurchase"
     output = "probability"
@@ -178,47 +173,36 @@ class RepurchaseForecast(Forecast):
     def _outcome(self) -> Column:
         return F.col("bought_next").cast("double")
 
-    def _fit(self, examples: DataFrame) -> Model:
-        search = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=self.max_iterations)
-        return search.fit(examples)
+    def _counterweight(self) -> Column:
+        return 1 - self._outcome()
 
-    def _iterations(self, model: Model) -> int:
-        return model.summary.totalIterations
-
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        scored = LogisticRegressionModel.load(self._model_path).transform(rows)
-        return scored.withColumn(self.output, vector_to_array(F.col("probability"))[1])
+    def _forecast(self, log_odds: Column) -> Column:
+        return 1 / (1 + F.exp(-log_odds))
 
 
 class SpendForecast(Forecast):
-    """The expected volume within the horizon, by Poisson regression.
+    """The expected volume within the horizon, as a learned factor on a rough guess.
 
-    The model learns a factor on a rough guess, pace times usual order size, and weighs examples
-    by that guess. This keeps totals right despite the heavy tail, and the fit stable in any
-    currency.
+    The guess is pace times usual order size. Setting the volume against a large multiple of it
+    comes close to Poisson regression (Fithian and Hastie, 2013), which keeps totals right despite
+    the heavy tail. Unlike that, it cannot be made to diverge by a few huge orders.
     """
 
     name = "spend"
     output = "predicted_volume"
+    multiple = 50
+    penalty = Forecast.penalty / multiple
+    tolerance = 1e-6
 
     def _features(self) -> list[Column]:
         size, doubt = F.col("log_order_size"), 1 / F.col("n_orders")
-        return [F.log(self._scale()), size, doubt, size * doubt]
+        return [F.log(self._counterweight()), size, doubt, size * doubt]
 
     def _outcome(self) -> Column:
         return F.greatest("volume_next", F.lit(0.0))
 
-    def _scale(self) -> Column:
-        return (F.col("steady_pace") + 0.05) * F.exp("log_order_size")
-
-    def _fit(self, examples: DataFrame) -> Model:
-        search = GeneralizedLinearRegression(family="poisson", weightCol="scale", regParam=1e-3)
-        return search.setTol(1e-3).setMaxIter(self.max_iterations).fit(examples)
-
-    def _iterations(self, model: Model) -> int:
-        return model.summary.numIterations
+    def _counterweight(self) -> Column:
+        return self.multiple * (F.col("steady_pace") + 0.05) * F.exp("log_order_size")
 
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        scored = GeneralizedLinearRegressionModel.load(self._model_path).transform(rows)
-        volume = F.least(F.col("prediction") * self._scale(), F.lit(sys.float_info.max))
-        return scored.withColumn(self.output, volume)
+    def _forecast(self, log_odds: Column) -> Column:
+        return F.least(F.exp(log_odds) * self._counterweight(), F.lit(sys.float_info.max))
