@@ -11,7 +11,6 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm.corpus import stored
 from tierwise.llm.exact_copies import drop_copies
 from tierwise.llm.mixing import mix_sources
 from tierwise.llm.near_copies import drop_near_copies
@@ -19,6 +18,7 @@ from tierwise.llm.queries import MIXTURE, read_table, toxicity_model
 from tierwise.llm.sentence_pieces import encode, load_transducer
 from tierwise.llm.toxicity import drop_toxic
 from tierwise.session import build_session
+from tierwise.sources.scratch import ScratchFolder, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each result is stored in the shared folder, and stays there until the next one is complete.
+    """
+    docs, held_in = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(spark, lambda: stage(spark, docs, sf_dir))
+        folder = ScratchFolder(spark)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/documents.parquet")
+        if held_in:
+            held_in.remove()
+        docs, held_in = read_table(spark, folder.path, "documents"), folder
     return docs
 
 
