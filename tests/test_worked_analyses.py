@@ -395,6 +395,11 @@ def test_a_group_reaches_its_top_account_unless_that_lies_in_a_loop(ask):
     )
 
 
+def test_a_report_shows_the_last_snapshot_that_has_rows(ask):
+    delisted = [*listed("A"), (2, 1, "", None, AS_OF)]
+    assert ask("report_date_bounds", customer_segments=delisted)[0][-1] == PREVIOUS
+
+
 @on_example("portfolio_kpis_by_filter")
 def test_headline_figures_at_each_level_of_the_cube(outcome):
     cube = {row[:3]: row[3:] for row in outcome.rows}

@@ -19,6 +19,7 @@ from tierwise.plans.scoring import ScoringPlan
 from tierwise.queries.common import DEFAULTS, Setup
 from tierwise.session import run_together
 
+RUNS = 3
 MAIN_SEGMENTS = ("wholesale", "projects", "trades")
 WORK_LIST_SEGMENTS = ("wholesale", "trades")
 WORK_LIST_TIERS = ("RFM", "RF", "RM", "FM", "R")
@@ -120,7 +121,7 @@ def filter_options(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) ->
 
 def portfolio_tier_counts(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Customers per tier in the main segments."""
-    current = setup.plan(spark, sf_dir).scored
+    current = _everyone(spark, sf_dir, setup, runs=1, with_facts=False).current
     return tier_counts(portfolio.filter_customers(current, segments=MAIN_SEGMENTS))
 
 
@@ -146,7 +147,7 @@ def portfolio_kpis_by_filter(
 
 
 def _everyone(
-    spark: SparkSession, folder: str, setup: Setup, runs: int = 3, with_facts: bool = True
+    spark: SparkSession, folder: str, setup: Setup, runs: int = RUNS, with_facts: bool = True
 ) -> ReportPlan:
     """The default report over a new warehouse with the last runs' snapshots and the last facts."""
     plan = setup.plan(spark, folder, setup.half_year[-runs:], with_names=True)
@@ -156,4 +157,8 @@ def _everyone(
     if with_facts:
         writes.append(lambda: warehouse.order_facts.replace(plan.order_facts))
     run_together(spark, *writes)
+    if runs < RUNS and not warehouse.snapshots.dates():
+        # Reports show the newest snapshot that has rows, so the earlier runs matter after all.
+        earlier = setup.plan(spark, folder, setup.half_year[-RUNS:-runs], with_names=True)
+        warehouse.snapshots.replace_dates(earlier.snapshot, earlier.dates)
     return ReportPlan(warehouse, Selection(setup.as_of))
