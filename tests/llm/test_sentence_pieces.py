@@ -56,13 +56,29 @@ def test_other_model_types_and_normalisers(kind, adds_prefix, trims):
     content += field(2, field(3, kind)) + field(3, field(3, adds_prefix) + field(4, trims))
     chance = random.Random(2)
     texts = ["".join(chance.choices("aab ", k=chance.randint(0, 4))) for _ in range(300)]
-    texts += ["a?b", "  ab   aba  "]
+    texts += ["a?b", "  ab   aba  ", "a??梦b ?? ?", "??", "?!"]
     expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
     assert compile_transducer(PieceModel.parse(content)).encode(
         pa.array(texts)
     ).to_pylist() == expected
 
 
+@pytest.mark.parametrize(("rules", "trims"), [("nmt_nfkc", 1), ("nmt_nfkc", 0), ("nfkc_cf", 1)])
+def test_character_maps_rewrite_texts_as_the_library_does(model_file, rules, trims):
+    character_map = sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    content = model_file + character_map + field(3, field(3, 1) + field(4, trims) + field(5, 1))
+    chance = random.Random(4)
+    # Ligatures, wide forms, controls, odd spaces, and letters with the marks that join them.
+    scraps = [*"aeAE ﬁ①Ａ㍿ｶﾞ´▁\n\t\x00\x01\xa0\u3000\u200b\u0301\u0302\u0323\u1100\u1161\u11a8"]
+    texts = ["".join(chance.choices(scraps, k=chance.randint(0, 9))) for _ in range(5_000)]
+    texts += [*map(chr, range(0xD800)), "e\u0301" * 50_000]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
+    transducer = compile_transducer(PieceModel.parse(content))
+    assert transducer.encode(pa.array(texts)).to_pylist() == expected
+    assert transducer.encode(pa.array(["", ""])).to_pylist() == [[], []]
+    assert transducer.encode(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_documents_make_the_round_trip(spark, transducer, library):
     texts = dict(
         enumerate([None, "", " two  spaces ", "x▁y", prose(random.Random(3), 300_000, "cc")])

@@ -22,20 +22,21 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool = True
     trims_spaces: bool = False
+    character_map: bytes = b""
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         """Read a unigram or BPE model, and refuse one whose encoding would not be reproduced."""
         model = _message(content)
         entries = [_message(entry) for entry in model[1]]
-        trainer, normaliser = (_message(b"".join(model[number])) for number in (2, 3))
+        trainer, normaliser, denormaliser = (_message(b"".join(model[at])) for at in (2, 3, 5))
         types = [_last(entry[3], NORMAL) for entry in entries]
         kind = _last(trainer[3], UNIGRAM)
         unsupported = {
             "no unknown piece": UNKNOWN not in types,
             "a type other than unigram or BPE": kind not in (UNIGRAM, BPE),
             "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(types),
-            "a character map": _last(normaliser[2], b""),
+            "rules that rewrite decoded text": _last(denormaliser[2], b""),
             "unescaped or trailing spaces": not _last(normaliser[5], 1) or _last(trainer[24], 0),
         }
         if found := [what for what, is_there in unsupported.items() if is_there]:
@@ -47,6 +48,7 @@ class PieceModel:
             is_bpe=kind == BPE,
             adds_prefix=bool(_last(normaliser[3], 1)),
             trims_spaces=bool(_last(normaliser[4], 1)),
+            character_map=_last(normaliser[2], b""),
         )
 
 

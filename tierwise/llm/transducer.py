@@ -2,7 +2,7 @@
 
 Three machines are compiled from the model and composed with each input as it is read:
 
-* The *normaliser* is a cascade of rewrite rules for spaces.
+* The *normaliser* is a cascade of the model's character map and its rules for spaces.
 * The *lexicon* is a trie that reads a piece's characters, writes its id and returns to its root.
   A character that is no piece takes a fallback arc, which writes its UTF-8 bytes.
 * The *junctions* remember the last piece written and weigh the step to the next.
@@ -21,10 +21,10 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tierwise.llm.batches import offsets_of, pack, ranges, slices, unpack
-from tierwise.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from tierwise.llm.batches import offsets_of, pack, ranges, runs, slices, unpack
+from tierwise.llm.normaliser import Normaliser
+from tierwise.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
 _FALLBACK_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
@@ -107,7 +107,6 @@ class Transducer:
     """The compiled machines. Its size depends on the vocabulary alone.
 
     Attributes:
-        rewrites: The normaliser's patterns and their replacements.
         trie, outputs: The lexicon: the state after a character, and the piece that ends in a state.
         weights: The weight of each piece's arc; that of ``unknown`` is the fallback arc's.
         byte_ids: The piece of each byte, or nothing if the fallback writes ``unknown``.
@@ -115,7 +114,7 @@ class Transducer:
         surfaces: What each piece decodes to.
     """
 
-    rewrites: list[tuple[str, str]]
+    normaliser: Normaliser
     trie: PairTable
     outputs: np.ndarray
     weights: np.ndarray
@@ -123,14 +122,11 @@ class Transducer:
     unknown: int
     byte_ids: np.ndarray
     splits_words: bool
-    adds_prefix: bool
     surfaces: pa.Array
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids on each text's shortest path. A word that recurs is searched once."""
-        for pattern, replacement in self.rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        data, offsets = unpack(texts)
+        data, offsets = unpack(self.normaliser.apply(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE) & self.splits_words
         is_cut[offsets] = True
@@ -142,6 +138,11 @@ class Transducer:
         lengths = sizes[word]
         per_text = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
         in_order = ids[ranges(offsets_of(sizes)[word], lengths)]
+        if not len(self.byte_ids):
+            # Without byte pieces, a whole run of unknown characters is written as one id.
+            is_written = in_order != self.unknown
+            is_written[runs(~is_written, per_text)[0]] = True
+            in_order, per_text = in_order[is_written], offsets_of(is_written)[per_text]
         return pa.ListArray.from_arrays(per_text.astype(np.int32), in_order)
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -151,7 +152,7 @@ class Transducer:
         data, ends = unpack(self.surfaces.take(flat))
         offsets = ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
         opening = np.append(flat, self.unknown)[np.searchsorted(ends, offsets[:-1], "right") - 1]
-        has_prefix = ~np.isin(opening, self.byte_ids) & self.adds_prefix
+        has_prefix = ~np.isin(opening, self.byte_ids) & self.normaliser.adds_prefix
         raw = zip(pack(data, offsets).to_pylist(), has_prefix.tolist())
         texts = [text.removeprefix(b" " * prefix).decode(errors="replace") for text, prefix in raw]
         return pa.array(texts, pa.string())
@@ -257,10 +258,8 @@ def compile_transducer(model: PieceModel) -> Transducer:
     weights = np.ones(len(entries)) if model.is_bpe else -np.array(model.scores, float)
     weights[unknown] = weights[list(ids.values())].max(initial=0) + _FALLBACK_PENALTY
     of_byte = {int(piece[1:-1], 16): at for at, (piece, kind) in enumerate(entries) if kind == BYTE}
-    rewrites = [(r"^ +", ""), (r"  +", " ")] * model.trims_spaces + [(SPACE_MARK, " ")]
-    rewrites += [(r"^(?s:.)", r" \0")] * model.adds_prefix + [(r" +$", "")] * model.trims_spaces
     return Transducer(
-        rewrites=rewrites,
+        normaliser=Normaliser.of(model),
         trie=PairTable.of(arcs, missing=0),
         outputs=outputs,
         weights=weights,
@@ -268,7 +267,6 @@ def compile_transducer(model: PieceModel) -> Transducer:
         unknown=unknown,
         byte_ids=np.array([of_byte[byte] for byte in range(256)] if of_byte else [], np.int32),
         splits_words=not any(" " in piece.lstrip(" ") for piece in ids),
-        adds_prefix=model.adds_prefix,
         surfaces=pa.array([_surface(*entry) for entry in entries], pa.large_binary()),
     )
 
