@@ -1,5 +1,7 @@
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ def test_fingerprints_and_components_of_texts_equal_brute_force(spark):
         SimHash(lane_rows=1, tile_rows=4),
         SimHash(radius=0),
         SimHash(radius=6, lane_rows=9),
+        SimHash(radius=12, lane_rows=1),
     ],
 )
 def test_tiles_lose_no_link_however_they_are_cut(spark, large_scale, settings):
@@ -60,6 +63,16 @@ def test_tiles_lose_no_link_however_they_are_cut(spark, large_scale, settings):
     assert found == plain.hamming_components(prints, settings.radius)
 
 
+@pytest.mark.parametrize("fingerprints", [0, 10**5, 10**9, 5 * 10**10, 10**12, 10**13])
+def test_lanes_stay_small_in_any_corpus_and_every_link_lies_in_one(fingerprints):
+    settings = SimHash()
+    masks = near_copies._field_masks(fingerprints, settings)
+    assert len(masks) <= 20
+    assert fingerprints >> int(np.bitwise_count(masks).min()) <= 4 * settings.lane_rows
+    flips = [sum(1 << place for place in places) for places in combinations(range(64), 3)]
+    assert (np.array(flips, np.uint64)[:, None] & masks == 0).any(axis=1).all()
+
+
 def test_a_dense_cluster_gives_few_links_instead_of_all_pairs(spark):
     cluster = [(a * 64 + b, signed(1 << a | 1 << b)) for a in range(64) for b in range(a)]
     links = near_copies._links(stored(spark, "node bigint, fingerprint bigint", cluster), SimHash())

@@ -5,17 +5,18 @@ full, with exclusive-or and bit counts, unless their population counts differ by
 radius, which rules out every pair in them.
 
 On its own that work would grow with the square of the corpus, so tiles are laid out in lanes. Of
-``radius + 1`` separate bit fields, two linked fingerprints agree in at least one; a lane holds the
-fingerprints with one value in one field. Fields widen with the corpus, which keeps lanes at one
-size and loses no link. Crowded cells are split into several tiles that go to different tasks, and
-tasks return spanning stars instead of all the pairs they find.
+``radius + k`` separate blocks of bits, two linked fingerprints agree in at least ``k`` (Manku et
+al., 2007). Each choice of ``k`` blocks is a field, and a lane holds the fingerprints with one value
+in one field. Fields widen with the corpus, which keeps lanes at one size and loses no link. Crowded
+cells are split into several tiles that go to different tasks, and tasks return spanning stars
+instead of all the pairs they find.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
-from math import ceil, log2
+from itertools import combinations, repeat
+from math import ceil, comb, log2
 
 import numpy as np
 import pyarrow as pa
@@ -153,11 +154,25 @@ def _links(distinct: DataFrame, settings: SimHash) -> DataFrame:
 
 
 def _field_masks(fingerprints: int, settings: SimHash) -> np.ndarray:
-    """One mask per bit field, wide enough for lanes of the wanted size."""
-    fields = settings.radius + 1
-    spacing = 64 // fields
-    width = min(ceil(log2(max(fingerprints / settings.lane_rows, fields))), spacing)
-    return np.array([((1 << width) - 1) << field * spacing for field in range(fields)], np.uint64)
+    """One mask per bit field, for the number of blocks in a field that takes the least work.
+
+    More blocks allow smaller lanes, but put each fingerprint in more of them. Placing it in a lane
+    is taken to cost as much as comparing it with ``lane_rows`` others.
+    """
+    radius = settings.radius
+    wanted_bits = log2(max(fingerprints / settings.lane_rows, radius + 1))
+
+    def width(in_field: int) -> int:
+        return min(ceil(wanted_bits / in_field), 64 // (radius + in_field))
+
+    def work(in_field: int) -> float:
+        in_lane = fingerprints / 2 ** (in_field * width(in_field))
+        return comb(radius + in_field, in_field) * (settings.lane_rows + in_lane)
+
+    in_field = min(range(1, 65 - radius), key=work)
+    block, spacing = (1 << width(in_field)) - 1, 64 // (radius + in_field)
+    blocks = [block << number * spacing for number in range(radius + in_field)]
+    return np.array([sum(field) for field in combinations(blocks, in_field)], np.uint64)
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
