@@ -1,12 +1,15 @@
 import random
+import re
 from collections import defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 from unittest.mock import patch
 
 import pytest
 
 from tests.llm import plain
 from tests.llm.support import by_id, documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stored
 from tierwise.llm import exact_copies
 from tierwise.llm.exact_copies import drop_copies, mark_copies
 from tierwise.operators import joins
@@ -55,3 +58,14 @@ def test_repeated_rows_shared_ids_and_missing_ids(spark):
 def test_the_caller_chooses_what_counts_as_equal(spark):
     docs = documents(spark, {1: "a", 2: "A", 3: "a"})
     assert_same_rows(drop_copies(docs, normalise=lambda text: text), [(2, "A"), (3, "a")])
+
+
+def test_verdicts_are_joined_back_without_shuffling_texts_that_nobody_reads(spark, large_scale):
+    docs = stored(spark, "doc_id bigint, text string", [(1, "a"), (2, "a"), (3, "b")])
+    with patch.object(joins, "MAX_BROADCAST_FILE_BYTES", 0):
+        verdicts = mark_copies(docs).drop("text")
+    with redirect_stdout(StringIO()) as plan:
+        verdicts.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
+    assert shuffled and not any("text" in columns for columns in shuffled)
+    assert by_id(verdicts, "keep_id") == {1: 2, 2: 2, 3: 3}

@@ -39,11 +39,13 @@ def stored(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the other columns of ``findings``, which has one row per key at most, as one struct.
 
-    The struct is null for a document without findings. ``name`` must be new to ``docs``.
+    The struct is null for a document without findings. ``name`` must be new to ``docs``. The key
+    is computed before the join, so a text that is not needed afterwards is not shuffled.
     """
     packed = findings.select(F.struct(*findings.columns).alias(name))
-    same_key = [F.col(name)[field] == own for field, own in zip(KEY, key_columns())]
-    return docs.join(packed, same_key, "left")
+    key = spare_name("key", docs, packed)
+    same_key = [F.col(name)[field] == F.col(key)[field] for field in KEY]
+    return docs.withColumn(key, F.struct(*key_columns())).join(packed, same_key, "left").drop(key)
 
 
 def keep_representatives(docs: DataFrame, members: DataFrame, representative: str) -> DataFrame:
