@@ -60,6 +60,12 @@ def test_dictionaries_are_bounded_and_independent_of_partitioning(labelled):
         train_dictionaries(labelled, max_languages=2)
 
 
+def test_a_language_is_learned_from_rows_without_an_id(spark):
+    chance = random.Random(5)
+    docs = frame(spark, LABELLED, [(None, prose(chance, 9), "aa") for _ in range(2_000)])
+    assert len(train_dictionaries(docs, excerpts=5, excerpt_chars=20)["aa"]) == 5 * 22
+
+
 def test_one_language_or_none_can_be_learned(spark, labelled, dictionaries):
     docs = documents(spark, {1: prose(random.Random(4), 30, "aa")})
     assert identify_language(docs, {"aa": dictionaries["aa"]}).first().language == "aa"

@@ -1,10 +1,12 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents, prose
 from tests.support import frame
+from tierwise.llm import toxicity
 from tierwise.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -66,6 +68,14 @@ def test_the_fit_keeps_its_bounds_and_does_not_depend_on_partitioning(examples):
     assert np.array_equal(first.terms, again.terms) and np.array_equal(first.factors, again.factors)
 
 
+def test_the_bound_on_examples_holds_when_many_texts_share_a_labelled_id(spark):
+    docs = documents(spark, [(number % 2, f"text number {number}") for number in range(300)])
+    with patch.object(toxicity, "_fit") as fit:
+        fit_toxicity(docs, frame(spark, LABELS, [(0, 0), (1, 1)]), Training(max_examples=20))
+    _, present, labels, _ = fit.call_args.args
+    assert len(present) == len(labels) == 20
+
+
 def test_without_toxic_examples_nothing_is_toxic(examples):
     docs, labels = examples
     for known in (labels.limit(0), labels.where("toxic = 0")):

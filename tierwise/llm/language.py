@@ -59,7 +59,7 @@ def train_dictionaries(
     places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.hash(draw), places) + 1, excerpt_chars)
     sample = (
-        known.where(is_drawn(F.xxhash64(F.lit(seed), "doc_id"), excerpts, size))
+        known.where(is_drawn(F.xxhash64(F.lit(seed), F.coalesce("doc_id", draw)), excerpts, size))
         .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))

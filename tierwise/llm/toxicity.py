@@ -97,6 +97,9 @@ def fit_toxicity(
     texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text"))
     with scratch_scope():
         examples = materialize(texts.join(chosen, "doc_id").drop("doc_id").distinct())
+        if examples.count() > training.max_examples:
+            # Many texts may share one labelled id.
+            examples = materialize(bounded_sample(examples, training.max_examples, training.seed))
         terms = _telling_terms(examples, training)
         present = map_texts(partial(_present_terms, terms), "array<int>", F.col("text"))
         table = examples.select(F.xxhash64("text", "toxic"), present, "toxic").toArrow()
