@@ -32,6 +32,13 @@ def test_unseen_texts_get_their_language_in_any_case_and_amid_symbols(spark, dic
     assert by_id(found, "language") == dict(enumerate(langs))
 
 
+def test_the_layout_of_a_text_changes_neither_language_nor_score(spark, dictionaries):
+    text = prose(random.Random(6), 12, "cc")
+    layouts = [text.replace(" ", gap) for gap in (" ", " | ", "\r\n\t", " 12 -- ")]
+    found = identify_language(documents(spark, enumerate(layouts)), dictionaries)
+    assert len(set(by_id(found, "language", "score").values())) == 1
+
+
 def test_the_whole_text_decides_and_not_its_beginning(spark, dictionaries):
     chance = random.Random(3)
     text = f"{prose(chance, 5_000, 'aa')} {prose(chance, 100_000, 'cc')}"
@@ -62,7 +69,8 @@ def test_dictionaries_are_bounded_and_independent_of_partitioning(labelled):
 
 def test_a_language_is_learned_from_rows_without_an_id(spark):
     chance = random.Random(5)
-    docs = frame(spark, LABELLED, [(None, prose(chance, 9), "aa") for _ in range(2_000)])
+    texts = [prose(chance, 12).replace(" ", "") for _ in range(2_000)]
+    docs = frame(spark, LABELLED, [(None, text, "aa") for text in texts])
     assert len(train_dictionaries(docs, excerpts=5, excerpt_chars=20)["aa"]) == 5 * 22
 
 

@@ -25,7 +25,6 @@ UNDETERMINED = "und"
 _BLOCK_BYTES = 4096
 # Below this score a text is compressed again, with a slower and more thorough search for matches.
 _CLEAR_SCORE = 0.9
-_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOISE = bytes(code for code in range(128) if not (chr(code).isalpha() or bytes([code]).isspace()))
 
 
@@ -124,8 +123,9 @@ def _compare(contents: list[bytes], texts: np.ndarray, strategy: int) -> tuple[n
 
 
 def _letters(texts: pa.Array) -> list[bytes]:
-    """Lower-case texts without ASCII digits and punctuation, which say little about language."""
-    return [b" %b " % text.translate(_SPACES, _NOISE) for text in as_bytes(pc.utf8_lower(texts))]
+    """Lower-case words between single spaces: digits, punctuation and layout say little."""
+    words = (text.translate(None, _NOISE).split() for text in as_bytes(pc.utf8_lower(texts)))
+    return [b" %b " % b" ".join(own) for own in words]
 
 
 def _compressor(content: bytes, strategy: int) -> zstandard.ZstdCompressor:
