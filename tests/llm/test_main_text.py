@@ -29,12 +29,15 @@ def text_of(html: str) -> str:
         *(f"<{tag}>{ASIDE}</{tag}>" for tag in ("style", "noscript", "button", "title")),
         '<script>if (a < b) write("</p><p>text, more, text");</script>',
         f'<div class="ad">{ASIDE}</div>',
+        f'<ins class="adsbygoogle">{ASIDE}</ins><div role="alert">{ASIDE}</div>',
+        f'<ol class="commentlist"><li>{ASIDE}</ol><div id="disqus_thread">{ASIDE}</div>',
         f'<div id="cookieNotice"><p>{ASIDE}</p></div>',
         f'<div role="complementary"><p>{ASIDE}</p></div>',
         f'<section class="reader-comments">{f"<article><p>{ASIDE}</p></article>" * 20}</section>',
         f'<p style="display: none">{ASIDE}</p><p hidden>{ASIDE}</p><!-- <p>{ASIDE}</p> -->',
         f"<div>{LINKS}</div>",
         f"<div><h3>20 Comments</h3>{f'<p>{ASIDE}</p>' * 20}</div>",
+        f"<div><h2>Kommentare (20)</h2>{f'<p>{ASIDE}</p>' * 20}</div>",
     ],
 )
 def test_furniture_is_dropped_beside_and_inside_the_article(furniture):
@@ -68,12 +71,30 @@ def test_an_article_keeps_its_short_blocks_lists_and_tables_in_order():
     ]
 
 
+def test_an_article_keeps_the_title_in_its_own_header_but_not_that_of_the_site():
+    header = "<header><h1>{}</h1><p>Posted on Monday</p></header>"
+    page = f"{header.format('Daily News')}<article>{header.format('Quay')}{STORY}</article>"
+    assert text_of(page) == f"Quay\n\n{TEXT}"
+    assert text_of(page.replace("Quay", '<a href="/quay">Quay</a>')) == f"Quay\n\n{TEXT}"
+    assert text_of(f"<article>{STORY}<aside><h1>More</h1></aside></article>") == TEXT
+    assert text_of(f"<aside><article>{header.format('More')}</article></aside>{STORY}") == TEXT
+
+
 def test_wrappers_of_the_main_content_are_kept_whatever_they_are_called():
     assert text_of(f'<form><div class="sidebar-layout"><main>{STORY}</main></div></form>') == TEXT
     assert text_of(f'<div id="content-sidebar"><h1>Quay</h1>{STORY}</div>') == f"Quay\n\n{TEXT}"
     assert text_of(f'<body class="comments"><div class="has-sidebar readable">{STORY}') == TEXT
 
 
+def test_a_last_section_of_comments_goes_but_a_section_about_comments_stays():
+    remarks = f"<h2>Comments</h2><h3>Ann</h3><div>{f'<p>{ASIDE}</p>' * 9}</div>"
+    assert text_of(f'<article class="post comments-open">{STORY}{remarks}</article>') == TEXT
+    assert text_of(f"<div><div>{STORY}</div>{remarks}</div>") == TEXT
+    manual = f"<article>{STORY}<h2>Comments</h2><p>{ASIDE}</p><h2>Loops</h2>{STORY}</article>"
+    assert text_of(manual) == "\n\n".join([TEXT, "Comments", ASIDE, "Loops", TEXT])
+    assert text_of("<h2>Comments</h2><h1>Ann</h1>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p><b>Fish &amp;\n  <i>ch</i>ips<br>&#x41;&lt;b&gt;&nbsp;&amp;amp; "
     page += "<p>1 < 2<br> <br><a href=x>go</a> on"

@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,14 +44,20 @@ _ENDS = {
 }
 # Words in a class, id or role that mark an element as no part of the article.
 _FURNITURE = set(
-    "ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
-    " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner"
+    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
+    " cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter"
+    " notice pager pagination popup promo related replies share sharing sidebar social sponsor"
+    " sponsored subscribe toolbar widget".split()
 )
+# Names that describe the state of an element, and not what it is.
 _STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+_STATE_NAMES = {"ad-free", "comments-closed", "comments-open", "menu-open", "modal-open"}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?")
+# What reader comments are called in English, German, French and Spanish.
+_COMMENTS = "comments?|kommentare|commentaires|comentarios"
+_COUNTED = f"({_COMMENTS}|kommentar|commentaire|comentario|replies|responses)"
+_COMMENTS_HEADING = re.compile(rf"(?i)(reader )?({_COMMENTS})|\d+ {_COUNTED}|{_COUNTED} \(\d+\)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -83,6 +89,7 @@ class _Element:
     is_furniture: bool = False
     is_declared: bool = False
     has_title: bool = False
+    opens_comments: bool = False
     parts: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -170,6 +177,7 @@ class _Page(HTMLParser):
             element.parts += 1
             self.blocks.append((element, text, min(self._link_chars, len(text))))
             if element.tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
+                element.opens_comments = True
                 element.parent.is_furniture |= element.parent.parts == 1
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
@@ -189,7 +197,7 @@ def _is_furniture(tag: str, attrs: dict) -> bool:
         part.lower() in _FURNITURE
         for key in keys
         for name in (attrs.get(key) or "").split()
-        if not name.startswith(_STATE_PREFIXES)
+        if not name.startswith(_STATE_PREFIXES) and name not in _STATE_NAMES
         for part in _NAME_PARTS.findall(name)
     )
 
@@ -211,7 +219,9 @@ def _main_text(page: _Page) -> str:
     best.is_kept = True
     for element in page.elements[1:]:
         if element.parent.is_kept:
-            element.is_kept = element.tag in _PARAGRAPHS or element.link_density() < 0.75
+            # All that is left in furniture is the article's title, which may be a link.
+            is_text = element.tag in _PARAGRAPHS or element.is_furniture
+            element.is_kept = is_text or element.link_density() < 0.75
         elif element.parent is best.parent and element is not best:
             element.is_kept = _continues(element, best, bar)
     return "\n\n".join(text for element, text, _ in blocks if element.is_kept)
@@ -219,6 +229,7 @@ def _main_text(page: _Page) -> str:
 
 def _without_furniture(page: _Page) -> list[_Block]:
     """The blocks outside furniture. What wraps the title and most text is none, by any name."""
+    _mark_comments(page)
     _measure(page, page.blocks)
     root = page.elements[0]
     most = max((root.chars - root.link_chars) / 2, _MIN_WRAPPED_CHARS)
@@ -227,10 +238,32 @@ def _without_furniture(page: _Page) -> list[_Block]:
     for element in page.elements[1:]:
         is_layout = element.has_title and element.chars - element.link_chars > most
         element.is_furniture &= not is_layout
-        element.is_furniture |= element.parent.is_furniture
+        element.is_furniture |= element.parent.is_furniture and not _is_article_title(element)
     return [block for block in page.blocks if not block[0].is_furniture]
 
 
+def _mark_comments(page: _Page) -> None:
+    """Mark as furniture the last section of any element, if its heading announces comments."""
+    sections: dict[_Element, list[_Element]] = {}
+    for element in page.elements[1:]:
+        section = sections.get(element.parent)
+        if element.opens_comments:
+            sections.setdefault(element.parent, []).append(element)
+        elif section and element.tag in _HEADINGS and element.tag <= section[0].tag:
+            del sections[element.parent]
+        elif section:
+            section.append(element)
+    for element in chain.from_iterable(sections.values()):
+        element.is_furniture = True
+
+
+def _is_article_title(element: _Element) -> bool:
+    """Whether it is the title in an article's own header, the rest of which is furniture."""
+    header, outer = element.parent, element.parent.parent
+    is_titled = element.tag == "h1" and "header" in f"{header.tag} {header.classes}"
+    return is_titled and outer.tag == "article" and not outer.is_furniture
+
+
 def _measure(page: _Page, blocks: list[_Block]) -> None:
     """Count for each element the characters of these blocks that lie in it, and those in links."""
     for element in page.elements:
