@@ -1,5 +1,6 @@
 import random
 import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose
-from tierwise.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
+from tierwise.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from tierwise.llm.sentence_pieces import decode, encode, load_transducer
 from tierwise.llm.transducer import compile_transducer
 
@@ -79,6 +80,36 @@ def test_character_maps_rewrite_texts_as_the_library_does(model_file, rules, tri
     assert transducer.encode(pa.array([], pa.string())).to_pylist() == []
 
 
+def assert_coded_as_by_the_library(content: bytes, texts: list[str]) -> None:
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    transducer = compile_transducer(PieceModel.parse(content))
+    ids = transducer.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert transducer.decode(ids).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
+
+
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc", "nfkc_cf"])
+def test_user_defined_pieces_are_neither_rewritten_nor_merged(model_file, rules):
+    own = ["<Tag>", "<Tag>>", "g><", "ﬁ①", "\n\n", "\n\n\n", "▁<x", "q▁q", "\u0301<"]
+    content = model_file + b"".join(piece(text, kind=USER_DEFINED) for text in own)
+    if rules:
+        content += sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+        content += field(3, field(3, 1) + field(4, 0) + field(5, 1))
+    chance, scraps = random.Random(5), [*own, *"<>xqe \nﬁ①▁", "the", "<tag", "＜Tag＞"]
+    texts = ["".join(chance.choices(scraps, k=chance.randint(0, 9))) for _ in range(5_000)]
+    assert_coded_as_by_the_library(content, [*texts, "\n" * 10_000])
+
+
+def test_a_unigram_model_favours_user_defined_pieces_and_skips_unused_ones():
+    # A vocabulary written by hand for the test.
+    scores = {"▁": -2.1, "a": -1.3, "b": -1.7, "é": -1.9, "ab": -2.45, "aé": -0.02, "baé": -0.05}
+    content = piece("<unk>", kind=UNKNOWN) + b"".join(map(piece, scores, scores.values()))
+    content += b"".join(piece(text, kind=USER_DEFINED) for text in ("ba", "éb", "bab", "?", "a▁?"))
+    content += piece("▁a", -0.1, UNUSED) + field(2, field(3, UNIGRAM)) + field(3, field(4, 0))
+    texts = ["".join(chars) for size in range(6) for chars in product("abé ?", repeat=size)]
+    assert_coded_as_by_the_library(content, texts)
+
+
 def test_documents_make_the_round_trip(spark, transducer, library):
     texts = dict(
         enumerate([None, "", " two  spaces ", "x▁y", prose(random.Random(3), 300_000, "cc")])
@@ -101,5 +132,5 @@ def test_odd_ids_decode_to_something(spark, transducer, library):
 def test_missing_and_unsupported_models_are_refused(spark, tmp_path, model_file):
     with pytest.raises(FileNotFoundError):
         load_transducer(spark, str(tmp_path / "none.model"))
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(model_file + piece("<tag>", kind=USER_DEFINED))
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(model_file + piece("<tag>", kind=UNUSED))

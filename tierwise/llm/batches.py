@@ -84,6 +84,16 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:size]) > 0
 
 
+def leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which runs, sorted by start, a reader from the left takes. Only overlaps are visited."""
+    is_taken, reached = np.ones(len(starts), bool), 0
+    for run in np.flatnonzero(np.maximum.accumulate(ends)[:-1] > starts[1:]) + 1:
+        if is_taken[run - 1]:
+            reached = ends[run - 1]
+        is_taken[run] = starts[run] >= reached
+    return is_taken
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of true values that cross none of the offsets."""
     continues = np.zeros(len(inside) + 1, bool)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierwise.llm.batches import offsets_of, pack, ranges, unpack
-from tierwise.llm.piece_model import SPACE_MARK, PieceModel
+from tierwise.llm.batches import leftmost, offsets_of, pack, ranges, unpack
+from tierwise.llm.piece_model import SPACE_MARK, USER_DEFINED, PieceModel
 
 # The bit fields of a unit in the double-array trie of the SentencePiece file format.
 _LABEL, _VALUE, _IS_FINAL, _IS_FAR = 0x800000FF, 0x7FFFFFFF, 1 << 8, 1 << 9
@@ -45,12 +47,19 @@ class CharacterMap:
             replacements=np.frombuffer(content[4 + size :], np.uint8),
         )
 
-    def apply(self, texts: pa.Array) -> pa.Array:
-        """Rewrite each text from left to right, always by the longest rule that applies."""
+    def apply(self, texts: pa.Array, verbatim: re.Pattern[bytes] | None = None) -> pa.Array:
+        """Rewrite each text from left to right, always by the longest rule that applies.
+
+        A match of ``verbatim`` goes before any rule that begins with it, and is left as it is.
+        """
         data, offsets = unpack(texts)
         starts, ends, outputs = self._longest_matches(data, offsets)
-        is_taken = _leftmost(starts, ends)
-        starts, lost, outputs = starts[is_taken], (ends - starts)[is_taken], outputs[is_taken]
+        spared = _matches(verbatim, data, offsets)
+        spans = np.hstack([spared, [starts, ends]])
+        order = np.argsort(spans[0], kind="stable")
+        taken = order[leftmost(*spans[:, order])] - spared.shape[1]
+        taken = taken[taken >= 0]
+        starts, lost, outputs = starts[taken], (ends - starts)[taken], outputs[taken]
 
         closers = np.flatnonzero(self.replacements == 0)
         gained = closers[np.searchsorted(closers, outputs)] - outputs
@@ -83,9 +92,10 @@ class CharacterMap:
 
 @dataclass(frozen=True)
 class Normaliser:
-    """The model's character map, if it has one, followed by its rules for spaces."""
+    """The model's character map, which spares user-defined pieces, then its rules for spaces."""
 
     character_map: CharacterMap | None
+    verbatim: re.Pattern[bytes] | None
     adds_prefix: bool
     trims_spaces: bool
 
@@ -93,13 +103,16 @@ class Normaliser:
     def of(cls, model: PieceModel) -> Normaliser:
         """Compile the normaliser of a model."""
         character_map = CharacterMap.parse(model.character_map) if model.character_map else None
-        return cls(character_map, model.adds_prefix, model.trims_spaces)
+        longest_first = sorted(model.ids(USER_DEFINED), key=len, reverse=True)
+        spelled = [re.escape(piece.replace(" ", SPACE_MARK).encode()) for piece in longest_first]
+        verbatim = re.compile(b"|".join(spelled)) if spelled else None
+        return cls(character_map, verbatim, model.adds_prefix, model.trims_spaces)
 
     def apply(self, texts: pa.Array) -> pa.Array:
         """The texts as the lexicon reads them. Only one that was empty before gets no prefix."""
         is_empty = pc.equal(pc.binary_length(texts), 0)
         if self.character_map:
-            texts = self.character_map.apply(texts)
+            texts = self.character_map.apply(texts, self.verbatim)
         if self.trims_spaces:
             texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
         texts = pc.replace_substring_regex(texts, SPACE_MARK, " ")
@@ -108,11 +121,11 @@ class Normaliser:
         return pc.ascii_rtrim(texts, " ") if self.trims_spaces else texts
 
 
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of the sorted matches a reader from the left takes. Few overlap, so few are visited."""
-    is_taken, reached = np.ones(len(starts), bool), 0
-    for match in np.flatnonzero(np.maximum.accumulate(ends)[:-1] > starts[1:]) + 1:
-        if is_taken[match - 1]:
-            reached = ends[match - 1]
-        is_taken[match] = starts[match] >= reached
-    return is_taken
+def _matches(pattern: re.Pattern | None, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of starts and one of ends for all matches within a text, overlapping ones too."""
+    spans = []
+    for at, end in pairwise(offsets.tolist() if pattern else ()):
+        while match := pattern.search(data, at, end):
+            spans.append(match.span())
+            at = match.start() + 1
+    return np.array(spans, np.int64).reshape(-1, 2).T

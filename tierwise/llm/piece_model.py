@@ -35,7 +35,7 @@ class PieceModel:
         unsupported = {
             "no unknown piece": UNKNOWN not in types,
             "a type other than unigram or BPE": kind not in (UNIGRAM, BPE),
-            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(types),
+            "merges into unused pieces": kind == BPE and UNUSED in types,
             "rules that rewrite decoded text": _last(denormaliser[2], b""),
             "unescaped or trailing spaces": not _last(normaliser[5], 1) or _last(trainer[24], 0),
         }
@@ -51,6 +51,10 @@ class PieceModel:
             character_map=_last(normaliser[2], b""),
         )
 
+    def ids(self, kind: int) -> dict[str, int]:
+        """The id of each piece of one type."""
+        return {self.pieces[at]: at for at, own in enumerate(self.types) if own == kind}
+
 
 def _last(values: list, default):
     return values[-1] if values else default

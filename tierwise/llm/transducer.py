@@ -11,6 +11,9 @@ For a unigram model an arc weighs the piece's negative log probability and junct
 scores of a BPE model are merge ranks, whose sum says nothing. But a sequence is the BPE encoding of
 its text exactly if each two neighbours, encoded alone, stay as they are (Berglund and van der
 Merwe, 2023). So any other junction weighs infinity, and the shortest path is the model's encoding.
+
+A user-defined piece earns a small bonus in a unigram model. In a BPE model it is the only arc over
+its characters.
 """
 
 from __future__ import annotations
@@ -22,11 +25,20 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 
-from tierwise.llm.batches import offsets_of, pack, ranges, runs, slices, unpack
+from tierwise.llm.batches import covered, leftmost, offsets_of, pack, ranges, runs, slices, unpack
 from tierwise.llm.normaliser import Normaliser
-from tierwise.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from tierwise.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 
 _FALLBACK_PENALTY = 10.0
+_USER_BONUS_PER_BYTE = 0.1
 _UNKNOWN_SURFACE = " ⁇ "
 _NEVER = np.iinfo(np.int32).max
 _SPACE = ord(" ")
@@ -109,6 +121,7 @@ class Transducer:
     Attributes:
         trie, outputs: The lexicon: the state after a character, and the piece that ends in a state.
         weights: The weight of each piece's arc; that of ``unknown`` is the fallback arc's.
+        is_forced: For each piece, whether a path that meets it from the left must take it.
         byte_ids: The piece of each byte, or nothing if the fallback writes ``unknown``.
         splits_words: Whether every path returns to the root before a word's leading space.
         surfaces: What each piece decodes to.
@@ -118,6 +131,7 @@ class Transducer:
     trie: PairTable
     outputs: np.ndarray
     weights: np.ndarray
+    is_forced: np.ndarray
     junctions: Junctions | None
     unknown: int
     byte_ids: np.ndarray
@@ -163,7 +177,8 @@ class Transducer:
         chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
         first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
         bounds = np.searchsorted(first_bytes, offsets)
-        starts, pieces = self._shortest_paths(*self._lattice(chars, bounds), bounds)
+        arcs = self._through_forced(*self._lattice(chars, bounds))
+        starts, pieces = self._shortest_paths(*arcs, bounds)
 
         edges = first_bytes[np.append(starts, len(chars))]
         is_spelled = (pieces == self.unknown) & (len(self.byte_ids) > 0)
@@ -188,6 +203,20 @@ class Transducer:
             arcs.append((start[ended], start[ended] + length, piece[ended]))
         return tuple(np.concatenate(column) for column in zip(*arcs))
 
+    def _through_forced(
+        self, start: np.ndarray, end: np.ndarray, piece: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Keep the leftmost, longest arcs of forced pieces, and all that stay clear of them."""
+        forced = np.flatnonzero(self.is_forced[piece])
+        if not len(forced):
+            return start, end, piece
+        forced = forced[np.lexsort((-end[forced], start[forced]))]
+        forced = forced[leftmost(start[forced], end[forced])]
+        claimed = offsets_of(covered(start[forced], end[forced], end.max()))
+        is_kept = claimed[start] == claimed[end]
+        is_kept[forced] = True
+        return start[is_kept], end[is_kept], piece[is_kept]
+
     def _shortest_paths(
         self, start: np.ndarray, end: np.ndarray, piece: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -243,8 +272,8 @@ class Transducer:
 def compile_transducer(model: PieceModel) -> Transducer:
     """Compile the normaliser, the lexicon with its fallback and, for BPE, the junctions."""
     entries = list(zip(model.pieces, model.types))
-    ids = {piece: number for number, (piece, kind) in enumerate(entries) if kind == NORMAL}
-    unknown = model.types.index(UNKNOWN)
+    normal, user_defined = model.ids(NORMAL), model.ids(USER_DEFINED)
+    ids, unknown = normal | user_defined, model.types.index(UNKNOWN)
 
     arcs, endings = {}, {}
     for piece, number in ids.items():
@@ -256,14 +285,17 @@ def compile_transducer(model: PieceModel) -> Transducer:
     outputs[list(endings)] = list(endings.values())
 
     weights = np.ones(len(entries)) if model.is_bpe else -np.array(model.scores, float)
-    weights[unknown] = weights[list(ids.values())].max(initial=0) + _FALLBACK_PENALTY
-    of_byte = {int(piece[1:-1], 16): at for at, (piece, kind) in enumerate(entries) if kind == BYTE}
+    weights[unknown] = weights[list(normal.values())].max(initial=0) + _FALLBACK_PENALTY
+    for piece, number in user_defined.items():
+        weights[number] = _USER_BONUS_PER_BYTE * (1 - len(piece.replace(" ", SPACE_MARK).encode()))
+    of_byte = {int(piece[1:-1], 16): number for piece, number in model.ids(BYTE).items()}
     return Transducer(
         normaliser=Normaliser.of(model),
         trie=PairTable.of(arcs, missing=0),
         outputs=outputs,
         weights=weights,
-        junctions=_compile_junctions(model, ids) if model.is_bpe else None,
+        is_forced=np.equal(model.types, USER_DEFINED) & model.is_bpe,
+        junctions=_compile_junctions(model, normal) if model.is_bpe else None,
         unknown=unknown,
         byte_ids=np.array([of_byte[byte] for byte in range(256)] if of_byte else [], np.int32),
         splits_words=not any(" " in piece.lstrip(" ") for piece in ids),
