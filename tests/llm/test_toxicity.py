@@ -59,6 +59,22 @@ def test_an_insult_counts_with_a_group_anywhere_in_the_text(spark, examples):
     assert sorted(by_id(drop_toxic(docs, machine), "text")) == [1, 2, 3, 4, 5]
 
 
+@pytest.mark.parametrize(
+    "kinds",
+    [
+        pytest.param([(40, 3, 1), (40, 1, 0), (40, 1, 0), (40, 1, 0)], id="insistence"),
+        pytest.param([(20, 1, 1), (600, 1, 0), (20, 0, 0), (600, 0, 0)], id="length"),
+    ],
+)
+def test_a_word_counts_by_how_often_it_is_used_and_how_long_the_text_is(spark, kinds):
+    """One filler word throughout, so that no other term gives the length away."""
+    texts, labels = {}, {}
+    for number in range(800):
+        words, uses, labels[number] = kinds[number % 4]
+        texts[number] = f"{number} " + "la " * words + "grubby " * uses
+    assert held_out_accuracy(spark, (documents(spark, texts), labels), Training()) > 0.97
+
+
 def test_the_fit_keeps_its_bounds_and_does_not_depend_on_partitioning(examples):
     docs, labels = examples
     training = Training(max_examples=200, max_terms=6, steps=50)

@@ -6,6 +6,9 @@ of their vectors. That lets an insult and the mention of a group count for more
 Terms are the lower-cased words of a text and their stems, as 64-bit hashes. Spark counts them over
 the training examples, and only those that go with the label beyond chance get parameters. Without
 that screen, the thousands of harmless words in a long text would drown the few that matter.
+
+The second and third use of a word or stem are terms of their own, and each doubling of a text's
+length has parameters too. So insistence in a short text is told from a chance hit in a long one.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.batches import map_texts, offsets_of, slices
+from tierwise.llm.batches import map_texts, offsets_of, ranges, slices
 from tierwise.llm.columns import text_of
 from tierwise.llm.corpus import bounded_sample
 from tierwise.llm.words import Words, scramble
@@ -30,6 +33,8 @@ THRESHOLD = 0.3
 
 _IN_TERM = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _STEM_BYTES = range(4, 9)
+_USES_TOLD_APART = 3
+_LENGTH_STEPS = 1 << np.arange(5, 16)
 _SIEVE_BITS = 18
 
 
@@ -61,7 +66,7 @@ class Training:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Sorted term hashes, with a weight and a column of ``factors`` for each."""
+    """Sorted term hashes. Each, then each length step, has a weight and a column of factors."""
 
     terms: np.ndarray
     bias: np.ndarray
@@ -112,7 +117,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the threshold on, else 0.
 
-    Nothing but the whole ``text`` is read. A null or empty text scores as any without known terms.
+    Nothing but the whole ``text`` is read. A null or empty text scores as any short one without
+    known terms.
     """
     predicted = (F.col("score") >= threshold).cast("int")
     return docs.withColumn("score", _score(machine)).withColumn("predicted", predicted)
@@ -150,10 +156,13 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
     return np.sort(np.array([row.term for row in chosen], np.int64))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each occurrence of a word or a stem."""
+def _words(texts: pa.Array) -> Words:
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
-    words = Words.of(letters, _IN_TERM)
+    return Words.of(letters, _IN_TERM)
+
+
+def _uses(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each occurrence of a word or a stem."""
     owners, lengths, heads = words.owners(), words.ends - words.starts, words.heads(8)
     rows, hashes = [owners], [words.hashes()]
     for size in _STEM_BYTES:
@@ -164,35 +173,42 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
+def _terms(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn uses into each text's distinct terms. A repeat differs only in the lowest bits."""
+    coded = pa.array(hashes).dictionary_encode()
+    pairs, uses = np.unique(row << 32 | coded.indices.to_numpy(), return_counts=True)
+    uses = np.minimum(uses, _USES_TOLD_APART)
+    pairs, earlier_uses = np.repeat(pairs, uses), ranges(np.zeros_like(uses), uses)
+    return pairs >> 32, coded.dictionary.to_numpy()[pairs & 0xFFFFFFFF] ^ earlier_uses
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of examples and term: the toxic examples that hold it, and all that do."""
     for examples in (batch[part] for batch in batches for part in slices(batch["text"])):
-        row, hashes = _terms(examples["text"])
+        row, hashes = _terms(*_uses(_words(examples["text"])))
         coded = pa.array(hashes).dictionary_encode()
-        row, term = _distinct_pairs(row, coded.indices.to_numpy())
-        is_toxic = examples["toxic"].to_numpy()[row] == 1
+        term, is_toxic = coded.indices.to_numpy(), examples["toxic"].to_numpy()[row] == 1
         seen = np.bincount(term)
         toxic = np.bincount(term[is_toxic], minlength=len(seen))
         yield pa.record_batch({"term": coded.dictionary, "toxic": toxic, "seen": seen})
 
 
 def _present_terms(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    """For each text, the numbers of those of the sorted ``terms`` that it holds."""
-    row, hashes = _terms(texts)
+    """For each text, the numbers of the sorted ``terms`` it holds and the lengths it reaches."""
+    words = _words(texts)
+    row, hashes = _uses(words)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[terms >> 64 - _SIEVE_BITS] = True
     likely = np.flatnonzero(sieve[hashes >> 64 - _SIEVE_BITS])
-    number = np.searchsorted(terms[:-1], hashes[likely])
-    is_known = terms[number] == hashes[likely]
-    row, number = _distinct_pairs(row[likely[is_known]], number[is_known])
-    offsets = offsets_of(np.bincount(row, minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), number.astype(np.int32))
+    row, hashes = _terms(row[likely], hashes[likely])
+    number = np.searchsorted(terms[:-1], hashes)
+    is_known = terms[number] == hashes
 
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    long_row, step = np.nonzero(words.counts()[:, None] >= _LENGTH_STEPS)
+    row = np.concatenate([row[is_known], long_row])
+    number = np.concatenate([number[is_known], len(terms) + step]).astype(np.int32)
+    offsets = offsets_of(np.bincount(row, minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), number[np.lexsort((number, row))])
 
 
 def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -210,11 +226,11 @@ def _fit(
 ) -> FactorizationMachine:
     """Minimise the penalised log loss with Adam, on random batches and with a falling rate."""
     random = np.random.default_rng(training.seed)
-    rate = (toxic.sum() + 0.01) / (len(toxic) + 1)
+    rate, inputs = (toxic.sum() + 0.01) / (len(toxic) + 1), len(terms) + len(_LENGTH_STEPS)
     parameters = (
         np.log([rate / (1 - rate)]),
-        np.zeros(len(terms)),
-        random.normal(0, 0.01, (training.rank, len(terms))),
+        np.zeros(inputs),
+        random.normal(0, 0.01 if len(terms) else 0, (training.rank, inputs)),
     )
     machine = FactorizationMachine(terms, *parameters)
     if not len(terms):
@@ -232,8 +248,8 @@ def _fit(
         pull = error[row] * (sums[:, row] - machine.factors[:, term])
         gradients = (
             error.sum(),
-            np.bincount(term, error[row], len(terms)) + penalty * np.sign(machine.weights),
-            _sum_by(term, pull, len(terms)) + 2 * penalty * machine.factors,
+            np.bincount(term, error[row], inputs) + penalty * np.sign(machine.weights),
+            _sum_by(term, pull, inputs) + 2 * penalty * machine.factors,
         )
         stride = training.learning_rate * (1 - (step - 1) / training.steps)
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
