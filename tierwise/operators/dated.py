@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DATED_ROWS_PER_TASK = 2_000_000
+
 
 def for_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Repeat each row once per date.
@@ -16,6 +19,17 @@ def for_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     return rows.withColumn("snapshot_date", day)
 
 
+def tasks_for_dates(dates: Sequence[date], *tables: DataFrame) -> int | None:
+    """How many tasks it takes to repeat the largest table per date; None to leave that to Spark.
+
+    Spark sizes a task by the bytes it reads, and cannot see that its rows are about to multiply.
+    """
+    if len(dates) == 1:
+        return None
+    tasks = ceil(max(table.count() for table in tables) * len(dates) / DATED_ROWS_PER_TASK)
+    return max(tasks, tables[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 def by_date(choices: Mapping[date, Column]) -> Column:
     """The choice that belongs to the row's ``snapshot_date``."""
     day = F.col("snapshot_date")

@@ -65,12 +65,20 @@ class HotKeys:
         return self._join(rows, dimension, how, lambda part, _keys: part, lambda hot: hot)
 
     def join_distinct(
-        self, rows: DataFrame, identity: str, dimension: DataFrame, how: str
+        self,
+        rows: DataFrame,
+        identity: str,
+        dimension: DataFrame,
+        how: str,
+        tasks: int | None = None,
     ) -> DataFrame:
         """Like ``join``, but rows equal in ``identity`` are copies and become one, with ``copies``.
 
         Each row is shuffled once. Copies share their key and salt, so they are collapsed in the
         partitions that the join needs anyway. A flood is collapsed before its shuffle.
+
+        Args:
+            tasks: The number of those partitions, if Spark is not to choose it.
         """
 
         def collapse(part: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,7 +87,8 @@ class HotKeys:
             return part.groupBy(*group).agg(F.count("*").alias("copies"), *carried)
 
         def in_join_partitions(part: DataFrame, keys: Sequence[str]) -> DataFrame:
-            return collapse(part.repartition(*keys), keys)
+            spread = part.repartition(tasks, *keys) if tasks else part.repartition(*keys)
+            return collapse(spread, keys)
 
         return self._join(
             rows, dimension, how, in_join_partitions, lambda hot: collapse(hot, self.keys)

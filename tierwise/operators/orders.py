@@ -42,11 +42,12 @@ def credit_to_customers(
 
 
 def credit_distinct_orders(
-    orders: DataFrame, contacts: DataFrame, busy_contacts: HotKeys
+    orders: DataFrame, contacts: DataFrame, busy_contacts: HotKeys, tasks: int | None = None
 ) -> DataFrame:
     """Like ``credit_to_customers``, with one row per order and its number of ``copies``."""
     parents = contacts.select("contact_id", "parent_id")
-    return _parent_or_contact(busy_contacts.join_distinct(orders, "order_id", parents, "left"))
+    distinct = busy_contacts.join_distinct(orders, "order_id", parents, "left", tasks)
+    return _parent_or_contact(distinct)
 
 
 def contact_directory(contacts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -11,15 +11,20 @@ from tierwise.operators.dated import by_date, for_each_date
 from tierwise.operators.joins import broadcast_if_small
 
 
-def current_entries(entries: DataFrame, dates: Sequence[date]) -> DataFrame:
+def current_entries(
+    entries: DataFrame, dates: Sequence[date], tasks: int | None = None
+) -> DataFrame:
     """For each date, one row per customer listed by then: its last entry, whole.
 
-    The list is shuffled once, however many dates there are.
+    The list is shuffled before it is repeated per date.
+
+    Args:
+        tasks: The number of tasks that repeat it, if Spark is not to choose it.
     """
     fields = {
         "customer_name": partial(F.max_by, "customer_name"),
         "segment": partial(F.max_by, "segment"),
-        "n_entries": F.count,
+        "n_entries": lambda entry_id: F.sum(F.when(entry_id.isNotNull(), F.col("n_entries"))),
     }
     known_by = {day: F.when(F.col("loaded_on") <= day, F.col("entry_id")) for day in dates}
     per_date = [
@@ -28,6 +33,10 @@ def current_entries(entries: DataFrame, dates: Sequence[date]) -> DataFrame:
         for day, entry_id in known_by.items()
     ]
     listed = entries.where(F.col("customer_id").isNotNull() & (F.col("loaded_on") <= max(dates)))
+    if tasks:
+        listed = _last_of_each_day(listed).repartition(tasks, "customer_id")
+    else:
+        listed = listed.withColumn("n_entries", F.lit(1))
     return (
         for_each_date(listed.groupBy("customer_id").agg(*per_date), dates)
         .select(
@@ -56,3 +65,12 @@ def with_policy(rows: DataFrame, policy: DataFrame) -> DataFrame:
 def policy_windows(policy: DataFrame) -> list[int]:
     """The distinct history windows of the policy, in days, shortest first."""
     return sorted(policy.agg(F.collect_set("window_days")).first()[0])
+
+
+def _last_of_each_day(entries: DataFrame) -> DataFrame:
+    """The calendar bounds these rows, so a customer with any number of entries fits one task."""
+    return entries.groupBy("customer_id", "loaded_on").agg(
+        *[F.max_by(name, "entry_id").alias(name) for name in ("customer_name", "segment")],
+        F.count("entry_id").alias("n_entries"),
+        F.max("entry_id").alias("entry_id"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import day_of, days_before, through_day, within_days
 from tierwise.operators import metrics, orders, reps, segments
-from tierwise.operators.dated import for_each_date
+from tierwise.operators.dated import for_each_date, tasks_for_dates
 from tierwise.operators.joins import HotKeys, Summary
 from tierwise.operators.rates import RunRates
 from tierwise.operators.scores import COHORT, METRICS, CutPoints
@@ -51,6 +51,12 @@ class ScoringPlan:
         """Build independent stages side by side, where each has to run jobs of its own."""
         run_together(self.extracts.spark, *[partial(getattr, self, stage) for stage in stages])
 
+    @cached_property
+    def dated_tasks(self) -> int | None:
+        """The number of tasks that repeat orders or customers per date, if Spark cannot choose."""
+        counted = self.qualifying(since=self.earliest_start)
+        return tasks_for_dates(self.dates, counted, self.extracts["customer_segments"])
+
     # Settings taken from the small tables
 
     @cached_property
@@ -157,8 +163,8 @@ class ScoringPlan:
         Args:
             since: The first day of the orders; that of the lookback of ``as_of`` by default.
         """
-        rows = self.qualifying(since=since).drop("state")
-        found = orders.credit_distinct_orders(rows, self.extracts["contacts"], self.busy_contacts)
+        rows, contacts = self.qualifying(since=since).drop("state"), self.extracts["contacts"]
+        found = orders.credit_distinct_orders(rows, contacts, self.busy_contacts, self.dated_tasks)
         return self._counting_copies(found)
 
     @cached_property
@@ -257,7 +263,8 @@ class ScoringPlan:
         return reps.flag_active_rep(self.scored, self.active_reps)
 
     def _listed_at(self, dates: list[date]) -> DataFrame:
-        entries = segments.current_entries(self.extracts["customer_segments"], dates)
+        tasks = self.dated_tasks if len(dates) > 1 else None
+        entries = segments.current_entries(self.extracts["customer_segments"], dates, tasks)
         return segments.with_policy(entries, self.extracts["segment_policy"])
 
     def _counting_copies(self, distinct: DataFrame) -> DataFrame:
