@@ -38,6 +38,7 @@ def buyers_dir(tmp_path_factory) -> str:
     "name",
     [
         "threshold_history",
+        "tier_lifetime_value",
     ],
 )
 def test_a_task_totals_a_bounded_number_of_dated_orders(spark, buyers_dir, name):
