@@ -43,6 +43,7 @@ def buyers_dir(tmp_path_factory) -> str:
         "tier_spells",
         "tier_transitions",
         "repurchase_model",
+        "spend_forecast",
     ],
 )
 def test_a_task_totals_a_bounded_number_of_dated_orders(spark, buyers_dir, name):
