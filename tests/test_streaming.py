@@ -141,6 +141,27 @@ def test_a_small_batch_meets_the_directory_without_a_shuffle(spark, data_dir, wa
     assert "LessThanOrEqual(contact_id,1)" in steps and credited.count() == 1
 
 
+@pytest.mark.parametrize("copies, shuffles", [(2, 2), (50, 3)])
+def test_arrivals_are_shuffled_once_unless_they_flood(spark, large_scale, capsys, copies, shuffles):
+    rows = [(1, "a", None)] * copies + [(1, "b", None), (2, None, None), (None, "c", None)]
+    batch = stored(spark, "id bigint, note string, new_id bigint", [*rows, (None, None, 1)])
+    with patch.object(jobs, "materialize", lambda unstored: unstored):
+        found = jobs.arrivals(batch, "id")
+    assert plan_of(found, capsys).count("hashpartitioning") == shuffles  # One is of the new ids.
+    assert_same_rows(
+        found,
+        [(1, "a", copies, True), (1, "b", 1, True), (2, None, 1, False), (None, "c", 1, False)],
+    )
+
+
+def test_a_log_publishes_a_batch_without_a_shuffle(spark, warehouse, capsys):
+    log = jobs.BatchLog(spark, warehouse.path("log"), "n bigint")
+    with patch.object(log, "replace_partitions", wraps=log.replace_partitions) as publish:
+        log.append(spark.range(10, numPartitions=5).toDF("n"), 0)
+    assert "Exchange" not in plan_of(publish.call_args.args[0], capsys)
+    assert len(list(Path(log.path).rglob("*.parquet"))) == 1 and log.read().count() == 10
+
+
 def test_a_log_starts_a_new_part_only_when_the_last_is_full(spark, warehouse):
     log = jobs.BatchLog(spark, warehouse.path("log"), "n bigint")
     for batch_id, part_bytes in [(0, 1), (1, 1 << 20), (1, 1), (2, 1), (3, 1 << 20)]:

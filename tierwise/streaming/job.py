@@ -4,6 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.functions.dates import through_day
 from tierwise.operators import orders
-from tierwise.operators.joins import lookup
+from tierwise.operators.joins import HotKeys, lookup
 from tierwise.operators.reps import with_own_rep
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.session import default_settings
 from tierwise.sources import schemas
-from tierwise.sources.folders import Folder
+from tierwise.sources.folders import Folder, file_sizes
 from tierwise.sources.keyed import KeyedTable, MergedTable, around
 from tierwise.sources.scratch import materialize, scratch_scope
 from tierwise.sources.tables import Table
@@ -204,6 +205,10 @@ class BatchLog(MergedTable):
     def read(self) -> DataFrame:
         return super().read().drop("part")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Staged rows all belong to one partition, so their files are merged without a shuffle."""
+        return rows.coalesce(max(1, ceil(sum(file_sizes(rows)) / LOG_PART_BYTES)))
+
 
 def with_new_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Add to each batch of ``rows`` a row per ``new_id``: an id that no earlier batch has brought.
@@ -226,8 +231,24 @@ def with_new_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def arrivals(batch: DataFrame, identity: str) -> DataFrame:
-    """From a batch of ``with_new_ids``, each row once, with its ``copies`` and ``is_new``."""
+    """``distinct_arrivals``, stored for a job that reads them more than once."""
+    return materialize(distinct_arrivals(batch, identity))
+
+
+def distinct_arrivals(batch: DataFrame, identity: str) -> DataFrame:
+    """From a stored batch of ``with_new_ids``, each row once, with its ``copies`` and ``is_new``.
+
+    Rows are shuffled once: copies are counted in the partitions where they meet the new ids. Only
+    a flood of one id is counted before that, so that it does not land on one task.
+    """
     new = batch.where("new_id is not null").selectExpr(f"new_id as {identity}", "true as is_new")
     rows = batch.where("new_id is null").drop("new_id")
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return materialize(distinct.join(new, identity, "left").fillna({"is_new": False}))
+
+    def collapse(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+
+    counted = rows.withColumn("copies", F.lit(1))
+    if (is_flood := HotKeys(rows, identity).is_hot) is not None:
+        counted = counted.where(~is_flood).unionByName(collapse(counted.where(is_flood)))
+    distinct = collapse(counted.repartition(identity))
+    return distinct.join(new, identity, "left").fillna({"is_new": False})

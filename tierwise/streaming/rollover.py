@@ -9,13 +9,15 @@ from tierwise.functions.dates import day_of, through_day
 from tierwise.operators.orders import is_sale
 from tierwise.plans.scoring import ScoringPlan
 from tierwise.rules import DEFAULT_RULES, Rules
-from tierwise.sources import schemas
 from tierwise.sources.extracts import Extracts
+from tierwise.sources.scratch import materialize
 from tierwise.sources.warehouse import Warehouse
-from tierwise.streaming.job import BatchLog, Lookups, StreamJob, arrivals, with_new_ids
+from tierwise.streaming.job import BatchLog, Lookups, StreamJob, distinct_arrivals, with_new_ids
 from tierwise.streaming.totals import CUSTOMER_TOTALS, RunningTotals
 
-RECEIVED_SALES = f"{schemas.EXTRACTS['sales_orders']}, copies bigint, is_new boolean"
+RECEIVED_SALES = """
+    order_id bigint, ordered_at timestamp_ntz, contact_id bigint, currency_id bigint, amount double,
+    rep_id bigint, state string, company_id bigint, copies bigint, is_new boolean"""
 PROGRESS = "batch_id bigint, as_of date, n_orders_ahead bigint"
 ROLLING_SCORES = """
     customer_id bigint, snapshot_date date, rep_name string, segment string, recency_days bigint,
@@ -44,14 +46,18 @@ class DayRolloverStream(StreamJob):
         self.scores = self.keyed_table(self.name, ROLLING_SCORES, "customer_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_new_ids(stream, stream.where(is_sale(self.rules)).select("order_id"))
+        rows = stream.withColumn("recorded_on", day_of("recorded_at")).drop("recorded_at")
+        return with_new_ids(rows, stream.where(is_sale(self.rules)).select("order_id"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         before = self._as_of_before(batch_id)
-        days = [before, batch.agg(F.max(day_of("recorded_at"))).first()[0]]
+        days = [before, batch.agg(F.max("recorded_on")).first()[0]]
         if not (as_of := max(filter(None, days), default=None)):
             return
-        received = arrivals(batch, "order_id").where(is_sale(self.rules))
+        sales = batch.where(is_sale(self.rules) | F.col("new_id").isNotNull()).drop("recorded_on")
+        received = distinct_arrivals(sales, "order_id")
+        if as_of == before:
+            received = materialize(received)  # Both the log and the running totals read it.
         self.sales.append(received, batch_id)
 
         plan = ScoringPlan(self.extracts, as_of, self.rules)
