@@ -127,6 +127,17 @@ def test_a_run_takes_everything_from_one_stored_pass_over_the_orders(spark, tmp_
     assert_same_rows(warehouse.snapshots.read().select(*SCORE_COLUMNS), worked.SCORES)
 
 
+def test_the_totals_of_one_date_are_shuffled_once(example, large_scale, capsys):
+    steps = plan_of(LedgerPlan(example, AS_OF).metrics, capsys)
+    assert steps.count("hashpartitioning") == 2  # The totals, and the segment list they meet.
+
+
+def test_a_run_reads_its_segment_list_from_the_stored_listing(example, capsys):
+    listed = LedgerPlan(example, AS_OF).listed
+    assert "hashpartitioning" not in plan_of(listed, capsys)
+    assert_same_rows(listed, rows_of(ScoringPlan(example, AS_OF).listed))
+
+
 def test_scoring_never_shuffles_customers_by_segment(example, large_scale, capsys):
     assert "hashpartitioning" not in plan_of(ScoringPlan(example, AS_OF).snapshot, capsys)
 

@@ -163,7 +163,7 @@ class Commands:
                 model.train(customers)
             forecasts = model.predict(forecasts)
         columns = ("snapshot_date", "customer_id", "segment", "probability", "predicted_volume")
-        return self.warehouse.store("forecasts", forecasts.select(*columns))
+        return self.warehouse.store("forecasts", forecasts.select(*columns)).orderBy("customer_id")
 
     def clusters(self) -> DataFrame:
         """Store the behaviour cluster of each active customer."""

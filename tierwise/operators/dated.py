@@ -13,7 +13,7 @@ DATED_ROWS_PER_TASK = 2_000_000
 def for_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Repeat each row once per date.
 
-    A single date becomes a constant, which Catalyst drops from grouping and join keys.
+    A single date becomes a constant, which Catalyst drops from join keys.
     """
     day = F.lit(dates[0]) if len(dates) == 1 else F.explode(F.lit(list(dates)))
     return rows.withColumn("snapshot_date", day)

@@ -236,10 +236,7 @@ class ScoringPlan:
     @cached_property
     def stored_listing(self) -> DataFrame:
         """Every listed customer with metrics and rep, computed once for the passes of scoring."""
-        owned = reps.with_own_rep(self._listed_at(self.dates), self.extracts["contacts"])
-        everyone = reps.assign_reps(self._with_metrics(owned), self.extracts["reps"])
-        unused = ["n_entries"] + ([] if self._with_names else ["customer_name"])
-        return materialize(everyone.drop(*unused))
+        return self._measured_entries.drop("n_entries")
 
     @cached_property
     def stored_customers(self) -> DataFrame:
@@ -262,6 +259,12 @@ class ScoringPlan:
         self.prepare("scored", "active_reps")
         return reps.flag_active_rep(self.scored, self.active_reps)
 
+    @cached_property
+    def _measured_entries(self) -> DataFrame:
+        owned = reps.with_own_rep(self._listed_at(self.dates), self.extracts["contacts"])
+        everyone = reps.assign_reps(self._with_metrics(owned), self.extracts["reps"])
+        return materialize(everyone if self._with_names else everyone.drop("customer_name"))
+
     def _listed_at(self, dates: list[date]) -> DataFrame:
         tasks = self.dated_tasks if len(dates) > 1 else None
         entries = segments.current_entries(self.extracts["customer_segments"], dates, tasks)
@@ -271,13 +274,18 @@ class ScoringPlan:
         return distinct if self.rules.repeats_add_money else distinct.withColumn("copies", F.lit(1))
 
     def _with_metrics(self, customers: DataFrame) -> DataFrame:
-        return metrics.with_metrics(customers, self.dated_orders, self.windows)
+        keys = metrics.CUSTOMER_AT_DATE
+        customers = customers.select(*keys, *[c for c in customers.columns if c not in keys])
+        # Spark drops a constant date from a join but not from a grouping, and would shuffle twice.
+        varying = keys if len(self.dates) > 1 else ["customer_id"]
+        return metrics.with_metrics(customers, self.dated_orders, self.windows, varying)
 
 
 class LedgerPlan(ScoringPlan):
     """The plan of a job that needs both the facts and the scores of one date.
 
     Orders are read, credited and converted once, into a stored ledger that both are taken from.
+    The current segment list is likewise taken from the stored listing.
     """
 
     def __init__(self, extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES):
@@ -286,14 +294,23 @@ class LedgerPlan(ScoringPlan):
     @cached_property
     def ledger(self) -> DataFrame:
         """Each sale of the lookback once, with its ``copies``; a listed customer's with its id."""
-        self.prepare("busy_contacts", "rates")
-        entries = segments.current_entries(self.extracts["customer_segments"], self.dates)
-        listed = entries.select("customer_id", "segment")
-        directory = orders.contact_directory(self.extracts["contacts"], listed)
+        self.prepare("busy_contacts", "rates", "listed_contacts")
         rows = self.sales(since=self.lookback_start).drop("state")
-        credited = self.busy_contacts.join_distinct(rows, "order_id", directory, "left")
+        credited = self.busy_contacts.join_distinct(rows, "order_id", self.listed_contacts, "left")
         return materialize(self.convert(credited).select(*FACT_COLUMNS, "rep_id", "copies"))
 
+    @cached_property
+    def listed_contacts(self) -> DataFrame:
+        """Customer and segment, if any, of every contact that orders for a listed customer."""
+        entries = segments.current_entries(self.extracts["customer_segments"], self.dates)
+        listed = entries.select("customer_id", "segment")
+        return orders.contact_directory(self.extracts["contacts"], listed)
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        columns = self._listed_at(self.dates).columns
+        return self._measured_entries.select(*columns).drop("snapshot_date")
+
     @cached_property
     def order_facts(self) -> DataFrame:
         segmented = self._counting_copies(self.ledger.where("segment is not null"))

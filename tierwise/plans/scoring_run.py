@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,10 +63,12 @@ class ScoringRun:
     def __init__(self, plan: ScoringPlan, warehouse: Warehouse):
         self.plan = plan
         self.warehouse = warehouse
+        self._has_read_sources = False
 
     def complete(self) -> DataFrame:
         """Do the whole job, and return the rows of each stage."""
-        self.publish()
+        self._read_sources()
+        run_together(self.warehouse.spark, self.publish, lambda: self._profile)
         return run_together(self.warehouse.spark, self.write_row_counts, self.write_summaries)[0]
 
     def publish(self) -> None:
@@ -77,16 +79,16 @@ class ScoringRun:
     def table_writes(self) -> Iterator[str]:
         """Write the tables one by one, yielding each name once it is published.
 
-        Scoring comes first and reads every source, so an unreadable one fails the run before
-        anything is published. The snapshot comes last, so a date shows there only when its
-        facts and thresholds are in place.
+        Every source is read first, so an unreadable one fails the run before anything is
+        published. The cut points are searched for while the facts are written. The snapshot comes
+        last, so a date shows there only when its facts and thresholds are in place.
         """
         plan, warehouse = self.plan, self.warehouse
-        plan.extracts.check(*SOURCES)
-        plan.prepare("snapshot")
+        self._read_sources()
         warehouse.create()
 
-        warehouse.order_facts.replace(plan.order_facts)
+        write_facts = partial(warehouse.order_facts.replace, plan.order_facts)
+        run_together(warehouse.spark, write_facts, lambda: plan.snapshot)
         yield "order_facts"
         publish_segments(plan, warehouse)
         yield "segments"
@@ -96,8 +98,9 @@ class ScoringRun:
         yield "rfm_snapshots"
 
     def write_summaries(self) -> None:
-        """Store the run's settings, profiles, tier summaries and rep coverage under its date."""
+        """Store a published run's settings, profiles, tier summaries and rep coverage."""
         plan, settings = self.plan, settings_table(self.warehouse)
+        published = self.warehouse.snapshots.read_partitions(plan.dates)
 
         def store(summary: Callable[[DataFrame], DataFrame], customers: DataFrame) -> None:
             self._store_summary(summary.__name__, summary(customers))
@@ -105,10 +108,10 @@ class ScoringRun:
         run_together(
             self.warehouse.spark,
             lambda: settings.replace_dates(settings_in_force(plan), plan.dates),
-            partial(store, summaries.segment_profile, plan.stored_customers),
+            lambda: self._store_summary("segment_profile", self._profile),
             partial(store, summaries.segment_summary, plan.scored),
-            partial(store, summaries.segment_tier_shares, plan.scored),
-            partial(store, summaries.global_summary, plan.scored),
+            partial(store, summaries.segment_tier_shares, published),
+            partial(store, summaries.global_summary, published),
             partial(store, summaries.rep_coverage, plan.stored_listing),
         )
 
@@ -129,6 +132,16 @@ class ScoringRun:
         stages = warehouse.spark.createDataFrame(pa.table({"stage": [*counters], "n_rows": counts}))
         return self._store_summary("row_counts", stages.coalesce(1))
 
+    def _read_sources(self) -> None:
+        if not self._has_read_sources:
+            self.plan.extracts.check(*SOURCES)
+            self.plan.prepare("stored_customers", "active_reps")
+            self._has_read_sources = True
+
+    @cached_property
+    def _profile(self) -> DataFrame:
+        return summaries.segment_profile(self.plan.stored_customers)
+
     def _store_summary(self, name: str, rows: DataFrame) -> DataFrame:
         dates, path = [self.plan.as_of], self.warehouse.path(f"run_summaries/{name}")
         dated = for_each_date(rows, dates)
