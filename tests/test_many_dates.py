@@ -1,17 +1,22 @@
 """Plans over many dates, in which rows multiply after their shuffle."""
 
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import Crash, assert_same_rows, rows_of, write_extracts
+from tests.support import Crash, assert_same_rows, frame, rows_of, settings, write_extracts
 from tests.worked_example import AS_OF, TABLES, order
 from tierwise import Extracts, ScoringPlan
+from tierwise.analytics import history
+from tierwise.models.markov import with_earnings
 from tierwise.operators import dated, metrics
+from tierwise.queries import models
 from tierwise.queries.catalogue import QUERIES
 from tierwise.queries.common import DEFAULTS
+from tierwise.sources.scratch import materialize
 
 ROWS_PER_TASK = 600
 
@@ -24,6 +29,11 @@ def largest_task(rows: DataFrame) -> int:
     return max(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
 
 
+def largest_file(stored: DataFrame) -> int:
+    files = stored.select(F.input_file_name().alias("file"))
+    return max(size for _, size in rows_of(files.groupBy("file").count()))
+
+
 @pytest.fixture(scope="module")
 def buyers_dir(tmp_path_factory) -> str:
     buyers, listed_on = range(1, 601), AS_OF.replace(year=2022)
@@ -69,3 +79,51 @@ def test_the_number_of_tasks_changes_no_row(spark, awkward_dir, large_scale):
         assert spread.dated_tasks > 1
     assert usual.dated_tasks is None
     assert_same_rows(spread.stored_listing, rows_of(usual.stored_listing))
+
+
+def test_a_task_joins_a_bounded_number_of_dated_totals(spark, buyers_dir, large_scale):
+    with small_tasks():
+        listing = ScoringPlan(Extracts(spark, buyers_dir), DEFAULTS.half_year).stored_listing
+    assert largest_file(listing) <= 2 * ROWS_PER_TASK
+
+
+def test_sized_shuffles_follow_the_session_and_leave_it_as_it_was(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        before = spark.conf.getAll
+        hours = spark.range(100).groupBy("id").agg(F.max(F.hour(F.timestamp_seconds("id"))))
+        stored = materialize(hours, tasks=5)
+        assert spark.conf.getAll == before
+    assert len(stored.inputFiles()) == 5
+    assert_same_rows(stored, [(n, 9) for n in range(100)])
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'tierwise*'").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["tier_lifetime_value"])
+def test_a_task_pairs_a_bounded_number_of_snapshot_rows(spark, buyers_dir, large_scale, name):
+    with (
+        small_tasks(),
+        patch.object(history, "transition_matrix", side_effect=Crash) as count_steps,
+        patch.object(models, "transition_matrix", count_steps),
+        pytest.raises(Crash),
+    ):
+        QUERIES[name](spark, buyers_dir)
+    steps, *_ = count_steps.call_args.args
+    assert largest_task(steps) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("tasks", [None, 5])
+def test_each_step_earns_only_its_own_orders(spark, tasks):
+    dates = DEFAULTS.half_year[:3]
+    tiers = [(day, customer, "A", "R") for day in dates for customer in (1, 2)]
+    snapshots = frame(
+        spark, "snapshot_date date, customer_id bigint, segment string, tier string", tiers
+    )
+    bought = [(1, 1, 15, 1.0), (1, 1, 31, 2.5), (1, 1, 31, 2.5), (1, 2, 1, 7.0), (2, 2, 15, 0.0)]
+    facts = frame(
+        spark,
+        "customer_id bigint, ordered_at timestamp_ntz, amount double",
+        [(customer, datetime(2024, month, day), amount) for customer, month, day, amount in bought],
+    )
+    steps = with_earnings(history.tier_steps(snapshots, dates, tasks), facts, dates, tasks)
+    expected = [(1, dates[0], 5.0), (1, dates[1], 7.0), (2, dates[0], None), (2, dates[1], 0.0)]
+    assert_same_rows(steps.select("customer_id", "snapshot_date", "earned"), expected)

@@ -10,6 +10,7 @@ from tierwise.functions.dates import day_of, days_before, is_past_midnight, mont
 from tierwise.functions.display import percent
 from tierwise.functions.money import money_sum
 from tierwise.operators import metrics, reps
+from tierwise.operators.dated import by_customer
 from tierwise.operators.joins import Summary
 from tierwise.operators.orders import calendar_marks, with_next_mark
 from tierwise.operators.scores import COHORT, CutPoints
@@ -18,15 +19,18 @@ from tierwise.sources.scratch import materialize
 from tierwise.sources.tables import DatedTable
 
 
-def tier_steps(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
+def tier_steps(snapshots: DataFrame, dates: Sequence[date], tasks: int | None = None) -> DataFrame:
     """One row per customer and pair of consecutive ``dates`` at both of which it is present.
 
     ``snapshot_date``, ``segment`` and ``tier_from`` are those of the earlier date.
+
+    Args:
+        tasks: The number of tasks that sort the snapshots, if Spark is not to choose it.
     """
     step = F.array_position(F.lit(sorted(dates)), F.col("snapshot_date"))
     customer = Window.partitionBy("customer_id").orderBy("step")
     return (
-        snapshots.where(F.col("snapshot_date").isin(list(dates)))
+        by_customer(snapshots.where(F.col("snapshot_date").isin(list(dates))), tasks)
         .withColumn("step", step)
         .withColumns(
             {"next_step": F.lead("step").over(customer), "tier_to": F.lead("tier").over(customer)}
@@ -176,7 +180,7 @@ def _score_versions(plan: ScoringPlan, versions: Column, dated_orders: DataFrame
         roster.withColumn("version", versions), dated_orders, plan.windows, keys
     )
     customers = reps.assign_reps(measured, plan.extracts["reps"])
-    stored = materialize(customers.drop("last_order_at"))
+    stored = materialize(customers.drop("last_order_at"), tasks=plan.dated_tasks)
     return CutPoints(stored, [plan.rules.spend_quantile], cohort=[*COHORT, "version"])
 
 

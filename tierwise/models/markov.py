@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import day_of, within_days
 from tierwise.functions.money import money_sum
 from tierwise.functions.tiers import TIERS
+from tierwise.operators.dated import by_customer
 from tierwise.operators.joins import Summary
 
 
@@ -51,8 +52,16 @@ def forecast_tier_mix(scored: DataFrame, transitions: DataFrame, steps: int) ->
     )
 
 
-def with_earnings(steps: DataFrame, facts: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Add ``earned`` to tier steps: what the customer bought after one date, through the next."""
+def with_earnings(
+    steps: DataFrame, facts: DataFrame, dates: Sequence[date], tasks: int | None = None
+) -> DataFrame:
+    """Add ``earned`` to tier steps: what the customer bought after one date, through the next.
+
+    A customer's earnings come to its steps as one row, so the steps are not shuffled again.
+
+    Args:
+        tasks: The number that ``tier_steps`` was given.
+    """
     dates = sorted(dates)
     day = day_of("ordered_at")
     step_start = F.coalesce(*[F.when(day > start, start) for start in reversed(dates)])
@@ -61,7 +70,10 @@ def with_earnings(steps: DataFrame, facts: DataFrame, dates: Sequence[date]) ->
         .groupBy("customer_id", step_start.alias("snapshot_date"))
         .agg(money_sum("amount").alias("earned"))
     )
-    return steps.join(earnings, ["customer_id", "snapshot_date"], "left")
+    per_step = _as_map(F.col("snapshot_date"), F.col("earned")).alias("earned")
+    buyers = by_customer(earnings, tasks).groupBy("customer_id").agg(per_step)
+    joined = steps.join(buyers, "customer_id", "left")
+    return joined.withColumn("earned", F.try_element_at("earned", "snapshot_date"))
 
 
 def lifetime_values(scored: DataFrame, transitions: DataFrame, discount: float) -> DataFrame:

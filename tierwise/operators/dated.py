@@ -30,6 +30,11 @@ def tasks_for_dates(dates: Sequence[date], *tables: DataFrame) -> int | None:
     return max(tasks, tables[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def by_customer(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal rows to ``tasks`` tasks, if given, and keep the few of each customer together."""
+    return rows.repartition(tasks, "customer_id") if tasks else rows
+
+
 def by_date(choices: Mapping[date, Column]) -> Column:
     """The choice that belongs to the row's ``snapshot_date``."""
     day = F.col("snapshot_date")

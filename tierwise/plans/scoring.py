@@ -231,7 +231,8 @@ class ScoringPlan:
     @cached_property
     def stored_metrics(self) -> DataFrame:
         """``metrics``, computed once for analyses that make several passes."""
-        return materialize(self.metrics.select("customer_id", *COHORT, "active", *METRICS))
+        measured = self.metrics.select("customer_id", *COHORT, "active", *METRICS)
+        return materialize(measured, tasks=self.dated_tasks)
 
     @cached_property
     def stored_listing(self) -> DataFrame:
@@ -263,7 +264,8 @@ class ScoringPlan:
     def _measured_entries(self) -> DataFrame:
         owned = reps.with_own_rep(self._listed_at(self.dates), self.extracts["contacts"])
         everyone = reps.assign_reps(self._with_metrics(owned), self.extracts["reps"])
-        return materialize(everyone if self._with_names else everyone.drop("customer_name"))
+        kept = everyone if self._with_names else everyone.drop("customer_name")
+        return materialize(kept, tasks=self.dated_tasks)
 
     def _listed_at(self, dates: list[date]) -> DataFrame:
         tasks = self.dated_tasks if len(dates) > 1 else None

@@ -28,7 +28,8 @@ def tier_mix_forecast(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS)
 def tier_lifetime_value(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each customer's discounted future volume, by how its tier has moved and bought."""
     plan = setup.plan(spark, sf_dir, setup.half_year)
-    steps = markov.with_earnings(tier_steps(plan.scored, plan.dates), plan.order_facts, plan.dates)
+    steps = tier_steps(plan.scored, plan.dates, plan.dated_tasks)
+    steps = markov.with_earnings(steps, plan.order_facts, plan.dates, plan.dated_tasks)
     transitions = transition_matrix(steps, money_sum("earned").alias("earned"))
     current = plan.scored.where(F.col("snapshot_date") == setup.as_of)
     return markov.lifetime_values(current, transitions, DISCOUNT_PER_STEP)

@@ -1,5 +1,6 @@
 """Session helpers. The library takes any classic session and leaves its settings as they were."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,7 +8,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_ACTIONS_AT_ONCE = 16
 
@@ -37,6 +38,30 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def with_shuffle_tasks(rows: DataFrame, tasks: int) -> Iterator[DataFrame]:
+    """Inside the block, the same rows with each shuffle of their plan dealt to ``tasks`` tasks.
+
+    A ``repartition`` cannot size the shuffle of a grouping without giving up the partial totals
+    that keep a hot key small. Only a setting can, so the plan runs in a copy of its session, where
+    it affects no other job.
+    """
+    spark = rows.sparkSession
+    settings = spark.conf.getAll | {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    copy = spark.newSession()
+    for key, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    view = f"tierwise_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        yield copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -6,11 +6,12 @@ Intermediate results are written there, not cached on executors, so they outlive
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.session import with_shuffle_tasks
 from tierwise.sources.folders import Folder
 
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch_folders", default=None)
@@ -55,7 +56,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, tasks: int | None = None
+) -> DataFrame:
     """Compute the rows once, store them in scratch space and read them back.
 
     Besides cutting the lineage, this lets later passes read single columns and tells the
@@ -63,10 +66,12 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
 
     Args:
         session: The session to read them back in, if not their own.
+        tasks: The number of tasks after each shuffle, if Spark is not to choose it.
     """
     session = session or rows.sparkSession
     path = f"{ScratchFolder(session).path}/rows"
-    rows.write.parquet(path)
+    with with_shuffle_tasks(rows, tasks) if tasks else nullcontext(rows) as sized:
+        sized.write.parquet(path)
     return session.read.schema(rows.schema).parquet(path)
 
 
