@@ -19,9 +19,9 @@ DISCOUNT_PER_STEP = 0.98
 
 def tier_mix_forecast(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each segment's tier mix over the next year, if customers keep moving as they have."""
-    scored = setup.plan(spark, sf_dir, setup.half_year).scored
-    transitions = transition_matrix(tier_steps(scored, setup.half_year))
-    current = scored.where(F.col("snapshot_date") == setup.as_of)
+    plan = setup.plan(spark, sf_dir, setup.half_year)
+    transitions = transition_matrix(tier_steps(plan.scored, plan.dates, plan.dated_tasks))
+    current = plan.scored.where(F.col("snapshot_date") == setup.as_of)
     return markov.forecast_tier_mix(current, transitions, STEPS_PER_YEAR)
 
 
