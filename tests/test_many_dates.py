@@ -17,6 +17,7 @@ from tierwise.queries import models
 from tierwise.queries.catalogue import QUERIES
 from tierwise.queries.common import DEFAULTS
 from tierwise.sources.scratch import materialize
+from tierwise.sources.tables import Table
 
 ROWS_PER_TASK = 600
 
@@ -127,3 +128,16 @@ def test_each_step_earns_only_its_own_orders(spark, tasks):
     steps = with_earnings(history.tier_steps(snapshots, dates, tasks), facts, dates, tasks)
     expected = [(1, dates[0], 5.0), (1, dates[1], 7.0), (2, dates[0], None), (2, dates[1], 0.0)]
     assert_same_rows(steps.select("customer_id", "snapshot_date", "earned"), expected)
+
+
+def test_a_task_builds_merges_and_publishes_a_bounded_number_of_spells(spark, buyers_dir):
+    conform, written = Table.conform, []
+
+    def measured(table: Table, rows: DataFrame) -> DataFrame:
+        written.append(largest_task(rows))
+        return conform(table, rows)
+
+    with patch.object(dated, "SORTED_ROWS_PER_TASK", 150), patch.object(Table, "conform", measured):
+        spread = QUERIES["tier_spells"](spark, buyers_dir)
+    assert max(written) <= 2 * 150
+    assert_same_rows(spread, rows_of(QUERIES["tier_spells"](spark, buyers_dir)))

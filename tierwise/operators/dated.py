@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DATED_ROWS_PER_TASK = 2_000_000
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def for_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -26,8 +27,16 @@ def tasks_for_dates(dates: Sequence[date], *tables: DataFrame) -> int | None:
     """
     if len(dates) == 1:
         return None
-    tasks = ceil(max(table.count() for table in tables) * len(dates) / DATED_ROWS_PER_TASK)
-    return max(tasks, tables[0].sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+    pairs = max(table.count() for table in tables) * len(dates)
+    return _on_every_core(tables[0].sparkSession, ceil(pairs / DATED_ROWS_PER_TASK))
+
+
+def tasks_for_snapshots(snapshots: DataFrame) -> int | None:
+    """How many tasks it takes to sort stored snapshot rows; None to leave that to Spark.
+
+    Spark sizes a task by compressed bytes, and dates, segments and tiers take hardly any.
+    """
+    return _on_every_core(snapshots.sparkSession, ceil(snapshots.count() / SORTED_ROWS_PER_TASK))
 
 
 def by_customer(rows: DataFrame, tasks: int | None) -> DataFrame:
@@ -39,3 +48,7 @@ def by_date(choices: Mapping[date, Column]) -> Column:
     """The choice that belongs to the row's ``snapshot_date``."""
     day = F.col("snapshot_date")
     return F.coalesce(*[F.when(day == key, choice) for key, choice in choices.items()])
+
+
+def _on_every_core(spark: SparkSession, tasks: int) -> int | None:
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None

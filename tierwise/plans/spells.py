@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.operators.dated import by_customer, tasks_for_snapshots
 from tierwise.sources.keyed import MergedTable
 from tierwise.sources.warehouse import Warehouse
 
@@ -31,6 +32,15 @@ def update_spells(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:
     return spells.read()
 
 
+class _SpellTable(MergedTable):
+    """Open spells are one partition, and compress too well for Spark to split it in time."""
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if tasks := tasks_for_snapshots(rows):
+            return rows.repartitionByRange(tasks, "valid_to", "customer_id")
+        return super()._gathered(rows)
+
+
 class SpellHistory:
     """The ``tier_spells`` table.
 
@@ -41,7 +51,7 @@ class SpellHistory:
     def __init__(self, warehouse: Warehouse):
         ended = F.coalesce(F.col("valid_to").cast("string"), F.lit(_OPEN))
         path = warehouse.path("tier_spells")
-        self.table = MergedTable(warehouse.spark, path, SPELLS, "ended", ended)
+        self.table = _SpellTable(warehouse.spark, path, SPELLS, "ended", ended)
         self.table.create()
 
     def rebuild(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
@@ -84,8 +94,9 @@ def spells_of(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     run = step - F.row_number().over(
         Window.partitionBy("customer_id", "segment", "tier").orderBy(step)
     )
+    tiers = snapshots.where(F.col("snapshot_date").isin(list(dates)))
     return (
-        snapshots.where(F.col("snapshot_date").isin(list(dates)))
+        by_customer(tiers, tasks_for_snapshots(tiers))
         .withColumn("step", F.array_position(calendar, F.col("snapshot_date")).cast("int"))
         .withColumn("run", run)
         .groupBy("customer_id", "segment", "tier", "run")
@@ -108,9 +119,10 @@ def _without(spells: DataFrame, day: date) -> DataFrame:
 def _advance(open_spells: DataFrame, tiers: DataFrame, day: date) -> DataFrame:
     state = F.struct("segment", "tier")
     was, now, length = F.col("was"), F.col("now"), F.col("n_snapshots")
-    paired = open_spells.select("customer_id", "valid_from", length, state.alias("was")).join(
-        tiers.select("customer_id", state.alias("now")), "customer_id", "full"
-    )
+    before = open_spells.select("customer_id", "valid_from", length, state.alias("was"))
+    after = tiers.select("customer_id", state.alias("now"))
+    tasks = tasks_for_snapshots(tiers)
+    paired = by_customer(before, tasks).join(by_customer(after, tasks), "customer_id", "full")
     goes_on = was.eqNullSafe(now)
     closed = F.struct(was.alias("state"), "valid_from", F.lit(day).alias("valid_to"), length)
     current = F.struct(
