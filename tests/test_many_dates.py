@@ -99,7 +99,7 @@ def test_sized_shuffles_follow_the_session_and_leave_it_as_it_was(spark):
     assert spark.sql("SHOW VIEWS IN global_temp LIKE 'tierwise*'").isEmpty()
 
 
-@pytest.mark.parametrize("name", ["tier_lifetime_value", "tier_mix_forecast"])
+@pytest.mark.parametrize("name", ["tier_lifetime_value", "tier_mix_forecast", "tier_transitions"])
 def test_a_task_pairs_a_bounded_number_of_snapshot_rows(spark, buyers_dir, large_scale, name):
     with (
         small_tasks(),

@@ -11,8 +11,8 @@ from tierwise.sources.scratch import materialize
 
 def tier_transitions(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How often customers went from each tier to each tier between snapshots, per segment."""
-    scored = setup.plan(spark, sf_dir, setup.half_year).scored
-    return history.transition_matrix(history.tier_steps(scored, setup.half_year))
+    plan = setup.plan(spark, sf_dir, setup.half_year)
+    return history.transition_matrix(history.tier_steps(plan.scored, plan.dates, plan.dated_tasks))
 
 
 def tier_spells(spark: SparkSession, sf_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
