@@ -11,6 +11,7 @@ from tests.support import Crash, assert_same_rows, frame, rows_of, settings, wri
 from tests.worked_example import AS_OF, TABLES, order
 from tierwise import Extracts, ScoringPlan
 from tierwise.analytics import history
+from tierwise.models.forecasts import Forecast
 from tierwise.models.markov import with_earnings
 from tierwise.operators import dated, metrics
 from tierwise.queries import models
@@ -91,7 +92,8 @@ def test_a_task_joins_a_bounded_number_of_dated_totals(spark, buyers_dir, large_
 def test_sized_shuffles_follow_the_session_and_leave_it_as_it_was(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         before = spark.conf.getAll
-        hours = spark.range(100).groupBy("id").agg(F.max(F.hour(F.timestamp_seconds("id"))))
+        seconds = spark.range(200).selectExpr("id % 100 as id")
+        hours = seconds.groupBy("id").agg(F.max(F.hour(F.timestamp_seconds("id"))))
         stored = materialize(hours, tasks=5)
         assert spark.conf.getAll == before
     assert len(stored.inputFiles()) == 5
@@ -141,3 +143,14 @@ def test_a_task_builds_merges_and_publishes_a_bounded_number_of_spells(spark, bu
         spread = QUERIES["tier_spells"](spark, buyers_dir)
     assert max(written) <= 2 * 150
     assert_same_rows(spread, rows_of(QUERIES["tier_spells"](spark, buyers_dir)))
+
+
+@pytest.mark.parametrize("name", ["repurchase_model"])
+def test_a_task_joins_a_bounded_number_of_examples(spark, buyers_dir, large_scale, name):
+    with (
+        small_tasks(100),
+        patch.object(Forecast, "train", side_effect=Crash) as train,
+        pytest.raises(Crash),
+    ):
+        QUERIES[name](spark, buyers_dir)
+    assert largest_file(*train.call_args.args) <= 2 * 100

@@ -59,7 +59,8 @@ def behaviour(extracts: Extracts, as_of: date, rules: Rules = DEFAULT_RULES) ->
     )
     customers = plan.roster.join(totals, list(metrics.CUSTOMER_AT_DATE))
     active = metrics.in_own_window(customers, plan.windows).where("frequency > 0")
-    return materialize(active.withColumn("outcome_known", F.col("snapshot_date") < as_of))
+    examples = active.withColumn("outcome_known", F.col("snapshot_date") < as_of)
+    return materialize(examples, tasks=plan.dated_tasks)
 
 
 def _period_ends(plan: ScoringPlan) -> list[date]:
