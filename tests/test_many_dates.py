@@ -145,7 +145,7 @@ def test_a_task_builds_merges_and_publishes_a_bounded_number_of_spells(spark, bu
     assert_same_rows(spread, rows_of(QUERIES["tier_spells"](spark, buyers_dir)))
 
 
-@pytest.mark.parametrize("name", ["repurchase_model"])
+@pytest.mark.parametrize("name", ["repurchase_model", "spend_forecast"])
 def test_a_task_joins_a_bounded_number_of_examples(spark, buyers_dir, large_scale, name):
     with (
         small_tasks(100),
